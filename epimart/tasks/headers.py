@@ -1,0 +1,20 @@
+"""Removal of header lines from a text scan."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+
+def drop_header_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every file split that is marked ``opens_file``.
+
+    A task reads its splits one after the other, so a split starts wherever ``split_id`` changes.
+    """
+    previous = None
+    for batch in filter(len, batches):
+        splits = batch["split_id"].to_numpy()
+        starts = np.concatenate([[splits[0] != previous], splits[1:] != splits[:-1]])
+        previous = splits[-1]
+        is_header = starts & batch["opens_file"].to_numpy(zero_copy_only=False)
+        yield batch.select(["line_text"]).filter(pa.array(~is_header))
