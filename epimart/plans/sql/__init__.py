@@ -27,3 +27,7 @@ def statement(name: str) -> str:
         raise LookupError(f"there is no SQL statement for {name}")
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in ordered.items())
     return f"WITH {parts}\nSELECT * FROM {name}"
+
+
+def has_statement(name: str) -> bool:
+    return (resources.files(__name__) / f"{name}.sql").is_file()
