@@ -13,9 +13,9 @@ from epimart.functions.frames import first_label
 from epimart.jobs import tables
 from epimart.jobs.outcome import JobResult, Rules, Step, conclude, write_checked
 from epimart.operators.facts import checked_cases, checked_vaccinations
-from epimart.runtime import local_frame
+from epimart.runtime import local_frame, spread
 from epimart.schemas import columns
-from epimart.sources.archives import store_archives, unpack_archives
+from epimart.sources.archives import unpack_archives
 from epimart.sources.case_lines import parse_case_lines
 from epimart.sources.deliveries import Deliveries
 from epimart.sources.links import newest_links
@@ -46,8 +46,10 @@ class LaneRun:
 
     def status(self) -> str:
         """The earliest thing that went wrong, or 'ok'."""
+        if self.landed.faults.keys() - {"damaged_archive"}:
+            return "no_file"
         if self.landed.faults:
-            return "damaged_archive" if set(self.landed.faults) == {"damaged_archive"} else "no_file"
+            return "damaged_archive"
         if self.staged.faults:
             return "bad_line"
         return "bad_row" if self.built.faults else "ok"
@@ -95,7 +97,7 @@ class Lane(ABC):
 
     def land_delivered_lines(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
         """Land snapshots that are delivered as a table of lines."""
-        lines = self.deliveries.read(self.lines_table).where(F.col("snapshot_date").isin(*days))
+        lines = self.deliveries.lines_of(self.lines_table, days)
         keys = land_lines(self.landing, {self.feed: lines})
         return {
             day: Step(row_count=1) if self.feed.key(day) in keys else Step({"no_file": 1})
@@ -142,14 +144,13 @@ class CaseLane(Lane):
     fact = tables.CASES
 
     def land(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
-        chosen = self._choose(days)
-        downloads, draft = self.landing.new_folder("case_archives"), self.landing.draft()
-        for folder in [downloads, *(f"{draft}/{day}" for day in days)]:
-            self.landing.create(folder)
-
-        archives = self.deliveries.read("case_archives").join(chosen.drop("pages"), "url")
+        chosen, draft = self._choose(days), self.landing.draft()
+        for day in days:
+            self.landing.create(f"{draft}/{day}")
         target = F.concat(F.lit(f"{self.landing.uri(draft)}/"), F.col("run_date").cast("string"))
-        unpacked = unpack_archives(store_archives(archives, self.landing.uri(downloads)), target)
+        archives = self.deliveries.archive_files(self.landing, chosen.drop("pages"))
+        unpacked = unpack_archives(archives, target, bundled=True)
+
         faults = {
             "page_without_link": F.isnull("url"),
             "missing_archive": F.isnull("status"),
@@ -176,7 +177,7 @@ class CaseLane(Lane):
         They are written out so that Spark knows their true size. While that allows a broadcast,
         the archives are filtered where they lie and no payload is shuffled.
         """
-        links = newest_links(self.deliveries.read("index_pages"), min(days), max(days))
+        links = newest_links(spread(self.deliveries.read("index_pages")), min(days), max(days))
         urls = (
             links.where(F.col("run_date").isin(*days))
             .groupBy("run_date", F.col("href").alias("url"))

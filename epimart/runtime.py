@@ -21,6 +21,13 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Records shrink to a few bytes each, so even a small file or shuffle deserves several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most jobs start with the same stages; these settings let them share the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -64,6 +71,30 @@ def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dic
     return materialize(observed), observation.get
 
 
+def cores(rows: DataFrame) -> int:
+    """The number of tasks that the cluster behind ``rows`` runs at once."""
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def n_splits(scan: DataFrame) -> int:
+    """The number of tasks that will read a scan; finding it out starts no job."""
+    return scan.rdd.getNumPartitions()
+
+
+def is_narrow(scan: DataFrame) -> bool:
+    """Whether a scan would leave at least half of the cores idle."""
+    return 2 * n_splits(scan) <= cores(scan)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to parse.
+
+    Spark sizes its splits by compressed bytes, so repetitive text can end up in a task or two. Only
+    such a scan is shuffled; one that fills the cluster by itself is left as it is.
+    """
+    return scan.repartition(cores(scan)) if is_narrow(scan) else scan
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows of a report as a DataFrame that needs no Python workers to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

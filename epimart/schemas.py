@@ -18,6 +18,11 @@ def columns(**types: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in types.items()])
 
 
+def extended(schema: T.StructType, **types: str) -> T.StructType:
+    """``schema`` followed by further columns."""
+    return T.StructType(schema.fields + columns(**types).fields)
+
+
 def _dated(schema: T.StructType) -> T.StructType:
     return T.StructType(columns(snapshot_date="date").fields + schema.fields)
 

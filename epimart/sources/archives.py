@@ -2,7 +2,7 @@
 
 An xz stream cannot be split, so one archive is one task's work. It is streamed from file to file
 in bounded chunks, whatever its size, and the result is plain text that later scans can split.
-The DataFrames returned here write files when they are computed; doing so twice is harmless.
+The DataFrames returned here write files when they are computed, so compute each of them once.
 """
 
 from functools import partial
@@ -10,45 +10,47 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from epimart.functions.anchors import file_name
-from epimart.schemas import columns
+from epimart.schemas import extended
 from epimart.sources.text_files import scan_text
 from epimart.tasks import xz_files
 
-_VERDICT = columns(status="string", n_bytes="bigint", n_lines="bigint", content_sha256="string")
+_BUNDLED_BELOW_BYTES = 32 << 20
 
 
 def store_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
     """Save each ``payload`` as a file in an existing folder and give its ``path`` instead."""
-    schema = StructType(archives.drop("payload").schema.fields + columns(path="string").fields)
+    schema = extended(archives.drop("payload").schema, path="string")
     task = partial(xz_files.store, folder=folder_uri, schema=to_arrow_schema(schema))
     return archives.mapInArrow(task, schema)
 
 
-def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``url`` and ``path`` of the xz files that already lie below a folder."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.xz", recursiveFileLookup=True)
-    location = F.col("_metadata.file_path")
-    return reader.load(folder).select(location.alias("url"), location.alias("path"))
-
-
-def unpack_archives(files: DataFrame, target_uri: Column) -> DataFrame:
+def unpack_archives(files: DataFrame, target_uri: Column, bundled: bool = False) -> DataFrame:
     """Decompress each file into an existing folder; add status, size, line count and checksum.
 
     ``status`` is 'ok' for one or more complete xz streams that pass their integrity checks.
-    Anything else is 'damaged', has null measures and leaves no file.
+    Anything else is 'damaged', has null measures and leaves no lines.
+
+    Each archive becomes a file named by the SHA-256 of its url. If ``bundled``, the small archives
+    of a task share one file instead: opening such a file costs a scan more than parsing its lines.
     """
-    schema = StructType(files.drop("path").schema.fields + _VERDICT.fields)
-    task = partial(xz_files.unpack, schema=to_arrow_schema(schema))
+    schema = extended(
+        files.drop("path").schema,
+        status="string",
+        n_bytes="bigint",
+        n_lines="bigint",
+        content_sha256="string",
+    )
+    bundle_chunks = _BUNDLED_BELOW_BYTES // xz_files.CHUNK_BYTES if bundled else 0
+    task = partial(xz_files.unpack, schema=to_arrow_schema(schema), bundle_chunks=bundle_chunks)
     return files.withColumn("target", target_uri).mapInArrow(task, schema)
 
 
-def read_unpacked(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
-    """Each unpacked ``line_text`` with the ``url`` of the archive it came from."""
-    stored_name = F.concat(F.sha2("url", 256), F.lit(xz_files.LINES_SUFFIX))
-    lines = scan_text(spark, folder).select(
-        file_name(F.col("_metadata.file_path")).alias("file"), F.col("value").alias("line_text")
-    )
-    return lines.join(manifest.select("url", stored_name.alias("file")), "file").drop("file")
+def unpacked_name(url: Column) -> Column:
+    """The name of the file that holds an archive's lines, unless they were bundled."""
+    return F.concat(F.sha2(url, 256), F.lit(xz_files.LINES_SUFFIX))
+
+
+def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unpacked ``line_text`` with the :func:`unpacked_name` of its archive as ``file``."""
+    return scan_text(spark, folder).select("_metadata.file_name", "value").toDF("file", "line_text")

@@ -1,10 +1,16 @@
-"""The folder of delivered tables."""
+"""The folder into which the publishers' data is delivered."""
 
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epimart import schemas
+from epimart.runtime import cores, n_splits
+from epimart.sources import downloads
+from epimart.sources.archives import store_archives
+from epimart.storage.files import Folder
 
 TABLES = {
     "staging_cases": schemas.STAGING_CASES,
@@ -18,17 +24,60 @@ TABLES = {
     "case_archives": schemas.CASE_ARCHIVES,
 }
 
+_DOWNLOAD_READERS = {
+    "district_sheet": downloads.read_sheet_export,
+    "case_lines": downloads.read_dated_lines,
+    "vaccination_lines": downloads.read_dated_lines,
+    "index_pages": downloads.read_saved_pages,
+    "case_archives": downloads.read_mirrored_archives,
+}
+
 
-@dataclass(frozen=True)
 class Deliveries:
-    """A folder in which each table is a Parquet file or directory named ``<table>.parquet``."""
+    """A folder in which each table is a Parquet file or directory named ``<table>.parquet``.
 
-    spark: SparkSession
-    location: str
+    A table of raw data may instead be a directory ``<table>`` that holds the downloaded files.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self._folder = Folder(spark, location)
 
     def path(self, table: str) -> str:
-        return f"{str(self.location).rstrip('/')}/{table}.parquet"
+        """Where a table lies as Parquet."""
+        return self._folder.path(f"{table}.parquet")
+
+    def is_single_file(self, table: str) -> bool:
+        return self._folder.is_file(f"{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """Scan a table under its declared schema, which spares a job to infer it."""
+        if self._is_downloaded(table):
+            rows = _DOWNLOAD_READERS[table](self.spark, self._folder.path(table))
+            return rows.select(TABLES[table].names)
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
+
+    def lines_of(self, table: str, days: Sequence[dt.date]) -> DataFrame:
+        """The lines of the given snapshots; those of the others are not read."""
+        if self._is_downloaded(table):
+            return downloads.read_dated_lines(self.spark, self._folder.path(table), days)
+        return self.read(table).where(F.col("snapshot_date").isin(*days))
+
+    def archive_files(self, store: Folder, wanted: DataFrame | None = None) -> DataFrame:
+        """``url`` and ``path`` of the case archives, or of those that join ``wanted`` by url.
+
+        Archives that are delivered inside a table are first saved as files in ``store``. The paths
+        are then dealt out over the cluster, wherever in the table their archives lay.
+        """
+        downloaded = self._is_downloaded("case_archives")
+        if downloaded:
+            held = downloads.read_mirrored_archives(self.spark, self._folder.path("case_archives"))
+        else:
+            held = self.read("case_archives")
+        files = held if wanted is None else held.join(wanted, "url")
+        if not downloaded:
+            files = store_archives(files, store.uri(store.create(store.unused("case_archives"))))
+        return files.drop("payload").repartition(max(cores(held), n_splits(held)), "url")
+
+    def _is_downloaded(self, table: str) -> bool:
+        return table in _DOWNLOAD_READERS and self._folder.exists(table)

@@ -25,18 +25,18 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._hadoop(name))
 
-    def is_directory(self) -> bool:
-        """Whether the location itself is an existing directory."""
-        return self._system.isDirectory(self._new_path(self._root))
+    def is_file(self, name: str) -> bool:
+        return self._system.getFileStatus(self._hadoop(name)).isFile()
 
     def children(self, name: str) -> list[str]:
         """The names inside a folder that has few entries, such as one per snapshot."""
         entries = self._system.listStatus(self._hadoop(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def create(self, name: str) -> None:
-        """Create a folder and its parents."""
+    def create(self, name: str) -> str:
+        """Create a folder and its parents; returns ``name``."""
         self._system.mkdirs(self._hadoop(name))
+        return name
 
     def rename(self, name: str, new_name: str) -> bool:
         """Move a folder, creating the parents of its new name; returns whether it was moved."""
@@ -44,17 +44,17 @@ class Folder:
         self._system.mkdirs(target.getParent())
         return self._system.rename(self._hadoop(name), target)
 
-    def new_folder(self, parent: str) -> str:
+    def unused(self, parent: str) -> str:
         """An unused name inside ``parent``."""
         return f"{parent}/{uuid.uuid4().hex}"
 
     def draft(self) -> str:
         """An unused name under which to prepare a folder for :meth:`swap_in`."""
-        return self.new_folder("drafts")
+        return self.unused("drafts")
 
     def swap_in(self, draft: str, name: str) -> None:
         """Give a finished draft its public name; what had that name is kept in ``superseded``."""
-        moves = [(name, self.new_folder(f"superseded/{name}"))] if self.exists(name) else []
+        moves = [(name, self.unused(f"superseded/{name}"))] if self.exists(name) else []
         for source, target in [*moves, (draft, name)]:
             if not self.rename(source, target):
                 raise OSError(f"could not move {self.path(source)} to {self.path(target)}")

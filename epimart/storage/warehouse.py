@@ -60,7 +60,7 @@ class Warehouse:
         max_file_rows: int | None = None,
     ) -> Version:
         """Store an unpublished version of a table."""
-        folder = self.folder.new_folder(table)
+        folder = self.folder.unused(table)
         options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
         rows.write.options(**options).parquet(self.folder.path(folder), partitionBy=partition_by)
         return Version([folder], dict(rows.dtypes))

@@ -1,7 +1,7 @@
 """Writing and unpacking of xz files; Spark has neither a binary file sink nor an xz codec.
 
-Every file is written under a hidden name and then moved to a name derived from its url, so a
-retried or speculative task leaves the same files as a single attempt.
+Every file is written under a hidden name and then moved to a name that follows from its url or
+its partition, so a retried or speculative task leaves the same files as a single attempt.
 """
 
 import hashlib
@@ -9,46 +9,66 @@ import lzma
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import chain, islice
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 
 CHUNK_BYTES = 1 << 20
 LINES_SUFFIX = ".ndjson"
 
 
-class _Folders(dict):
-    """Maps a folder's URI to its file system and path, connecting once per task."""
+class _Files(ExitStack):
+    """The files of one task. Leaving the ``with`` block completes its bundles."""
 
-    def __missing__(self, uri: str) -> tuple[fs.FileSystem, str]:
-        self[uri] = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        return self[uri]
+    def __init__(self) -> None:
+        super().__init__()
+        self._folders: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._bundles: dict[str, pa.NativeFile] = {}
 
     def open(self, uri: str) -> pa.NativeFile:
         folder, name = posixpath.split(uri)
-        system, path = self[folder]
-        return system.open_input_stream(f"{path}/{name}", compression=None)
+        system, path = self._connect(folder)
+        return system.open_input_stream(f"{path}/{unquote(name)}", compression=None)
 
-    def write(self, folder: str, name: str, chunks: Iterator[bytes]) -> None:
-        """Write the whole file, or nothing if ``chunks`` raises."""
-        system, path = self[folder]
+    @contextmanager
+    def create(self, folder: str, name: str) -> Iterator[pa.NativeFile]:
+        """A file that appears whole, or not at all if the block raises."""
+        system, path = self._connect(folder)
         partial = f"{path}/.{uuid.uuid4().hex}"
-        target = system.open_output_stream(partial, compression=None)
+        file = system.open_output_stream(partial, compression=None)
         try:
-            with target:
-                for chunk in chunks:
-                    target.write(chunk)
-        except lzma.LZMAError:
+            with file:
+                yield file
+        except BaseException:
             system.delete_file(partial)
             raise
         system.move(partial, f"{path}/{name}")
 
+    def bundle(self, folder: str) -> pa.NativeFile:
+        """The file in ``folder`` that collects this task's small archives."""
+        if folder not in self._bundles:
+            name = f"part-{TaskContext.get().partitionId():05d}{LINES_SUFFIX}"
+            self._bundles[folder] = self.enter_context(self.create(folder, name))
+        return self._bundles[folder]
+
+    def _connect(self, folder: str) -> tuple[fs.FileSystem, str]:
+        if folder not in self._folders:
+            self._folders[folder] = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        return self._folders[folder]
+
 
 class _Summary:
     """Size, line count and checksum of the chunks that pass through."""
 
     def __init__(self) -> None:
-        self.digest, self.n_bytes, self.line_feeds, self.open_line = hashlib.sha256(), 0, 0, False
+        self.digest = hashlib.sha256()
+        self.n_bytes = 0
+        self.line_feeds = 0
+        self.open_line = False
 
     def add(self, chunk: bytes) -> bytes:
         self.digest.update(chunk)
@@ -65,8 +85,49 @@ class _Summary:
         }
 
 
-def _stem(url: str) -> str:
-    return hashlib.sha256(url.encode()).hexdigest()
+def store(
+    batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Write each row's ``payload`` into ``folder`` and give its ``path`` instead."""
+    files = _Files()
+    for batch in batches:
+        rows = batch.drop_columns("payload").to_pylist()
+        for row, payload in zip(rows, batch["payload"]):
+            name = f"{_stem(row['url'])}.xz"
+            with files.create(folder, name) as file:
+                file.write(payload.as_buffer())
+            row["path"] = f"{folder}/{name}"
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def unpack(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, bundle_chunks: int
+) -> Iterator[pa.RecordBatch]:
+    """Decompress the file at each row's ``path`` into its ``target`` folder and describe it.
+
+    Content of fewer than ``bundle_chunks`` chunks is held until it has proved intact and then
+    added to the task's bundle. Anything longer is streamed into a file of its own.
+    """
+    with _Files() as files:
+        for batch in batches:
+            rows = [row | _unpack_one(files, row, bundle_chunks) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _unpack_one(files: _Files, archive: dict, bundle_chunks: int) -> dict:
+    summary = _Summary()
+    try:
+        with files.open(archive["path"]) as source:
+            content = map(summary.add, _decompress(source))
+            start = list(islice(content, bundle_chunks))
+            if len(start) < bundle_chunks:
+                files.bundle(archive["target"]).writelines([*start, b"\n" * summary.open_line])
+            else:
+                with files.create(archive["target"], _stem(archive["url"]) + LINES_SUFFIX) as file:
+                    file.writelines(chain(start, content))
+    except lzma.LZMAError:
+        return {"status": "damaged"}
+    return {"status": "ok", **summary.columns()}
 
 
 def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
@@ -87,32 +148,5 @@ def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
             yield chunk
 
 
-def store(
-    batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``payload`` into ``folder`` and give its ``path`` instead."""
-    folders = _Folders()
-    for batch in batches:
-        rows = batch.drop_columns("payload").to_pylist()
-        for row, payload in zip(rows, batch["payload"]):
-            name = f"{_stem(row['url'])}.xz"
-            folders.write(folder, name, [payload.as_buffer()])
-            row["path"] = f"{folder}/{name}"
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def unpack(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Decompress the file at each row's ``path`` into its ``target`` folder and describe it."""
-    folders = _Folders()
-    for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            summary = _Summary()
-            try:
-                with folders.open(row["path"]) as source:
-                    content = map(summary.add, _decompress(source))
-                    folders.write(row["target"], _stem(row["url"]) + LINES_SUFFIX, content)
-                row.update(summary.columns(), status="ok")
-            except lzma.LZMAError:
-                row.update(status="damaged")
-        yield pa.RecordBatch.from_pylist(rows, schema)
+def _stem(url: str) -> str:
+    return hashlib.sha256(url.encode()).hexdigest()
