@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.jobs.lanes import CaseLane, VaccinationLane, load_staging
 from epimart.plans.inputs import FIRST_RUN_DATE, LAST_RUN_DATE, delivered, stores
 from epimart.runtime import scratch_folder
-from epimart.sources.archives import store_archives, unpack_archives
+from epimart.sources.archives import unpack_archives
 from epimart.sources.deliveries import Deliveries
 from epimart.sources.links import newest_links, page_links
 from epimart.storage import landing
@@ -44,10 +44,7 @@ def unpack_case_archives(
     published as the table ``archive_manifest``.
     """
     warehouse, store = stores(spark, warehouse_dir, landing_dir)
-    downloads, draft = store.new_folder("case_archives"), store.draft()
-    store.create(downloads)
-    store.create(draft)
-    files = store_archives(delivered(spark, data_dir, "case_archives"), store.uri(downloads))
+    files, draft = Deliveries(spark, data_dir).archive_files(store), store.create(store.draft())
     manifest = warehouse.write("archive_manifest", unpack_archives(files, F.lit(store.uri(draft))))
     store.swap_in(draft, "unpacked_archives")
     warehouse.publish({"archive_manifest": manifest})

@@ -9,6 +9,10 @@ from epimart.schemas import DISTRICTS
 
 DISTRICT_REASONS = ("bad_cell", "bad_population", "repeated_id")
 
+# Where the workbook lists the districts: on its second sheet, below six rows of headings.
+DISTRICT_SHEET_NO = 2
+HEADING_ROWS = 6
+
 # The federal states by the first two digits of the official district id.
 STATES = {
     "01": "Schleswig-Holstein",
@@ -32,7 +36,7 @@ STATES = {
 _COUNTS = ("population", "pop_male", "pop_female", "population_per_square_km")
 
 
-def checked_districts(sheet: DataFrame, sheet_no: int = 2, heading_rows: int = 6) -> DataFrame:
+def checked_districts(sheet: DataFrame) -> DataFrame:
     """The dimension's columns and ``reason`` for every district row of the workbook.
 
     District rows are those below the heading that have an area code, which leaves out subtotals
@@ -41,7 +45,9 @@ def checked_districts(sheet: DataFrame, sheet_no: int = 2, heading_rows: int = 6
     and rates must not divide by zero.
     """
     rows = sheet.where(
-        (F.col("sheet_no") == sheet_no) & (F.col("row_no") > heading_rows) & (F.col("nuts3") != "")
+        (F.col("sheet_no") == DISTRICT_SHEET_NO)
+        & (F.col("row_no") > HEADING_ROWS)
+        & (F.col("nuts3") != "")
     )
     values = {
         "district_id": unsigned_integer(F.col("cell.district_id")),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from epimart.sources.deliveries import TABLES, Deliveries
-from epimart.storage.files import Folder
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
 
@@ -25,7 +24,7 @@ def arriving(deliveries: Deliveries, table: str, warehouse: Warehouse, batches:
     so it is first cut into parts; a restart finds and continues with the same parts.
     """
     spark, path, rows = deliveries.spark, deliveries.path(table), deliveries.read(table)
-    if not Folder(spark, path).is_directory():
+    if deliveries.is_single_file(table):
         name = f"{table}_arrivals"
         if warehouse.version(name) is None:
             part_rows = math.ceil(rows.count() / batches)
