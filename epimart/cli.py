@@ -91,5 +91,5 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
     else:
-        read = readers.get(parameter.annotation, str)
-        command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+        read, default = readers.get(parameter.annotation, str), parameter.default
+        command.add_argument(flag, type=read, default=default, help="default: %(default)s")

@@ -1,34 +1,40 @@
 """Strict conversions from delivered text.
 
 Spark's casts forgive tabs, one-digit months and trailing times, so each conversion checks the
-shape of the text first. None of them raises: text that does not convert gives null, and
-:func:`failed` tells that apart from a value that was null to begin with. Patterns end in ``\\z``
-because ``$`` would also match before a final line feed.
+shape of the text first. Ordinary values are recognised by a few of their bytes, which costs a third
+of a regular expression. No conversion raises: text that does not convert gives null, and
+:func:`failed` tells that apart from a value that was null to begin with.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# These end in \z because $ would also match before a final line feed.
 _DIGITS = r"^ *[0-9]+ *\z"
-_INTEGER = r"^[+-]?[0-9]+\z"
 _PADDED_INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def iso_date(text: Column) -> Column:
-    """The day that is written exactly as ``YYYY-MM-DD``."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-
-
-def integer(text: Column, kind: str = "int") -> Column:
-    """ASCII digits with an optional sign and nothing around them, within the range of ``kind``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    """The day that is written exactly as ``YYYY-MM-DD``, from the year 1 on."""
+    is_shaped = (
+        (F.octet_length(text) == 10)
+        & (text >= "0001")
+        & (_byte(text, 5) == b"-")
+        & (_byte(text, 8) == b"-")
+        & _is_digit(text, 10)
+    )
+    return F.when(is_shaped, text.try_cast("date"))
 
 
 def padded_integer(text: Column) -> Column:
     """A 32-bit integer with an optional sign and surrounding spaces."""
-    return F.when(text.rlike(_PADDED_INTEGER), text.try_cast("int"))
+    return _integer_matching(text, _PADDED_INTEGER)
+
+
+def unsigned_integer(text: Column) -> Column:
+    """A 32-bit integer without a sign; surrounding spaces are allowed."""
+    return _integer_matching(text, _DIGITS)
 
 
 def is_digits(text: Column) -> Column:
@@ -36,11 +42,6 @@ def is_digits(text: Column) -> Column:
     return text.rlike(_DIGITS)
 
 
-def unsigned_integer(text: Column) -> Column:
-    """A 32-bit integer without a sign; surrounding spaces are allowed."""
-    return F.when(is_digits(text), text.try_cast("int"))
-
-
 def decimal_number(text: Column) -> Column:
     """A plain decimal number, without exponent or thousands separators, as a double."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
@@ -48,10 +49,24 @@ def decimal_number(text: Column) -> Column:
 
 def truncated_integer(text: Column) -> Column:
     """A plain decimal number cut toward zero; the cut is made in the text, so nothing rounds."""
-    whole_part = F.regexp_replace(text, r"^ *([+-]?)([0-9]*).*", "$10$2")
+    whole_part = F.regexp_replace(text, r"^ *(?<sign>[+-]?)(?<whole>[0-9]*).*", "${sign}0${whole}")
     return F.when(text.rlike(_DECIMAL), whole_part.try_cast("int"))
 
 
 def failed(text: Column, value: Column) -> Column:
     """Whether there was text but it did not convert to ``value``."""
     return text.isNotNull() & value.isNull()
+
+
+def _integer_matching(text: Column, pattern: str) -> Column:
+    """The cast is lenient only at the ends, so text with a digit at both needs no pattern."""
+    is_bare = _is_digit(text, 1) & _is_digit(text, -1)
+    return F.when(is_bare | text.rlike(pattern), text.try_cast("int"))
+
+
+def _byte(text: Column, position: int) -> Column:
+    return F.substring(text.cast("binary"), position, 1)
+
+
+def _is_digit(text: Column, position: int) -> Column:
+    return _byte(text, position).between(b"0", b"9")

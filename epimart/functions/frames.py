@@ -1,6 +1,6 @@
 """Small DataFrame idioms."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,12 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     that was meant to spare most of the parsing. A filter cannot pass a generator that produces
     its input, so the columns come from a one-row ``inline``.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select("*", fan_out(columns))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once however often ``body`` mentions it."""
+    return F.transform(F.array(value), body)[0]
 
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
@@ -31,10 +35,19 @@ def lookup(mapping: Mapping, key: Column) -> Column:
     """The value of ``key`` in a small literal mapping, null if it has none."""
     if not mapping:
         return F.lit(None)
-    return F.try_element_at(F.create_map(*(F.lit(x) for item in mapping.items() for x in item)), key)
+    return F.try_element_at(literal_map(mapping), key)
+
+
+def literal_map(mapping: Mapping) -> Column:
+    """A small mapping as a map column."""
+    return F.create_map(*(F.lit(part) for item in mapping.items() for part in item))
 
 
 def fan_out(*alternatives: Mapping[str, Column]) -> Column:
     """A generator that turns each row into one row per alternative set of columns."""
-    structs = [F.struct(*(value.alias(name) for name, value in one.items())) for one in alternatives]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*(F.struct(*named(columns)) for columns in alternatives)))
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns of a mapping, each under its key."""
+    return [value.alias(name) for name, value in columns.items()]

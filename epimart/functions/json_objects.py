@@ -1,12 +1,12 @@
 """Strict reading of one JSON object per line, with Spark's own parser."""
 
-import string
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from epimart.functions.frames import with_computed
+from epimart.functions.frames import let
 
 # A key that no delivered line can contain.
 _SEAL = f"k{uuid.uuid4().hex[:12]}"
@@ -19,8 +19,8 @@ _STRICT_JSON = {
 }
 
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Add ``members``: the top-level keys of ``line_text``, mapped to their values as text.
+def read_object(line: Column, extract: Callable[[Column], Column]) -> Column:
+    """What ``extract`` makes of a line's members: its top-level keys, mapped to values as text.
 
     It is null unless the line is valid UTF-8 and exactly one JSON object. A key that occurs twice
     is in the map twice.
@@ -29,20 +29,18 @@ def with_members(lines: DataFrame) -> DataFrame:
     therefore parsed as the first of two array items: the second, a seal, is only reached if the
     line ends where its object does.
     """
-    line = F.col("line_text")
+
+    def extract_if_sealed(parsed: Column) -> Column:
+        items, members = parsed[_SEAL], F.get(parsed[_SEAL], 0)
+        is_sealed = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), _SEAL)
+        is_sound = parsed["corrupt"].isNull() & F.is_valid_utf8(line) & members.isNotNull()
+        return F.when(is_sound & is_sealed, extract(members))
+
     wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":null}}]}}'))
     schema = f"{_SEAL} array<map<string,string>>, corrupt string"
-    parsed = lines.withColumn("parsed", F.from_json(wrapped, schema, _STRICT_JSON))
-    items = F.col(f"parsed.{_SEAL}")
-    is_object = (
-        F.col("parsed.corrupt").isNull()
-        & (F.size(items) == 2)
-        & F.map_contains_key(F.get(items, 1), _SEAL)
-        & F.is_valid_utf8(line)
-    )
-    return with_computed(parsed, members=F.when(is_object, F.get(items, 0))).drop("parsed")
-
-
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z only; ``lower`` would also turn the Kelvin sign into a k."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), extract_if_sealed)
+
+
+def folded_key(key: Column) -> Column:
+    """An ASCII key in lower case. Others stay, as ``lower`` would turn the Kelvin sign into k."""
+    return F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(key)

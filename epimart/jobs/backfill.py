@@ -3,6 +3,7 @@
 import datetime as dt
 import logging
 from functools import partial
+from itertools import chain
 
 from epimart.jobs.lanes import CaseLane, Lane, LaneRun, VaccinationLane
 from epimart.jobs.outcome import JobResult, Step, conclude
@@ -47,8 +48,9 @@ def backfill(
     days = [first_date + dt.timedelta(n) for n in range((last_date - first_date).days + 1)]
     lanes = [kind(deliveries, warehouse, landing) for kind in (CaseLane, VaccinationLane)]
     with Lease(warehouse, take_over) as lease:
-        work = [partial(_catch_up, lane, days, retry_failed, lease, dates_at_once) for lane in lanes]
-        rows = [row for rows in concurrently(warehouse.spark, work) for row in rows]
+        settings = (days, retry_failed, lease, dates_at_once)
+        work = [partial(_catch_up, lane, *settings) for lane in lanes]
+        rows = list(chain.from_iterable(concurrently(warehouse.spark, work)))
     failures = [f"{lane} {day}: {status}" for day, lane, status, *_ in rows if status != "ok"]
     report = local_frame(warehouse.spark, rows, _OUTCOMES)
     return conclude(warehouse, "snapshot_backfill", report, failures)
@@ -59,15 +61,14 @@ def _catch_up(
 ) -> list[tuple]:
     note = f"{lane.name}.backfill"
     outcomes = lane.warehouse.note(note, {})
-    done = {day for day, outcome in outcomes.items() if outcome["status"] == "ok" or not retry_failed}
+    done = {day for day, past in outcomes.items() if past["status"] == "ok" or not retry_failed}
     pending = [day for day in days if str(day) not in done]
     landed = lane.land(pending) if pending else {}
     attempts = [partial(_attempt, lane, day, landed[day]) for day in pending]
     for run, day in zip(concurrently(lane.spark, attempts, at_once), pending):
         if run is None:
             continue
-        sizes = {} if run.failures() else {"row_count": run.built.row_count, "total": run.built.total}
-        outcomes[str(day)] = {"status": run.status(), "failures": run.failures(), **sizes}
+        outcomes[str(day)] = _outcome(run)
         lease.renew()
         if day >= (lane.served_date() or day):
             lane.publish(day, run, {note: outcomes})
@@ -88,6 +89,12 @@ def _attempt(lane: Lane, day: dt.date, landed: Step) -> LaneRun | None:
         return None
 
 
+def _outcome(run: LaneRun) -> dict:
+    if run.failures():
+        return {"status": run.status(), "failures": run.failures()}
+    return {"status": "ok", "row_count": run.built.row_count, "total": run.built.total}
+
+
 def _report_row(lane: Lane, day: dt.date, outcomes: dict[str, dict]) -> tuple:
     outcome = outcomes.get(str(day), {"status": "error"})
     usable = (dt.date.fromisoformat(d) for d, other in outcomes.items() if other["status"] == "ok")

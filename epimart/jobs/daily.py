@@ -32,6 +32,8 @@ _SUMMARY = columns(
 
 @dataclass(frozen=True)
 class _Load:
+    """How the load of one table ended."""
+
     table: str
     step: Step
     failures: list[str]
@@ -72,8 +74,9 @@ def refresh(
             return _Load(lane.name, run.built, run.failures())
 
         lanes = [kind(deliveries, warehouse, landing) for kind in (CaseLane, VaccinationLane)]
-        work = {"districts": load_districts} | {lane.name: partial(load_lane, lane) for lane in lanes}
-        loads = list(concurrently(warehouse.spark, (partial(_contained, *w) for w in work.items())))
+        work = [partial(_contained, "districts", load_districts)]
+        work += [partial(_contained, lane.name, partial(load_lane, lane)) for lane in lanes]
+        loads = list(concurrently(warehouse.spark, work))
 
         if missing := [name for name in STAGING_SCHEMAS if warehouse.version(name) is None]:
             warehouse.publish(empty_staging(warehouse, missing))
@@ -94,7 +97,9 @@ def _contained(table: str, load: Callable[[], _Load]) -> _Load:
         return _Load(table, Step(), [f"{table}: {error}"], crashed=True)
 
 
-def _check_and_report(warehouse: Warehouse, loads: list[_Load], thresholds: Thresholds) -> JobResult:
+def _check_and_report(
+    warehouse: Warehouse, loads: list[_Load], thresholds: Thresholds
+) -> JobResult:
     failures = [failure for load in loads for failure in load.failures]
     passed = {}
     if not failures:

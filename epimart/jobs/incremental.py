@@ -7,11 +7,9 @@ are ignored, so a job can be run again at any time.
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epimart.operators.facts import cases_fact, vaccinations_fact
 from epimart.operators.revisions import (
@@ -23,16 +21,14 @@ from epimart.operators.revisions import (
 )
 from epimart.operators.snapshots import is_complete, newer_than, snapshot_dates
 from epimart.runtime import materialize
-from epimart.schemas import CASES, VACCINATIONS, columns
+from epimart.schemas import CASES, VACCINATIONS, columns, extended
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
 
 _EPOCH = dt.date(1970, 1, 1)
 
-MERGED_CASES = StructType(CASES.fields + columns(last_changed="date").fields)
-VACCINATION_VERSIONS = StructType(
-    VACCINATIONS.fields + columns(valid_from="date", valid_to="date").fields
-)
+MERGED_CASES = extended(CASES, last_changed="date")
+VACCINATION_VERSIONS = extended(VACCINATIONS, valid_from="date", valid_to="date")
 VACCINATION_RECORDS = columns(
     vaccination_date="date",
     district_id="int",
@@ -49,9 +45,11 @@ class _SnapshotTable(KeyedTable):
 
     @property
     def applied(self) -> dt.date | None:
+        """The last snapshot that has taken effect."""
         return None if self.position is None else _EPOCH + dt.timedelta(self.position)
 
     def timeline(self, pending: Sequence[dt.date]) -> list[dt.date]:
+        """The snapshot dates of :meth:`before`."""
         return [self.applied, *pending] if self.applied else list(pending)
 
     def before(self, snapshots: DataFrame) -> DataFrame:
@@ -59,7 +57,8 @@ class _SnapshotTable(KeyedTable):
         stored = self.read().withColumn("snapshot_date", F.lit(self.applied).cast("date"))
         return snapshots.unionByName(stored, allowMissingColumns=True)
 
-    def apply_snapshots(self, changes: DataFrame, notes: Mapping[dt.date, Mapping[str, Any]]) -> None:
+    def apply_snapshots(self, changes: DataFrame, notes: Mapping[dt.date, dict]) -> None:
+        """Commit the changes that are ``effective`` at each date of ``notes``, in order."""
         positioned = changes.withColumn("position", F.unix_date("effective"))
         self.apply_each(positioned, {(day - _EPOCH).days: note for day, note in notes.items()})
 
@@ -91,7 +90,10 @@ def version_vaccinations(
 
 
 def update_vaccination_records(
-    history: DataFrame, warehouse: Warehouse, name: str = "vaccination_records", min_percent: int = 95
+    history: DataFrame,
+    warehouse: Warehouse,
+    name: str = "vaccination_records",
+    min_percent: int = 95,
 ) -> DataFrame:
     """Update the stored vaccination records by the ordered consistency rules; return them.
 

@@ -144,32 +144,34 @@ class CaseLane(Lane):
     fact = tables.CASES
 
     def land(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
-        chosen, draft = self._choose(days), self.landing.draft()
+        """Unpack the chosen archives; the table ``case_deliveries`` says what became of each."""
+        draft = self.landing.draft()
+        outcomes = self.warehouse.replace("case_deliveries", self._unpack(days, draft))
+        weight = F.when(F.isnull("url"), F.col("pages")).otherwise(1)
+        counts = {day: {} for day in days}
+        for day, status, n in outcomes.groupBy("run_date", "status").agg(F.sum(weight)).collect():
+            counts[day]["row_count" if status == "ok" else status] = n
+
+        steps = {day: Step.measured(counts[day] or {"no_file": 1}) for day in days}
+        for day, step in steps.items():
+            if step.row_count:
+                self.landing.swap_in(f"{draft}/{day}", self.feed.key(day))
+        return steps
+
+    def _unpack(self, days: Sequence[dt.date], draft: str) -> DataFrame:
+        """The ``status`` of each day's chosen urls. Computing it unpacks them below ``draft``."""
         for day in days:
             self.landing.create(f"{draft}/{day}")
-        target = F.concat(F.lit(f"{self.landing.uri(draft)}/"), F.col("run_date").cast("string"))
+        chosen = self._choose(days)
         archives = self.deliveries.archive_files(self.landing, chosen.drop("pages"))
-        unpacked = unpack_archives(archives, target, bundled=True)
-
+        target = F.concat(F.lit(f"{self.landing.uri(draft)}/"), F.col("run_date").cast("string"))
         faults = {
             "page_without_link": F.isnull("url"),
             "missing_archive": F.isnull("status"),
             "damaged_archive": F.col("status") != "ok",
         }
-        tally = (
-            chosen.join(unpacked, ["run_date", "url"], "left")
-            .groupBy("run_date", first_label(faults, otherwise="row_count"))
-            .agg(F.sum(F.when(F.isnull("url"), F.col("pages")).otherwise(1)))
-        )
-        counts = {day: {} for day in days}
-        for day, label, count in tally.collect():
-            counts[day][label] = count
-
-        steps = {day: Step.measured(counts[day] or {"no_file": 1}) for day in days}
-        for day, step in steps.items():
-            if step.row_count:
-                self.landing.swap_in(f"{draft}/{day}", self.feed.key(day))
-        return steps
+        unpacked = chosen.join(unpack_archives(archives, target), ["run_date", "url"], "left")
+        return unpacked.withColumn("status", first_label(faults, otherwise="ok"))
 
     def _choose(self, days: Sequence[dt.date]) -> DataFrame:
         """The distinct urls picked for each day; the null url counts the pages without a link.

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from epimart.functions.frames import named
 from epimart.functions.measures import sum_where
 from epimart.operators.records import good
 from epimart.storage.warehouse import Version, Warehouse
@@ -89,8 +90,7 @@ def write_checked(warehouse: Warehouse, checked: DataFrame, rules: Rules) -> Ste
     The counts are taken in the writing tasks themselves, so they stay exact when tasks are retried.
     """
     observation = Observation()
-    metrics = (value.alias(name) for name, value in rules.metrics().items())
-    rows = good(checked.observe(observation, *metrics)).select(*rules.columns)
+    rows = good(checked.observe(observation, *named(rules.metrics()))).select(*rules.columns)
     version = warehouse.write(rules.table, rows)
     return Step.measured(observation.get, version)
 

@@ -1,8 +1,8 @@
 """Write, audit, publish: both facts of a snapshot reach readers together, or not at all."""
 
 import datetime as dt
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -48,9 +48,10 @@ def release_snapshots(
     rows it had in the last accepted snapshot. The facts of all pending snapshots are built in one
     job per source; each decision is then a commit of its own, with the switch it allows.
     """
-    decisions = warehouse.note(_NOTE, [])
-    decided = dt.date.fromisoformat(decisions[-1]["snapshot_date"]) if decisions else None
-    cases, vaccinations = newer_than(case_history, decided), newer_than(vaccination_history, decided)
+    decisions = warehouse.note(_NOTE, {})
+    decided = max(map(dt.date.fromisoformat, decisions), default=None)
+    cases = newer_than(case_history, decided)
+    vaccinations = newer_than(vaccination_history, decided)
     all_dates = cases.select("snapshot_date").union(vaccinations.select("snapshot_date"))
     days, case_facts, vaccination_facts = concurrently(
         warehouse.spark,
@@ -65,19 +66,12 @@ def release_snapshots(
             "cases": case_facts.get(day, _Candidate()),
             "vaccinations": vaccination_facts.get(day, _Candidate()),
         }
-        baseline = next((past["rows"] for past in reversed(decisions) if past["folders"]), {})
-        accepted = all(
-            not fact.has_bad_rows and is_complete(fact.row_count, baseline.get(table, 0), min_percent)
-            for table, fact in facts.items()
-        )
+        accepted = _passes(facts, decisions, min_percent)
         versions = {table: fact.version for table, fact in facts.items() if accepted}
-        decisions.append(
-            {
-                "snapshot_date": day,
-                "rows": {table: fact.row_count for table, fact in facts.items()},
-                "folders": {table: version.folders for table, version in versions.items()},
-            }
-        )
+        decisions[day] = {
+            "rows": {table: fact.row_count for table, fact in facts.items()},
+            "published": {table: asdict(version) for table, version in versions.items()},
+        }
         warehouse.publish(versions, {_NOTE: decisions})
     return release_decisions(warehouse)
 
@@ -85,31 +79,43 @@ def release_snapshots(
 def release_decisions(warehouse: Warehouse) -> DataFrame:
     """Every recorded decision, with the snapshot that readers saw after it."""
     rows, served = [], None
-    for decision in warehouse.note(_NOTE, []):
-        day, accepted = dt.date.fromisoformat(decision["snapshot_date"]), bool(decision["folders"])
+    for text, decision in warehouse.note(_NOTE, {}).items():
+        day, sizes = dt.date.fromisoformat(text), decision["rows"]
+        accepted = bool(decision["published"])
         served = day if accepted else served
-        rows.append((day, decision["rows"]["cases"], decision["rows"]["vaccinations"], accepted, served))
+        rows.append((day, sizes["cases"], sizes["vaccinations"], accepted, served))
     return local_frame(warehouse.spark, rows, _DECISIONS)
 
 
 def read_release(warehouse: Warehouse, table: str, snapshot_date: dt.date) -> DataFrame:
     """A fact as it was accepted for an earlier snapshot."""
-    for decision in warehouse.note(_NOTE, []):
-        if decision["snapshot_date"] == str(snapshot_date) and decision["folders"]:
-            return warehouse.spark.read.parquet(*map(warehouse.folder.path, decision["folders"][table]))
-    raise LookupError(f"no snapshot of {snapshot_date} was accepted")
+    published = warehouse.note(_NOTE, {}).get(str(snapshot_date), {}).get("published")
+    if not published:
+        raise LookupError(f"no snapshot of {snapshot_date} was accepted")
+    return warehouse.scan(Version(**published[table]))
+
+
+def _passes(
+    facts: Mapping[str, _Candidate], decisions: Mapping[str, dict], min_percent: int
+) -> bool:
+    accepted = (past["rows"] for past in reversed(decisions.values()) if past["published"])
+    baseline = next(accepted, {})
+    return all(
+        not fact.has_bad_rows and is_complete(fact.row_count, baseline.get(table, 0), min_percent)
+        for table, fact in facts.items()
+    )
 
 
 def _build(
     warehouse: Warehouse, history: DataFrame, check: Callable[..., DataFrame], rules: Rules
 ) -> dict[str, _Candidate]:
     """Write one fact per snapshot, unpublished, and count the rows that were stored."""
-    observation = Observation()
-    spoiled = F.when(F.isnotnull("reason"), F.col("snapshot_date").cast("string"))
-    checked = check(history, ["snapshot_date"]).observe(observation, F.collect_set(spoiled).alias("days"))
+    observation, day = Observation(), F.col("snapshot_date").cast("string")
+    spoiled = F.collect_set(F.when(F.isnotnull("reason"), day)).alias("days")
+    checked = check(history, ["snapshot_date"]).observe(observation, spoiled)
     rows = good(checked).select("snapshot_date", *rules.columns)
     written = warehouse.write(rules.table, rows, partition_by="snapshot_date")
-    sizes = warehouse.scan(written).groupBy(F.col("snapshot_date").cast("string")).count()
+    sizes = warehouse.scan(written).groupBy(day).count().collect()
     versions = warehouse.partitions(written, by="snapshot_date")
     spoiled_days = set(observation.get["days"])
-    return {day: _Candidate(versions[day], n, day in spoiled_days) for day, n in sizes.collect()}
+    return {text: _Candidate(versions[text], n, text in spoiled_days) for text, n in sizes}

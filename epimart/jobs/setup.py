@@ -37,8 +37,10 @@ def prepare_districts(sheet: DataFrame, warehouse: Warehouse, landing: Folder) -
 
 def empty_staging(warehouse: Warehouse, names: Iterable[str]) -> dict[str, Version]:
     """Unpublished, empty versions of staging tables with their declared schemas."""
-    spark = warehouse.spark
-    return {name: warehouse.write(name, local_frame(spark, [], STAGING_SCHEMAS[name])) for name in names}
+    return {
+        name: warehouse.write(name, local_frame(warehouse.spark, [], STAGING_SCHEMAS[name]))
+        for name in names
+    }
 
 
 def initialize(sheet: DataFrame, warehouse: Warehouse, landing: Folder) -> JobResult:

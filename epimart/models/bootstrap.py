@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epimart.functions.measures import pearson, per_capita
 from epimart.models.curves import ordered_arrays
 from epimart.operators.panel import Panel
-from epimart.runtime import materialize
+from epimart.runtime import cores, materialize
 from epimart.tasks.numerics import resampled_correlations
 
 
@@ -35,7 +35,7 @@ def correlation_intervals(
     bounds = F.percentile("coefficient", [0.025, 0.975])
     intervals = (
         months.select("month", "x", "y", F.explode(seeds).alias("seed"))
-        .repartition(months.sparkSession.sparkContext.defaultParallelism, "seed")
+        .repartition(cores(months), "seed")
         .mapInArrow(resample, "month date, coefficients array<double>")
         .select("month", F.explode("coefficients").alias("coefficient"))
         .groupBy("month")

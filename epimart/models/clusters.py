@@ -6,13 +6,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from epimart.functions.frames import lookup
 from epimart.models.curves import district_curves, sum_over
 from epimart.operators.panel import Panel
 from epimart.runtime import local_frame, materialize_with
-from epimart.schemas import columns
+from epimart.schemas import columns, extended
 from epimart.tasks.numerics import assign_clusters, costs, propose_centres
 
 _CENTRES = columns(cluster_id="int", month_no="int", share="double")
@@ -27,7 +26,9 @@ class Clustering:
     centres: DataFrame
 
 
-def cluster_curves(panel: Panel, k: int = 6, samples: int = 8, sample_size: int = 2048) -> Clustering:
+def cluster_curves(
+    panel: Panel, k: int = 6, samples: int = 8, sample_size: int = 2048
+) -> Clustering:
     """Cluster the districts that have cases by each month's share of those cases.
 
     One k-means run can end far from the optimum, so the start is chosen with care: each of several
@@ -55,8 +56,8 @@ def cluster_curves(panel: Panel, k: int = 6, samples: int = 8, sample_size: int
     )
     shares = [(ids[cluster], month, share) for (cluster, month), share in np.ndenumerate(centres)]
     month = F.add_months(first_month, F.col("month_no")).alias("month")
-    stored = local_frame(profiles.sparkSession, shares, _CENTRES).select("cluster_id", month, "share")
-    return Clustering(members, stored)
+    stored = local_frame(profiles.sparkSession, shares, _CENTRES)
+    return Clustering(members, stored.select("cluster_id", month, "share"))
 
 
 def _best_start(profiles: DataFrame, k: int, samples: int, fraction: float) -> np.ndarray:
@@ -83,8 +84,8 @@ def _refine(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarra
     while True:
         assigned = _assign(profiles, centres)
         cells = assigned.select("cluster", "district_id", F.posexplode("profile"))
-        means = sorted(cells.groupBy("cluster", "pos").agg(F.avg("col"), F.min("district_id")).collect())
-        table = np.array(means).reshape(-1, centres.shape[1], 4)
+        means = cells.groupBy("cluster", "pos").agg(F.avg("col"), F.min("district_id"))
+        table = np.array(sorted(means.collect())).reshape(-1, centres.shape[1], 4)
         previous, centres = centres, table[:, :, 2]
         if previous.shape != centres.shape or np.abs(previous - centres).max() > _SAME_POINT:
             continue
@@ -97,5 +98,5 @@ def _refine(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarra
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    schema = StructType(profiles.schema.fields + columns(cluster="bigint", distance="double").fields)
+    schema = extended(profiles.schema, cluster="bigint", distance="double")
     return profiles.mapInArrow(partial(assign_clusters, centres=centres), schema)

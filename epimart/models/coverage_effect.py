@@ -48,7 +48,8 @@ class _NewtonFit:
         # Only differences between week effects are identified, so the first stays where it is.
         free = slice(1, n - 1)
         mixed = information[free, -1]
-        solved = np.linalg.lstsq(information[free, free], np.column_stack([gradient[free], mixed]))[0]
+        targets = np.column_stack([gradient[free], mixed])
+        solved = np.linalg.lstsq(information[free, free], targets)[0]
         own_information = information[-1, -1] - mixed @ solved[:, 1]
         if own_information <= self.negligible_information:
             self.done = True

@@ -26,6 +26,7 @@ def fatality_model(records: DataFrame) -> TrainedModel:
     The errors are the log losses of the model and of the age groups' shares alone.
     """
     usable = records.where((F.col("anzahlfall") > 0) & F.isnotnull("anzahltodesfall"))
+    is_fatal = F.col("anzahltodesfall") > 0
     cells = (
         good(with_case_keys(usable))
         .dropna(subset="date")
@@ -35,7 +36,7 @@ def fatality_model(records: DataFrame) -> TrainedModel:
             F.col("altersgruppe").alias("age_group"),
             F.col("geschlecht").alias("sex"),
         )
-        .agg(F.count("*").alias("n_rows"), F.count_if(F.col("anzahltodesfall") > 0).alias("n_fatal"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_fatal).alias("n_fatal"))
     )
     held_out = F.col("held_out")
     cells, found = materialize_with(cells, fatal=total("n_fatal", where=~held_out))
@@ -69,8 +70,12 @@ def _fit(training: DataFrame, n_fatal: int) -> DataFrame:
     if not n_fatal:
         return ages
 
-    examples = training.withColumn("term", _age_term()).join(ages, "term")
-    examples = examples.withColumns({"terms": _adjustment_terms(), "label": F.expr("n_fatal / n_rows")})
+    derived = {
+        "term": _age_term(),
+        "terms": _adjustment_terms(),
+        "label": F.col("n_fatal") / F.col("n_rows"),
+    }
+    examples = training.withColumns(derived).join(ages, "term")
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
     encoder = encoder.fit(training.select(_adjustment_terms().alias("terms")))
     # The solver divides the loss by its total working weight, which is close to the fatal count.
@@ -96,7 +101,8 @@ def _age_term() -> Column:
 
 
 def _adjustment_terms() -> Column:
-    periods = (_term(unit, F.trunc("month", unit).cast("string")) for unit in ("year", "quarter", "month"))
+    units = ("year", "quarter", "month")
+    periods = (_term(unit, F.trunc("month", unit).cast("string")) for unit in units)
     return F.array(_term("sex", "sex"), *periods)
 
 

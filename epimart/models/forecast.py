@@ -47,7 +47,8 @@ def forecast_incidence(panel: Panel, test_weeks: int = 26) -> TrainedModel:
         model_mse=F.expr("avg(pow(predicted_incidence - actual_incidence, 2))"),
         baseline_mse=F.expr("avg(pow(baseline_incidence - actual_incidence, 2))"),
     )
-    return TrainedModel(local_frame(scored.sparkSession, weights.items(), WEIGHTS), predictions, errors)
+    stored = local_frame(scored.sparkSession, weights.items(), WEIGHTS)
+    return TrainedModel(stored, predictions, errors)
 
 
 def predicted(weights: Mapping[str, float]) -> Column:
@@ -97,9 +98,7 @@ def weekly_examples(panel: Panel) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> dict[str, float]:
-    rows = training.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.col("actual_incidence").alias("label")
-    )
-    model = LinearRegression(solver="normal", regParam=0.01).fit(rows)
+    rows = training.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    model = LinearRegression(labelCol="actual_incidence", solver="normal", regParam=0.01).fit(rows)
     weights = dict(zip(FEATURES, model.coefficients.toArray().tolist()), intercept=model.intercept)
     return {name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()}

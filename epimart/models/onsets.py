@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epimart.operators.delays import with_delay
-from epimart.runtime import materialize
+from epimart.runtime import cores, materialize
 from epimart.tasks.numerics import back_project
 
 _NEGLIGIBLE = 1e-6
@@ -20,8 +20,12 @@ def estimate_onsets(records: DataFrame, max_delay: int = 21, iterations: int = 1
     days are left out, because their onsets have not all been reported yet.
     """
     delay = F.when(F.col("delay").between(0, max_delay), F.col("delay")).alias("delay")
-    by_delay = with_delay(records).dropna(subset="district_id").groupBy("district_id", "date", delay)
-    reports = materialize(by_delay.agg(F.sum("anzahlfall").alias("cases")))
+    reports = materialize(
+        with_delay(records)
+        .dropna(subset="district_id")
+        .groupBy("district_id", "date", delay)
+        .agg(F.sum("anzahlfall").alias("cases"))
+    )
 
     day = F.unix_date("date")
     bins = reports.groupBy("delay").agg(F.sum("cases"), F.min(day), F.max(day)).collect()
@@ -42,7 +46,7 @@ def estimate_onsets(records: DataFrame, max_delay: int = 21, iterations: int = 1
     )
     curves = (
         reports.select("district_id", (day - first_day).alias("day"), "cases")
-        .repartition(records.sparkSession.sparkContext.defaultParallelism, "district_id")
+        .repartition(cores(records), "district_id")
         .groupBy("district_id")
         .applyInArrow(
             lambda district: project(district),

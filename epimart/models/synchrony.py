@@ -35,7 +35,8 @@ def nearest_curves(curves: DataFrame, block_size: int) -> DataFrame:
     )
     best_first = F.when(F.isnotnull("score"), F.struct(-F.col("score"), "nearest_id"))
     everyone = matches.unionByName(curves.select("district_id"), allowMissingColumns=True)
-    return everyone.groupBy("district_id").agg(F.min_by("nearest_id", best_first).alias("nearest_id"))
+    nearest = F.min_by("nearest_id", best_first).alias("nearest_id")
+    return everyone.groupBy("district_id").agg(nearest)
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
@@ -46,7 +47,8 @@ def linked_groups(links: DataFrame) -> DataFrame:
     n takes about log2(n) steps.
     """
     target = F.coalesce("nearest_id", "district_id")
-    hops = materialize(links.withColumns({"target": target, "pair": F.least("district_id", target)}))
+    pair = F.least("district_id", target)
+    hops = materialize(links.withColumns({"target": target, "pair": pair}))
     moving = True
     while moving:
         ahead = hops.selectExpr("district_id AS via", "target", "pair")

@@ -26,6 +26,7 @@ class TrainedModel:
 
     def publish(self, warehouse: Warehouse, name: str) -> DataFrame:
         """Store the weights as a table with the errors as a note; return the predictions."""
-        warehouse.publish({name: warehouse.write(name, self.weights)}, {f"{name}.errors": self.errors})
+        version = warehouse.write(name, self.weights)
+        warehouse.publish({name: version}, {f"{name}.errors": self.errors})
         log.info("%s on held-out rows: %s", name, self.errors)
         return self.predictions

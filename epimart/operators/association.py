@@ -34,22 +34,19 @@ def correlation_over_time(
     )
 
 
-def correlation_across_districts(panel: Panel, lags: Sequence[int] = (0, 7, 14, 21, 28)) -> DataFrame:
+def correlation_across_districts(
+    panel: Panel, lags: Sequence[int] = (0, 7, 14, 21, 28)
+) -> DataFrame:
     """Per day and lag, the correlation across districts of coverage with later incidence."""
     by_day = series("district_id")
     later = {f"after_{lag}": F.lead("cases_7_days", lag).over(by_day) for lag in lags}
-    pairs = (
-        panel.daily()
-        .withColumns(later)
-        .select(
-            "date",
-            "complete_ratio",
-            fan_out(*({"lag_days": F.lit(lag), "incidence": per_100k(f"after_{lag}")} for lag in lags)),
-        )
-        .dropna(subset="incidence")
-    )
-    return pairs.groupBy("date", "lag_days").agg(
-        F.count("*").alias("n_districts"), pearson("complete_ratio", "incidence").alias("correlation")
+    each_lag = [{"lag_days": F.lit(lag), "incidence": per_100k(f"after_{lag}")} for lag in lags]
+    pairs = panel.daily().withColumns(later).select("date", "complete_ratio", fan_out(*each_lag))
+    correlation = pearson("complete_ratio", "incidence")
+    return (
+        pairs.dropna(subset="incidence")
+        .groupBy("date", "lag_days")
+        .agg(F.count("*").alias("n_districts"), correlation.alias("correlation"))
     )
 
 

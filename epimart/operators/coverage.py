@@ -29,7 +29,9 @@ def vaccination_ratio(vaccinations: DataFrame, districts: DataFrame) -> DataFram
 
 def dose_rates(vaccinations: DataFrame, districts: DataFrame) -> DataFrame:
     """Each day's doses of every kind per 100,000 inhabitants."""
-    rates = [per_100k(name).alias(name.replace("vaccination_count", "per_100k")) for name in DOSE_KINDS]
+    rates = [
+        per_100k(name).alias(name.replace("vaccination_count", "per_100k")) for name in DOSE_KINDS
+    ]
     joined = vaccinations.join(districts, "district_id", "left")
     return joined.select("vaccination_date", "district_id", "state", "population", *rates)
 

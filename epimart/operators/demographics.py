@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epimart.functions.frames import literal_map
 from epimart.functions.measures import (
     ratio_if_positive,
     running_sum,
@@ -66,10 +67,9 @@ def common_age_bands(case_records: DataFrame, vaccination_records: DataFrame) ->
     whole hundredths of a case, so no case is lost to rounding.
     """
     keys = ["week_start", "district_id", "age_band"]
-    percents = F.create_map(F.lit(UNKNOWN_BAND), F.lit(100))
+    percents = literal_map({UNKNOWN_BAND: 100})
     for group, bands in BAND_PERCENTS.items():
-        shares = F.create_map(*(F.lit(x) for band in bands.items() for x in band))
-        percents = F.when(F.col("altersgruppe") == group, shares).otherwise(percents)
+        percents = F.when(F.col("altersgruppe") == group, literal_map(bands)).otherwise(percents)
     cases = (
         good(case_sums(case_records, ["altersgruppe"]))
         .select("*", F.explode(percents).alias("age_band", "percent"))

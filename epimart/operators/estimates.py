@@ -19,7 +19,8 @@ def fact_size_estimates(case_history: DataFrame, vaccination_history: DataFrame)
     is_good = F.isnull("reason")
     cases = _estimate("cases", with_case_keys(case_history), "date", is_good)
     keyed = with_vaccination_keys(vaccination_history)
-    return cases.union(_estimate("vaccinations", keyed, "vaccination_date", is_good & has_known_site()))
+    doses = _estimate("vaccinations", keyed, "vaccination_date", is_good & has_known_site())
+    return cases.union(doses)
 
 
 def _estimate(table_name: str, keyed: DataFrame, date: str, counts: Column) -> DataFrame:
@@ -28,9 +29,9 @@ def _estimate(table_name: str, keyed: DataFrame, date: str, counts: Column) -> D
     snapshots = keyed.groupBy("snapshot_date").agg(
         F.count("*").alias("staged_rows"), F.theta_sketch_agg(key, _SKETCH_BITS).alias("sketch")
     )
+    estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS))
     merged = snapshots.rollup("snapshot_date").agg(
-        F.sum("staged_rows").alias("staged_rows"),
-        F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_BITS)).alias("fact_rows_estimate"),
+        F.sum("staged_rows").alias("staged_rows"), estimate.alias("fact_rows_estimate")
     )
     return merged.select(F.lit(table_name).alias("table_name"), "*")
 

@@ -17,7 +17,8 @@ def unmatched_keys(cases: DataFrame, vaccinations: DataFrame, districts: DataFra
         mentions = mentions.unionByName(fact, allowMissingColumns=True)
     counts = ("case_rows", "vaccination_rows", "num_cases", "num_doses")
     ids = mentions.groupBy("district_id").agg(
-        (F.count("listings") > 0).alias("in_districts"), *(total(name).alias(name) for name in counts)
+        (F.count("listings") > 0).alias("in_districts"),
+        *(total(name).alias(name) for name in counts),
     )
     return ids.where(~F.col("in_districts") | (F.least("case_rows", "vaccination_rows") == 0))
 
@@ -46,5 +47,6 @@ def count_spikes(cases: DataFrame, lookback: int = 14, factor: float = 5) -> Dat
     reports = cases.select("date", "district_id", "num_cases").dropna()
     history = reports.withColumn("recent", F.sort_array(F.collect_list("num_cases").over(before)))
     median = (F.get("recent", (lookback - 1) // 2) + F.get("recent", lookback // 2)) / 2
-    rated = history.select(*reports.columns, F.when(F.size("recent") == lookback, median).alias("baseline"))
-    return rated.where((F.col("num_cases") > factor) & (F.col("num_cases") > factor * F.col("baseline")))
+    baseline = F.when(F.size("recent") == lookback, median).alias("baseline")
+    rated, count = history.select(*reports.columns, baseline), F.col("num_cases")
+    return rated.where((count > factor) & (count > factor * F.col("baseline")))

@@ -20,7 +20,8 @@ ALL_DOSES = " + ".join(f"coalesce({name}, 0)" for name in DOSE_KINDS)
 
 def with_rolling_sum(daily: DataFrame, *series_keys: str) -> DataFrame:
     """Add ``new_cases_last_7_days``. It spans seven report rows, also across silent days."""
-    return daily.withColumn("new_cases_last_7_days", seven_row_sum("num_cases", series(*series_keys)))
+    rolling_sum = seven_row_sum("num_cases", series(*series_keys))
+    return daily.withColumn("new_cases_last_7_days", rolling_sum)
 
 
 def checked_cases(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epimart.functions.frames import first_label
-from epimart.functions.json_objects import ascii_lower, with_members
+from epimart.functions.frames import first_label, with_computed
+from epimart.functions.json_objects import folded_key, read_object
 from epimart.functions.measures import or_zero
 from epimart.operators.records import has_known_site, with_case_keys, with_vaccination_keys
 from epimart.runtime import materialize
 from epimart.schemas import STAGING_CASES
+from epimart.sources.archives import archive_lines
 from epimart.sources.case_lines import parse_case_lines
 from epimart.sources.links import page_links
 from epimart.sources.vaccination_lines import parse_vaccination_lines
@@ -17,7 +18,21 @@ from epimart.sources.vaccination_lines import parse_vaccination_lines
 def offending_case_lines(lines: DataFrame) -> DataFrame:
     """The JSON lines that would fail the load or the fact build, each with its first ``reason``."""
     parsed = parse_case_lines(lines).withColumnRenamed("reason", "line_reason")
-    return _offenders(with_case_keys(parsed))
+    return _offenders(with_case_keys(parsed), position=lines.drop("line_text").columns)
+
+
+def offending_archive_lines(archives: DataFrame) -> DataFrame:
+    """The same for the lines inside archives, plus a row for where a damaged archive breaks."""
+    lines = archive_lines(archives).withColumn("breaks", F.isnull("line_text"))
+    # The break goes through the parser as a line that is no object, so each archive is read once.
+    offenders = offending_case_lines(lines.fillna({"line_text": "?"}))
+    breaks = F.col("breaks")
+    return offenders.select(
+        "url",
+        "line_no",
+        F.when(breaks, "damaged_archive").otherwise(F.col("reason")).alias("reason"),
+        F.when(~breaks, F.make_valid_utf8("line_text")).alias("line_text"),
+    )
 
 
 def offending_vaccination_lines(lines: DataFrame) -> DataFrame:
@@ -27,28 +42,28 @@ def offending_vaccination_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = parse_vaccination_lines(lines.where(F.col("line_no") != 1))
     keyed = with_vaccination_keys(parsed.withColumnRenamed("reason", "line_reason"))
-    return _offenders(keyed.withColumn("reason", F.when(has_known_site(), F.col("reason"))))
+    checked = keyed.withColumn("reason", F.when(has_known_site(), F.col("reason")))
+    return _offenders(checked, position=lines.drop("line_text").columns)
 
 
-def _offenders(checked: DataFrame) -> DataFrame:
+def _offenders(checked: DataFrame, position: list[str]) -> DataFrame:
     reason = F.coalesce("line_reason", "reason").alias("reason")
-    rows = checked.select("snapshot_date", "file_no", "line_no", reason, "line_text")
-    return rows.dropna(subset="reason")
+    return checked.select(*position, reason, "line_text").dropna(subset="reason")
 
 
 def key_usage(lines: DataFrame) -> DataFrame:
     """How many of each snapshot's objects use each JSON key, and the column that the key loads."""
-    objects = with_members(lines).dropna(subset="members")
+    keys = read_object(F.col("line_text"), F.map_keys)
+    objects = with_computed(lines, keys=keys).dropna(subset="keys")
     # Lines share a handful of layouts, so keys are unnested per layout rather than per line.
-    layouts = objects.groupBy("snapshot_date", F.map_keys("members").alias("keys")).count()
-    layouts = materialize(layouts)
+    layouts = materialize(objects.groupBy("snapshot_date", "keys").count())
     sizes = layouts.groupBy("snapshot_date").agg(F.sum("count").alias("n_objects"))
     usage = (
         layouts.withColumn("json_key", F.explode(F.array_distinct("keys")))
         .groupBy("snapshot_date", "json_key")
         .agg(F.sum("count").alias("n_lines"))
     )
-    folded = ascii_lower(F.col("json_key"))
+    folded = folded_key(F.col("json_key"))
     return usage.join(sizes, "snapshot_date").select(
         "snapshot_date",
         "json_key",

@@ -79,9 +79,10 @@ def weekly_growth(cases: DataFrame) -> DataFrame:
     )
     by_week = series("district_id", date="week_start")
     adjoins = F.datediff("week_start", F.lag("week_start").over(by_week)) == 7
+    previous = F.when(adjoins, F.lag("num_cases").over(by_week)).otherwise(0)
     growth = F.col("growth_factor")
     return (
-        weeks.withColumn("previous_cases", F.when(adjoins, F.lag("num_cases").over(by_week)).otherwise(0))
+        weeks.withColumn("previous_cases", previous)
         .withColumn("growth_factor", ratio_if_positive("num_cases", "previous_cases"))
         .withColumn("doubling_days", F.when(growth > 1, 7 / F.log2(growth)))
     )

@@ -12,7 +12,7 @@ from epimart.functions.conversions import (
     padded_integer,
     unsigned_integer,
 )
-from epimart.functions.frames import first_label, with_computed
+from epimart.functions.frames import first_label, named, with_computed
 from epimart.functions.measures import sum_where
 
 ROW_REASONS = ("bad_date", "bad_district")
@@ -57,7 +57,9 @@ def with_vaccination_keys(records: DataFrame) -> DataFrame:
     digits too large for an id are.
     """
     day, site = F.col("impfdatum"), F.col("landkreisid_impfort")
-    keyed = with_computed(records, vaccination_date=iso_date(day), district_id=unsigned_integer(site))
+    keyed = with_computed(
+        records, vaccination_date=iso_date(day), district_id=unsigned_integer(site)
+    )
     reasons = {
         "bad_date": failed(day, F.col("vaccination_date")),
         "bad_district": F.isnull("district_id") & is_digits(site),
@@ -73,7 +75,7 @@ def case_sums(records: DataFrame, by: Sequence[str] = (), **more: Column) -> Dat
     """
     measures = {"num_cases": F.sum("anzahlfall"), **more}
     grouped = records.groupBy(*by, "meldedatumiso", "idlandkreis")
-    sums = grouped.agg(*(value.alias(name) for name, value in measures.items()))
+    sums = grouped.agg(*named(measures))
     return with_case_keys(sums).drop("meldedatumiso", "idlandkreis")
 
 
@@ -82,7 +84,7 @@ def vaccination_sums(records: DataFrame, by: Sequence[str] = (), **more: Column)
     kind = F.col("impfschutz")
     measures = {name: sum_where(kind == code, "anzahl") for name, code in DOSE_KINDS.items()} | more
     grouped = records.where(has_known_site()).groupBy(*by, "impfdatum", "landkreisid_impfort")
-    sums = grouped.agg(*(value.alias(name) for name, value in measures.items()))
+    sums = grouped.agg(*named(measures))
     return with_vaccination_keys(sums).drop("impfdatum", "landkreisid_impfort")
 
 

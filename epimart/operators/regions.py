@@ -55,10 +55,36 @@ def state_rollup(panel: Panel) -> DataFrame:
     )
 
 
+def reproduction_numbers(panel: Panel, generation_days: int = 4) -> DataFrame:
+    """Per day, state and country, how many people each case infects, with a 95% interval.
+
+    ``r`` is the last seven days' cases over the same sum one generation earlier; whole weeks cancel
+    the weekday rhythm of reports. It starts once both weeks lie within the panel, and is null
+    unless both are positive. The interval takes them as independent Poisson counts, which errs on
+    the wide side since they overlap.
+    """
+    now, earlier = F.col("cases_7_days"), F.col("earlier_cases_7_days")
+    paired = state_rollup(panel).select(
+        "date",
+        "level",
+        "state",
+        now,
+        F.lag(now, generation_days).over(series("level", "state")).alias("earlier_cases_7_days"),
+    )
+    is_defined = (now > 0) & (earlier > 0)
+    r, margin = now / earlier, F.exp(1.96 * F.sqrt(1 / now + 1 / earlier))
+    estimates = {"r": r, "r_low": r / margin, "r_high": r * margin}
+    start = F.date_add(panel.first(), INCIDENCE_DAYS - 1 + generation_days)
+    return paired.where(F.col("date") >= start).withColumns(
+        {name: F.when(is_defined, value) for name, value in estimates.items()}
+    )
+
+
 def density_classes(panel: Panel, low_below: int = 150, high_from: int = 1000) -> DataFrame:
     """Monthly cases and end-of-month coverage by district type and population density."""
     density = F.col("population_per_square_km")
-    density_class = first_label({"low": density < low_below, "high": density >= high_from}, "medium")
+    extremes = {"low": density < low_below, "high": density >= high_from}
+    density_class = first_label(extremes, otherwise="medium")
     groups = panel.periods("month").groupBy(
         F.col("date").alias("month"), "type", density_class.alias("density_class")
     )

@@ -67,7 +67,8 @@ def consistency_changes(
     sightings = states.withColumn("due", lookup(deadlines, day).cast("date"))
 
     due_before, doses_before = F.lag("due").over(over_time), F.lag(doses).over(over_time)
-    was_stored = F.lag(day).over(over_time).isNotNull() & (due_before.isNull() | (day <= due_before))
+    was_seen = F.lag(day).over(over_time).isNotNull()
+    was_stored = was_seen & (due_before.isNull() | (day <= due_before))
     rules = {
         "confirmed": F.isnotnull("last_changed") | (was_stored & doses.eqNullSafe(doses_before)),
         "late_report": ~was_stored & (F.col("vaccination_date") < previous_snapshot(dates)),

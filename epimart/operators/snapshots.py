@@ -18,7 +18,7 @@ from epimart.functions.measures import (
     sum_where,
     total,
 )
-from epimart.operators.records import case_sums, good
+from epimart.operators.records import case_sums, good, has_known_site, with_vaccination_keys
 
 # What identifies a case record across snapshots; ids and change flags are given anew each day.
 RECORD_COLUMNS = (
@@ -92,26 +92,40 @@ def change_bulletin(history: DataFrame) -> DataFrame:
     return sums.withColumn("active_cases", F.expr("total_cases - total_deaths - total_recovered"))
 
 
-def fact_corrections(history: DataFrame) -> DataFrame:
+def case_corrections(history: DataFrame) -> DataFrame:
     """The daily district counts that each case snapshot adds, removes or changes."""
-    dates = snapshot_dates(history)
-    is_new = F.col("is_new")
-    sides = _on_both_sides(good(case_sums(history, ["snapshot_date"])), dates)
-    compared = sides.groupBy("snapshot_date", "date", "district_id").agg(
+    sums = good(case_sums(history, ["snapshot_date"])).withColumnRenamed("num_cases", "cases")
+    return _corrections(sums, snapshot_dates(history), ["date", "district_id"], "cases")
+
+
+def dose_corrections(history: DataFrame) -> DataFrame:
+    """The doses per day, district and kind that each snapshot adds, removes or changes."""
+    records = history.where(has_known_site()).withColumnRenamed("impfschutz", "dose_kind")
+    grouped = records.groupBy("snapshot_date", "impfdatum", "landkreisid_impfort", "dose_kind")
+    sums = good(with_vaccination_keys(grouped.agg(F.sum("anzahl").alias("doses"))))
+    keys = ["vaccination_date", "district_id", "dose_kind"]
+    return _corrections(sums, snapshot_dates(history), keys, "doses")
+
+
+def _corrections(
+    sums: DataFrame, dates: Sequence[dt.date], keys: Sequence[str], measure: str
+) -> DataFrame:
+    """The keys that only one of two successive snapshots has, or whose ``measure`` differs."""
+    is_new, old, new = F.col("is_new"), F.col(f"old_{measure}"), F.col(f"new_{measure}")
+    by_key = _on_both_sides(sums, dates).groupBy("snapshot_date", *keys)
+    compared = by_key.agg(
         F.bool_and(is_new).alias("only_new"),
         F.bool_and(~is_new).alias("only_old"),
-        sum_where(~is_new, "num_cases").alias("old_cases"),
-        sum_where(is_new, "num_cases").alias("new_cases"),
+        sum_where(~is_new, measure).alias(f"old_{measure}"),
+        sum_where(is_new, measure).alias(f"new_{measure}"),
     )
-    old, new = F.col("old_cases"), F.col("new_cases")
     change = first_label(
         {"added": F.col("only_new"), "removed": F.col("only_old"), "changed": ~old.eqNullSafe(new)}
     )
     return compared.select(
         "snapshot_date",
         previous_snapshot(dates).alias("previous_snapshot"),
-        "date",
-        "district_id",
+        *keys,
         change.alias("change"),
         old,
         new,
@@ -125,7 +139,7 @@ def record_changes(history: DataFrame) -> DataFrame:
     A corrected record shows twice: gone under its old values and present under its new ones.
     """
     is_new = F.col("is_new")
-    sides = _on_both_sides(history.select("snapshot_date", *RECORD_COLUMNS), snapshot_dates(history))
+    sides = _on_both_sides(history, snapshot_dates(history))
     counts = sides.groupBy("snapshot_date", *RECORD_COLUMNS).agg(
         F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
     )

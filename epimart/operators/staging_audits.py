@@ -1,10 +1,11 @@
 """Audits of the staged records, which explain a build before it runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.functions.bitsets import bit, word_no
 from epimart.functions.conversions import is_digits, iso_date, padded_integer, unsigned_integer
-from epimart.functions.frames import first_label
+from epimart.functions.frames import first_label, lookup
 from epimart.functions.measures import or_zero, total
 from epimart.operators.records import (
     DOSE_KINDS,
@@ -14,11 +15,10 @@ from epimart.operators.records import (
     with_case_keys,
     with_vaccination_keys,
 )
+from epimart.runtime import materialize_with
 
-
-def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """How often each ``value`` occurs in each of several columns of like type."""
-    return rows.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+# The most words of suspect ids to broadcast: 16 bytes each, so 80 MB before hashing.
+_MAX_BROADCAST_WORDS = 5_000_000
 
 
 def column_profile(rows: DataFrame, table_name: str, max_text_bytes: int = 256) -> DataFrame:
@@ -29,25 +29,51 @@ def column_profile(rows: DataFrame, table_name: str, max_text_bytes: int = 256)
     """
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     numbers = [name for name in rows.columns if name not in texts]
-    names = F.explode(F.split(F.lit(",".join(rows.columns)), ",")).alias("column_name")
-    values = rows.sparkSession.range(0, 1, 1, 1).select(names)
-    for columns, n_bytes in ((texts, F.octet_length("value")), (numbers, F.lit(None).cast("int"))):
-        if columns:
-            described = _value_counts(rows, columns).select(
-                "column_name", "count", F.isnull("value").alias("is_null"), n_bytes.alias("n_bytes")
-            )
-            values = values.unionByName(described, allowMissingColumns=True)
+    text_values = _value_counts(rows, texts).select(
+        "column_name",
+        "count",
+        F.isnotnull("value").cast("int").alias("n_values"),
+        F.octet_length("value").alias("n_bytes"),
+    )
+    number_words = (
+        _cells(rows, numbers)
+        .groupBy("position", word_no(F.col("value")))
+        .agg(F.count("*").alias("count"), F.bit_or(bit(F.col("value"))).alias("word"))
+        .select(_column_name(numbers), "count", or_zero(F.bit_count("word")).alias("n_values"))
+    )
+    names = F.explode(F.lit(rows.columns)).alias("column_name")
+    values = (
+        rows.sparkSession.range(1, numPartitions=1)
+        .select(names)
+        .unionByName(text_values, allowMissingColumns=True)
+        .unionByName(number_words, allowMissingColumns=True)
+    )
     is_text, n_bytes = F.col("column_name").isin(texts), F.col("n_bytes")
     return values.groupBy(F.lit(table_name).alias("table_name"), "column_name").agg(
         total("count").alias("n_rows"),
-        total("count", where=F.col("is_null")).alias("n_null"),
-        F.count_if(~F.col("is_null")).alias("n_distinct"),
+        total("count", where=F.col("n_values") == 0).alias("n_null"),
+        total("n_values").alias("n_distinct"),
         F.when(is_text, total("count", where=n_bytes == 0)).alias("n_empty"),
         F.max(n_bytes).alias("max_bytes"),
         F.when(is_text, total("count", where=n_bytes > max_text_bytes)).alias("n_too_long"),
     )
 
 
+def _value_counts(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """How often each ``value`` occurs in each of several columns of like type."""
+    counts = _cells(rows, columns).groupBy("position", "value").count()
+    return counts.select(_column_name(columns), "value", "count")
+
+
+def _cells(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per cell. Its column is a ``position``, which is cheaper to group by than a name."""
+    return rows.select(F.posexplode(F.array(*columns)).alias("position", "value"))
+
+
+def _column_name(columns: list[str]) -> Column:
+    return lookup(dict(enumerate(columns)), F.col("position")).alias("column_name")
+
+
 def conversion_outcomes(case_records: DataFrame, vaccination_records: DataFrame) -> DataFrame:
     """How the staged dates and district ids convert, with an example of each outcome."""
     case_columns = ["meldedatumiso", "refdatumiso", "datenstandiso", "idlandkreis"]
@@ -68,16 +94,17 @@ def conversion_outcomes(case_records: DataFrame, vaccination_records: DataFrame)
         "ok": converts,
     }
     return values.groupBy("column_name", first_label(outcomes, "error").alias("outcome")).agg(
-        F.sum("count").alias("n_rows"), F.count(value).alias("n_values"), F.min(value).alias("example")
+        F.sum("count").alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.min(value).alias("example"),
     )
 
 
 def dose_fates(records: DataFrame, districts: DataFrame) -> DataFrame:
     """Per month, how many staged rows and doses reach a listed district, and where the rest go."""
     wanted_kind = F.coalesce(F.col("impfschutz").isin(*DOSE_KINDS.values()), F.lit(False))
-    sums = records.groupBy("impfdatum", "landkreisid_impfort", wanted_kind.alias("wanted_kind")).agg(
-        F.count("*").alias("n_rows"), F.sum("anzahl").alias("num_doses")
-    )
+    groups = records.groupBy("impfdatum", "landkreisid_impfort", wanted_kind.alias("wanted_kind"))
+    sums = groups.agg(F.count("*").alias("n_rows"), F.sum("anzahl").alias("num_doses"))
     listed = districts.select("district_id", F.lit(True).alias("listed"))
     fates = {
         "dropped": ~has_known_site(),
@@ -95,8 +122,19 @@ def dose_fates(records: DataFrame, districts: DataFrame) -> DataFrame:
     )
 
 
-def repeated_records(records: DataFrame) -> DataFrame:
-    """Each set of records that are equal in every column, and the cases that its copies add."""
+def repeated_records(records: DataFrame, max_words: int = _MAX_BROADCAST_WORDS) -> DataFrame:
+    """Each set of records that are equal in every column, and the cases that its copies add.
+
+    Copies share their ``objectid``, so a first pass over that column alone finds the suspects. If
+    these are few enough to broadcast, only their records are shuffled; otherwise all are.
+    """
+    object_id = or_zero("objectid")
+    suspects, found = materialize_with(_suspect_ids(records, object_id), words=F.count("*"))
+    if found["words"] <= max_words:
+        is_suspect = (word_no(object_id) == F.col("word_no")) & (
+            bit(object_id).bitwiseAND(F.col("word")) != 0
+        )
+        records = records.join(F.broadcast(suspects), is_suspect, "left_semi")
     copies = records.groupBy(records.columns).agg(F.count("*").alias("n_copies"))
     surplus = F.col("anzahlfall") * (F.col("n_copies") - 1)
     return copies.where(F.col("n_copies") > 1).select(
@@ -104,6 +142,23 @@ def repeated_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _suspect_ids(records: DataFrame, object_id: Column) -> DataFrame:
+    """A set of ids, as ``word_no`` and ``word``, that includes every id with several records.
+
+    Ids with an even number of records drop out of ``bit_xor``. If one copy of each explains all
+    surplus records of a word, these are its repeated ids. Otherwise all of its ids are suspects.
+    """
+    words = records.groupBy(word_no(object_id).alias("word_no")).agg(
+        F.count("*").alias("n_records"),
+        F.bit_or(bit(object_id)).alias("present"),
+        F.bit_xor(bit(object_id)).alias("odd"),
+    )
+    present = F.col("present")
+    even, surplus = present.bitwiseXOR(F.col("odd")), F.col("n_records") - F.bit_count(present)
+    suspects = F.when(surplus == F.bit_count(even), even).otherwise(present)
+    return words.where(surplus > 0).select("word_no", suspects.alias("word"))
+
+
 def label_conflicts(records: DataFrame) -> DataFrame:
     """Per district id, the records whose label or state code disagrees with it."""
     wrong_state = F.col("idbundesland") != F.expr("district_id div 1000")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.operators import estimates, fact_audits, feed_audits, staging_audits
-from epimart.plans.inputs import Star, delivered
+from epimart.plans.inputs import Star, input_table
+from epimart.runtime import spread
 from epimart.storage.warehouse import Warehouse
 
 
@@ -11,15 +12,24 @@ def case_line_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every JSON line that would fail the case load or the fact build, saying why."""
-    rejects = feed_audits.offending_case_lines(delivered(spark, data_dir, "case_lines"))
+    rejects = feed_audits.offending_case_lines(spread(input_table(spark, data_dir, "case_lines")))
     return Warehouse(spark, warehouse_dir).replace("case_line_rejects", rejects, "snapshot_date")
 
 
+def archive_line_rejects(
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Quarantine every archived line that would fail the case lane, under its publisher's url."""
+    archives = spread(input_table(spark, data_dir, "case_archives"))
+    rejects = feed_audits.offending_archive_lines(archives)
+    return Warehouse(spark, warehouse_dir).replace("archive_line_rejects", rejects)
+
+
 def vaccination_line_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every line that would fail the vaccination load or the fact build, saying why."""
-    lines = delivered(spark, data_dir, "vaccination_lines")
+    lines = input_table(spark, data_dir, "vaccination_lines")
     rejects = feed_audits.offending_vaccination_lines(lines)
     warehouse = Warehouse(spark, warehouse_dir)
     return warehouse.replace("vaccination_line_rejects", rejects, "snapshot_date")
@@ -27,19 +37,19 @@ def vaccination_line_rejects(
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys of each case snapshot, to catch schema changes that would load as nulls."""
-    return feed_audits.key_usage(delivered(spark, data_dir, "case_lines"))
+    return feed_audits.key_usage(spread(input_table(spark, data_dir, "case_lines")))
 
 
 def archive_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive links against the archives held, to see whether old snapshots are still there."""
-    pages = delivered(spark, data_dir, "index_pages")
-    return feed_audits.archive_availability(pages, delivered(spark, data_dir, "case_archives"))
+    pages = spread(input_table(spark, data_dir, "index_pages"))
+    return feed_audits.archive_availability(pages, input_table(spark, data_dir, "case_archives"))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and overlong texts in every column of both staging tables."""
     cases, vaccinations = (
-        staging_audits.column_profile(delivered(spark, data_dir, table), table)
+        staging_audits.column_profile(input_table(spark, data_dir, table), table)
         for table in ("staging_cases", "staging_vaccinations")
     )
     return cases.union(vaccinations)
@@ -48,8 +58,8 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the staged dates and district ids convert, with an example of each failure."""
     return staging_audits.conversion_outcomes(
-        delivered(spark, data_dir, "staging_cases"),
-        delivered(spark, data_dir, "staging_vaccinations"),
+        input_table(spark, data_dir, "staging_cases"),
+        input_table(spark, data_dir, "staging_vaccinations"),
     )
 
 
@@ -61,12 +71,12 @@ def vaccination_dose_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 def repeated_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case records that were delivered more than once, and the cases that this adds."""
-    return staging_audits.repeated_records(delivered(spark, data_dir, "staging_cases"))
+    return staging_audits.repeated_records(input_table(spark, data_dir, "staging_cases"))
 
 
 def district_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per district, the case records whose name or state code disagrees with their id."""
-    return staging_audits.label_conflicts(delivered(spark, data_dir, "staging_cases"))
+    return staging_audits.label_conflicts(input_table(spark, data_dir, "staging_cases"))
 
 
 def unmatched_district_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +103,6 @@ def case_count_spikes(
 def approx_fact_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's estimated fact sizes, as an early warning for the size checks."""
     return estimates.fact_size_estimates(
-        delivered(spark, data_dir, "case_history"),
-        delivered(spark, data_dir, "vaccination_history"),
+        input_table(spark, data_dir, "case_history"),
+        input_table(spark, data_dir, "vaccination_history"),
     )

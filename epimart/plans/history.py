@@ -5,31 +5,36 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.jobs import incremental
 from epimart.jobs.release import release_snapshots
 from epimart.operators import snapshots
-from epimart.plans.inputs import Star, delivered
+from epimart.plans.inputs import Star, input_table
 from epimart.storage.warehouse import Warehouse
 
 
 def daily_change_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total and newly reported cases and deaths for each snapshot and state."""
-    return snapshots.change_bulletin(delivered(spark, data_dir, "case_history"))
+    return snapshots.change_bulletin(input_table(spark, data_dir, "case_history"))
 
 
 def case_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each case snapshot corrects the daily district counts of the one before."""
-    return snapshots.fact_corrections(delivered(spark, data_dir, "case_history"))
+    return snapshots.case_corrections(input_table(spark, data_dir, "case_history"))
+
+
+def vaccination_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vaccination snapshot corrects the daily district doses of the one before."""
+    return snapshots.dose_corrections(input_table(spark, data_dir, "vaccination_history"))
 
 
 def case_record_changes(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish a record-level change feed, derived from snapshots that have no stable ids."""
-    changes = snapshots.record_changes(delivered(spark, data_dir, "case_history"))
+    changes = snapshots.record_changes(input_table(spark, data_dir, "case_history"))
     return Warehouse(spark, warehouse_dir).replace("case_record_changes", changes, "snapshot_date")
 
 
 def incidence_as_first_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidence known on each publication day, against its later corrected value."""
-    history = delivered(spark, data_dir, "case_history")
+    history = input_table(spark, data_dir, "case_history")
     return snapshots.first_and_revised_incidence(history, Star(spark, data_dir).districts())
 
 
@@ -37,7 +42,7 @@ def merge_case_snapshots(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Merge each new snapshot's changes into a cases table; it ends as a rebuild would."""
-    history = delivered(spark, data_dir, "case_history")
+    history = input_table(spark, data_dir, "case_history")
     return incremental.merge_cases(history, Warehouse(spark, warehouse_dir))
 
 
@@ -45,7 +50,7 @@ def vaccination_fact_versions(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Keep every published version of each vaccination fact row, with its period of validity."""
-    history = delivered(spark, data_dir, "vaccination_history")
+    history = input_table(spark, data_dir, "vaccination_history")
     return incremental.version_vaccinations(history, Warehouse(spark, warehouse_dir))
 
 
@@ -53,7 +58,7 @@ def vaccination_rule_update(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Update the stored vaccination records from each new snapshot by ordered consistency rules."""
-    history = delivered(spark, data_dir, "vaccination_history")
+    history = input_table(spark, data_dir, "vaccination_history")
     return incremental.update_vaccination_records(history, Warehouse(spark, warehouse_dir))
 
 
@@ -62,8 +67,8 @@ def gated_publish(
 ) -> DataFrame:
     """Publish each snapshot's facts only if they pass the gate; else keep serving the last good."""
     return release_snapshots(
-        delivered(spark, data_dir, "case_history"),
-        delivered(spark, data_dir, "vaccination_history"),
+        input_table(spark, data_dir, "case_history"),
+        input_table(spark, data_dir, "vaccination_history"),
         Warehouse(spark, warehouse_dir),
         min_percent,
     )

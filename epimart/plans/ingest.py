@@ -1,23 +1,26 @@
 """Entry points that find, unpack, land and stage the publishers' files."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.jobs.lanes import CaseLane, VaccinationLane, load_staging
-from epimart.plans.inputs import FIRST_RUN_DATE, LAST_RUN_DATE, delivered, stores
-from epimart.runtime import scratch_folder
+from epimart.plans.inputs import FIRST_RUN_DATE, LAST_RUN_DATE, input_table, stores
+from epimart.runtime import materialize_with, scratch_folder, spread
 from epimart.sources.archives import unpack_archives
 from epimart.sources.deliveries import Deliveries
 from epimart.sources.links import newest_links, page_links
 from epimart.storage import landing
 from epimart.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 
 def index_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link on the publishers' download pages, in page order."""
-    return page_links(delivered(spark, data_dir, "index_pages"))
+    return page_links(spread(input_table(spark, data_dir, "index_pages")))
 
 
 def latest_snapshot_links(
@@ -27,8 +30,16 @@ def latest_snapshot_links(
     first_date: dt.date = FIRST_RUN_DATE,
     last_date: dt.date = LAST_RUN_DATE,
 ) -> DataFrame:
-    """Each publisher's newest upload for every run date; a null link marks a missing file."""
-    return newest_links(delivered(spark, data_dir, "index_pages"), first_date, last_date)
+    """Each publisher's newest upload for every run date.
+
+    A page that lacks a file for a date has a null link there, and such gaps are logged.
+    """
+    links = newest_links(spread(input_table(spark, data_dir, "index_pages")), first_date, last_date)
+    gap = F.when(F.isnull("href"), F.col("run_date").cast("string"))
+    links, missing = materialize_with(links, files=F.count(gap), dates=F.collect_set(gap))
+    if missing["files"]:
+        log.warning("%d uploads are missing, for %s", missing["files"], sorted(missing["dates"]))
+    return links
 
 
 def unpack_case_archives(
@@ -40,15 +51,15 @@ def unpack_case_archives(
 ) -> DataFrame:
     """Unpack all case archives into line files; record each one's integrity, size and checksum.
 
-    The files land in ``unpacked_archives``, each named by the SHA-256 of its url. The record is
-    published as the table ``archive_manifest``.
+    The files land in ``unpacked_archives``. The record is published as the table
+    ``archive_manifest``, which also says in which file and at which line each url's lines start.
     """
     warehouse, store = stores(spark, warehouse_dir, landing_dir)
     files, draft = Deliveries(spark, data_dir).archive_files(store), store.create(store.draft())
     manifest = warehouse.write("archive_manifest", unpack_archives(files, F.lit(store.uri(draft))))
     store.swap_in(draft, "unpacked_archives")
     warehouse.publish({"archive_manifest": manifest})
-    return warehouse.scan(manifest)
+    return warehouse.scan(manifest).drop("lines_file", "first_line")
 
 
 def land_snapshot_files(
@@ -67,8 +78,8 @@ def land_snapshot_files(
     """
     store = Folder(spark, landing_dir or scratch_folder(spark))
     sources = {
-        landing.CASE_FEED: delivered(spark, data_dir, "case_lines"),
-        landing.VACCINATION_FEED: delivered(spark, data_dir, "vaccination_lines"),
+        landing.CASE_FEED: input_table(spark, data_dir, "case_lines"),
+        landing.VACCINATION_FEED: input_table(spark, data_dir, "vaccination_lines"),
     }
     keys = landing.land_lines(store, sources, dry_run=True)
     if dry_run:

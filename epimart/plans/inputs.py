@@ -1,4 +1,4 @@
-"""What the entry points share: where the star schema comes from and where results go."""
+"""What the entry points share: where their tables come from and where results go."""
 
 import datetime as dt
 
@@ -18,30 +18,44 @@ LAST_RUN_DATE = dt.date(2023, 3, 7)
 
 
 class Star:
-    """The dimension and both facts, as lazy plans over a folder of staged tables."""
+    """The dimension, both facts and their staging tables.
+
+    If ``data_dir`` is a warehouse, these are its published tables. If it is a folder of
+    deliveries, they are lazy plans over the good rows of the delivered tables.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.read = Deliveries(spark, data_dir).read
+        warehouse = Warehouse(spark, data_dir)
+        self._is_built = warehouse.exists()
+        self.read = warehouse.read if self._is_built else Deliveries(spark, data_dir).read
 
     def districts(self) -> DataFrame:
+        if self._is_built:
+            return self.read("districts")
         return districts_dimension(self.read("district_sheet"))
 
     def cases(self) -> DataFrame:
+        if self._is_built:
+            return self.read("cases")
         return cases_fact(self.read("staging_cases"))
 
     def vaccinations(self) -> DataFrame:
+        if self._is_built:
+            return self.read("vaccinations")
         return vaccinations_fact(self.read("staging_vaccinations"))
 
     def panel(self) -> Panel:
-        """The panel adds up its input itself, so partial sums spare each fact a shuffle."""
+        if self._is_built:
+            return Panel.of(self.cases(), self.vaccinations(), self.districts())
+        # The panel adds up its input itself, so partial sums spare each fact a shuffle.
         cases = good(case_sums(self.read("staging_cases")))
         vaccinations = good(vaccination_sums(self.read("staging_vaccinations")))
         return Panel.of(cases, vaccinations, self.districts())
 
 
-def delivered(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the input folder."""
-    return Deliveries(spark, data_dir).read(table)
+def input_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """One table of a warehouse or of a folder of deliveries."""
+    return Star(spark, data_dir).read(table)
 
 
 def stores(

@@ -10,11 +10,13 @@ from epimart.models.forecast import forecast_incidence
 from epimart.models.nowcast import nowcast
 from epimart.models.onsets import estimate_onsets
 from epimart.models.synchrony import synchronous_groups
-from epimart.plans.inputs import Star, delivered
+from epimart.plans.inputs import Star, input_table
 from epimart.storage.warehouse import Warehouse
 
 
-def coverage_correlation_interval(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def coverage_correlation_interval(
+    spark: SparkSession, data_dir: str, *, seed: int = 0
+) -> DataFrame:
     """Each month's correlation of coverage and cases across districts, with a 95% interval."""
     return correlation_intervals(Star(spark, data_dir).panel(), seed=seed)
 
@@ -40,12 +42,12 @@ def district_curve_clusters(
 
 def onset_back_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's daily onsets of illness, estimated from reports and reporting delays."""
-    return estimate_onsets(delivered(spark, data_dir, "staging_cases"))
+    return estimate_onsets(input_table(spark, data_dir, "staging_cases"))
 
 
 def case_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest week's cases, corrected by how earlier snapshots grew through late reports."""
-    return nowcast(delivered(spark, data_dir, "case_history"))
+    return nowcast(input_table(spark, data_dir, "case_history"))
 
 
 def incidence_forecast(
@@ -60,5 +62,5 @@ def fatality_risk_model(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Train and publish a model of the risk of death; return its scores for held-out days."""
-    model = fatality_model(delivered(spark, data_dir, "staging_cases"))
+    model = fatality_model(input_table(spark, data_dir, "staging_cases"))
     return model.publish(Warehouse(spark, warehouse_dir), "fatality_risk_model")

@@ -17,7 +17,7 @@ from epimart.jobs.run_log import RunStopped
 from epimart.jobs.setup import initialize
 from epimart.operators.facts import checked_cases, checked_vaccinations
 from epimart.operators.gates import CHECKS, Thresholds
-from epimart.plans.inputs import FIRST_RUN_DATE, LAST_RUN_DATE, Star, delivered, stores
+from epimart.plans.inputs import FIRST_RUN_DATE, LAST_RUN_DATE, Star, input_table, stores
 from epimart.runtime import local_frame
 from epimart.sources.deliveries import Deliveries
 from epimart.storage.warehouse import Warehouse
@@ -32,7 +32,7 @@ def init_districts(
     strict: bool = False,
 ) -> DataFrame:
     """Load the districts dimension from the population workbook; create empty staging tables."""
-    sheet = delivered(spark, data_dir, "district_sheet")
+    sheet = input_table(spark, data_dir, "district_sheet")
     return initialize(sheet, *stores(spark, warehouse_dir, landing_dir)).deliver(strict)
 
 
@@ -40,7 +40,7 @@ def build_cases(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild the cases fact from staging: daily cases per district and their rolling sum."""
-    checked = checked_cases(delivered(spark, data_dir, "staging_cases"))
+    checked = checked_cases(input_table(spark, data_dir, "staging_cases"))
     warehouse = Warehouse(spark, warehouse_dir)
     return replace_checked(warehouse, "build_cases", checked, tables.CASES).deliver(strict)
 
@@ -49,7 +49,7 @@ def build_vaccinations(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Rebuild the vaccinations fact from staging: daily doses of each kind per district."""
-    checked = checked_vaccinations(delivered(spark, data_dir, "staging_vaccinations"))
+    checked = checked_vaccinations(input_table(spark, data_dir, "staging_vaccinations"))
     warehouse = Warehouse(spark, warehouse_dir)
     result = replace_checked(warehouse, "build_vaccinations", checked, tables.VACCINATIONS)
     return result.deliver(strict)

@@ -11,7 +11,7 @@ from epimart.operators import (
     incidence,
     regions,
 )
-from epimart.plans.inputs import Star, delivered
+from epimart.plans.inputs import Star, input_table
 from epimart.storage.delimited import export_delimited, read_delimited
 from epimart.storage.warehouse import Warehouse
 
@@ -90,6 +90,13 @@ def state_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.state_rollup(Star(spark, data_dir).panel())
 
 
+def reproduction_number(
+    spark: SparkSession, data_dir: str, *, generation_days: int = 4
+) -> DataFrame:
+    """The daily reproduction number of each state and the country: above 1, a wave is growing."""
+    return regions.reproduction_numbers(Star(spark, data_dir).panel(), generation_days)
+
+
 def incidence_by_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly cases and coverage of urban and rural districts."""
     return regions.density_classes(Star(spark, data_dir).panel())
@@ -135,7 +142,7 @@ def cases_by_age_group(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish daily cases and deaths per district and age group."""
-    fact = demographics.cases_by_age(delivered(spark, data_dir, "staging_cases"))
+    fact = demographics.cases_by_age(input_table(spark, data_dir, "staging_cases"))
     return Warehouse(spark, warehouse_dir).replace("cases_by_age_group", fact)
 
 
@@ -143,15 +150,15 @@ def vaccinations_by_age_group(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Publish daily doses per district and age group, with complete vaccinations to date."""
-    fact = demographics.vaccinations_by_age(delivered(spark, data_dir, "staging_vaccinations"))
+    fact = demographics.vaccinations_by_age(input_table(spark, data_dir, "staging_vaccinations"))
     return Warehouse(spark, warehouse_dir).replace("vaccinations_by_age_group", fact)
 
 
 def harmonized_age_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases and complete doses on common age bands, which the two sources lack."""
     return demographics.common_age_bands(
-        delivered(spark, data_dir, "staging_cases"),
-        delivered(spark, data_dir, "staging_vaccinations"),
+        input_table(spark, data_dir, "staging_cases"),
+        input_table(spark, data_dir, "staging_vaccinations"),
     )
 
 
@@ -163,9 +170,9 @@ def case_outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days from onset of illness to report, per district and month."""
-    return delays.delay_quantiles(delivered(spark, data_dir, "staging_cases"))
+    return delays.delay_quantiles(input_table(spark, data_dir, "staging_cases"))
 
 
 def approx_heavy_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of district, age group and sex that carry the most cases."""
-    return estimates.heavy_groups(delivered(spark, data_dir, "staging_cases"))
+    return estimates.heavy_groups(input_table(spark, data_dir, "staging_cases"))

@@ -1,6 +1,7 @@
 """Entry points that run a stream until it has caught up, and return the table it maintains.
 
 Given the same ``warehouse_dir`` again, each continues with the files that have arrived since.
+``files_per_batch`` bounds the work between two commits.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,48 @@ from epimart.plans.inputs import Star
 from epimart.sources.deliveries import Deliveries
 from epimart.storage.warehouse import Warehouse
 from epimart.streaming import intake, live_facts, live_reports
-from epimart.streaming.arrivals import arriving
+
+FILES_PER_BATCH = 1000
 
 
 def stream_case_ingest(
-    spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Stage arriving JSON lines by snapshot date, setting bad lines aside instead of stopping."""
     warehouse = Warehouse(spark, warehouse_dir)
-    lines = arriving(Deliveries(spark, data_dir), "case_lines", warehouse, batches)
+    lines = Deliveries(spark, data_dir).stream("case_lines", files_per_batch)
     intake.start_case_intake(lines, warehouse).awaitTermination()
     return intake.intake_summary(warehouse)
 
 
 def stream_cases_upsert(
-    spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Maintain the cases fact from arriving records, correcting rolling sums for late ones."""
     warehouse = Warehouse(spark, warehouse_dir)
-    records = arriving(Deliveries(spark, data_dir), "staging_cases", warehouse, batches)
+    records = Deliveries(spark, data_dir).stream("staging_cases", files_per_batch)
     live_facts.start_cases_upsert(records, warehouse).awaitTermination()
     return live_facts.live_cases(warehouse).read()
 
 
 def stream_snapshot_refresh(
-    spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Maintain the vaccinations fact from arriving snapshots, so that the newest always wins."""
     warehouse = Warehouse(spark, warehouse_dir)
-    snapshots = arriving(Deliveries(spark, data_dir), "vaccination_history", warehouse, batches)
+    snapshots = Deliveries(spark, data_dir).stream("vaccination_history", files_per_batch)
     live_facts.start_snapshot_refresh(snapshots, warehouse).awaitTermination()
     return live_facts.live_vaccinations(warehouse)
 
@@ -47,23 +61,27 @@ def stream_incidence_alerts(
     data_dir: str,
     *,
     threshold: float = 100,
-    batches: int = 3,
+    files_per_batch: int = FILES_PER_BATCH,
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Maintain the list of districts and days whose seven-day incidence is at the threshold."""
     warehouse = Warehouse(spark, warehouse_dir)
-    records = arriving(Deliveries(spark, data_dir), "staging_cases", warehouse, batches)
+    records = Deliveries(spark, data_dir).stream("staging_cases", files_per_batch)
     districts = Star(spark, data_dir).districts()
     live_reports.start_incidence_alerts(records, districts, warehouse, threshold).awaitTermination()
     return live_reports.incidence_alerts(warehouse).read()
 
 
 def stream_weekly_cases_and_doses(
-    spark: SparkSession, data_dir: str, *, batches: int = 3, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Maintain one weekly table per district from the case and the vaccination stream."""
     warehouse, deliveries = Warehouse(spark, warehouse_dir), Deliveries(spark, data_dir)
-    cases = arriving(deliveries, "staging_cases", warehouse, batches)
-    doses = arriving(deliveries, "staging_vaccinations", warehouse, batches)
+    cases = deliveries.stream("staging_cases", files_per_batch)
+    doses = deliveries.stream("staging_vaccinations", files_per_batch)
     live_reports.start_weekly_totals(cases, doses, warehouse).awaitTermination()
     return live_reports.weekly_totals(warehouse).read()

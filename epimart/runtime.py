@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epimart.functions.frames import named
+
 Result = TypeVar("Result")
 
 _SESSION_DEFAULTS = {
@@ -67,8 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and take global aggregates of them in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    return materialize(observed), observation.get
+    return materialize(rows.observe(observation, *named(metrics))), observation.get
 
 
 def cores(rows: DataFrame) -> int:
@@ -81,18 +82,13 @@ def n_splits(scan: DataFrame) -> int:
     return scan.rdd.getNumPartitions()
 
 
-def is_narrow(scan: DataFrame) -> bool:
-    """Whether a scan would leave at least half of the cores idle."""
-    return 2 * n_splits(scan) <= cores(scan)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse.
 
     Spark sizes its splits by compressed bytes, so repetitive text can end up in a task or two. Only
     such a scan is shuffled; one that fills the cluster by itself is left as it is.
     """
-    return scan.repartition(cores(scan)) if is_narrow(scan) else scan
+    return scan.repartition(cores(scan)) if 2 * n_splits(scan) <= cores(scan) else scan
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -1,38 +1,37 @@
 """Unpacking of many xz archives in parallel.
 
-An xz stream cannot be split, so one archive is one task's work. It is streamed from file to file
-in bounded chunks, whatever its size, and the result is plain text that later scans can split.
-The DataFrames returned here write files when they are computed, so compute each of them once.
+An xz stream cannot be split, so one archive is one task's work. It is streamed in bounded chunks,
+whatever its size, and the result is plain text that later scans can split.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from epimart.schemas import extended
-from epimart.sources.text_files import scan_text
 from epimart.tasks import xz_files
 
-_BUNDLED_BELOW_BYTES = 32 << 20
 
-
-def store_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
-    """Save each ``payload`` as a file in an existing folder and give its ``path`` instead."""
+def save_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
+    """Save each ``payload`` as a file when the rows are computed, and give its ``path`` instead."""
     schema = extended(archives.drop("payload").schema, path="string")
-    task = partial(xz_files.store, folder=folder_uri, schema=to_arrow_schema(schema))
+    task = partial(xz_files.save, folder=folder_uri, schema=to_arrow_schema(schema))
     return archives.mapInArrow(task, schema)
 
 
-def unpack_archives(files: DataFrame, target_uri: Column, bundled: bool = False) -> DataFrame:
-    """Decompress each file into an existing folder; add status, size, line count and checksum.
+def unpack_archives(
+    files: DataFrame, target_uri: Column, bundle_below_bytes: int = 32 << 20
+) -> DataFrame:
+    """Decompress each ``path`` into an existing folder when the rows are computed.
 
-    ``status`` is 'ok' for one or more complete xz streams that pass their integrity checks.
-    Anything else is 'damaged', has null measures and leaves no lines.
+    ``status`` is 'ok' for one or more complete xz streams that pass their integrity checks, and
+    comes with the content's size, line count and checksum. Anything else is 'damaged' and leaves
+    no lines.
 
-    Each archive becomes a file named by the SHA-256 of its url. If ``bundled``, the small archives
-    of a task share one file instead: opening such a file costs a scan more than parsing its lines.
+    The small archives of a task share one file, because opening a file each would cost a scan more
+    than parsing them. ``lines_file`` and ``first_line`` say where an archive's lines are.
     """
     schema = extended(
         files.drop("path").schema,
@@ -40,17 +39,24 @@ def unpack_archives(files: DataFrame, target_uri: Column, bundled: bool = False)
         n_bytes="bigint",
         n_lines="bigint",
         content_sha256="string",
+        lines_file="string",
+        first_line="bigint",
     )
-    bundle_chunks = _BUNDLED_BELOW_BYTES // xz_files.CHUNK_BYTES if bundled else 0
-    task = partial(xz_files.unpack, schema=to_arrow_schema(schema), bundle_chunks=bundle_chunks)
-    return files.withColumn("target", target_uri).mapInArrow(task, schema)
-
+    task = partial(
+        xz_files.unpack,
+        schema=to_arrow_schema(schema),
+        bundle_chunks=bundle_below_bytes // xz_files.CHUNK_BYTES,
+    )
+    # In a fixed order, every attempt of a task puts an archive at the same line of its bundle.
+    ordered = files.sortWithinPartitions("url")
+    return ordered.withColumn("target", target_uri).mapInArrow(task, schema)
 
-def unpacked_name(url: Column) -> Column:
-    """The name of the file that holds an archive's lines, unless they were bundled."""
-    return F.concat(F.sha2(url, 256), F.lit(xz_files.LINES_SUFFIX))
 
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """``url``, ``line_no`` and ``line_text`` of every readable line, without writing any file.
 
-def read_unpacked(spark: SparkSession, folder: str) -> DataFrame:
-    """Each unpacked ``line_text`` with the :func:`unpacked_name` of its archive as ``file``."""
-    return scan_text(spark, folder).select("_metadata.file_name", "value").toDF("file", "line_text")
+    A damaged archive ends in a row with a null text.
+    """
+    payloads = archives.select("url", "payload")
+    lines = payloads.mapInArrow(xz_files.split_lines, "url string, line_no bigint, line binary")
+    return lines.select("url", "line_no", F.col("line").cast("string").alias("line_text"))

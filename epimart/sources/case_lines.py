@@ -1,16 +1,16 @@
 """Case records from JSON lines whose keys may come in any order and letter case.
 
 Spark's JSON source matches keys exactly and would load a differently spelled key as null without
-a word, so each line is read as a map and bound to the staging columns here.
+a word, so the members of each line are bound to the staging columns here.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from epimart.functions.conversions import failed, integer
-from epimart.functions.frames import first_label, with_computed
-from epimart.functions.json_objects import ascii_lower, with_members
+from epimart.functions.conversions import failed
+from epimart.functions.frames import first_label, let, named, with_computed
+from epimart.functions.json_objects import folded_key, read_object
 from epimart.schemas import STAGING_CASES
 
 CASE_LINE_REASONS = ("not_object", "repeated_key", "bad_integer")
@@ -29,37 +29,38 @@ def parse_case_lines(lines: DataFrame) -> DataFrame:
     Missing keys give null and unknown keys are ignored. Integer columns also take quoted digits;
     text columns take other JSON values as their text. Dates and district ids are not checked here.
     """
-    objects = with_members(lines.where(~F.col("line_text").rlike(r"^[ \t]*+\z")))
-    ordered = with_computed(objects, cells=_in_column_order(F.col("members")))
-    cells = {name: F.expr(f"cells[{position}]") for position, name in enumerate(_NAMES)}
-    integers = {name: integer(cells[name], kind) for name, kind in _INTEGER_TYPES.items()}
+    line = F.col("line_text")
+    filled = lines.where(F.ltrim(line, F.lit(" \t")) != "")
+    split = with_computed(filled, cells=read_object(line, _in_column_order))
+
+    cells = {name: F.get("cells", position) for position, name in enumerate(_NAMES)}
+    integers = {name: cells[name].try_cast(kind) for name, kind in _INTEGER_TYPES.items()}
+    # The cast forgives white space. One pattern over all integers keeps the generated code small.
+    is_padded = F.concat_ws("", *(cells[name] for name in integers)).rlike("[^0-9+-]")
+    unconverted = [failed(cells[name], value) for name, value in integers.items()]
     reason = first_label(
         {
-            "not_object": F.col("members").isNull(),
-            "repeated_key": F.col("cells").isNull(),
-            "bad_integer": F.greatest(*(failed(cells[name], F.col(name)) for name in integers)),
+            "not_object": F.isnull("cells"),
+            "repeated_key": F.size("cells") == 0,
+            "bad_integer": F.greatest(is_padded, *unconverted),
         }
     )
-    return with_computed(ordered, **integers).select(
-        *lines.columns,
-        *(name if name in integers else cells[name].alias(name) for name in _NAMES),
-        reason.alias("reason"),
-    )
+    return split.select(*lines.columns, *named(cells | integers), reason.alias("reason"))
 
 
 def _in_column_order(members: Column) -> Column:
-    """The values of an object in the order of the staging columns; null if it names one twice."""
+    """An object's values in the order of the staging columns; none at all if it names one twice."""
     keys, values = F.map_keys(members), F.map_values(members)
-    wanted = F.split(F.lit(",".join(_NAMES)), ",")
+    usual_keys = ",".join(_NAMES)
+    wanted = F.split(F.lit(usual_keys), ",")
 
-    def by_name(names: Column) -> Column:
+    def search(names: Column) -> Column:
         known = F.filter(names, lambda name: F.array_contains(wanted, name))
         found = F.transform(wanted, lambda name: F.get(values, F.array_position(names, name) - 1))
-        return F.when(F.size(known) == F.size(F.array_distinct(known)), found)
+        return F.when(known == F.array_distinct(known), found).otherwise(F.array())
 
     # Nearly all lines list the columns in order, and are spared the search for each key.
-    in_order = (F.size(keys) == len(_NAMES)) & F.array_join(keys, ",").rlike(
-        rf"(?i)^{','.join(_NAMES)}\z"
-    )
-    searched = F.transform(F.array(F.transform(keys, ascii_lower)), by_name)[0]
+    listed = let(F.array_join(keys, ","), folded_key)
+    in_order = (F.size(keys) == len(_NAMES)) & (listed == usual_keys)
+    searched = let(F.transform(keys, folded_key), search)
     return F.when(in_order, values).otherwise(searched)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epimart import schemas
 from epimart.runtime import cores, n_splits
 from epimart.sources import downloads
-from epimart.sources.archives import store_archives
+from epimart.sources.archives import save_archives
 from epimart.storage.files import Folder
 
 TABLES = {
@@ -47,9 +47,6 @@ class Deliveries:
         """Where a table lies as Parquet."""
         return self._folder.path(f"{table}.parquet")
 
-    def is_single_file(self, table: str) -> bool:
-        return self._folder.is_file(f"{table}.parquet")
-
     def read(self, table: str) -> DataFrame:
         """Scan a table under its declared schema, which spares a job to infer it."""
         if self._is_downloaded(table):
@@ -57,6 +54,14 @@ class Deliveries:
             return rows.select(TABLES[table].names)
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+        """A Parquet table as a stream of its files, present and future, oldest first."""
+        name = f"{table}.parquet"
+        # A file source takes a directory or a pattern, so a lone file is named by a pattern.
+        path = self._folder.path(f"{{{name}}}" if self._folder.is_file(name) else name)
+        reader = self.spark.readStream.schema(TABLES[table])
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
     def lines_of(self, table: str, days: Sequence[dt.date]) -> DataFrame:
         """The lines of the given snapshots; those of the others are not read."""
         if self._is_downloaded(table):
@@ -76,7 +81,7 @@ class Deliveries:
             held = self.read("case_archives")
         files = held if wanted is None else held.join(wanted, "url")
         if not downloaded:
-            files = store_archives(files, store.uri(store.create(store.unused("case_archives"))))
+            files = save_archives(files, store.uri("case_archives"))
         return files.drop("payload").repartition(max(cores(held), n_splits(held)), "url")
 
     def _is_downloaded(self, table: str) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from epimart.functions.conversions import iso_date
 from epimart.functions.measures import running_sum
+from epimart.runtime import materialize
 from epimart.schemas import DISTRICT_SHEET
 from epimart.sources.district_sheet import DISTRICT_SHEET_NO
 from epimart.sources.text_files import scan_text
@@ -52,10 +53,11 @@ def read_dated_lines(
     """The numbered lines of the files that have a snapshot date, or one of ``days``, in their name.
 
     A large file is read by many tasks. Each numbers the lines of its split, and the sizes of the
-    earlier splits turn that into the position in the file.
+    earlier splits turn that into the position in the file. The lines are checkpointed, because a
+    second scan could be split differently once the cluster has changed its size.
     """
     day = iso_date(F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")))
-    lines = (
+    lines = materialize(
         scan_text(spark, folder)
         .where(day.isNotNull() if days is None else day.isin(*days))
         .select(

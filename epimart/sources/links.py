@@ -16,7 +16,9 @@ def page_links(pages: DataFrame) -> DataFrame:
     """One row per link: ``page_id``, ``link_no`` in page order, ``href`` and ``file_name``."""
     anchors = pages.select("page_id", F.posexplode(raw_hrefs(F.col("html"))).alias("index", "raw"))
     links = anchors.select(
-        "page_id", (F.col("index") + 1).alias("link_no"), decode_entities(F.col("raw")).alias("href")
+        "page_id",
+        (F.col("index") + 1).alias("link_no"),
+        decode_entities(F.col("raw")).alias("href"),
     )
     return links.withColumn("file_name", file_name(F.col("href")))
 

@@ -45,6 +45,7 @@ class KeyedTable:
         return self._warehouse.scan(self._version)
 
     def has_applied(self, position: int) -> bool:
+        """Whether the changes of ``position`` are already in the table."""
         return self.position is not None and position <= self.position
 
     def apply(
@@ -93,7 +94,8 @@ class KeyedTable:
 
     def _fold_if_due(self) -> None:
         if self._version and len(self._version.folders) > self._max_folders:
-            rows = self.read().withColumns({"deleted": F.lit(False), "position": F.lit(self.position)})
+            marks = {"deleted": F.lit(False), "position": F.lit(self.position)}
+            rows = self.read().withColumns(marks)
             folded = self._warehouse.write(self.name, self._stored_form(rows)).keyed_by(self._keys)
             self._warehouse.publish({self.name: folded}, expecting={self.name: self._version})
             self._version = folded

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.runtime import local_frame
@@ -21,7 +21,6 @@ from epimart.storage.files import Folder
 
 log = logging.getLogger(__name__)
 
-LINES_PER_PART = 1_000_000
 _MANIFEST = columns(
     object_key="string", snapshot_date="date", n_files="bigint", n_lines="bigint", n_bytes="bigint"
 )
@@ -29,28 +28,29 @@ _MANIFEST = columns(
 
 @dataclass(frozen=True)
 class Feed:
-    """A source of daily snapshots and the form of its keys."""
+    """A source of daily snapshots, the form of its keys, and the lines in about 30 MB of it."""
 
     prefix: str
     extension: str
+    lines_per_part: int
 
     def key(self, day: dt.date) -> str:
         return f"{self.prefix}/{day}.{self.extension}"
 
-    def key_column(self) -> Column:
+    def place(self, lines: DataFrame) -> DataFrame:
+        """Add the ``object_key`` and ``part_no`` under which each line is stored."""
         day = F.col("snapshot_date").cast("string")
-        return F.concat(F.lit(f"{self.prefix}/"), day, F.lit(f".{self.extension}"))
+        key = F.concat(F.lit(f"{self.prefix}/"), day, F.lit(f".{self.extension}"))
+        part_no = F.expr(f"greatest(line_no - 1, 0) div {self.lines_per_part}")
+        return lines.withColumns({"object_key": key, "part_no": part_no})
 
 
-CASE_FEED = Feed("case_data", "ndjson")
-VACCINATION_FEED = Feed("vaccination_data", "csv")
+CASE_FEED = Feed("case_data", "ndjson", lines_per_part=60_000)
+VACCINATION_FEED = Feed("vaccination_data", "csv", lines_per_part=1_000_000)
 
 
 def land_lines(
-    store: Folder,
-    sources: Mapping[Feed, DataFrame],
-    dry_run: bool = False,
-    lines_per_part: int = LINES_PER_PART,
+    store: Folder, sources: Mapping[Feed, DataFrame], dry_run: bool = False
 ) -> list[str]:
     """Store all snapshots of the given line tables in one job, and return their keys.
 
@@ -63,11 +63,10 @@ def land_lines(
         return keys
 
     layout = ["object_key", "file_no", "part_no"]
-    part_no = F.greatest(F.expr(f"(line_no - 1) div {lines_per_part}"), F.lit(0))
-    parts = lines.withColumn("part_no", part_no).repartition(*layout)
-    ordered = parts.sortWithinPartitions(*layout, "line_no").select(*layout, "line_text")
+    parts = lines.repartition(*layout).sortWithinPartitions(*layout, "line_no")
     draft = store.draft()
-    ordered.write.partitionBy(*layout).text(store.path(draft), lineSep="\n")
+    writer = parts.select(*layout, "line_text").write.partitionBy(*layout)
+    writer.text(store.path(draft), lineSep="\n")
 
     keys = []
     for name in store.children(draft):
@@ -105,8 +104,7 @@ def stored_manifest(spark: SparkSession, store: Folder, keys: list[str]) -> Data
 def _with_keys(sources: Mapping[Feed, DataFrame]) -> DataFrame:
     if not sources:
         raise ValueError("name at least one source of snapshot lines")
-    keyed = (lines.withColumn("object_key", feed.key_column()) for feed, lines in sources.items())
-    return reduce(DataFrame.unionByName, keyed)
+    return reduce(DataFrame.unionByName, (feed.place(lines) for feed, lines in sources.items()))
 
 
 def _per_key(parts: DataFrame) -> DataFrame:

@@ -52,17 +52,14 @@ class Warehouse:
         self.folder = Folder(spark, location or scratch_folder(spark))
         self._catalog = Journal(self.folder, "_catalog")
 
-    def write(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        max_file_rows: int | None = None,
-    ) -> Version:
+    def exists(self) -> bool:
+        """Whether anything has been published here."""
+        return bool(self._catalog.read())
+
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Store an unpublished version of a table."""
         folder = self.folder.unused(table)
-        options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
-        rows.write.options(**options).parquet(self.folder.path(folder), partitionBy=partition_by)
+        rows.write.parquet(self.folder.path(folder), partitionBy=partition_by)
         return Version([folder], dict(rows.dtypes))
 
     def partitions(self, written: Version, by: str) -> dict[str, Version]:

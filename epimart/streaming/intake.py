@@ -6,16 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epimart.functions.measures import total
-from epimart.schemas import SNAPSHOT_LINES, STAGING_CASES, columns
+from epimart.schemas import SNAPSHOT_LINES, STAGING_CASES, extended
 from epimart.sources.case_lines import parse_case_lines
 from epimart.storage.warehouse import Warehouse
-from epimart.streaming.arrivals import UNTIL_CAUGHT_UP, Trigger, writer
+from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, writer
 
 _NAME = "case_intake"
 _POSITION = ["snapshot_date", "file_no", "line_no"]
-_STORED = StructType(
-    SNAPSHOT_LINES.fields + STAGING_CASES.fields + columns(reason="string", area="string").fields
-)
+_STORED = extended(StructType([*SNAPSHOT_LINES, *STAGING_CASES]), reason="string", area="string")
 
 
 def start_case_intake(

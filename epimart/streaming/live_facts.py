@@ -9,20 +9,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from epimart.operators.facts import with_rolling_sum
 from epimart.operators.records import add_up, case_sums, good, vaccination_sums, with_case_keys
 from epimart.runtime import materialize_with
-from epimart.schemas import CASES, VACCINATIONS, columns
+from epimart.schemas import CASES, VACCINATIONS, extended
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
-from epimart.streaming.arrivals import UNTIL_CAUGHT_UP, Trigger, writer
+from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, writer
 
 CASE_QUARANTINE = "live_cases_quarantine"
 
 _LIVE_VACCINATIONS = "live_vaccinations"
-_DATED_VACCINATIONS = StructType(VACCINATIONS.fields + columns(snapshot_date="date").fields)
+_DATED_VACCINATIONS = extended(VACCINATIONS, snapshot_date="date")
 
 
 def live_cases(warehouse: Warehouse) -> KeyedTable:
@@ -64,13 +63,14 @@ def _changed_rows(stored: DataFrame, additions: DataFrame) -> DataFrame:
         F.col("num_cases").alias("old_cases"),
         F.col("new_cases_last_7_days").alias("old_sum"),
     )
-    merged = add_up(before.unionByName(additions, allowMissingColumns=True), ["district_id"], "date")
+    both = before.unionByName(additions, allowMissingColumns=True)
+    merged = with_rolling_sum(add_up(both, ["district_id"], "date"), "district_id")
     unchanged = (
         F.isnotnull("was_stored")
         & F.equal_null("old_cases", "num_cases")
         & F.equal_null("old_sum", "new_cases_last_7_days")
     )
-    return with_rolling_sum(merged, "district_id").where(~unchanged).withColumn("deleted", F.lit(False))
+    return merged.where(~unchanged).withColumn("deleted", F.lit(False))
 
 
 def live_vaccinations(warehouse: Warehouse) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Reports kept current by streaming aggregates, whose updated rows are upserted after each batch."""
+"""Reports kept current by streaming aggregates, whose updated rows each batch upserts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epimart.functions.measures import INCIDENCE_DAYS, per_100k, reaches_incidence, sum_where, total
+from epimart.functions.measures import INCIDENCE_DAYS, per_100k, reaches_incidence, sum_where
 from epimart.operators.records import DOSE_KINDS, with_case_keys, with_vaccination_keys
 from epimart.runtime import materialize
 from epimart.schemas import columns
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
-from epimart.streaming.arrivals import UNTIL_CAUGHT_UP, Trigger, upsert_totals
+from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, upsert_totals
 
 _ALERTS = columns(
     date="date", district_id="int", cases_7_days="bigint", population="int", incidence="double"
@@ -43,28 +43,39 @@ def start_incidence_alerts(
     """
     table, keys = incidence_alerts(warehouse), ["date", "district_id"]
     populations = materialize(districts.select("district_id", "population"))
-    affected_days = F.array(*(F.date_add("date", days) for days in range(INCIDENCE_DAYS)))
-    totals = (
-        with_case_keys(records)
-        .dropna(subset=keys)
-        .select(F.explode(affected_days).alias("date"), "district_id", "anzahlfall")
-        .groupBy(keys)
-        .agg(total("anzahlfall").alias("cases_7_days"))
-    )
+    totals = _seven_day_sums_by_week(with_case_keys(records).dropna(subset=keys))
 
-    def to_changes(updated: DataFrame) -> DataFrame:
-        standing = table.read().select(*keys, F.lit(True).alias("standing"))
-        rated = updated.join(populations, "district_id", "left").withColumns(
+    def to_changes(weeks: DataFrame) -> DataFrame:
+        days = weeks.select("*", F.posexplode("sums").alias("weekday", "cases_7_days"))
+        rated = days.join(populations, "district_id", "left").withColumns(
             {
+                "date": F.date_add("week_start", "weekday"),
                 "incidence": per_100k("cases_7_days"),
                 "deleted": ~F.coalesce(reaches_incidence("cases_7_days", threshold), F.lit(False)),
             }
         )
+        standing = table.read().select(*keys, F.lit(True).alias("standing"))
         return rated.join(standing, keys, "left").where(~F.col("deleted") | F.col("standing"))
 
     return upsert_totals(totals, warehouse, table, to_changes, trigger)
 
 
+def _seven_day_sums_by_week(reports: DataFrame) -> DataFrame:
+    """Per district and week, the seven-day ``sums`` of its days from Monday to Sunday.
+
+    The seven days that a report affects lie in its own week and the next. Keeping state by week
+    makes that two updates per record instead of seven, and a seventh of the state rows.
+    """
+    monday = F.trunc("date", "week")
+    weeks = reports.withColumn("week_start", F.explode(F.array(monday, F.date_add(monday, 7))))
+    placed = weeks.withColumn("day", F.datediff("date", "week_start"))
+    sums = [
+        sum_where(F.col("day").between(weekday + 1 - INCIDENCE_DAYS, weekday), "anzahlfall")
+        for weekday in range(7)
+    ]
+    return placed.groupBy("week_start", "district_id").agg(F.array(*sums).alias("sums"))
+
+
 def weekly_totals(warehouse: Warehouse) -> KeyedTable:
     """The table that :func:`start_weekly_totals` maintains."""
     return KeyedTable(warehouse, "weekly_cases_and_doses", _WEEKS, ["week_start", "district_id"])
@@ -86,7 +97,10 @@ def start_weekly_totals(
         F.trunc("date", "week").alias("week_start"), "district_id", "anzahlfall"
     )
     doses = with_vaccination_keys(vaccination_records).select(
-        F.trunc("vaccination_date", "week").alias("week_start"), "district_id", "impfschutz", "anzahl"
+        F.trunc("vaccination_date", "week").alias("week_start"),
+        "district_id",
+        "impfschutz",
+        "anzahl",
     )
     dose_sums = [
         sum_where(F.col("impfschutz") == DOSE_KINDS[f"{kind}_vaccination_count"], "anzahl").alias(

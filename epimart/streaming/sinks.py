@@ -1,13 +1,11 @@
-"""Streams of arriving files, and how the jobs on them are started."""
+"""How streams write to a warehouse."""
 
-import math
 from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from epimart.sources.deliveries import TABLES, Deliveries
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
 
@@ -17,25 +15,9 @@ Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
 
-def arriving(deliveries: Deliveries, table: str, warehouse: Warehouse, batches: int) -> DataFrame:
-    """A delivered table as a stream that works off its present files in about ``batches`` batches.
-
-    A directory is watched where it lies. A table that is a single file would be a single batch,
-    so it is first cut into parts; a restart finds and continues with the same parts.
-    """
-    spark, path, rows = deliveries.spark, deliveries.path(table), deliveries.read(table)
-    if deliveries.is_single_file(table):
-        name = f"{table}_arrivals"
-        if warehouse.version(name) is None:
-            part_rows = math.ceil(rows.count() / batches)
-            warehouse.publish({name: warehouse.write(name, rows, max_file_rows=part_rows)})
-        rows, path = warehouse.read(name), warehouse.folder.path(*warehouse.version(name).folders)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def writer(stream: DataFrame, warehouse: Warehouse, name: str, trigger: Trigger) -> DataStreamWriter:
+def writer(
+    stream: DataFrame, warehouse: Warehouse, name: str, trigger: Trigger
+) -> DataStreamWriter:
     """A writer whose checkpoint lives in the warehouse, beside the table that it belongs to."""
     checkpoint = warehouse.folder.path(f"_streams/{name}")
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -127,10 +127,14 @@ def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
 
 
+def _cost(points: np.ndarray, centres: np.ndarray) -> float:
+    return _squared_distances(points, centres).min(axis=1).sum()
+
+
 def costs(batch: pa.RecordBatch, candidates: list[np.ndarray]) -> np.ndarray:
     """The summed squared distance of the profiles to each candidate set of centres."""
     points = matrix(batch["profile"])
-    return np.array([_squared_distances(points, centres).min(axis=1).sum() for centres in candidates])
+    return np.array([_cost(points, centres) for centres in candidates])
 
 
 def assign_clusters(
@@ -148,11 +152,13 @@ def propose_centres(sample: pa.Table, k: int, restarts: int) -> pa.Table:
     points = matrix(sample.sort_by("district_id")["profile"])
     random = np.random.default_rng(sample["sample"][0].as_py())
     runs = [_k_means(points, k, random) for _ in range(restarts)]
-    best = min(runs, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    best = min(runs, key=lambda centres: _cost(points, centres))
     return pa.table({"sample": sample["sample"][:1], "centres": [best.tolist()]})
 
 
-def _k_means(points: np.ndarray, k: int, random: np.random.Generator, steps: int = 100) -> np.ndarray:
+def _k_means(
+    points: np.ndarray, k: int, random: np.random.Generator, steps: int = 100
+) -> np.ndarray:
     centres = random.choice(points, size=1)
     while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
         centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])

@@ -1,43 +1,110 @@
-"""Writing and unpacking of xz files; Spark has neither a binary file sink nor an xz codec.
+"""Saving and unpacking of xz files; Spark has neither a binary file sink nor an xz codec.
 
-Every file is written under a hidden name and then moved to a name that follows from its url or
-its partition, so a retried or speculative task leaves the same files as a single attempt.
+Tasks can be retried or run twice at once. Saved archives go to a folder of the attempt's own.
+Unpacked files are written under a hidden name and then moved to a name that follows from their url
+or their partition, so several attempts leave the same files as one.
 """
 
 import hashlib
 import lzma
-import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from itertools import chain, islice
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 
-CHUNK_BYTES = 1 << 20
-LINES_SUFFIX = ".ndjson"
+CHUNK_BYTES = 1 << 16
+_BATCH_BYTES = 8 << 20
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def save(batches: Batches, folder: str, schema: pa.Schema) -> Batches:
+    """Write each row's ``payload`` to a file below ``folder`` and give its ``path`` instead."""
+    own_folder = f"{folder}/{uuid.uuid4().hex}"
+    system, path = _Files().locate(own_folder)
+    system.create_dir(path)
+    for batch in batches:
+        rows = batch.drop_columns("payload").to_pylist()
+        for row, payload in zip(rows, batch["payload"]):
+            name = f"{_stem(row['url'])}.xz"
+            with system.open_output_stream(f"{path}/{name}", compression=None) as file:
+                file.write(payload.as_buffer())
+            row["path"] = f"{own_folder}/{name}"
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def unpack(batches: Batches, schema: pa.Schema, bundle_chunks: int) -> Batches:
+    """Decompress the file at each row's ``path`` into its ``target`` folder and describe it.
+
+    Content of fewer than ``bundle_chunks`` chunks is held until it has proved intact and then
+    added to the task's bundle. Anything longer is streamed into a file of its own.
+    """
+    with _Files() as files:
+        for batch in batches:
+            rows = [row | _unpack_one(files, row, bundle_chunks) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def split_lines(batches: Batches) -> Batches:
+    """``url``, ``line_no`` and ``line`` for each ``payload``; a null line marks where it breaks."""
+    for batch in batches:
+        pending, n_bytes = [], 0
+        for url, payload in zip(batch["url"], batch["payload"]):
+            next_no = 1
+            for lines in filter(None, _lines(pa.BufferReader(payload.as_buffer()))):
+                columns = {
+                    "url": pa.repeat(url, len(lines)),
+                    "line_no": np.arange(next_no, next_no := next_no + len(lines)),
+                    "line": pa.array(lines, pa.binary()),
+                }
+                pending.append(pa.record_batch(columns))
+                if (n_bytes := n_bytes + pending[-1].nbytes) >= _BATCH_BYTES:
+                    yield pa.concat_batches(pending)
+                    pending, n_bytes = [], 0
+        if pending:
+            yield pa.concat_batches(pending)
+
+
+@dataclass
+class _Bundle:
+    """An open file that collects the lines of small archives."""
+
+    name: str
+    file: pa.NativeFile
+    n_lines: int = 0
 
 
 class _Files(ExitStack):
-    """The files of one task. Leaving the ``with`` block completes its bundles."""
+    """The files of one task, by URI. Leaving the ``with`` block completes its bundles."""
 
     def __init__(self) -> None:
         super().__init__()
-        self._folders: dict[str, tuple[fs.FileSystem, str]] = {}
-        self._bundles: dict[str, pa.NativeFile] = {}
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+        self._bundles: dict[str, _Bundle] = {}
+
+    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, authority, path, _, _ = urlsplit(uri)
+        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        if root not in self._roots:
+            self._roots[root] = fs.FileSystem.from_uri(root)
+        system, base = self._roots[root]
+        return system, base.rstrip("/") + unquote(path)
 
     def open(self, uri: str) -> pa.NativeFile:
-        folder, name = posixpath.split(uri)
-        system, path = self._connect(folder)
-        return system.open_input_stream(f"{path}/{unquote(name)}", compression=None)
+        system, path = self.locate(uri)
+        return system.open_input_stream(path, compression=None)
 
     @contextmanager
     def create(self, folder: str, name: str) -> Iterator[pa.NativeFile]:
         """A file that appears whole, or not at all if the block raises."""
-        system, path = self._connect(folder)
+        system, path = self.locate(folder)
         partial = f"{path}/.{uuid.uuid4().hex}"
         file = system.open_output_stream(partial, compression=None)
         try:
@@ -48,18 +115,12 @@ class _Files(ExitStack):
             raise
         system.move(partial, f"{path}/{name}")
 
-    def bundle(self, folder: str) -> pa.NativeFile:
-        """The file in ``folder`` that collects this task's small archives."""
+    def bundle(self, folder: str) -> _Bundle:
         if folder not in self._bundles:
-            name = f"part-{TaskContext.get().partitionId():05d}{LINES_SUFFIX}"
-            self._bundles[folder] = self.enter_context(self.create(folder, name))
+            name = f"part-{TaskContext.get().partitionId():05d}.ndjson"
+            self._bundles[folder] = _Bundle(name, self.enter_context(self.create(folder, name)))
         return self._bundles[folder]
 
-    def _connect(self, folder: str) -> tuple[fs.FileSystem, str]:
-        if folder not in self._folders:
-            self._folders[folder] = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        return self._folders[folder]
-
 
 class _Summary:
     """Size, line count and checksum of the chunks that pass through."""
@@ -77,41 +138,9 @@ class _Summary:
         self.open_line = not chunk.endswith(b"\n")
         return chunk
 
-    def columns(self) -> dict:
-        return {
-            "n_bytes": self.n_bytes,
-            "n_lines": self.line_feeds + self.open_line,
-            "content_sha256": self.digest.hexdigest(),
-        }
-
-
-def store(
-    batches: Iterator[pa.RecordBatch], folder: str, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``payload`` into ``folder`` and give its ``path`` instead."""
-    files = _Files()
-    for batch in batches:
-        rows = batch.drop_columns("payload").to_pylist()
-        for row, payload in zip(rows, batch["payload"]):
-            name = f"{_stem(row['url'])}.xz"
-            with files.create(folder, name) as file:
-                file.write(payload.as_buffer())
-            row["path"] = f"{folder}/{name}"
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, bundle_chunks: int
-) -> Iterator[pa.RecordBatch]:
-    """Decompress the file at each row's ``path`` into its ``target`` folder and describe it.
-
-    Content of fewer than ``bundle_chunks`` chunks is held until it has proved intact and then
-    added to the task's bundle. Anything longer is streamed into a file of its own.
-    """
-    with _Files() as files:
-        for batch in batches:
-            rows = [row | _unpack_one(files, row, bundle_chunks) for row in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+    @property
+    def n_lines(self) -> int:
+        return self.line_feeds + self.open_line
 
 
 def _unpack_one(files: _Files, archive: dict, bundle_chunks: int) -> dict:
@@ -121,13 +150,40 @@ def _unpack_one(files: _Files, archive: dict, bundle_chunks: int) -> dict:
             content = map(summary.add, _decompress(source))
             start = list(islice(content, bundle_chunks))
             if len(start) < bundle_chunks:
-                files.bundle(archive["target"]).writelines([*start, b"\n" * summary.open_line])
+                bundle = files.bundle(archive["target"])
+                bundle.file.writelines([*start, b"\n" * summary.open_line])
+                name, first_line = bundle.name, bundle.n_lines + 1
+                bundle.n_lines += summary.n_lines
             else:
-                with files.create(archive["target"], _stem(archive["url"]) + LINES_SUFFIX) as file:
+                name, first_line = f"{_stem(archive['url'])}.ndjson", 1
+                with files.create(archive["target"], name) as file:
                     file.writelines(chain(start, content))
     except lzma.LZMAError:
         return {"status": "damaged"}
-    return {"status": "ok", **summary.columns()}
+    return {
+        "status": "ok",
+        "n_bytes": summary.n_bytes,
+        "n_lines": summary.n_lines,
+        "content_sha256": summary.digest.hexdigest(),
+        "lines_file": name,
+        "first_line": first_line,
+    }
+
+
+def _lines(source: pa.NativeFile) -> Iterable[list[bytes | None]]:
+    """The lines that each chunk completes, and ``[None]`` in the end if the archive is damaged."""
+    unfinished = []
+    try:
+        for chunk in _decompress(source):
+            *lines, rest = chunk.split(b"\n")
+            if lines:
+                yield [b"".join([*unfinished, lines[0]]), *lines[1:]]
+                unfinished = []
+            unfinished.append(rest)
+    except lzma.LZMAError:
+        yield [None]
+    else:
+        yield [b"".join(unfinished)] if any(unfinished) else []
 
 
 def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
