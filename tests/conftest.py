@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from epimart.runtime import build_session
+from epimart.storage.warehouse import Warehouse
 from tests import samples
 
 pytest.register_assert_rewrite("tests.compare")
@@ -15,12 +16,15 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "3",
+        # The jobs are too short to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", conf)
-    session.sparkContext.setLogLevel("ERROR")
+    # Four cores, and a second attempt for tasks that a test makes fail.
+    session = build_session("local[4,2]", conf)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -46,6 +50,20 @@ def empty_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_dir", "small_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """In turn: hand-built tables full of faults, generated tables, and tables without rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Have even a short file read by several tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture
 def deliver(tmp_path_factory):
     """Write the given rows as a new input folder; tables that are not named are empty."""
@@ -55,3 +73,8 @@ def deliver(tmp_path_factory):
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def warehouse(spark, warehouse_dir) -> Warehouse:
+    return Warehouse(spark, warehouse_dir)
