@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -46,7 +47,15 @@ def assert_equals_sql(rows: DataFrame, data_dir: str, name: str) -> None:
     actual, expected = rows.toArrow(), sql_result(data_dir, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_rows(actual, expected)
+    doubles_last = sorted(actual.schema, key=lambda field: field.type == pa.float64())
+    order = [(field.name, "ascending") for field in doubles_last]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for column, got, wanted in zip(actual.schema.names, actual.columns, expected.columns):
+        if got.type == pa.float64():
+            assert got.is_null() == wanted.is_null(), column
+            np.testing.assert_allclose(got, wanted, rtol=5e-10, atol=5e-10, err_msg=column)
+        else:
+            assert got == wanted, column
 
 
 def _sort_key(row: tuple) -> tuple:
