@@ -1,7 +1,6 @@
 """The command line: one command per entry point, and ``sql`` for questions to a warehouse."""
 
 import argparse
-import dataclasses
 import datetime as dt
 import inspect
 import logging
@@ -54,8 +53,9 @@ def _sql(spark: SparkSession, warehouse_dir: str, query: str) -> DataFrame:
 
 
 def _thresholds(text: str) -> Thresholds:
+    """Read limits such as ``cases_rows=100,districts_rows=16``; the others keep their default."""
     limits = dict(item.split("=") for item in text.split(","))
-    return dataclasses.replace(Thresholds(), **{name: int(n) for name, n in limits.items()})
+    return Thresholds(**{name: int(n) for name, n in limits.items()})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,12 +84,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """Offer a keyword argument as an option. Dates must be given, and failures always count."""
     flag = "--" + parameter.name.replace("_", "-")
-    readers = {dt.date: dt.date.fromisoformat, Thresholds: _thresholds, int: int, float: float}
     if parameter.name == "strict":
         command.set_defaults(strict=True)
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation is dt.date:
+        command.add_argument(flag, type=dt.date.fromisoformat, required=True, help="YYYY-MM-DD")
     else:
+        readers = {Thresholds: _thresholds, int: int, float: float}
         read, default = readers.get(parameter.annotation, str), parameter.default
         command.add_argument(flag, type=read, default=default, help="default: %(default)s")

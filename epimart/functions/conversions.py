@@ -48,7 +48,7 @@ def decimal_number(text: Column) -> Column:
 
 
 def truncated_integer(text: Column) -> Column:
-    """A plain decimal number cut toward zero; the cut is made in the text, so nothing rounds."""
+    """A plain decimal number cut toward zero; the cut is made in the text, so it is exact."""
     whole_part = F.regexp_replace(text, r"^ *(?<sign>[+-]?)(?<whole>[0-9]*).*", "${sign}0${whole}")
     return F.when(text.rlike(_DECIMAL), whole_part.try_cast("int"))
 

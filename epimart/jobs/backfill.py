@@ -70,10 +70,7 @@ def _catch_up(
             continue
         outcomes[str(day)] = _outcome(run)
         lease.renew()
-        if day >= (lane.served_date() or day):
-            lane.publish(day, run, {note: outcomes})
-        else:
-            lane.warehouse.publish({}, {note: outcomes})
+        lane.publish(day, run, {note: outcomes}, serve=day >= (lane.served_date() or day))
     return [_report_row(lane, day, outcomes) for day in days]
 
 

@@ -3,7 +3,8 @@
 import datetime as dt
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from epimart.storage.files import Folder
 from epimart.storage.landing import CASE_FEED, VACCINATION_FEED, Feed, land_lines
 from epimart.storage.warehouse import Version, Warehouse
 
+# The number of staged snapshots, counted from the newest, that a history table serves.
+KEPT_SNAPSHOTS = 14
+
 StepRunner = Callable[[str, Callable[[], Step]], Step]
 
 
@@ -38,6 +42,7 @@ class LaneRun:
     built: Step = Step()
 
     def failures(self) -> list[str]:
+        """A message for each kind of fault in each step."""
         return [
             *self.landed.failures(self.lane.feed.prefix),
             *self.staged.failures(self.lane.staging.table),
@@ -54,14 +59,13 @@ class LaneRun:
             return "bad_line"
         return "bad_row" if self.built.faults else "ok"
 
-    def publishable(self) -> dict[str, Version]:
-        """The tables that were written with no fault up to and including their own step."""
-        if self.landed.faults or self.staged.faults:
-            return {}
-        versions = {self.lane.staging.table: self.staged.version}
-        if self.built.version and not self.built.faults:
-            versions[self.lane.fact.table] = self.built.version
-        return versions
+    def is_staged(self) -> bool:
+        """Whether the whole snapshot reached staging, though its rows may yet fail the build."""
+        return not (self.landed.faults or self.staged.faults)
+
+    def is_built(self) -> bool:
+        """Whether the fact was built and nothing was wrong on the way."""
+        return self.built.version is not None and not self.failures()
 
 
 class Lane(ABC):
@@ -69,6 +73,7 @@ class Lane(ABC):
 
     feed: Feed
     lines_table: str
+    history_table: str
     staging: Rules
     fact: Rules
 
@@ -110,7 +115,8 @@ class Lane(ABC):
             lines = self._read(self.landing.path(self.feed.key(day)))
         else:
             lines = local_frame(self.spark, [], columns(line_text="string"))
-        return write_checked(self.warehouse, self._parse(lines), self.staging)
+        dated = replace(self.staging, table=f"{self.staging.table}/snapshot_date={day}")
+        return write_checked(self.warehouse, self._parse(lines), dated)
 
     def build(self, staged: Step) -> Step:
         """Aggregate the staged records into a version of the fact table."""
@@ -124,22 +130,42 @@ class Lane(ABC):
         built = step(f"{self.name}.build", lambda: self.build(staged))
         return LaneRun(self, landed, staged, built)
 
-    def publish(self, day: dt.date, run: LaneRun, notes: Mapping[str, Any] | None = None) -> None:
-        """Serve what the run's faults allow, and note the day if that includes the fact."""
-        served = {} if run.failures() else {f"{self.name}.run_date": str(day)}
-        self.warehouse.publish(run.publishable(), {**served, **(notes or {})})
+    def publish(
+        self, day: dt.date, run: LaneRun, notes: Mapping[str, Any] | None = None, serve: bool = True
+    ) -> None:
+        """Commit what the run's faults allow: the snapshot as history, as staging, and as a fact.
+
+        Without ``serve`` it only enters the history, as befits one older than the served one.
+        """
+        versions, notes = {}, dict(notes or {})
+        history = self.warehouse.version(self.history_table)
+        if run.is_staged():
+            versions[self.history_table] = self._with_snapshot(history, run.staged.version)
+            if serve:
+                versions[self.staging.table] = run.staged.version
+        if serve and run.is_built():
+            versions[self.fact.table] = run.built.version
+            notes[f"{self.name}.run_date"] = str(day)
+        self.warehouse.publish(versions, notes, expecting={self.history_table: history})
 
     def served_date(self) -> dt.date | None:
         """The run date from which this lane last published its fact."""
         served = self.warehouse.note(f"{self.name}.run_date")
         return dt.date.fromisoformat(served) if served else None
 
+    def _with_snapshot(self, history: Version | None, staged: Version) -> Version:
+        """The history is the staged folders themselves, one per date, so nothing is copied."""
+        by_date = {dirname(folder): folder for folder in staged.after(history).folders}
+        kept = sorted(by_date.values())[-KEPT_SNAPSHOTS:]
+        return Version(kept, {"snapshot_date": "date"} | staged.columns, base=self.staging.table)
+
 
 class CaseLane(Lane):
     """Case snapshots: each publisher links its share on a page, as an archive of JSON lines."""
 
     feed = CASE_FEED
     lines_table = "case_lines"
+    history_table = "case_history"
     staging = tables.STAGING_CASES
     fact = tables.CASES
 
@@ -202,10 +228,12 @@ class VaccinationLane(Lane):
 
     feed = VACCINATION_FEED
     lines_table = "vaccination_lines"
+    history_table = "vaccination_history"
     staging = tables.STAGING_VACCINATIONS
     fact = tables.VACCINATIONS
 
     def land(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
+        """Store each day's delivered files as they are."""
         return self.land_delivered_lines(days)
 
     def _read(self, path: str) -> DataFrame:
@@ -222,8 +250,8 @@ def load_staging(lane: Lane, job: str, day: dt.date) -> JobResult:
     """Replace the lane's staging table with one day's delivered lines, unless any is bad."""
     landed = lane.land_delivered_lines([day])[day]
     run = LaneRun(lane, landed, lane.stage(day, landed))
-    rows = lane.warehouse.scan(run.staged.version)
-    return conclude(lane.warehouse, job, rows, run.failures(), run.publishable())
+    lane.publish(day, run)
+    return conclude(lane.warehouse, job, lane.warehouse.scan(run.staged.version), run.failures())
 
 
 def load_fact(lane: Lane, job: str, day: dt.date) -> JobResult:

@@ -31,6 +31,7 @@ class Rules:
     weight: str = "1"
 
     def metrics(self) -> dict[str, Column]:
+        """The aggregates that :meth:`Step.measured` reads."""
         reason = F.col("reason")
         return {
             "row_count": F.count_if(reason.isNull()),
@@ -56,9 +57,11 @@ class Step:
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> "Step":
+        """The inverse of ``dataclasses.asdict``."""
         return cls(**{**stored, "version": stored["version"] and Version(**stored["version"])})
 
     def failures(self, subject: str) -> list[str]:
+        """A message for each kind of fault."""
         return [f"{subject}: {count} x {reason}" for reason, count in self.faults.items()]
 
 

@@ -42,6 +42,8 @@ class Lease:
         return self
 
     def renew(self) -> None:
+        """Extend the lease, or raise :class:`RunActive` if it was lost."""
+
         def extend(lease: dict) -> dict:
             if lease.get("holder") != self._holder:
                 raise RunActive("another run has taken over")
@@ -79,6 +81,7 @@ class RunLog:
         return Step.from_dict(self._steps[name])
 
     def finish(self) -> None:
+        """Close the run, so that the next one for this date starts afresh."""
         self._save(finished=True)
 
     def _save(self, finished: bool) -> None:

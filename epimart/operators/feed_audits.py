@@ -1,5 +1,7 @@
 """Audits of the raw deliveries, before anything is staged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,31 +10,24 @@ from epimart.functions.json_objects import folded_key, read_object
 from epimart.functions.measures import or_zero
 from epimart.operators.records import has_known_site, with_case_keys, with_vaccination_keys
 from epimart.runtime import materialize
-from epimart.schemas import STAGING_CASES
+from epimart.schemas import LINE_POSITION, STAGING_CASES
 from epimart.sources.archives import archive_lines
 from epimart.sources.case_lines import parse_case_lines
 from epimart.sources.links import page_links
 from epimart.sources.vaccination_lines import parse_vaccination_lines
 
 
-def offending_case_lines(lines: DataFrame) -> DataFrame:
+def offending_case_lines(lines: DataFrame, position: Sequence[str] = LINE_POSITION) -> DataFrame:
     """The JSON lines that would fail the load or the fact build, each with its first ``reason``."""
     parsed = parse_case_lines(lines).withColumnRenamed("reason", "line_reason")
-    return _offenders(with_case_keys(parsed), position=lines.drop("line_text").columns)
+    return _offenders(with_case_keys(parsed), position)
 
 
 def offending_archive_lines(archives: DataFrame) -> DataFrame:
     """The same for the lines inside archives, plus a row for where a damaged archive breaks."""
-    lines = archive_lines(archives).withColumn("breaks", F.isnull("line_text"))
-    # The break goes through the parser as a line that is no object, so each archive is read once.
-    offenders = offending_case_lines(lines.fillna({"line_text": "?"}))
-    breaks = F.col("breaks")
-    return offenders.select(
-        "url",
-        "line_no",
-        F.when(breaks, "damaged_archive").otherwise(F.col("reason")).alias("reason"),
-        F.when(~breaks, F.make_valid_utf8("line_text")).alias("line_text"),
-    )
+    offenders = offending_case_lines(archive_lines(archives), position=["url", "line_no"])
+    reason = F.when(F.isnull("line_text"), "damaged_archive").otherwise(F.col("reason"))
+    return offenders.withColumns({"reason": reason, "line_text": F.make_valid_utf8("line_text")})
 
 
 def offending_vaccination_lines(lines: DataFrame) -> DataFrame:
@@ -43,10 +38,10 @@ def offending_vaccination_lines(lines: DataFrame) -> DataFrame:
     parsed = parse_vaccination_lines(lines.where(F.col("line_no") != 1))
     keyed = with_vaccination_keys(parsed.withColumnRenamed("reason", "line_reason"))
     checked = keyed.withColumn("reason", F.when(has_known_site(), F.col("reason")))
-    return _offenders(checked, position=lines.drop("line_text").columns)
+    return _offenders(checked, LINE_POSITION)
 
 
-def _offenders(checked: DataFrame, position: list[str]) -> DataFrame:
+def _offenders(checked: DataFrame, position: Sequence[str]) -> DataFrame:
     reason = F.coalesce("line_reason", "reason").alias("reason")
     return checked.select(*position, reason, "line_text").dropna(subset="reason")
 

@@ -20,8 +20,7 @@ def archive_line_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every archived line that would fail the case lane, under its publisher's url."""
-    archives = spread(input_table(spark, data_dir, "case_archives"))
-    rejects = feed_audits.offending_archive_lines(archives)
+    rejects = feed_audits.offending_archive_lines(input_table(spark, data_dir, "case_archives"))
     return Warehouse(spark, warehouse_dir).replace("archive_line_rejects", rejects)
 
 

@@ -18,7 +18,7 @@ LAST_RUN_DATE = dt.date(2023, 3, 7)
 
 
 class Star:
-    """The dimension, both facts and their staging tables.
+    """The dimension and both facts, and by ``read`` the tables that they are built from.
 
     If ``data_dir`` is a warehouse, these are its published tables. If it is a folder of
     deliveries, they are lazy plans over the good rows of the delivered tables.
@@ -30,21 +30,25 @@ class Star:
         self.read = warehouse.read if self._is_built else Deliveries(spark, data_dir).read
 
     def districts(self) -> DataFrame:
+        """One row per district, each with a positive population."""
         if self._is_built:
             return self.read("districts")
         return districts_dimension(self.read("district_sheet"))
 
     def cases(self) -> DataFrame:
+        """One row per report date and district."""
         if self._is_built:
             return self.read("cases")
         return cases_fact(self.read("staging_cases"))
 
     def vaccinations(self) -> DataFrame:
+        """One row per vaccination date and district."""
         if self._is_built:
             return self.read("vaccinations")
         return vaccinations_fact(self.read("staging_vaccinations"))
 
     def panel(self) -> Panel:
+        """Both facts as gap-free series; this computes them."""
         if self._is_built:
             return Panel.of(self.cases(), self.vaccinations(), self.districts())
         # The panel adds up its input itself, so partial sums spare each fact a shuffle.

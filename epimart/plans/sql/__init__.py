@@ -30,4 +30,5 @@ def statement(name: str) -> str:
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a file ``<name>.sql``."""
     return (resources.files(__name__) / f"{name}.sql").is_file()

@@ -78,6 +78,7 @@ DISTRICT_SHEET = columns(
 CASE_HISTORY = _dated(STAGING_CASES)
 VACCINATION_HISTORY = _dated(STAGING_VACCINATIONS)
 SNAPSHOT_LINES = _dated(columns(file_no="bigint", line_no="bigint", line_text="string"))
+LINE_POSITION = ("snapshot_date", "file_no", "line_no")
 INDEX_PAGES = columns(page_id="bigint", url="string", html="string")
 CASE_ARCHIVES = columns(url="string", payload="binary")
 

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from epimart.runtime import cores, n_splits, spread
 from epimart.schemas import extended
 from epimart.tasks import xz_files
 
+_LINES_PER_RUN = 10_000
+
 
 def save_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
     """Save each ``payload`` as a file when the rows are computed, and give its ``path`` instead."""
@@ -55,8 +58,11 @@ def unpack_archives(
 def archive_lines(archives: DataFrame) -> DataFrame:
     """``url``, ``line_no`` and ``line_text`` of every readable line, without writing any file.
 
-    A damaged archive ends in a row with a null text.
+    A damaged archive ends in a row with a null text. The lines are dealt out in runs, so that what
+    follows is not left to the one task that decompresses a large archive.
     """
-    payloads = archives.select("url", "payload")
+    payloads = spread(archives.select("url", "payload"))
     lines = payloads.mapInArrow(xz_files.split_lines, "url string, line_no bigint, line binary")
-    return lines.select("url", "line_no", F.col("line").cast("string").alias("line_text"))
+    run = F.floor(F.col("line_no") / _LINES_PER_RUN)
+    dealt = lines.repartition(max(cores(archives), n_splits(archives)), "url", run)
+    return dealt.select("url", "line_no", F.col("line").cast("string").alias("line_text"))

@@ -30,7 +30,7 @@ def parse_case_lines(lines: DataFrame) -> DataFrame:
     text columns take other JSON values as their text. Dates and district ids are not checked here.
     """
     line = F.col("line_text")
-    filled = lines.where(F.ltrim(line, F.lit(" \t")) != "")
+    filled = lines.where(~F.ltrim(line, F.lit(" \t")).eqNullSafe(""))
     split = with_computed(filled, cells=read_object(line, _in_column_order))
 
     cells = {name: F.get("cells", position) for position, name in enumerate(_NAMES)}

@@ -81,7 +81,7 @@ class Deliveries:
             held = self.read("case_archives")
         files = held if wanted is None else held.join(wanted, "url")
         if not downloaded:
-            files = save_archives(files, store.uri("case_archives"))
+            files = save_archives(files, store.uri(store.unused("case_archives")))
         return files.drop("payload").repartition(max(cores(held), n_splits(held)), "url")
 
     def _is_downloaded(self, table: str) -> bool:

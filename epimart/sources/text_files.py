@@ -23,7 +23,7 @@ def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
     The later parts of a landed file continue it and have no header of their own.
     """
     file_path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    continues_file = file_path.contains("/part_no=") & ~file_path.contains("/part_no=0/")
+    continues_file = file_path.contains("/first_line=") & ~file_path.contains("/first_line=1/")
     lines = scan_text(spark, path).select(
         F.col("value").alias("line_text"),
         F.xxhash64(file_path, offset).alias("split_id"),

@@ -23,9 +23,11 @@ class Folder:
         return self._hadoop(name).toUri().toASCIIString()
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
         return self._system.exists(self._hadoop(name))
 
     def is_file(self, name: str) -> bool:
+        """Whether an existing name is a file rather than a folder."""
         return self._system.getFileStatus(self._hadoop(name)).isFile()
 
     def children(self, name: str) -> list[str]:
@@ -60,6 +62,7 @@ class Folder:
                 raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._system.open(self._hadoop(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -1,7 +1,7 @@
 """The landing store, which keeps each raw snapshot under a dated key.
 
 A key such as ``vaccination_data/2023-03-07.csv`` is a folder. A source file is stored in it as
-``file_no=N/part_no=K``: consecutive parts of bounded length, so that many tasks can write one
+``file_no=N/first_line=K``: consecutive parts of bounded length, so that many tasks can write one
 very large file.
 """
 
@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epimart.runtime import local_frame
+from epimart.runtime import cores, local_frame
 from epimart.schemas import columns
 from epimart.sources.text_files import scan_text
 from epimart.storage.files import Folder
@@ -35,13 +35,14 @@ class Feed:
     lines_per_part: int
 
     def key(self, day: dt.date) -> str:
+        """Where a day's snapshot lies within the landing store."""
         return f"{self.prefix}/{day}.{self.extension}"
 
     def place(self, lines: DataFrame) -> DataFrame:
-        """Add the ``object_key`` and ``part_no`` under which each line is stored."""
+        """Add the ``object_key`` of each line and its ``part_no`` within its file."""
         day = F.col("snapshot_date").cast("string")
         key = F.concat(F.lit(f"{self.prefix}/"), day, F.lit(f".{self.extension}"))
-        part_no = F.expr(f"greatest(line_no - 1, 0) div {self.lines_per_part}")
+        part_no = F.floor((F.col("line_no") - 1) / self.lines_per_part)
         return lines.withColumns({"object_key": key, "part_no": part_no})
 
 
@@ -62,12 +63,8 @@ def land_lines(
         log.info("dry run; would write %s", ", ".join(map(store.path, keys)))
         return keys
 
-    layout = ["object_key", "file_no", "part_no"]
-    parts = lines.repartition(*layout).sortWithinPartitions(*layout, "line_no")
     draft = store.draft()
-    writer = parts.select(*layout, "line_text").write.partitionBy(*layout)
-    writer.text(store.path(draft), lineSep="\n")
-
+    _write_parts(lines, store.path(draft))
     keys = []
     for name in store.children(draft):
         if name.startswith("object_key="):
@@ -89,7 +86,7 @@ def stored_manifest(spark: SparkSession, store: Folder, keys: list[str]) -> Data
         return local_frame(spark, [], _MANIFEST)
     lines = scan_text(spark, [store.path(key) for key in keys])
     parts = lines.groupBy("_metadata.file_path", "_metadata.file_size").count()
-    layout = r"([^/]+/([^/]+)\.\w+)/file_no=([^/]+)/part_no=[0-9]+/[^/]+$"
+    layout = r"([^/]+/([^/]+)\.\w+)/file_no=([^/]+)/first_line=[^/]+/[^/]+$"
     return _per_key(
         parts.select(
             F.regexp_extract("file_path", layout, 1).alias("object_key"),
@@ -101,6 +98,16 @@ def stored_manifest(spark: SparkSession, store: Folder, keys: list[str]) -> Data
     )
 
 
+def _write_parts(lines: DataFrame, path: str) -> None:
+    file = ["object_key", "file_no"]
+    # Several tasks per core, so that hashing seldom gives one task two long parts.
+    parts = lines.repartition(4 * cores(lines), *file, "part_no")
+    first_line = F.first("line_no").over(Window.partitionBy(*file, "part_no").orderBy("line_no"))
+    layout = [*file, "first_line"]
+    ordered = parts.withColumn("first_line", first_line).sortWithinPartitions(*layout, "line_no")
+    ordered.select(*layout, "line_text").write.partitionBy(*layout).text(path, lineSep="\n")
+
+
 def _with_keys(sources: Mapping[Feed, DataFrame]) -> DataFrame:
     if not sources:
         raise ValueError("name at least one source of snapshot lines")

@@ -22,18 +22,21 @@ class Version:
     """Immutable Parquet folders, relative to the warehouse, and the types of their columns.
 
     With ``keys``, the folders hold changes: rows with a ``deleted`` flag and a ``position``, of
-    which the last one per key counts.
+    which the last one per key counts. With ``base``, the ``column=value`` directories between it
+    and the folders are columns too.
     """
 
     folders: list[str]
     columns: dict[str, str]
     keys: list[str] | None = None
+    base: str | None = None
 
     def after(self, earlier: "Version | None") -> "Version":
         """This version's rows appended to those of an earlier one."""
         return replace(self, folders=[*earlier.folders, *self.folders]) if earlier else self
 
     def keyed_by(self, keys: list[str]) -> "Version":
+        """The same folders, read as changes by key."""
         return replace(self, keys=keys)
 
 
@@ -57,7 +60,7 @@ class Warehouse:
         return bool(self._catalog.read())
 
     def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Store an unpublished version of a table."""
+        """Store an unpublished version of a table, in a new folder below ``table``."""
         folder = self.folder.unused(table)
         rows.write.parquet(self.folder.path(folder), partitionBy=partition_by)
         return Version([folder], dict(rows.dtypes))
@@ -113,7 +116,8 @@ class Warehouse:
         """The rows of a version, published or not."""
         paths = [self.folder.path(folder) for folder in version.folders]
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        options = {"basePath": self.folder.path(version.base)} if version.base else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         if rows.columns != list(version.columns):
             rows = rows.select(*version.columns)
         if version.keys is None:

@@ -6,13 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from epimart.functions.measures import total
-from epimart.schemas import SNAPSHOT_LINES, STAGING_CASES, extended
+from epimart.schemas import LINE_POSITION, SNAPSHOT_LINES, STAGING_CASES, extended
 from epimart.sources.case_lines import parse_case_lines
 from epimart.storage.warehouse import Warehouse
 from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, writer
 
 _NAME = "case_intake"
-_POSITION = ["snapshot_date", "file_no", "line_no"]
 _STORED = extended(StructType([*SNAPSHOT_LINES, *STAGING_CASES]), reason="string", area="string")
 
 
@@ -38,13 +37,13 @@ def start_case_intake(
 def staged_records(warehouse: Warehouse) -> DataFrame:
     """The typed records staged so far, with the position of their line."""
     staged = _stored(warehouse).where(F.col("area") == "staging")
-    return staged.select(*_POSITION, *STAGING_CASES.names)
+    return staged.select(*LINE_POSITION, *STAGING_CASES.names)
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The lines set aside so far, with their position, reason and text."""
     quarantined = _stored(warehouse).where(F.col("area") == "quarantine")
-    return quarantined.select(*_POSITION, "reason", "line_text")
+    return quarantined.select(*LINE_POSITION, "reason", "line_text")
 
 
 def intake_summary(warehouse: Warehouse) -> DataFrame:

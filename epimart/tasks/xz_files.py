@@ -1,14 +1,13 @@
 """Saving and unpacking of xz files; Spark has neither a binary file sink nor an xz codec.
 
-Tasks can be retried or run twice at once. Saved archives go to a folder of the attempt's own.
-Unpacked files are written under a hidden name and then moved to a name that follows from their url
-or their partition, so several attempts leave the same files as one.
+Every file is written under a hidden name and then moved to a name that follows from its url or
+its partition, so a retried or speculative task leaves the same files and rows as a single attempt.
 """
 
 import hashlib
 import lzma
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -20,21 +19,20 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 CHUNK_BYTES = 1 << 16
-_BATCH_BYTES = 8 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
 def save(batches: Batches, folder: str, schema: pa.Schema) -> Batches:
     """Write each row's ``payload`` to a file below ``folder`` and give its ``path`` instead."""
-    own_folder = f"{folder}/{uuid.uuid4().hex}"
-    system, path = _Files().locate(own_folder)
-    system.create_dir(path)
+    # A folder per partition keeps the tasks from queueing for one directory.
+    files, own_folder = _Files(), f"{folder}/{_partition_name()}"
+    files.create_folder(own_folder)
     for batch in batches:
         rows = batch.drop_columns("payload").to_pylist()
         for row, payload in zip(rows, batch["payload"]):
             name = f"{_stem(row['url'])}.xz"
-            with system.open_output_stream(f"{path}/{name}", compression=None) as file:
+            with files.create(own_folder, name) as file:
                 file.write(payload.as_buffer())
             row["path"] = f"{own_folder}/{name}"
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -55,21 +53,17 @@ def unpack(batches: Batches, schema: pa.Schema, bundle_chunks: int) -> Batches:
 def split_lines(batches: Batches) -> Batches:
     """``url``, ``line_no`` and ``line`` for each ``payload``; a null line marks where it breaks."""
     for batch in batches:
-        pending, n_bytes = [], 0
         for url, payload in zip(batch["url"], batch["payload"]):
-            next_no = 1
-            for lines in filter(None, _lines(pa.BufferReader(payload.as_buffer()))):
-                columns = {
-                    "url": pa.repeat(url, len(lines)),
-                    "line_no": np.arange(next_no, next_no := next_no + len(lines)),
-                    "line": pa.array(lines, pa.binary()),
-                }
-                pending.append(pa.record_batch(columns))
-                if (n_bytes := n_bytes + pending[-1].nbytes) >= _BATCH_BYTES:
-                    yield pa.concat_batches(pending)
-                    pending, n_bytes = [], 0
-        if pending:
-            yield pa.concat_batches(pending)
+            n_before = 0
+            for lines in _lines(pa.BufferReader(payload.as_buffer())):
+                yield pa.record_batch(
+                    {
+                        "url": pa.repeat(url, len(lines)),
+                        "line_no": np.arange(len(lines)) + n_before + 1,
+                        "line": pa.array(lines, pa.binary()),
+                    }
+                )
+                n_before += len(lines)
 
 
 @dataclass
@@ -89,22 +83,18 @@ class _Files(ExitStack):
         self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
         self._bundles: dict[str, _Bundle] = {}
 
-    def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path, _, _ = urlsplit(uri)
-        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        if root not in self._roots:
-            self._roots[root] = fs.FileSystem.from_uri(root)
-        system, base = self._roots[root]
-        return system, base.rstrip("/") + unquote(path)
-
     def open(self, uri: str) -> pa.NativeFile:
-        system, path = self.locate(uri)
+        system, path = self._locate(uri)
         return system.open_input_stream(path, compression=None)
 
+    def create_folder(self, uri: str) -> None:
+        system, path = self._locate(uri)
+        system.create_dir(path)
+
     @contextmanager
     def create(self, folder: str, name: str) -> Iterator[pa.NativeFile]:
         """A file that appears whole, or not at all if the block raises."""
-        system, path = self.locate(folder)
+        system, path = self._locate(folder)
         partial = f"{path}/.{uuid.uuid4().hex}"
         file = system.open_output_stream(partial, compression=None)
         try:
@@ -117,10 +107,18 @@ class _Files(ExitStack):
 
     def bundle(self, folder: str) -> _Bundle:
         if folder not in self._bundles:
-            name = f"part-{TaskContext.get().partitionId():05d}.ndjson"
+            name = f"{_partition_name()}.ndjson"
             self._bundles[folder] = _Bundle(name, self.enter_context(self.create(folder, name)))
         return self._bundles[folder]
 
+    def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
+        scheme, authority, path, _, _ = urlsplit(uri)
+        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
+        if root not in self._roots:
+            self._roots[root] = fs.FileSystem.from_uri(root)
+        system, base = self._roots[root]
+        return system, base.rstrip("/") + unquote(path)
+
 
 class _Summary:
     """Size, line count and checksum of the chunks that pass through."""
@@ -170,7 +168,7 @@ def _unpack_one(files: _Files, archive: dict, bundle_chunks: int) -> dict:
     }
 
 
-def _lines(source: pa.NativeFile) -> Iterable[list[bytes | None]]:
+def _lines(source: pa.NativeFile) -> Iterator[list[bytes | None]]:
     """The lines that each chunk completes, and ``[None]`` in the end if the archive is damaged."""
     unfinished = []
     try:
@@ -183,7 +181,8 @@ def _lines(source: pa.NativeFile) -> Iterable[list[bytes | None]]:
     except lzma.LZMAError:
         yield [None]
     else:
-        yield [b"".join(unfinished)] if any(unfinished) else []
+        if any(unfinished):
+            yield [b"".join(unfinished)]
 
 
 def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
@@ -206,3 +205,7 @@ def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
 
 def _stem(url: str) -> str:
     return hashlib.sha256(url.encode()).hexdigest()
+
+
+def _partition_name() -> str:
+    return f"part-{TaskContext.get().partitionId():05d}"

@@ -64,8 +64,8 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
 
 
 def test_damaged_lines_parse_as_they_do_in_python(spark):
-    cuts = range(len(ORDINARY))
-    lines = {ORDINARY[:at] + other + ORDINARY[at + 1 :] for at in cuts for other in ["", *'"},\\ 1']}
+    cuts, patches = range(len(ORDINARY)), ["", *'"},\\ 1']
+    lines = {ORDINARY[:at] + other + ORDINARY[at + 1 :] for at in cuts for other in patches}
     for row in parsed(spark, [*lines, *REASONS]).toArrow().to_pylist():
         line, reason = row.pop("line_text"), row.pop("reason")
         assert (None if reason else row, reason) == plain.parse_case(line), line
@@ -74,7 +74,8 @@ def test_damaged_lines_parse_as_they_do_in_python(spark):
 def test_text_columns_keep_nested_values_and_long_texts(spark):
     remark = "ä" * 300_000
     line = json.dumps({"landkreis": remark, "bundesland": {"a": [1, None]}})
-    assert_rows(parsed(spark, [line]).select("landkreis", "bundesland"), [(remark, '{"a":[1,null]}')])
+    texts = parsed(spark, [line]).select("landkreis", "bundesland")
+    assert_rows(texts, [(remark, '{"a":[1,null]}')])
 
 
 def test_rejects_are_the_lines_that_python_objects_to(spark, any_dir):
@@ -121,4 +122,4 @@ def test_key_drift_counts_each_spelling_once_per_object(spark, any_dir):
 def test_lookalike_keys_load_no_column(spark, deliver, key):
     lines = samples.text_file(samples.RUN_DATES[0], [f'{{"{key}": 1, "{key}": null}}', "{}"])
     drift = audits.json_key_drift(spark, deliver(case_lines=lines))
-    assert_rows(drift.select("json_key", "column_name", "n_lines", "line_share"), [(key, None, 1, 0.5)])
+    assert_rows(drift.drop("snapshot_date", "first_seen"), [(key, None, 1, 0.5)])

@@ -84,7 +84,9 @@ def test_every_snapshot_can_be_read_back_from_the_versions(spark, awkward_dir):
         assert_rows(valid_on(versions, day), [row[1:] for row in facts if row[0] == day])
 
 
-def test_the_gate_compares_with_the_last_accepted_snapshot(spark, deliver, warehouse, warehouse_dir):
+def test_the_gate_compares_with_the_last_accepted_snapshot(
+    spark, deliver, warehouse, warehouse_dir
+):
     sizes = dict(zip(RUN_DATES, [(20, 20), (19, 20), (18, 40), (18, 40), (40, 0)]))
     cases, doses = [], []
     for day, (n_cases, n_doses) in sizes.items():
@@ -92,7 +94,7 @@ def test_the_gate_compares_with_the_last_accepted_snapshot(spark, deliver, wareh
         doses += snapshot(day, (dose(day, str(n)) for n in range(n_doses)))
     data_dir = deliver(case_history=cases, vaccination_history=doses)
     decisions = history.gated_publish(spark, data_dir, warehouse_dir=warehouse_dir)
-    assert [row.accepted for row in sorted(decisions.collect())] == [True, True, False, False, False]
+    assert [row.accepted for row in sorted(decisions.collect())] == [True] * 2 + [False] * 3
     assert {row[0] for row in warehouse.read("cases").collect()} == {RUN_DATES[1]}
     assert {row[0] for row in warehouse.read("vaccinations").collect()} == {RUN_DATES[1]}
     assert read_release(warehouse, "cases", RUN_DATES[0]).count() == 20

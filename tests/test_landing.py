@@ -35,8 +35,9 @@ def manifest_of(data_dir) -> list[tuple]:
 
 
 def stored_file(folder: Path, key: str, file_no: int = 1) -> bytes:
-    parts = sorted((folder / key / f"file_no={file_no}").glob("part_no=*/part-*"))
-    return b"".join(part.read_bytes() for part in parts)
+    parts = (folder / key / f"file_no={file_no}").glob("first_line=*/part-*")
+    ordered = sorted(parts, key=lambda part: int(part.parent.name.partition("=")[2]))
+    return b"".join(part.read_bytes() for part in ordered)
 
 
 def test_files_are_stored_byte_for_byte(spark, any_dir, tmp_path):
@@ -70,11 +71,21 @@ def test_a_long_file_is_cut_into_parts_with_one_header(spark, deliver, tmp_path,
     source = Deliveries(spark, data_dir).read("vaccination_lines")
     feed = replace(VACCINATION_FEED, lines_per_part=100)
     (key,) = land_lines(Folder(spark, str(tmp_path)), {feed: source})
-    assert len(list(tmp_path.glob(f"{key}/*/part_no=*"))) == 3
+    assert len(list(tmp_path.glob(f"{key}/*/first_line=*"))) == 3
     assert stored_file(tmp_path, key).decode().splitlines() == lines
     assert_rows(read_lines_after_header(spark, str(tmp_path / key)), zip(lines[1:]))
 
 
+def test_only_line_one_is_a_header(spark, deliver):
+    lines = [
+        {"snapshot_date": FIRST, "file_no": file_no, "line_no": n, "line_text": f",,,{file_no},{n}"}
+        for file_no, n in [(-1, 0), (-1, 1), (-1, 2), (8, 2), (8, 5)]
+    ]
+    data_dir = deliver(vaccination_lines=lines)
+    staged = ingest.load_staging_vaccinations(spark, data_dir, run_date=FIRST)
+    assert_rows(staged.select("impfschutz", "anzahl"), [(-1, 0), (-1, 2), (8, 2), (8, 5)])
+
+
 def test_a_call_without_a_source_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="at least one source"):
         land_lines(Folder(spark, str(tmp_path)), {})

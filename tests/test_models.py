@@ -63,7 +63,8 @@ def test_intervals_match_a_plain_bootstrap(spark, awkward_dir):
         x, y = coverage.loc[str(row.month)].to_numpy(), rates.loc[str(row.month)].to_numpy()
         draws = np.random.default_rng(1).integers(len(x), size=(5000, len(x)))
         found = [np.corrcoef(x[d], y[d])[0, 1] for d in draws if np.ptp(x[d]) and np.ptp(y[d])]
-        assert (row.n_districts, row.correlation) == (len(x), pytest.approx(np.corrcoef(x, y)[0, 1]))
+        assert row.n_districts == len(x)
+        assert row.correlation == pytest.approx(np.corrcoef(x, y)[0, 1])
         assert np.quantile(found, 0.01) <= row.ci_low <= np.quantile(found, 0.05)
         assert np.quantile(found, 0.95) <= row.ci_high <= np.quantile(found, 0.99)
     again = sorted(modelling.coverage_correlation_interval(spark, awkward_dir).collect())
