@@ -1,4 +1,4 @@
-"""The command line: one command per entry point, and ``sql`` for questions to a warehouse."""
+"""The command line: one command per entry point, and ``sql`` and ``status`` for a warehouse."""
 
 import argparse
 import datetime as dt
@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epimart.jobs.outcome import JobFailed
+from epimart.jobs.outcome import JobFailed, last_runs
 from epimart.operators.gates import Thresholds
 from epimart.plans import audits, history, ingest, modelling, refresh, reports, streams
 from epimart.runtime import build_session
@@ -31,9 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show its rows. The exit status is 1 if a job failed."""
     options = vars(_parser().parse_args(arguments))
     command, master, n_rows, output = map(options.pop, ("command", "master", "show", "output"))
+    conf = dict(setting.split("=", 1) for setting in options.pop("conf") or [])
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("epimart").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(master)
+    spark = SparkSession.getActiveSession() or build_session(master, conf)
 
     status = 0
     try:
@@ -52,6 +53,10 @@ def _sql(spark: SparkSession, warehouse_dir: str, query: str) -> DataFrame:
     return spark.sql(query)
 
 
+def _status(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    return last_runs(Warehouse(spark, warehouse_dir))
+
+
 def _thresholds(text: str) -> Thresholds:
     """Read limits such as ``cases_rows=100,districts_rows=16``; the others keep their default."""
     limits = dict(item.split("=") for item in text.split(","))
@@ -61,6 +66,7 @@ def _thresholds(text: str) -> Thresholds:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", action="append", metavar="KEY=VALUE", help="a Spark setting")
     common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     common.add_argument("--output", help="write all rows to this new Parquet folder instead")
     parser = argparse.ArgumentParser(prog="epimart")
@@ -80,6 +86,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(command=_sql)
     sql.add_argument("warehouse_dir")
     sql.add_argument("query")
+
+    status = commands.add_parser("status", parents=[common], help="Show how each job last ended.")
+    status.set_defaults(command=_status)
+    status.add_argument("warehouse_dir")
     return parser
 
 

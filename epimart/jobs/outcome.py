@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from epimart.functions.frames import named
 from epimart.functions.measures import sum_where
 from epimart.operators.records import good
+from epimart.runtime import local_frame
+from epimart.schemas import columns
 from epimart.storage.warehouse import Version, Warehouse
 
 log = logging.getLogger(__name__)
 
+_LAST_RUN = "last_run."
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -116,10 +120,21 @@ def conclude(
     for failure in failures:
         log.error("%s failed: %s", job, failure)
     record = {"status": "failed" if failures else "ok", "failures": failures}
-    warehouse.publish({} if failures else tables or {}, {f"last_run.{job}": record})
+    warehouse.publish({} if failures else tables or {}, {_LAST_RUN + job: record})
     return JobResult(rows, failures)
 
 
 def last_run(warehouse: Warehouse, job: str) -> dict | None:
     """``status`` and ``failures`` of a job's most recent run in this warehouse."""
-    return warehouse.note(f"last_run.{job}")
+    return warehouse.note(_LAST_RUN + job)
+
+
+def last_runs(warehouse: Warehouse) -> DataFrame:
+    """One row per job that has run in this warehouse, saying how it last ended."""
+    rows = [
+        (key.removeprefix(_LAST_RUN), record["status"], "; ".join(record["failures"]))
+        for key, record in warehouse.notes().items()
+        if key.startswith(_LAST_RUN)
+    ]
+    schema = columns(job="string", status="string", failures="string")
+    return local_frame(warehouse.spark, rows, schema)

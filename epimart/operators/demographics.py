@@ -18,6 +18,7 @@ from epimart.operators.records import (
     good,
     vaccination_sums,
     with_case_keys,
+    with_vaccination_keys,
 )
 
 # The age groups of the vaccination records, which serve as the common bands.
@@ -64,25 +65,29 @@ def common_age_bands(case_records: DataFrame, vaccination_records: DataFrame) ->
     """Weekly cases and complete doses per district on the same age bands.
 
     A case age group that straddles two bands is split by its years. The shares are carried as
-    whole hundredths of a case, so no case is lost to rounding.
+    whole hundredths of a case, so no case is lost to rounding. Records count if they have both a
+    date and a district, which bad ones never do.
     """
     keys = ["week_start", "district_id", "age_band"]
     percents = literal_map({UNKNOWN_BAND: 100})
     for group, bands in BAND_PERCENTS.items():
         percents = F.when(F.col("altersgruppe") == group, literal_map(bands)).otherwise(percents)
     cases = (
-        good(case_sums(case_records, ["altersgruppe"]))
+        with_case_keys(case_records)
+        .groupBy(F.trunc("date", "week").alias("week_start"), "district_id", "altersgruppe")
+        .agg(F.sum("anzahlfall").alias("num_cases"))
         .select("*", F.explode(percents).alias("age_band", "percent"))
-        .withColumn("week_start", F.trunc("date", "week"))
         .select(*keys, (F.col("num_cases") * F.col("percent")).alias("hundredths"))
     )
     group = F.col("altergruppe")
-    doses = good(vaccination_sums(vaccination_records, ["altergruppe"])).select(
+    doses = with_vaccination_keys(vaccination_records).select(
         F.trunc("vaccination_date", "week").alias("week_start"),
         "district_id",
         F.when(group.isin(*AGE_BANDS), group).otherwise(UNKNOWN_BAND).alias("age_band"),
-        "complete_vaccination_count",
+        "impfschutz",
+        "anzahl",
     )
+    is_complete = F.col("impfschutz") == DOSE_KINDS["complete_vaccination_count"]
     num_cases = total("hundredths").cast("decimal(20,0)") / 100
     return (
         cases.unionByName(doses, allowMissingColumns=True)
@@ -90,7 +95,7 @@ def common_age_bands(case_records: DataFrame, vaccination_records: DataFrame) ->
         .groupBy(keys)
         .agg(
             num_cases.cast("decimal(20,2)").alias("num_cases"),
-            total("complete_vaccination_count").alias("complete_doses"),
+            total("anzahl", where=is_complete).alias("complete_doses"),
         )
     )
 

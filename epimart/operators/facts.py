@@ -27,7 +27,7 @@ def with_rolling_sum(daily: DataFrame, *series_keys: str) -> DataFrame:
 def checked_cases(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cases fact together with its bad records."""
     sums = case_sums(records, by, n_records=F.count("*"))
-    daily = add_up(sums, [*by, "district_id"], "reason", "date")
+    daily = add_up(sums, ["district_id"], *by, "reason", "date")
     fact = with_rolling_sum(daily, *by, "district_id", "reason")
     return fact.select(*by, *CASES.names, "reason", "n_records")
 
@@ -38,18 +38,18 @@ def cases_fact(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Withdrawals are negative counts and are summed like any other record. Null dates and null
     districts form groups of their own.
     """
-    daily = add_up(good(case_sums(records, by)), [*by, "district_id"], "date")
+    daily = add_up(good(case_sums(records, by)), ["district_id"], *by, "date")
     return with_rolling_sum(daily, *by, "district_id").select(*by, *CASES.names)
 
 
 def checked_vaccinations(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The vaccinations fact together with its bad records."""
     sums = vaccination_sums(records, by, n_records=F.count("*"))
-    fact = add_up(sums, [*by, "district_id"], "reason", "vaccination_date")
+    fact = add_up(sums, ["district_id"], *by, "reason", "vaccination_date")
     return fact.select(*by, *VACCINATIONS.names, "reason", "n_records")
 
 
 def vaccinations_fact(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Incomplete, complete and booster doses per day and district; null where there are none."""
-    fact = add_up(good(vaccination_sums(records, by)), [*by, "district_id"], "vaccination_date")
+    fact = add_up(good(vaccination_sums(records, by)), ["district_id"], *by, "vaccination_date")
     return fact.select(*by, *VACCINATIONS.names)

@@ -34,7 +34,10 @@ _SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with this library's defaults; ``master`` is left to spark-submit unless given."""
+    """A session with this library's settings, which ``conf`` can override.
+
+    The master and everything else are left to spark-submit unless they are given here.
+    """
     builder = SparkSession.builder.appName("epimart").config(map=_SESSION_DEFAULTS | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

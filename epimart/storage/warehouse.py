@@ -110,7 +110,11 @@ class Warehouse:
 
     def note(self, key: str, default: Any = None) -> Any:
         """The latest value published under ``key``."""
-        return self._catalog.read().get("notes", {}).get(key, default)
+        return self.notes().get(key, default)
+
+    def notes(self) -> dict[str, Any]:
+        """The latest value of every note."""
+        return self._catalog.read().get("notes", {})
 
     def scan(self, version: Version) -> DataFrame:
         """The rows of a version, published or not."""

@@ -48,6 +48,8 @@ def test_the_command_line_goes_from_downloads_to_sql(spark, downloads_dir, wareh
     refresh = ["daily_refresh", downloads_dir, "--run-date", str(TODAY)]
     refresh += ["--warehouse-dir", warehouse_dir]
     assert main(refresh) == 1
+    assert main(["status", warehouse_dir]) == 0
+    assert "|daily_refresh|failed|districts: 1 rows; at least 401" in capsys.readouterr().out
     limits = "districts_rows=1,cases_rows=1,vaccinations_rows=1"
     assert main([*refresh, "--thresholds", limits]) == 0
 
