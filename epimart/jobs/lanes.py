@@ -189,7 +189,11 @@ class CaseLane(Lane):
         for day in days:
             self.landing.create(f"{draft}/{day}")
         chosen = self._choose(days)
-        archives = self.deliveries.archive_files(self.landing, chosen.drop("pages"))
+        # A chosen url names its date, so other dates' payloads need not even reach the join.
+        names_a_day = F.col("url").rlike("|".join(map(str, days)))
+        archives = self.deliveries.archive_files(
+            self.landing, lambda held: held.where(names_a_day).join(chosen.drop("pages"), "url")
+        )
         target = F.concat(F.lit(f"{self.landing.uri(draft)}/"), F.col("run_date").cast("string"))
         faults = {
             "page_without_link": F.isnull("url"),

@@ -1,7 +1,7 @@
 """The folder into which the publishers' data is delivered."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,8 @@ class Deliveries:
         name = f"{table}.parquet"
         # A file source takes a directory or a pattern, so a lone file is named by a pattern.
         path = self._folder.path(f"{{{name}}}" if self._folder.is_file(name) else name)
-        reader = self.spark.readStream.schema(TABLES[table])
+        # By default, a file that arrives with a timestamp over a week old would be passed over.
+        reader = self.spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def lines_of(self, table: str, days: Sequence[dt.date]) -> DataFrame:
@@ -68,8 +69,10 @@ class Deliveries:
             return downloads.read_dated_lines(self.spark, self._folder.path(table), days)
         return self.read(table).where(F.col("snapshot_date").isin(*days))
 
-    def archive_files(self, store: Folder, wanted: DataFrame | None = None) -> DataFrame:
-        """``url`` and ``path`` of the case archives, or of those that join ``wanted`` by url.
+    def archive_files(
+        self, store: Folder, choose: Callable[[DataFrame], DataFrame] = lambda held: held
+    ) -> DataFrame:
+        """``url`` and ``path`` of the case archives, or of those that ``choose`` picks by url.
 
         Archives that are delivered inside a table are first saved as files in ``store``. The paths
         are then dealt out over the cluster, wherever in the table their archives lay.
@@ -79,7 +82,7 @@ class Deliveries:
             held = downloads.read_mirrored_archives(self.spark, self._folder.path("case_archives"))
         else:
             held = self.read("case_archives")
-        files = held if wanted is None else held.join(wanted, "url")
+        files = choose(held)
         if not downloaded:
             files = save_archives(files, store.uri(store.unused("case_archives")))
         return files.drop("payload").repartition(max(cores(held), n_splits(held)), "url")

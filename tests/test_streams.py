@@ -1,5 +1,6 @@
 """Order, batch sizes and restarts do not change what a stream stores."""
 
+import os
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -83,6 +84,14 @@ def test_a_late_record_corrects_later_sums_and_bad_ones_are_set_aside(inbox, cat
     )
 
 
+def test_a_late_file_counts_however_old_its_timestamp(inbox, catch_up):
+    inbox.add("staging_cases", [case(None, "1001")])
+    catch_up(streams.stream_cases_upsert)
+    inbox.add("staging_cases", [case(None, "1001")])
+    os.utime(f"{inbox.path}/staging_cases.parquet/1.parquet", (0, 0))
+    assert_rows(catch_up(streams.stream_cases_upsert), [(None, 1001, 2, 2)])
+
+
 def test_an_older_snapshot_never_replaces_a_newer_one(inbox, catch_up):
     oldest, old, new, newest = RUN_DATES[:4]
     for date, site in ((old, "1"), (new, "2"), (oldest, "3"), (new, "2")):
