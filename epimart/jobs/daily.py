@@ -10,7 +10,7 @@ from epimart.jobs.checks import check_failures, run_checks
 from epimart.jobs.lanes import CaseLane, Lane, VaccinationLane
 from epimart.jobs.outcome import JobResult, Step, conclude
 from epimart.jobs.run_log import Lease, RunActive, RunLog, RunStopped
-from epimart.jobs.setup import STAGING_SCHEMAS, empty_staging, prepare_districts
+from epimart.jobs.setup import STAGING_SCHEMAS, empty_staging, prepare_districts, served_districts
 from epimart.operators.gates import Thresholds
 from epimart.runtime import concurrently, local_frame
 from epimart.schemas import columns
@@ -60,8 +60,7 @@ def refresh(
         run_log = RunLog(warehouse, run_date, stop_before)
 
         def load_districts() -> _Load:
-            sheet = deliveries.read("district_sheet")
-            step = run_log.step("districts", lambda: prepare_districts(sheet, warehouse, landing))
+            step = run_log.step("districts", lambda: _districts(deliveries, warehouse, landing))
             if not step.faults:
                 lease.renew()
                 warehouse.publish({"districts": step.version})
@@ -86,6 +85,13 @@ def refresh(
         return result
 
 
+def _districts(deliveries: Deliveries, warehouse: Warehouse, landing: Folder) -> Step:
+    """The workbook seldom changes, so it need not be delivered again once it has been loaded."""
+    if deliveries.has("district_sheet"):
+        return prepare_districts(deliveries.read("district_sheet"), warehouse, landing)
+    return served_districts(warehouse)
+
+
 def _contained(table: str, load: Callable[[], _Load]) -> _Load:
     """Turn a crash of one load into a reported failure, so that the others still count."""
     try:

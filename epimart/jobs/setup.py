@@ -3,8 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from epimart import schemas
+from epimart.functions.frames import named
 from epimart.jobs import tables
 from epimart.jobs.outcome import JobResult, Step, conclude
 from epimart.operators.records import good
@@ -35,6 +37,13 @@ def prepare_districts(sheet: DataFrame, warehouse: Warehouse, landing: Folder) -
     return Step.measured(metrics, warehouse.write("districts", loaded))
 
 
+def served_districts(warehouse: Warehouse) -> Step:
+    """The dimension that an earlier run published."""
+    districts = warehouse.read("districts").withColumn("reason", F.lit(None))
+    metrics = districts.agg(*named(tables.DISTRICTS.metrics())).first()
+    return Step.measured(metrics.asDict(), warehouse.version("districts"))
+
+
 def empty_staging(warehouse: Warehouse, names: Iterable[str]) -> dict[str, Version]:
     """Unpublished, empty versions of staging tables with their declared schemas."""
     return {

@@ -76,6 +76,11 @@ def _fit(training: DataFrame, n_fatal: int) -> DataFrame:
         "label": F.col("n_fatal") / F.col("n_rows"),
     }
     examples = training.withColumns(derived).join(ages, "term")
+    # The solver refuses examples that are all alike. These two differ, and move no term's weight.
+    termless = training.sparkSession.range(2, numPartitions=1).selectExpr(
+        "double(id) AS label", "1 AS n_rows", "0D AS weight", "array() AS terms"
+    )
+    examples = examples.unionByName(termless, allowMissingColumns=True)
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
     encoder = encoder.fit(training.select(_adjustment_terms().alias("terms")))
     # The solver divides the loss by its total working weight, which is close to the fatal count.

@@ -28,7 +28,7 @@ def vaccination_line_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every line that would fail the vaccination load or the fact build, saying why."""
-    lines = input_table(spark, data_dir, "vaccination_lines")
+    lines = spread(input_table(spark, data_dir, "vaccination_lines"))
     rejects = feed_audits.offending_vaccination_lines(lines)
     warehouse = Warehouse(spark, warehouse_dir)
     return warehouse.replace("vaccination_line_rejects", rejects, "snapshot_date")

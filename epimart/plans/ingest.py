@@ -74,7 +74,7 @@ def land_snapshot_files(
 
     A dry run comes first and logs the targets. With ``dry_run`` that is all, and the result says
     what would be stored. Otherwise the files are landed ``runs`` times: the second run proves on
-    this store that landing again replaces the keys and doubles nothing.
+    this store that landing again replaces the keys and doubles nothing. Routine use needs only one.
     """
     store = Folder(spark, landing_dir or scratch_folder(spark))
     sources = {

@@ -47,6 +47,10 @@ class Deliveries:
         """Where a table lies as Parquet."""
         return self._folder.path(f"{table}.parquet")
 
+    def has(self, table: str) -> bool:
+        """Whether a table was delivered, in either form."""
+        return self._is_downloaded(table) or self._folder.exists(f"{table}.parquet")
+
     def read(self, table: str) -> DataFrame:
         """Scan a table under its declared schema, which spares a job to infer it."""
         if self._is_downloaded(table):

@@ -251,6 +251,18 @@ def test_a_forecast_knows_nothing_of_its_own_week(spark, deliver):
     assert first_forecasts([case(too_new, "1", 900)], [dose(too_new, "1", count=500)]) == unchanged
 
 
+@pytest.mark.parametrize("first_week_with_cases", [3, 29])
+def test_a_forecast_can_be_trained_on_silence(spark, deliver, first_week_with_cases):
+    data_dir = deliver(
+        district_sheet=districts(2),
+        staging_cases=[case(MONDAY + dt.timedelta(weeks=first_week_with_cases), "1")],
+        staging_vaccinations=[dose(MONDAY + dt.timedelta(n), "1", count=0) for n in (0, 209)],
+    )
+    forecast = modelling.incidence_forecast(spark, data_dir).collect()
+    assert len(forecast) == 2 * 26
+    assert all(0 <= row.predicted_incidence < math.inf for row in forecast)
+
+
 def test_the_fatality_model_learns_what_age_alone_misses(spark, deliver, warehouse, warehouse_dir):
     draw, records = random.Random(4), []
     groups = product(range(1, 7), {"A35-A59": 0.03, "A80+": 0.2, None: 0.1}.items(), "MW")
@@ -284,3 +296,9 @@ def test_the_fatality_model_learns_what_age_alone_misses(spark, deliver, warehou
     rescored = with_risk(scored.drop("risk"), warehouse.read("fatality_risk_model"))
     assert rows_of(rescored.drop("age_risk")) == rows_of(scored)
     assert rows_of(modelling.fatality_risk_model(spark, data_dir)) == rows_of(scored)
+
+
+def test_one_training_record_is_enough_for_a_risk(spark, deliver):
+    records = [case(date, "1", anzahltodesfall=1) for date in ("2021-01-04", "2021-01-05")]
+    (row,) = modelling.fatality_risk_model(spark, deliver(staging_cases=records)).collect()
+    assert row.risk == pytest.approx(2 / 3, abs=0.05)

@@ -35,6 +35,21 @@ def test_setup_lands_the_districts_and_creates_empty_staging(
     assert warehouse.read("staging_vaccinations").isEmpty()
 
 
+def test_a_district_id_belongs_to_its_first_good_row(spark, deliver):
+    rows = sheet(
+        district("01001", "10", pop_female=""),
+        district("01001", "0.9"),
+        district("01001", "30"),
+        district(" 1001", "40"),
+        district("01", "a subtotal", nuts3=None),
+    )
+    with pytest.raises(JobFailed) as failure:
+        refresh.init_districts(spark, deliver(district_sheet=rows), strict=True)
+    result, reasons = failure.value.result, ("bad_cell", "bad_population", "repeated_id")
+    assert sorted(result.failures) == [f"districts: 1 x {reason}" for reason in reasons]
+    assert_rows(result.rows.select("district_id", "population"), [(1001, 30)])
+
+
 def test_the_rolling_sum_spans_seven_rows_and_ends_with_the_null_date(spark, deliver):
     days = [dt.date(2021, month, 1) for month in range(1, 9)]
     records = [case(date, "01001", 2**n) for n, date in enumerate([*days, None])]
