@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epimart.jobs.outcome import JobFailed, last_runs
+from epimart.jobs.run_log import RunActive
 from epimart.operators.gates import Thresholds
 from epimart.plans import audits, history, ingest, modelling, refresh, reports, streams
 from epimart.runtime import build_session
@@ -41,6 +42,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         rows = command(spark, **options)
     except JobFailed as failure:
         rows, status = failure.result.rows, 1
+    except RunActive as refusal:
+        logging.error("%s", refusal)
+        return 1
     if output:
         rows.write.parquet(output)
     else:

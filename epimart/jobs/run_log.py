@@ -1,9 +1,11 @@
 """What makes a daily run exclusive and restartable."""
 
 import datetime as dt
+import threading
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict
 
 from epimart.jobs.outcome import Step
@@ -22,15 +24,17 @@ class RunStopped(RuntimeError):
 class Lease:
     """The right to be the one active run on a warehouse, held for a ``with`` block.
 
-    A run that is killed cannot give it back, so it lapses ``hours`` after the last renewal, or is
-    taken over on request. A run that lost its lease fails at its next renewal, before it publishes.
+    It is renewed in the background. A run that is killed cannot give it back, so it lapses
+    ``minutes`` after the last renewal, or is taken over on request. Jobs also renew it before they
+    publish, so that a run which has lost it stops there.
     """
 
-    def __init__(self, warehouse: Warehouse, take_over: bool = False, hours: float = 6) -> None:
+    def __init__(self, warehouse: Warehouse, take_over: bool = False, minutes: float = 15) -> None:
         self._journal = Journal(warehouse.folder, "_runs/lease")
         self._holder = uuid.uuid4().hex
         self._take_over = take_over
-        self._seconds = hours * 3600
+        self._seconds = minutes * 60
+        self._released = threading.Event()
 
     def __enter__(self) -> "Lease":
         def acquire(lease: dict) -> dict:
@@ -39,6 +43,7 @@ class Lease:
             return self._held()
 
         self._journal.update(acquire)
+        threading.Thread(target=self._keep_alive, daemon=True).start()
         return self
 
     def renew(self) -> None:
@@ -52,8 +57,14 @@ class Lease:
         self._journal.update(extend)
 
     def __exit__(self, *error) -> None:
+        self._released.set()
         self._journal.update(lambda lease: {} if lease.get("holder") == self._holder else lease)
 
+    def _keep_alive(self) -> None:
+        with suppress(RunActive):
+            while not self._released.wait(self._seconds / 3):
+                self.renew()
+
     def _held(self) -> dict:
         return {"holder": self._holder, "until": time.time() + self._seconds}
 
