@@ -81,10 +81,12 @@ def _refine(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarra
 
     While there are fewer than ``k`` clusters, the farthest profile founds another.
     """
+    # Decimal sums are exact, so the centres do not depend on how the rows are partitioned.
+    mean = F.sum(F.col("col").cast("decimal(28,24)")).cast("double") / F.count("*")
     while True:
         assigned = _assign(profiles, centres)
         cells = assigned.select("cluster", "district_id", F.posexplode("profile"))
-        means = cells.groupBy("cluster", "pos").agg(F.avg("col"), F.min("district_id"))
+        means = cells.groupBy("cluster", "pos").agg(mean, F.min("district_id"))
         table = np.array(sorted(means.collect())).reshape(-1, centres.shape[1], 4)
         previous, centres = centres, table[:, :, 2]
         if previous.shape != centres.shape or np.abs(previous - centres).max() > _SAME_POINT:

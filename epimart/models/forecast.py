@@ -72,7 +72,9 @@ def weekly_examples(panel: Panel) -> DataFrame:
         F.greatest(per_100k("num_cases"), F.lit(0.0)).alias("own_level"),
         F.least(F.greatest(per_capita("closing_doses"), F.lit(0.0)), F.lit(1.0)).alias("coverage"),
     )
-    same_week = Window.partitionBy("date")
+    # A fixed order of addition makes the mean, and so the forecast, repeat to the last bit.
+    in_order = Window.partitionBy("date").orderBy("district_id")
+    same_week = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sundays = weeks.where(F.col("date") <= panel.last()).withColumn(
         "country", F.avg(F.sqrt("own_level")).over(same_week) ** 2
     )
