@@ -1,22 +1,15 @@
-"""Saving and unpacking of xz files; Spark has neither a binary file sink nor an xz codec.
-
-Every file is written under a hidden name and then moved to a name that follows from its url or
-its partition, so a retried or speculative task leaves the same files and rows as a single attempt.
-"""
+"""Saving and unpacking of xz files; Spark has neither a binary file sink nor an xz codec."""
 
 import hashlib
 import lzma
-import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import chain, islice
-from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
+
+from epimart.tasks.files import Files, partition_name
 
 CHUNK_BYTES = 1 << 16
 
@@ -26,7 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 def save(batches: Batches, folder: str, schema: pa.Schema) -> Batches:
     """Write each row's ``payload`` to a file below ``folder`` and give its ``path`` instead."""
     # A folder per partition keeps the tasks from queueing for one directory.
-    files, own_folder = _Files(), f"{folder}/{_partition_name()}"
+    files, own_folder = Files(), f"{folder}/{partition_name()}"
     files.create_folder(own_folder)
     for batch in batches:
         rows = batch.drop_columns("payload").to_pylist()
@@ -44,7 +37,7 @@ def unpack(batches: Batches, schema: pa.Schema, bundle_chunks: int) -> Batches:
     Content of fewer than ``bundle_chunks`` chunks is held until it has proved intact and then
     added to the task's bundle. Anything longer is streamed into a file of its own.
     """
-    with _Files() as files:
+    with _Bundles() as files:
         for batch in batches:
             rows = [row | _unpack_one(files, row, bundle_chunks) for row in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -75,50 +68,19 @@ class _Bundle:
     n_lines: int = 0
 
 
-class _Files(ExitStack):
-    """The files of one task, by URI. Leaving the ``with`` block completes its bundles."""
+class _Bundles(Files):
+    """A task's files, with one bundle per folder that stays open until the task ends."""
 
     def __init__(self) -> None:
         super().__init__()
-        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
         self._bundles: dict[str, _Bundle] = {}
 
-    def open(self, uri: str) -> pa.NativeFile:
-        system, path = self._locate(uri)
-        return system.open_input_stream(path, compression=None)
-
-    def create_folder(self, uri: str) -> None:
-        system, path = self._locate(uri)
-        system.create_dir(path)
-
-    @contextmanager
-    def create(self, folder: str, name: str) -> Iterator[pa.NativeFile]:
-        """A file that appears whole, or not at all if the block raises."""
-        system, path = self._locate(folder)
-        partial = f"{path}/.{uuid.uuid4().hex}"
-        file = system.open_output_stream(partial, compression=None)
-        try:
-            with file:
-                yield file
-        except BaseException:
-            system.delete_file(partial)
-            raise
-        system.move(partial, f"{path}/{name}")
-
     def bundle(self, folder: str) -> _Bundle:
         if folder not in self._bundles:
-            name = f"{_partition_name()}.ndjson"
+            name = f"{partition_name()}.ndjson"
             self._bundles[folder] = _Bundle(name, self.enter_context(self.create(folder, name)))
         return self._bundles[folder]
 
-    def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
-        scheme, authority, path, _, _ = urlsplit(uri)
-        root = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-        if root not in self._roots:
-            self._roots[root] = fs.FileSystem.from_uri(root)
-        system, base = self._roots[root]
-        return system, base.rstrip("/") + unquote(path)
-
 
 class _Summary:
     """Size, line count and checksum of the chunks that pass through."""
@@ -141,7 +103,7 @@ class _Summary:
         return self.line_feeds + self.open_line
 
 
-def _unpack_one(files: _Files, archive: dict, bundle_chunks: int) -> dict:
+def _unpack_one(files: _Bundles, archive: dict, bundle_chunks: int) -> dict:
     summary = _Summary()
     try:
         with files.open(archive["path"]) as source:
@@ -205,7 +167,3 @@ def _decompress(source: pa.NativeFile) -> Iterator[bytes]:
 
 def _stem(url: str) -> str:
     return hashlib.sha256(url.encode()).hexdigest()
-
-
-def _partition_name() -> str:
-    return f"part-{TaskContext.get().partitionId():05d}"
