@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.functions.frames import named
 from epimart.runtime import materialize_with
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -49,5 +50,5 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     Operators carry their input in that struct, where it cannot clash with their working columns.
     """
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
-    passed = [F.col("row")[name].alias(name) for name in names]
-    return rows.select(*passed, *(column.alias(name) for name, column in added.items()))
+    both = rows.select("row", F.struct(*named(added)).alias("added"))
+    return both.select(*(both["row"][name].alias(name) for name in names), "added.*")
