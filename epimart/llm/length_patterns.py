@@ -26,7 +26,9 @@ def packing_plan(histogram: np.ndarray) -> Plan:
     patterns = full_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)
     left, plan = histogram.copy(), []
-    for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats > 0.5)]:
+    # Rounding up a pattern that is not wanted even once would use up others' short pieces.
+    n_wanted = np.count_nonzero(repeats.round(6) >= 1)
+    for chosen in np.argsort(-repeats, kind="stable")[:n_wanted]:
         pattern = Counter(filter(None, patterns[chosen].tolist()))
         available = min(left[length] // n for length, n in pattern.items())
         if count := int(min(round(repeats[chosen]), available)):
