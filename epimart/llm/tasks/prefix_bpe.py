@@ -6,12 +6,14 @@ valid last token: the one that may follow the last token of the prefix before it
 grows by one entry per byte and never revises an entry, so bytes can be appended or taken back.
 """
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from tokenizers import Regex, pre_tokenizers
 
 from epimart.llm.tasks import arrays
 from epimart.llm.tasks.word_cache import ID, WordCache, word_cuts
@@ -20,6 +22,7 @@ from epimart.llm.tasks.word_cache import ID, WordCache, word_cuts
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_RANK = 1 << 32
+_LAST_LATIN_LEAD_BYTE = 0xCB
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -91,14 +94,14 @@ class PrefixTable:
 
 def encoder(ranks: dict[bytes, int]) -> WordCache:
     """An encoder of text columns. A match that is a token by itself is that token."""
-    table, matches = PrefixTable(Vocabulary(ranks)), regex.compile(PATTERN).findall
+    table, matches = PrefixTable(Vocabulary(ranks)), _matcher()
 
     def encode_words(words: pa.Array) -> pa.Array:
         # In sorted order, a word takes over most of its table from the one before.
         order = pc.sort_indices(words).to_numpy()
         ids, ends, tabled = [], [0], b""
         for word in words.take(order).to_pylist():
-            for match in matches(word.decode(errors="surrogateescape")):
+            for match in matches(word):
                 piece = match.encode(errors="surrogateescape")
                 if piece in ranks:
                     ids.append(ranks[piece])
@@ -151,6 +154,24 @@ def reencode(ids: pa.Array, texts: pa.Array, words: WordCache, tokens: pa.Array)
     return pa.array(map(b"".join, zip(heads, encoded, tails)), pa.binary())
 
 
+def _matcher() -> Callable[[bytes], list[str]]:
+    """Finds the pattern's matches in a word.
+
+    The regex module is fastest, but knows newer letters than the vocabularies' own tokenizers do.
+    Words beyond the Latin script are therefore split by the tokenizers library's Unicode tables.
+    """
+    latin, other = regex.compile(PATTERN), pre_tokenizers.Split(Regex(PATTERN), "isolated")
+
+    def matches(word: bytes) -> list[str]:
+        text = word.decode(errors="surrogateescape")
+        if word.isascii() or max(word) <= _LAST_LATIN_LEAD_BYTE:
+            return latin.findall(text)
+        spans = other.pre_tokenize_str(text.encode(errors="replace").decode())
+        return [text[start:end] for _, (start, end) in spans]
+
+    return matches
+
+
 def _shared_start(one: bytes, other: bytes) -> int:
     """The length of the longest common prefix."""
     n = min(len(one), len(other))
