@@ -15,7 +15,7 @@ from epimart.llm.tasks.host_repeats import Boilerplate, strip_boilerplate
 from epimart.llm.tasks.html_blocks import blocks
 from epimart.schemas import extended
 
-_BLOCKS = "text string, slots array<long>, zones array<byte>"
+_BLOCKS = "text string, places array<struct<slot: int, zone: int, depth: int, heading: int>>"
 
 
 def host_of(url: Column) -> Column:
@@ -40,7 +40,7 @@ def extract_main_text(
     )
     large_hosts = join_side(sizes.where(F.col("n_shards") > 1), 48 + F.octet_length("host"))
 
-    parse = F.arrow_udf(lambda column: blocks(column), _BLOCKS)
+    parse = F.arrow_udf(blocks, _BLOCKS)
     parsed = pages.select(
         F.struct("page_id", "url").alias("page"),
         host_of(F.col("url")).alias("host"),

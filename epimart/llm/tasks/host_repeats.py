@@ -1,13 +1,17 @@
 """Finding what the pages of one host repeat, on a suffix array of their concatenated tokens."""
 
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from epimart.llm.tasks import arrays
-from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, PLAIN
+from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, PLAIN, Place
+
+# The least share of a page's unique text that the element around its headline must hold.
+_ARTICLE_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -16,14 +20,15 @@ class Boilerplate:
 
     A repeat is a substring of at least ``min_tokens`` tokens that distinct pages share. A block is
     boilerplate if repeats cover ``covered_share`` of it and of all blocks in its slot; so a passage
-    that two articles quote stays. In a marked article, only those repeats count that are on
-    ``sitewide_share`` of the pages, and on at least ``sitewide_pages``.
+    that two articles quote stays. A marked article needs more evidence, and at least ``min_pages``:
+    the block must be repeated on ``sitewide_share`` of the pages, or be no heading and lie in a slot
+    that is filled that often.
     """
 
     min_tokens: int = 8
     covered_share: float = 0.7
     sitewide_share: float = 0.9
-    sitewide_pages: int = 5
+    min_pages: int = 5
 
 
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,40 +61,39 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
 
 def strip_boilerplate(pages: pa.Table, rule: Boilerplate) -> pa.Table:
     """Reduce the blocks of one host's pages to their unique runs, and those to the article."""
-    slots, zones = (pc.list_flatten(pages[name]).to_numpy() for name in ("slots", "zones"))
-    n_blocks = pc.list_value_length(pages["slots"]).to_numpy()
+    fields = pc.list_flatten(pages["places"]).combine_chunks().flatten()
+    places = Place(*(values.to_numpy() for values in fields))
+    n_blocks = pc.list_value_length(pages["places"]).to_numpy()
     texts = pc.list_flatten(pc.split_pattern(pages["text"].filter(n_blocks > 0), "\n"))
     texts, by_page = texts.combine_chunks(), arrays.offsets_of(n_blocks)
 
-    # Copies of a page under several addresses are no evidence of a template.
-    identities = _joined(texts, zones != FURNITURE, by_page).dictionary_encode().indices.to_numpy()
-    repeated = _repeated_blocks(texts, slots, zones, n_blocks, identities, rule)
-
-    has_article = arrays.segment_sums(~repeated & (zones == ARTICLE), by_page) > 0
-    marked = ~repeated & (zones != np.where(has_article, ARTICLE, PLAIN).repeat(n_blocks))
+    repeated = _repeated_blocks(texts, places, n_blocks, rule)
+    has_article = arrays.segment_sums(~repeated & (places.zone == ARTICLE), by_page) > 0
+    kept = ~repeated & (places.zone == np.where(has_article, ARTICLE, PLAIN).repeat(n_blocks))
+    sizes = pc.binary_length(texts).to_numpy() * kept
+    for own in starmap(slice, pairwise(by_page)):
+        kept[own] &= _around_headline(Place(*(values[own] for values in places)), sizes[own])
     return pa.table(
         {
             "page": pages["page"],
-            "text": _joined(texts, ~repeated & ~marked, by_page),
+            "text": _joined(texts, kept, by_page),
             "n_blocks": n_blocks.astype(np.int64),
             "n_repeated": arrays.segment_sums(repeated, by_page),
-            "n_marked": arrays.segment_sums(marked, by_page),
+            "n_marked": arrays.segment_sums(~repeated & ~kept, by_page),
         }
     )
 
 
 def _repeated_blocks(
-    texts: pa.Array,
-    slots: np.ndarray,
-    zones: np.ndarray,
-    n_blocks: np.ndarray,
-    identities: np.ndarray,
-    rule: Boilerplate,
+    texts: pa.Array, places: Place, n_blocks: np.ndarray, rule: Boilerplate
 ) -> np.ndarray:
-    slots = np.unique(slots, return_inverse=True)[1]
+    # Copies of a page under several addresses are no evidence of a template, and count as one.
+    is_content = places.zone != FURNITURE
+    distinct = _joined(texts, is_content, arrays.offsets_of(n_blocks)).dictionary_encode()
+    slots = np.unique(places.slot, return_inverse=True)[1]
     tokens, starts, ends, page_sizes = _token_stream(texts, slots, n_blocks)
-    support = pages_sharing(tokens, identities.repeat(page_sizes), rule.min_tokens)
-    n_words = ends - starts
+    support = pages_sharing(tokens, distinct.indices.to_numpy().repeat(page_sizes), rule.min_tokens)
+    needed = rule.covered_share * (ends - starts)
 
     def covered_words(min_pages: float) -> np.ndarray:
         begun = np.cumsum(support >= min_pages)
@@ -98,18 +102,43 @@ def _repeated_blocks(
         return running[ends] - running[starts]
 
     shared = covered_words(2)
-    in_template = np.bincount(slots, shared) >= rule.covered_share * np.bincount(slots, n_words)
-    outside = (shared >= rule.covered_share * n_words) & in_template[slots]
-    sitewide = covered_words(max(rule.sitewide_pages, rule.sitewide_share * (identities.max() + 1)))
-    repeated = np.where(zones == ARTICLE, sitewide >= rule.covered_share * n_words, outside)
+    in_template = np.bincount(slots, shared) >= np.bincount(slots, needed)
+    repeated = (shared >= needed) & in_template[slots]
+    sitewide = max(rule.min_pages, rule.sitewide_share * len(distinct.dictionary))
+    is_fixture = (np.bincount(slots)[slots] >= sitewide) & (places.heading == 0)
+    repeated &= is_fixture | (places.zone != ARTICLE)
+    repeated |= covered_words(sitewide) >= needed
 
     # If even the slot with the most distinct text is repeated, the pages are versions of one
     # article, and what they share is not boilerplate.
-    distinct = np.concatenate([[0], np.cumsum(1 / support)])
-    weights = np.bincount(slots, (distinct[ends] - distinct[starts]) * (zones != FURNITURE))
-    if len(weights) and in_template[weights.argmax()]:
-        repeated &= zones == FURNITURE
-    return repeated
+    novelty = np.concatenate([[0], np.cumsum(1 / support)])
+    weights = np.bincount(slots, (novelty[ends] - novelty[starts]) * is_content)
+    are_versions = len(weights) and in_template[weights.argmax()]
+    return repeated & ~is_content if are_versions else repeated
+
+
+def _around_headline(places: Place, sizes: np.ndarray) -> np.ndarray | bool:
+    """Which blocks of a page lie in the smallest element with its headline and enough of its text.
+
+    ``sizes`` is 0 for blocks that are gone. Unmarked comments and teasers lie outside that element.
+    It grows to take in text that goes on in the same slots. Without a headline, it is the page.
+    """
+    headings = np.flatnonzero((places.heading > 0) & (sizes > 0))
+    if not len(headings):
+        return True
+    headline = headings[places.heading[headings].argmin()]
+    before = np.minimum.accumulate(places.depth[headline:0:-1])[::-1]
+    after = np.minimum.accumulate(places.depth[headline + 1 :])
+    shared_depth = np.concatenate([before, [places.depth.max()], after])
+
+    prose = sizes * (places.heading == 0)
+    outward = np.argsort(-shared_depth)
+    depth = shared_depth[outward[(prose[outward].cumsum() >= _ARTICLE_SHARE * prose.sum()).argmax()]]
+    inside = shared_depth >= depth
+    if not prose[~inside].any():
+        return inside
+    goes_on = (prose > 0) & np.isin(places.slot, places.slot[inside & (prose > 0)])
+    return shared_depth >= shared_depth[goes_on].min()
 
 
 def _token_stream(texts: pa.Array, slots: np.ndarray, n_blocks: np.ndarray) -> list[np.ndarray]:

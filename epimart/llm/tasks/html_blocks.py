@@ -18,6 +18,7 @@ _BLOCKS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre
     section summary table tbody td tfoot th thead tr ul""".split()
 )
+_HEADINGS = {"h1": 1, "h2": 2}
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = {"li": ["li"], "dd": ["dd", "dt"], "dt": ["dd", "dt"]}
 _CLOSED_BY_NEXT |= {"td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
@@ -52,54 +53,53 @@ _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden|itemprop)\b",
 
 
 class _Element(NamedTuple):
-    """An open element, and the name, slot and zone of the innermost block around its content."""
+    """An open element, and what is known of the innermost block around its content."""
+
+    name: str = ""
+    block: str = ""
+    slot: int = 0
+    zone: int = PLAIN
+    depth: int = 0
+    muted: bool = False
+    in_link: bool = False
+
+
+class Place(NamedTuple):
+    """Where a block of text stands in its page.
+
+    ``slot`` is a hash of the path of elements and classes to it: its place in the template.
+    ``depth`` counts the elements that enclose both it and the block before; an article is taken as
+    a whole, so those inside one do not count. ``heading`` is 1 or 2 for such a heading, else 0.
+    """
 
-    name: str
-    block: str
     slot: int
     zone: int
-    muted: bool
-    in_link: bool
+    depth: int
+    heading: int
 
 
 @dataclass
 class Page:
-    """The blocks of a page in order, with one entry per block in the first three lists.
-
-    A slot is a hash of the path of elements and classes to a block: its place in the template.
-    """
+    """A page's blocks in order, and the name and raw attributes of its tags that refer elsewhere."""
 
     texts: list[str] = field(default_factory=list)
-    slots: list[int] = field(default_factory=list)
-    zones: list[int] = field(default_factory=list)
+    places: list[Place] = field(default_factory=list)
     title: str | None = None
     references: list[tuple[str, str]] = field(default_factory=list)
 
 
 def parse(html: str) -> Page:
-    """Blocks have their character references decoded and their white space collapsed.
+    """A page whose blocks have their character references decoded and their white space collapsed.
 
-    ``references`` holds the name and raw attributes of each ``a``, ``img``, ``link`` and ``meta``.
+    Some sites wrap everything in a form, or in a class such as "sidebar-left". An element that holds
+    the headline and most of the text is therefore not taken for furniture.
     """
-    reader, at = _Reader(), 0
-    while tag := _MARKUP.search(html, at):
-        if tag.start() > at:
-            reader.text(html[at : tag.start()])
-        (slash, name, raw), at = tag.groups(), tag.end()
-        if not name:
-            continue
-        name = name.lower()
-        if slash:
-            reader.close(name)
-        elif name not in _END_OF_UNSEEN:
-            reader.open(name, raw)
-        elif not raw.endswith("/"):
-            end = _END_OF_UNSEEN[name].search(html, at)
-            if name == "title" and reader.page.title is None:
-                reader.page.title = _collapsed(_decoded(html[at : end.start()]))
-            at = end.end()
-    reader.text(html[at:])
-    reader.end_block()
+    reader = _Reader(wrapper_at=None)
+    reader.read(html)
+    n_chars = sum(map(len, reader.page.texts))
+    for at in reader.headlined:
+        if 2 * reader.furniture_chars[at] > n_chars:
+            return _Reader(wrapper_at=at).read(html)
     return reader.page
 
 
@@ -109,75 +109,112 @@ def attributes(raw: str) -> dict[str, str]:
     return {name.lower(): _decoded("".join(value)) for name, *value in found}
 
 
-def blocks(pages: pa.Array) -> pa.StructArray:
-    """For a column of pages: ``text`` with one block per line, ``slots`` and ``zones``."""
-    parsed = (parse(html.as_py().decode(errors="replace").lstrip("﻿")) for html in pages)
-    rows = (("\n".join(page.texts), page.slots, page.zones) for page in parsed)
-    fields = {"text": pa.string(), "slots": pa.list_(pa.int64()), "zones": pa.list_(pa.int8())}
-    return pa.array(rows, pa.struct(fields))
+def blocks(pages: pa.Array) -> pa.Array:
+    """For a column of pages: ``text`` with one block per line, and the ``places`` of the blocks."""
+    parsed = (parse(html.as_py().decode("utf-8-sig", errors="replace")) for html in pages)
+    place = pa.struct(dict.fromkeys(Place._fields, pa.int32()))
+    kind = pa.struct({"text": pa.string(), "places": pa.list_(place)})
+    return pa.array((("\n".join(page.texts), page.places) for page in parsed), kind)
 
 
 class _Reader:
-    """Follows the open elements, closing those whose end tags HTML lets an author leave out."""
+    """Follows the open elements, closing those whose end tags HTML lets an author leave out.
+
+    Outermost pieces of furniture are known by where they start. The one at ``wrapper_at`` is none.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, wrapper_at: int | None) -> None:
         self.page = Page()
-        self._open = [_Element("", "", 0, PLAIN, False, False)]
+        self.furniture_chars = defaultdict(int)
+        self.headlined: set[int] = set()
+        self._wrapper_at = wrapper_at
+        self._furniture_at = 0
+        self._open = [_Element()]
         self._n_open = defaultdict(int)
         self._pieces: list[str] = []
         self._only_links = True
-
-    def text(self, raw: str) -> None:
+        self._shared_depth = 0
+
+    def read(self, html: str) -> Page:
+        at = 0
+        while tag := _MARKUP.search(html, at):
+            if tag.start() > at:
+                self._text(html[at : tag.start()])
+            (slash, name, raw), at = tag.groups(""), tag.end()
+            name = name.lower()
+            if slash:
+                self._close(name)
+            elif name in _END_OF_UNSEEN and not raw.endswith("/"):
+                end = _END_OF_UNSEEN[name].search(html, at)
+                if name == "title" and self.page.title is None:
+                    self.page.title = _collapsed(_decoded(html[at : end.start()]))
+                at = end.end()
+            elif name:
+                self._start(name, raw, tag.start())
+        self._text(html[at:])
+        self._end_block()
+        return self.page
+
+    def _text(self, raw: str) -> None:
         inner = self._open[-1]
         if not inner.muted:
             self._pieces.append(_decoded(raw))
             if self._only_links and not inner.in_link:
                 self._only_links = not any(map(str.isalnum, self._pieces[-1]))
 
-    def open(self, name: str, raw: str) -> None:
+    def _start(self, name: str, raw: str, at: int) -> None:
         if name in ("a", "img", "link", "meta"):
             self.page.references.append((name, raw))
-        if is_block := name in _BLOCKS:
-            self.close("p")
+        if name in _BLOCKS:
+            self._close("p")
             while self._open[-1].block in _CLOSED_BY_NEXT.get(name, ()):
-                self.close(self._open[-1].block)
+                self._close(self._open[-1].block)
         elif name in ("br", "hr"):
-            self.end_block()
+            self._end_block()
         elif name == "a":
-            self.close("a")
-        if name in _EMPTY:
-            return
+            self._close("a")
+        if name not in _EMPTY:
+            self._open.append(self._element(name, raw, at))
+            self._n_open[name] += 1
 
+    def _element(self, name: str, raw: str, at: int) -> _Element:
         outer = self._open[-1]
         zone, label, hidden = _role(name, raw, outer.zone)
         muted, in_link = outer.muted or hidden, outer.in_link or name == "a"
-        if is_block:
-            inner = _Element(name, name, zlib.crc32(label, outer.slot), zone, muted, in_link)
-        else:
-            muted = muted or zone == FURNITURE != outer.zone
-            inner = _Element(name, outer.block, outer.slot, outer.zone, muted, in_link)
-        self._open.append(inner)
-        self._n_open[name] += 1
-
-    def close(self, name: str) -> None:
+        opens_furniture = zone == FURNITURE != outer.zone
+        if name not in _BLOCKS:
+            return outer._replace(name=name, muted=muted or opens_furniture, in_link=in_link)
+        if at == self._wrapper_at:
+            zone = outer.zone
+        elif opens_furniture:
+            self._furniture_at = at
+        slot, depth = zlib.crc32(label, outer.slot) >> 1, outer.depth + (not self._n_open["article"])
+        return _Element(name, name, slot, zone, depth, muted, in_link)
+
+    def _close(self, name: str) -> None:
         if name in _BLOCKS:
-            self.end_block()
+            self._end_block()
         closed = None
         while self._n_open[name] and closed != name:
             if (closed := self._open[-1].name) in _BLOCKS:
-                self.end_block()
+                self._end_block()
             self._open.pop()
             self._n_open[closed] -= 1
+            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
-    def end_block(self) -> None:
-        if not self._pieces:
-            return
-        if text := _collapsed("".join(self._pieces)):
+    def _end_block(self) -> None:
+        if self._pieces and (text := _collapsed("".join(self._pieces))):
             inner = self._open[-1]
-            is_menu = self._only_links and inner.zone == PLAIN and any(map(str.isalnum, text))
+            zone, heading = inner.zone, _HEADINGS.get(inner.block, 0)
+            if zone == FURNITURE:
+                self.furniture_chars[self._furniture_at] += len(text) * (not heading)
+                if heading == 1:
+                    self.headlined.add(self._furniture_at)
+            elif zone == PLAIN and self._only_links and heading != 1 and any(map(str.isalnum, text)):
+                zone = FURNITURE
             self.page.texts.append(text)
-            self.page.slots.append(inner.slot)
-            self.page.zones.append(FURNITURE if is_menu else inner.zone)
+            self.page.places.append(Place(inner.slot, zone, self._shared_depth, heading))
+            self._shared_depth = inner.depth
         self._pieces, self._only_links = [], True
 
 

@@ -86,7 +86,7 @@ def _text(content: bytes, content_type: str) -> str:
         text.encode()
     except (LookupError, UnicodeError):
         text = content.decode(errors="replace")
-    return text.removeprefix("﻿")
+    return text.removeprefix("\N{BYTE ORDER MARK}")
 
 
 def _sha1(data: bytes) -> str:

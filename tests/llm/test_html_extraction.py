@@ -79,6 +79,29 @@ def test_markup_settles_what_a_single_page_cannot_repeat(spark):
     assert texts_of(spark, [page]) == ["Fish & chips\nA bold start! 1 < 2\nNext line\nA link\na\nb"]
 
 
+def test_rotating_adverts_inside_articles_go(spark):
+    page = "<article><h1>Same title</h1><p>{}</p><div>{}</div><h2>{}</h2></article>"
+    pages = [page.format(prose(n + 10), prose(n % 4, 9), prose(n % 3, 9)) for n in range(12)]
+    expected = [f"Same title\n{prose(n + 10)}\n{prose(n % 3, 9)}" for n in range(12)]
+    assert texts_of(spark, pages) == expected
+
+
+def test_the_headline_shows_where_an_unmarked_article_ends(spark):
+    first, second = prose(1), prose(2)
+    article = f"<h1>Title</h1><p>{first}<ul><li>{second}</ul>"
+    comments = f"<div class=b><h3>Opinions</h3><div><p>{prose(3, 150)}</div></div>"
+    pages = [
+        f"<div>{prose(4, 9)}</div><div class=a>{article}</div>{comments}",
+        f"<main><article>{article}</article>{comments}</main>",
+        f"<form><nav>Home</nav><div class=a>{article}</div>{comments}</form>",
+        f"<div><section><h2>Title</h2><p>{first}</section><section><p>{second}</div>{comments}",
+        f"<div><h1>Title</h1></div><div>{first}<br>{second}</div>",
+    ]
+    rows = frame(spark, [(n, f"http://{n}.example", page) for n, page in enumerate(pages)], PAGES)
+    found = extract_main_text(rows).select("page_id", "text")
+    assert_rows(found, [(n, f"Title\n{first}\n{second}") for n in range(len(pages))])
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<a ", '<p x="', "<!--", "</x>", "<p><b>", "&#1", "1"])
 def test_hostile_markup_takes_linear_time(piece):
     assert parse("text&#" + piece * 100_000).texts[0].startswith("text")
