@@ -90,29 +90,27 @@ def _grouped(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFra
     texts = docs.select(row_key().alias("doc"), as_bytes(F.col("text")).alias("text"))
     sketched = F.arrow_udf(lambda column: sketch(column, similarity), _SKETCH)
     rows = materialize(texts.select("doc", sketched("text").alias("set")).select("doc", "set.*"))
-    first = F.min(F.struct(F.isnull("doc.doc_id"), "doc", "bands", "bits")).alias("first")
     nodes = materialize(
         rows.where(F.col("n_shingles") > 0)
         .groupBy(*_SET, "n_shingles")
-        .agg(first)
+        .agg(_first("bands", "bits").alias("first"))
         .select(*_SET, "n_shingles", "first.doc", "first.bands", "first.bits")
         .withColumn("node", F.monotonically_increasing_id())
     )
     components = _Search(texts, nodes, similarity, tiling).components()
 
-    roots = components.select(F.col("root").alias("node"), "root").distinct()
-    linked = nodes.select("node", *_SET, "doc").join(components.union(roots), "node")
-    linked = materialize(linked)
-    keeper = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"].alias("keeper")
-    keepers = join_side(linked.groupBy("root").agg(keeper))
-    by_set = materialize(
-        nodes.select("node", *_SET, "doc")
-        .join(linked.join(keepers, "root").select("node", "keeper"), "node", "left")
-        .select(*_SET, F.coalesce("keeper", "doc").alias("keeper"))
-    )
-    return rows.join(by_set, _SET, "left").select(
-        "doc", "n_shingles", F.coalesce("keeper", "doc").alias("keeper")
-    )
+    root = F.coalesce("root", "node").alias("root")
+    rooted = nodes.join(components, "node", "left").select(*_SET, root)
+    rows = materialize(rows.join(rooted, _SET, "left").select("doc", "n_shingles", "root"))
+    # As a plain join side, the keepers let Spark split the partition of a very large group.
+    linked, alone = rows.where(F.isnotnull("root")), rows.where(F.isnull("root"))
+    keepers = join_side(linked.groupBy("root").agg(_first()["doc"].alias("keeper")))
+    return linked.join(keepers, "root").unionByName(alone.withColumn("keeper", F.col("doc")))
+
+
+def _first(*fields: str) -> Column:
+    """The ``doc`` with the smallest id in a group, null counting as largest, and its ``fields``."""
+    return F.min(F.struct(F.isnull("doc.doc_id"), "doc", *fields))
 
 
 @dataclass(frozen=True)
@@ -217,14 +215,8 @@ class _Search:
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
         """Add the ``text`` of each ``node``, once even if its document's row is repeated."""
-        wanted = join_side(
-            rows.groupBy("node")
-            .agg(F.collect_list(F.struct(*rows.columns)).alias("uses"))
-            .join(self.nodes.select("node", "doc"), "node"),
-            96 + 40 * F.size("uses"),
-        )
-        found = self.texts.join(wanted, "doc").dropDuplicates(["node"])
-        return found.select(F.inline("uses"), "text")
+        wanted = join_side(rows.join(self.nodes.select("node", "doc"), "node"), 96)
+        return self.texts.join(wanted, "doc").drop("doc").dropDuplicates(rows.columns)
 
     def _text_weight(self) -> Column:
         """The share of a verification block that a node takes."""
