@@ -18,25 +18,44 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The parser spells fractions, exponents and minus zero anew. The first pattern is a cheap test for
+# such a number; the second passes over strings and punctuation to the next number of any kind.
+_RESPELLED = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0)"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+_UP_TO_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[\s,:\[\]{}]++|'
+    rf'(?!{_NUMBER})[^"\s,:\[\]{{}}]++)*+)({_NUMBER})'
+)
+
 
 def read_object(line: Column, extract: Callable[[Column], Column]) -> Column:
     """What ``extract`` makes of a line's members: its top-level keys, mapped to values as text.
 
     It is null unless the line is valid UTF-8 and exactly one JSON object. A key that occurs twice
-    is in the map twice.
+    is in the map twice. Numbers keep their spelling: in the rare line where they would not, they
+    pass through the parser as sealed strings.
 
     ``from_json`` stops after the first value and would overlook text behind it. The line is
     therefore parsed as the first of two array items: the second, a seal, is only reached if the
     line ends where its object does.
     """
+    return let(line.rlike(_RESPELLED), lambda shielded: _read(line, shielded, extract))
+
+
+def _read(line: Column, shielded: Column, extract: Callable[[Column], Column]) -> Column:
+    def unshielded(_: Column, value: Column) -> Column:
+        return F.regexp_replace(value, f'"?{_SEAL}<|>{_SEAL}"?', "")
 
     def extract_if_sealed(parsed: Column) -> Column:
         items, members = parsed[_SEAL], F.get(parsed[_SEAL], 0)
         is_sealed = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), _SEAL)
         is_sound = parsed["corrupt"].isNull() & F.is_valid_utf8(line) & members.isNotNull()
-        return F.when(is_sound & is_sealed, extract(members))
+        restored = F.when(shielded, F.transform_values(members, unshielded)).otherwise(members)
+        return F.when(is_sound & is_sealed, let(restored, extract))
 
-    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":null}}]}}'))
+    quoted = F.regexp_replace(line, _UP_TO_NUMBER, f'$1"{_SEAL}<$2>{_SEAL}"')
+    text = F.when(shielded, quoted).otherwise(line)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":null}}]}}'))
     schema = f"{_SEAL} array<map<string,string>>, corrupt string"
     return let(F.from_json(wrapped, schema, _STRICT_JSON), extract_if_sealed)
 

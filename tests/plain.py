@@ -85,7 +85,9 @@ def _refuse(constant: str):
 def members(line: str | bytes) -> list[tuple] | None:
     try:
         text = line.decode() if isinstance(line, bytes) else line
-        value = json.loads(text, object_pairs_hook=_Members, parse_constant=_refuse)
+        value = json.loads(
+            text, object_pairs_hook=_Members, parse_constant=_refuse, parse_float=str, parse_int=str
+        )
     except ValueError:
         return None
     return value if isinstance(value, _Members) else None

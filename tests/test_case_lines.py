@@ -5,10 +5,11 @@ from collections import Counter
 
 import pytest
 
-from epimart.plans import audits, ingest
+from epimart.plans import audits, ingest, streams
 from epimart.runtime import local_frame
 from epimart.schemas import STAGING_CASES, columns
 from epimart.sources.case_lines import parse_case_lines
+from epimart.streaming.intake import staged_records
 from tests import plain, samples
 from tests.compare import assert_rows
 
@@ -35,6 +36,10 @@ REASONS = {
     '{"anzahlfall": 01}': "not_object",
     '{"anzahlfall": 1,}': "not_object",
     '{"x": NaN}': "not_object",
+    '{"x": 1.5, 2.5: 1}': "not_object",
+    '{"x": 1.5, "y": 01.5}': "not_object",
+    '{"x": 1.5 2.5}': "not_object",
+    '{"x": 1.}': "not_object",
     '{"landkreis": "a\tb"}': "not_object",
     '{"landkreis": "a\\qb"}': "not_object",
     "\r": "not_object",
@@ -78,6 +83,16 @@ def test_text_columns_keep_nested_values_and_long_texts(spark):
     assert_rows(texts, [(remark, '{"a":[1,null]}')])
 
 
+def test_numbers_in_text_columns_keep_their_spelling(spark, deliver, warehouse, warehouse_dir):
+    values = ["1.50", "1e3", "1e999", "12345678901234567890.5", "-0", '{"a":[1E+2,"b, 1.0]"]}']
+    remark = 'a\\", 2.50, ' * 50_000
+    lines = [f'{{"x": "{remark}", "landkreis": {text} ,"anzahlfall":-0}}' for text in values]
+    data_dir = deliver(case_lines=samples.text_file(samples.RUN_DATES[-1], lines))
+    streams.stream_case_ingest(spark, data_dir, warehouse_dir=warehouse_dir)
+    for staged in (ingest.load_staging_cases(spark, data_dir), staged_records(warehouse)):
+        assert_rows(staged.select("landkreis", "anzahlfall"), [(text, 0) for text in values])
+
+
 def test_rejects_are_the_lines_that_python_objects_to(spark, any_dir):
     expected = [
         (line["snapshot_date"], line["file_no"], line["line_no"], reason, line["line_text"])
