@@ -1,21 +1,20 @@
 """Types of districts by the shape of their infection curves, found by k-means."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.functions.frames import lookup
-from epimart.models.curves import district_curves, sum_over
+from epimart.models.curves import district_curves, ordered_arrays
 from epimart.operators.panel import Panel
-from epimart.runtime import local_frame, materialize_with
-from epimart.schemas import columns, extended
-from epimart.tasks.numerics import assign_clusters, costs, propose_centres
+from epimart.runtime import concurrently, materialize, materialize_with
 
-_CENTRES = columns(cluster_id="int", month_no="int", share="double")
-_SAME_POINT = 1e-12
+_PROFILES_PER_TASK = 50_000
+_UNTIL_SETTLED = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -26,14 +25,11 @@ class Clustering:
     centres: DataFrame
 
 
-def cluster_curves(
-    panel: Panel, k: int = 6, samples: int = 8, sample_size: int = 2048
-) -> Clustering:
+def cluster_curves(panel: Panel, k: int = 6, restarts: int = 8) -> Clustering:
     """Cluster the districts that have cases by each month's share of those cases.
 
-    One k-means run can end far from the optimum, so the start is chosen with care: each of several
-    tasks proposes centres from a sample of bounded size, and the proposal that fits all districts
-    best is refined on all of them until no centre moves. A cluster is named by its smallest id.
+    One k-means run can end far from the optimum, so several run side by side, each on all districts
+    and until no centre moves, and the tightest is kept. A cluster is named by its smallest id.
     """
     first_month = F.trunc(panel.first(), "month")
     curves = district_curves(panel.periods("month"), cases=F.greatest("num_cases", F.lit(0)))
@@ -46,59 +42,42 @@ def cluster_curves(
     )
     profiles, found = materialize_with(profiles, districts=F.count("*"))
 
-    centres, ids = np.zeros((0, 0)), []
-    if found["districts"]:
-        start = _best_start(profiles, k, samples, sample_size / found["districts"])
-        centres, ids = _refine(profiles, start, k)
-    cluster_id = lookup(dict(enumerate(ids)), F.col("cluster").cast("int")).cast("int")
-    members = _assign(profiles, centres).select(
-        "district_id", "peak_month", cluster_id.alias("cluster_id"), "distance"
+    assigned = profiles.withColumn("cluster", F.lit(0))
+    if found["districts"] and k > 1:
+        assigned = _k_means(profiles, found["districts"], k, restarts)
+    # Decimal sums are exact, so the centres do not depend on how the rows are partitioned.
+    mean = F.sum(F.col("col").cast("decimal(28,24)")).cast("double") / F.count("*")
+    shares = materialize(
+        assigned.select("cluster", "district_id", F.posexplode("profile"))
+        .groupBy("cluster", "pos")
+        .agg(mean.alias("share"), F.min("district_id").alias("cluster_id"))
     )
-    shares = [(ids[cluster], month, share) for (cluster, month), share in np.ndenumerate(centres)]
-    month = F.add_months(first_month, F.col("month_no")).alias("month")
-    stored = local_frame(profiles.sparkSession, shares, _CENTRES)
-    return Clustering(members, stored.select("cluster_id", month, "share"))
-
-
-def _best_start(profiles: DataFrame, k: int, samples: int, fraction: float) -> np.ndarray:
-    """Samples are drawn by hashing ids, so they do not depend on how the rows are partitioned."""
-    lot = F.pmod(F.xxhash64("district_id", "sample"), F.lit(2**30)) / 2**30
-    propose = partial(propose_centres, k=k, restarts=8)
-    proposals = (
-        profiles.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
-        .where(lot < fraction)
-        .repartition(samples, "sample")
-        .groupBy("sample")
-        .applyInArrow(lambda sample: propose(sample), "sample int, centres array<array<double>>")
+    as_arrays = ordered_arrays("pos", centre=F.col("share"))
+    centres = shares.groupBy("cluster", "cluster_id").agg(*as_arrays)
+    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b))
+    members = assigned.join(centres, "cluster").select(
+        "district_id", "peak_month", "cluster_id", distance.alias("distance")
     )
-    candidates = [np.array(centres) for _, centres in sorted(proposals.collect())]
-    fit = sum_over(profiles, partial(costs, candidates=candidates))
-    return candidates[np.flatnonzero(fit <= fit.min() * (1 + 1e-9))[0]]
-
+    month = F.add_months(first_month, F.col("pos")).alias("month")
+    return Clustering(members, shares.select("cluster_id", month, "share"))
 
-def _refine(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, list[int]]:
-    """Lloyd's iteration; returns the final centres and the smallest district id of each.
 
-    While there are fewer than ``k`` clusters, the farthest profile founds another.
-    """
-    # Decimal sums are exact, so the centres do not depend on how the rows are partitioned.
-    mean = F.sum(F.col("col").cast("decimal(28,24)")).cast("double") / F.count("*")
-    while True:
-        assigned = _assign(profiles, centres)
-        cells = assigned.select("cluster", "district_id", F.posexplode("profile"))
-        means = cells.groupBy("cluster", "pos").agg(mean, F.min("district_id"))
-        table = np.array(sorted(means.collect())).reshape(-1, centres.shape[1], 4)
-        previous, centres = centres, table[:, :, 2]
-        if previous.shape != centres.shape or np.abs(previous - centres).max() > _SAME_POINT:
-            continue
-        if len(centres) < k:
-            farthest = assigned.orderBy(F.desc("distance"), "district_id").first()
-            if farthest.distance > _SAME_POINT:
-                centres = np.vstack([centres, farthest.profile])
-                continue
-        return centres, table[:, 0, 3].astype(int).tolist()
+def _k_means(profiles: DataFrame, n_profiles: int, k: int, restarts: int) -> DataFrame:
+    """Add each profile's ``cluster`` under the best of several runs."""
+    # Seeding draws by partition and position, so both must follow from the data alone.
+    points = materialize(
+        profiles.repartition(math.ceil(n_profiles / _PROFILES_PER_TASK), "district_id")
+        .sortWithinPartitions("district_id")
+        .withColumn("features", array_to_vector(F.col("profile")))
+    )
 
+    def run(seed: int) -> tuple[int, float, int, KMeansModel]:
+        options = {"initSteps": 3, "tol": 1e-12, "maxIter": _UNTIL_SETTLED}
+        model = KMeans(k=k, seed=seed, predictionCol="cluster", **options).fit(points)
+        n_used = sum(size > 0 for size in model.summary.clusterSizes)
+        return -n_used, round(model.summary.trainingCost, 12), seed, model
 
-def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    schema = extended(profiles.schema, cluster="bigint", distance="double")
-    return profiles.mapInArrow(partial(assign_clusters, centres=centres), schema)
+    runs = [partial(run, seed) for seed in range(restarts)]
+    *_, best = min(concurrently(profiles.sparkSession, runs))
+    return best.transform(points)

@@ -66,7 +66,8 @@ def coverage_effect(panel: Panel, lag_weeks: Sequence[int] = (0, 2, 4)) -> DataF
 
     ``rate_ratio`` is the factor on cases for ten more points of coverage. Only whole weeks count,
     and districts and weeks without any case are left out. Each Newton step is one Spark job for
-    all lags together, whose tasks return sums of the size of the parameters.
+    all lags together, whose tasks return sums of the size of the parameters. A null coefficient
+    means that no unique finite one exists; a fit that does not converge is an ``ArithmeticError``.
     """
     curves = district_curves(
         panel.periods("week"),
@@ -115,4 +116,6 @@ def _fit(
         terms = sum_over(curves, partial(lagged_poisson_terms, weeks=weeks, parameters=pending))
         for lag, own_terms in zip(pending, terms.reshape(len(pending), -1)):
             fits[lag].advance(own_terms)
+    if unsettled := [lag for lag, fit in fits.items() if not fit.done]:
+        raise ArithmeticError(f"no convergence in {_MAX_PASSES} passes at lag weeks {unsettled}")
     return {lag: fit.coefficient for lag, fit in fits.items()}

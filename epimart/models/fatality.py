@@ -1,10 +1,14 @@
 """The risk that a case record is fatal, by age group, sex and report month."""
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+import math
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epimart.functions.frames import fan_out
 from epimart.functions.measures import total
 from epimart.models.trained import WEIGHT_DECIMALS, WEIGHTS, TrainedModel
 from epimart.operators.records import good, with_case_keys
@@ -12,8 +16,7 @@ from epimart.runtime import local_frame, materialize_with
 
 # Adjustments are expected to be about 0.15 on the logit scale; this is one over its square.
 _PRIOR_PRECISION = 45
-# The most features that MLlib's solver for generalized linear models accepts.
-_MAX_TERMS = 4096
+_ALL_TERMS = 2**31 - 1
 _MAX_LOGIT = 30.0
 
 
@@ -39,9 +42,10 @@ def fatality_model(records: DataFrame) -> TrainedModel:
         .agg(F.count("*").alias("n_rows"), F.count_if(is_fatal).alias("n_fatal"))
     )
     held_out = F.col("held_out")
-    cells, found = materialize_with(cells, fatal=total("n_fatal", where=~held_out))
+    sizes = {name: total(name, where=~held_out) for name in ("n_rows", "n_fatal")}
+    cells, found = materialize_with(cells, **sizes)
 
-    weights = _fit(cells.where(~held_out), found["fatal"])
+    weights = _fit(cells.where(~held_out), **found)
     scored = with_risk(cells.where(held_out).drop("held_out"), weights)
     predictions, errors = materialize_with(
         scored, model_log_loss=_log_loss("risk"), baseline_log_loss=_log_loss("age_risk")
@@ -63,36 +67,45 @@ def with_risk(cells: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame, n_fatal: int) -> DataFrame:
+def _fit(training: DataFrame, n_rows: int, n_fatal: int) -> DataFrame:
     fatal, rows = F.sum("n_fatal"), F.sum("n_rows")
     log_odds = F.round(F.log((fatal + 1) / (rows - fatal + 1)), WEIGHT_DECIMALS)
     ages = training.groupBy(_age_term().alias("term")).agg(log_odds.alias("weight"))
     if not n_fatal:
         return ages
 
-    derived = {
-        "term": _age_term(),
-        "terms": _adjustment_terms(),
-        "label": F.col("n_fatal") / F.col("n_rows"),
-    }
-    examples = training.withColumns(derived).join(ages, "term")
-    # The solver refuses examples that are all alike. These two differ, and move no term's weight.
+    outcomes = fan_out(
+        {"label": F.lit(1), "n": F.col("n_fatal")},
+        {"label": F.lit(0), "n": F.col("n_rows") - F.col("n_fatal")},
+    )
+    cells = training.withColumn("term", _age_term()).join(ages, "term")
+    examples = cells.select(outcomes, "weight", _adjustment_terms().alias("terms"))
+    # The solver ignores a feature that is the same in all examples. These two differ from the
+    # others in every feature, and move no weight.
     termless = training.sparkSession.range(2, numPartitions=1).selectExpr(
-        "double(id) AS label", "1 AS n_rows", "0D AS weight", "array() AS terms"
+        "int(id) AS label", "1L AS n", "0D AS weight", "array() AS terms"
     )
-    examples = examples.unionByName(termless, allowMissingColumns=True)
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS)
+    encoder = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=_ALL_TERMS)
     encoder = encoder.fit(training.select(_adjustment_terms().alias("terms")))
-    # The solver divides the loss by its total working weight, which is close to the fatal count.
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="n_rows",
-        offsetCol="weight",
+    examples = VectorAssembler(inputCols=["marks", "weight"], outputCol="features").transform(
+        encoder.transform(examples.where(F.col("n") > 0).unionByName(termless))
+    )
+
+    def bounds(limit: float) -> DenseMatrix:
+        """The age group's log odds are an offset: a last feature whose weight is held at 1."""
+        return DenseMatrix(1, len(terms) + 1, [limit] * len(terms) + [1.0])
+
+    terms = encoder.vocabulary
+    regression = LogisticRegression(
+        weightCol="n",
         fitIntercept=False,
-        regParam=_PRIOR_PRECISION / n_fatal,
+        standardization=False,
+        regParam=_PRIOR_PRECISION / n_rows,
+        lowerBoundsOnCoefficients=bounds(-math.inf),
+        upperBoundsOnCoefficients=bounds(math.inf),
     )
-    model = regression.fit(encoder.transform(examples))
-    adjustments = zip(encoder.vocabulary, model.coefficients.toArray().round(WEIGHT_DECIMALS))
+    model = regression.fit(examples)
+    adjustments = zip(terms, model.coefficients.toArray().round(WEIGHT_DECIMALS))
     return ages.union(local_frame(training.sparkSession, adjustments, WEIGHTS))
 
 

@@ -120,51 +120,3 @@ def _poisson_terms(counts: np.ndarray, exposure: np.ndarray, parameters: np.ndar
         ]
     )
     return np.concatenate([[(counts * log_shares).sum()], gradient, information.ravel()])
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per point and one column per centre."""
-    return np.column_stack([((points - centre) ** 2).sum(axis=1) for centre in centres])
-
-
-def _cost(points: np.ndarray, centres: np.ndarray) -> float:
-    return _squared_distances(points, centres).min(axis=1).sum()
-
-
-def costs(batch: pa.RecordBatch, candidates: list[np.ndarray]) -> np.ndarray:
-    """The summed squared distance of the profiles to each candidate set of centres."""
-    points = matrix(batch["profile"])
-    return np.array([_cost(points, centres) for centres in candidates])
-
-
-def assign_clusters(
-    batches: Iterator[pa.RecordBatch], centres: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Append the number of the nearest centre as ``cluster``, and the ``distance`` to it."""
-    for batch in filter(len, batches):
-        gaps = _squared_distances(matrix(batch["profile"]), centres)
-        labelled = batch.append_column("cluster", pa.array(gaps.argmin(axis=1)))
-        yield labelled.append_column("distance", pa.array(np.sqrt(gaps.min(axis=1))))
-
-
-def propose_centres(sample: pa.Table, k: int, restarts: int) -> pa.Table:
-    """The best of several k-means++ runs on a sample, as starting centres for all profiles."""
-    points = matrix(sample.sort_by("district_id")["profile"])
-    random = np.random.default_rng(sample["sample"][0].as_py())
-    runs = [_k_means(points, k, random) for _ in range(restarts)]
-    best = min(runs, key=lambda centres: _cost(points, centres))
-    return pa.table({"sample": sample["sample"][:1], "centres": [best.tolist()]})
-
-
-def _k_means(
-    points: np.ndarray, k: int, random: np.random.Generator, steps: int = 100
-) -> np.ndarray:
-    centres = random.choice(points, size=1)
-    while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
-        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
-    for _ in range(steps):
-        labels, previous = _squared_distances(points, centres).argmin(axis=1), centres
-        centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
-        if np.array_equal(centres, previous):
-            break
-    return centres

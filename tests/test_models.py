@@ -5,6 +5,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -112,6 +113,12 @@ def test_a_coverage_effect_needs_a_unique_finite_estimate(spark, deliver, later_
     assert_rows(estimates, [(0, 4, coefficient), (14, 4, None), (28, 4, None)])
 
 
+def test_a_regression_that_has_not_converged_raises(spark, awkward_dir):
+    with mock.patch("epimart.models.coverage_effect._MAX_PASSES", 1):
+        with pytest.raises(ArithmeticError, match="no convergence"):
+            modelling.coverage_effect_regression(spark, awkward_dir)
+
+
 @pytest.mark.parametrize("tables, block_size", [("awkward_dir", 3), ("small_dir", 100)])
 def test_groups_follow_the_closest_of_all_pairs(spark, request, tables, block_size):
     data_dir = request.getfixturevalue(tables)
@@ -182,6 +189,12 @@ def test_clusters_are_as_tight_as_the_best_of_all_splits(spark, deliver):
     assert sum(row.distance**2 for row in members) == pytest.approx(best)
 
 
+def test_clusters_repeat_exactly_however_the_input_is_split(spark, awkward_dir, request):
+    first = rows_of(modelling.district_curve_clusters(spark, awkward_dir))
+    request.getfixturevalue("tiny_splits")
+    assert rows_of(modelling.district_curve_clusters(spark, awkward_dir)) == first
+
+
 def test_few_distinct_profiles_give_few_clusters(spark, deliver):
     records = [case(f"2021-0{1 + n % 2}-01", str(n), n + 1) for n in range(8)]
     data_dir = deliver(district_sheet=districts(9), staging_cases=records)
@@ -298,6 +311,21 @@ def test_the_fatality_model_learns_what_age_alone_misses(spark, deliver, warehou
     assert rows_of(modelling.fatality_risk_model(spark, data_dir)) == rows_of(scored)
 
 
+def test_every_term_gets_a_weight_however_many_there_are(spark, deliver, warehouse, warehouse_dir):
+    records = [
+        case(date, "1", geschlecht=str(n), anzahltodesfall=int(n % 4 == 0))
+        for n in range(5000)
+        for date in ("2021-01-03", "2021-01-04", "2021-01-05")
+    ]
+    data_dir = deliver(staging_cases=records)
+    scored = modelling.fatality_risk_model(spark, data_dir, warehouse_dir=warehouse_dir).collect()
+    risks = [[row.risk for row in scored if row.n_fatal == fatal] for fatal in (0, 1)]
+    assert len(scored) == 5000 and max(risks[0]) < min(risks[1])
+    assert warehouse.read("fatality_risk_model").where("term LIKE 'sex=%'").count() == 5000
+    errors = warehouse.note("fatality_risk_model.errors")
+    assert errors["model_log_loss"] < errors["baseline_log_loss"]
+
+
 def test_one_training_record_is_enough_for_a_risk(spark, deliver):
     records = [case(date, "1", anzahltodesfall=1) for date in ("2021-01-04", "2021-01-05")]
     (row,) = modelling.fatality_risk_model(spark, deliver(staging_cases=records)).collect()
