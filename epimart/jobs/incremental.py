@@ -6,6 +6,7 @@ are ignored, so a job can be run again at any time.
 """
 
 import datetime as dt
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from epimart.schemas import CASES, VACCINATIONS, columns, extended
 from epimart.storage.keyed_table import KeyedTable
 from epimart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _EPOCH = dt.date(1970, 1, 1)
 
 MERGED_CASES = extended(CASES, last_changed="date")
@@ -93,24 +96,29 @@ def update_vaccination_records(
     history: DataFrame,
     warehouse: Warehouse,
     name: str = "vaccination_records",
-    min_percent: int = 95,
+    min_percent: int = 0,
 ) -> DataFrame:
     """Update the stored vaccination records by the ordered consistency rules; return them.
 
-    A snapshot with less than ``min_percent`` of the records of the last complete one is taken as
-    incomplete: it adds and corrects records but withdraws none.
+    A record that a snapshot lacks is withdrawn. With ``min_percent``, a snapshot with less than
+    that share of the last complete one's records adds and corrects records but withdraws none. Each
+    such snapshot is logged, and listed in the note ``<name>.held_back``.
     """
     table = _SnapshotTable(warehouse, name, VACCINATION_RECORDS, RECORD_KEYS)
     records = materialize(vaccination_records(newer_than(history, table.applied)))
     sizes = dict(sorted(records.groupBy("snapshot_date").count().collect()))
     if sizes:
-        size_note = f"{name}.complete_size"
-        baseline, complete, notes = warehouse.note(size_note, 0), [], {}
+        size_note, held_note = f"{name}.complete_size", f"{name}.held_back"
+        baseline, held_back = warehouse.note(size_note, 0), warehouse.note(held_note, [])
+        complete, notes = [], {}
         for day, size in sizes.items():
             if is_complete(size, baseline, min_percent):
                 baseline = size
                 complete.append(day)
-            notes[day] = {size_note: baseline}
+            else:
+                held_back = [*held_back, str(day)]
+                log.warning("snapshot %s has %d of %d records: none withdrawn", day, size, baseline)
+            notes[day] = {size_note: baseline, held_note: held_back}
         changes = consistency_changes(table.before(records), table.timeline(sizes), complete)
         table.apply_snapshots(changes, notes)
     return table.read()

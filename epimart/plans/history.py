@@ -55,11 +55,16 @@ def vaccination_fact_versions(
 
 
 def vaccination_rule_update(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, min_percent: int = 0, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored vaccination records from each new snapshot by ordered consistency rules."""
+    """Update the stored vaccination records from each new snapshot by ordered consistency rules.
+
+    With ``min_percent``, a snapshot below that share of the last complete one withdraws nothing,
+    and is reported.
+    """
     history = input_table(spark, data_dir, "vaccination_history")
-    return incremental.update_vaccination_records(history, Warehouse(spark, warehouse_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    return incremental.update_vaccination_records(history, warehouse, min_percent=min_percent)
 
 
 def gated_publish(

@@ -1,6 +1,7 @@
 """Tables that follow the snapshots end the same however the snapshots are spread over runs."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
@@ -13,7 +14,7 @@ from tests.faults import PlannedCrash, crash_at_commit
 from tests.samples import RUN_DATES, case, dose, snapshot
 
 
-def replayed_rules(data_dir: str) -> list[tuple]:
+def replayed_rules(data_dir: str, min_percent: int = 0) -> list[tuple]:
     """The consistency rules, applied record by record and snapshot by snapshot."""
     snapshots = defaultdict(lambda: defaultdict(list))
     for row in sql_result(data_dir, "vaccination_history_records").to_pylist():
@@ -30,7 +31,7 @@ def replayed_rules(data_dir: str) -> list[tuple]:
             elif doses != stored[key][0]:
                 is_higher = (doses or 0) > (stored[key][0] or 0)
                 stored[key] = doses, "raised" if is_higher else "lowered", day
-        if len(records) >= 0.95 * complete_size:
+        if 100 * len(records) >= min_percent * complete_size:
             stored, complete_size = {key: stored[key] for key in records}, len(records)
         previous = day
     return [(*key, *values) for key, values in stored.items()]
@@ -47,6 +48,24 @@ def test_rule_updates_equal_a_replay_of_the_rules(spark, any_dir):
     assert_rows(history.vaccination_rule_update(spark, any_dir), replayed_rules(any_dir))
 
 
+def test_a_shrunken_snapshot_withdraws_unless_asked_to_be_held_back(
+    spark, deliver, warehouse, warehouse_dir, caplog
+):
+    first, second = RUN_DATES[:2]
+    rows = snapshot(first, [dose(None, "1"), dose(None, "2")]) + snapshot(second, [dose(None, "1")])
+    update = partial(history.vaccination_rule_update, spark, deliver(vaccination_history=rows))
+    assert_rows(update().select("district_id"), [(1,)])
+    guarded = update(min_percent=95, warehouse_dir=warehouse_dir)
+    assert_rows(guarded.select("district_id"), [(1,), (2,)])
+    assert warehouse.note("vaccination_records.held_back") == [str(second)]
+    assert f"snapshot {second} has 1 of 2 records" in caplog.text
+
+
+def test_guarded_rule_updates_equal_a_replay_of_the_rules(spark, awkward_dir):
+    guarded = history.vaccination_rule_update(spark, awkward_dir, min_percent=95)
+    assert_rows(guarded, replayed_rules(awkward_dir, min_percent=95))
+
+
 @pytest.mark.parametrize("commit", [5, 8])
 @pytest.mark.parametrize(
     "job",
