@@ -23,13 +23,14 @@ class Version:
 
     With ``keys``, the folders hold changes: rows with a ``deleted`` flag and a ``position``, of
     which the last one per key counts. With ``base``, the ``column=value`` directories between it
-    and the folders are columns too.
+    and the folders are columns too. With ``where``, only the rows that meet this condition count.
     """
 
     folders: list[str]
     columns: dict[str, str]
     keys: list[str] | None = None
     base: str | None = None
+    where: str | None = None
 
     def after(self, earlier: "Version | None") -> "Version":
         """This version's rows appended to those of an earlier one."""
@@ -124,6 +125,8 @@ class Warehouse:
         rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
         if rows.columns != list(version.columns):
             rows = rows.select(*version.columns)
+        if version.where:
+            rows = rows.where(version.where)
         if version.keys is None:
             return rows
         if len(paths) > 1:

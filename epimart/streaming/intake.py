@@ -8,9 +8,12 @@ from pyspark.sql.types import StructType
 from epimart.functions.measures import total
 from epimart.schemas import LINE_POSITION, SNAPSHOT_LINES, STAGING_CASES, extended
 from epimart.sources.case_lines import parse_case_lines
-from epimart.storage.warehouse import Warehouse
+from epimart.storage.warehouse import Version, Warehouse
 from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, writer
 
+STAGING = "case_intake_staging"
+QUARANTINE = "case_intake_quarantine"
+
 _NAME = "case_intake"
 _STORED = extended(StructType([*SNAPSHOT_LINES, *STAGING_CASES]), reason="string", area="string")
 
@@ -21,7 +24,7 @@ def start_case_intake(
     """Append good lines to staging and bad ones to quarantine, both by snapshot date.
 
     The two areas are partitions of one file sink. A line is thus parsed once, and the sink's log
-    commits both sides of a batch together, exactly once.
+    commits both sides of a batch together, exactly once. The warehouse serves each area as a table.
     """
     is_bad = F.isnotnull("reason")
     routed = parse_case_lines(lines).withColumns(
@@ -31,19 +34,21 @@ def start_case_intake(
         }
     )
     sink = writer(routed, warehouse, _NAME, trigger).partitionBy("area", "snapshot_date")
+    warehouse.folder.create(_NAME)
+    if warehouse.version(STAGING) is None:
+        quarantine = _area("quarantine", ["reason", "line_text"])
+        warehouse.publish({STAGING: _area("staging", STAGING_CASES.names), QUARANTINE: quarantine})
     return sink.start(warehouse.folder.path(_NAME), format="parquet")
 
 
 def staged_records(warehouse: Warehouse) -> DataFrame:
     """The typed records staged so far, with the position of their line."""
-    staged = _stored(warehouse).where(F.col("area") == "staging")
-    return staged.select(*LINE_POSITION, *STAGING_CASES.names)
+    return warehouse.read(STAGING).drop("area")
 
 
 def quarantined_lines(warehouse: Warehouse) -> DataFrame:
     """The lines set aside so far, with their position, reason and text."""
-    quarantined = _stored(warehouse).where(F.col("area") == "quarantine")
-    return quarantined.select(*LINE_POSITION, "reason", "line_text")
+    return warehouse.read(QUARANTINE).drop("area")
 
 
 def intake_summary(warehouse: Warehouse) -> DataFrame:
@@ -60,5 +65,12 @@ def intake_summary(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _area(area: str, names: list[str]) -> Version:
+    """One area as a table. Read through the sink's log, it shows only committed batches."""
+    fields = (_STORED[name] for name in (*LINE_POSITION, *names, "area"))
+    kinds = {field.name: field.dataType.simpleString() for field in fields}
+    return Version([_NAME], kinds, where=f"area = '{area}'")
+
+
 def _stored(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(_STORED).parquet(warehouse.folder.path(_NAME))

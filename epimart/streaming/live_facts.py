@@ -15,10 +15,11 @@ from epimart.operators.records import add_up, case_sums, good, vaccination_sums,
 from epimart.runtime import materialize_with
 from epimart.schemas import CASES, VACCINATIONS, extended
 from epimart.storage.keyed_table import KeyedTable
-from epimart.storage.warehouse import Warehouse
+from epimart.storage.warehouse import Version, Warehouse
 from epimart.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, writer
 
 CASE_QUARANTINE = "live_cases_quarantine"
+MAX_QUARANTINE_FOLDERS = 16
 
 _LIVE_VACCINATIONS = "live_vaccinations"
 _DATED_VACCINATIONS = extended(VACCINATIONS, snapshot_date="date")
@@ -34,8 +35,8 @@ def start_cases_upsert(
 ) -> StreamingQuery:
     """Add arriving case records to the fact, and quarantine those that do not convert.
 
-    A late record also moves the rolling sums of the rows after it. Only rows that differ from the
-    stored ones are written.
+    A late record also moves the rolling sums of the rows after it. Only the districts of a batch
+    are summed again, and only rows that differ from the stored ones are written.
     """
     table = live_cases(warehouse)
 
@@ -46,16 +47,24 @@ def start_cases_upsert(
         quarantine = {}
         if found["bad"]:
             bad = with_case_keys(batch).dropna(subset="reason").select(*batch.columns, "reason")
-            written = warehouse.write(CASE_QUARANTINE, bad)
-            quarantine = {CASE_QUARANTINE: written.after(warehouse.version(CASE_QUARANTINE))}
+            quarantine = {CASE_QUARANTINE: _with_quarantined(warehouse, bad)}
         table.apply(_changed_rows(table.read(), good(sums)), batch_id, along_with=quarantine)
 
     return writer(records, warehouse, table.name, trigger).foreachBatch(upsert).start()
 
 
+def _with_quarantined(warehouse: Warehouse, bad: DataFrame) -> Version:
+    """The quarantine with ``bad`` added as one more folder, or folded into one if it has many."""
+    earlier = warehouse.version(CASE_QUARANTINE)
+    if earlier and len(earlier.folders) >= MAX_QUARANTINE_FOLDERS:
+        return warehouse.write(CASE_QUARANTINE, bad.unionByName(warehouse.scan(earlier)))
+    return warehouse.write(CASE_QUARANTINE, bad).after(earlier)
+
+
 def _changed_rows(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """The fact rows that are new or different once the partial sums are added."""
-    before = stored.select(
+    touched = additions.select(F.col("district_id").alias("touched")).distinct()
+    before = stored.join(touched, F.equal_null("district_id", "touched"), "semi").select(
         "date",
         "district_id",
         "num_cases",

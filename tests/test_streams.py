@@ -4,6 +4,7 @@ import os
 import random
 from collections import defaultdict
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,6 +85,23 @@ def test_a_late_record_corrects_later_sums_and_bad_ones_are_set_aside(inbox, cat
     )
 
 
+def test_quarantine_folders_are_folded_without_losing_a_row(inbox, catch_up, warehouse):
+    for n in range(4):
+        inbox.add("staging_cases", [case("bad", "1", objectid=n)])
+    with mock.patch("epimart.streaming.live_facts.MAX_QUARANTINE_FOLDERS", 2):
+        catch_up(streams.stream_cases_upsert)
+    assert len(warehouse.version(CASE_QUARANTINE).folders) == 2
+    assert_rows(warehouse.read(CASE_QUARANTINE).select("objectid"), zip(range(4)))
+
+
+def test_streamed_staging_and_quarantine_can_be_queried_by_name(spark, inbox, catch_up, warehouse):
+    inbox.add("case_lines", samples.text_file(RUN_DATES[0], ['{"anzahlfall": 3}', "cut off"]))
+    catch_up(streams.stream_case_ingest)
+    assert warehouse.register_views() == ["case_intake_quarantine", "case_intake_staging"]
+    assert_rows(spark.sql("SELECT line_no, anzahlfall FROM case_intake_staging"), [(1, 3)])
+    assert_rows(spark.sql("SELECT line_text FROM case_intake_quarantine"), [("cut off",)])
+
+
 def test_a_late_file_counts_however_old_its_timestamp(inbox, catch_up):
     inbox.add("staging_cases", [case(None, "1001")])
     catch_up(streams.stream_cases_upsert)
