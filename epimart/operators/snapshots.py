@@ -133,17 +133,33 @@ def _corrections(
     ).dropna(subset="change")
 
 
-def record_changes(history: DataFrame) -> DataFrame:
+def record_changes(history: DataFrame, block_snapshots: int = 16) -> DataFrame:
     """The records whose number of rows differs from the snapshot before.
 
     A corrected record shows twice: gone under its old values and present under its new ones.
+    Rows are shuffled once, by record, with a count for each snapshot of a block of them. Only the
+    snapshot at the border of two blocks enters both.
     """
-    is_new = F.col("is_new")
-    sides = _on_both_sides(history, snapshot_dates(history))
-    counts = sides.groupBy("snapshot_date", *RECORD_COLUMNS).agg(
-        F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
+    dates = snapshot_dates(history)
+    width = max(1, min(len(dates) - 1, block_snapshots))
+    number = lookup({day: n for n, day in enumerate(dates)}, F.col("snapshot_date")).cast("int")
+    starts = (F.col("number") - shift - F.pmod(F.col("number") - shift, width) for shift in (0, 1))
+    counts = (F.count_if(F.col("number") == F.col("start") + n) for n in range(width + 1))
+    by_record = (
+        history.withColumn("number", number)
+        .withColumn("start", F.explode(F.array_distinct(F.array(*starts))))
+        .where(F.col("start").between(0, len(dates) - 2))
+        .groupBy("start", *RECORD_COLUMNS)
+        .agg(F.array(*counts).alias("counts"))
+    )
+    old_rows = F.get("counts", F.col("at") - 1).alias("old_rows")
+    day = lookup(dict(enumerate(dates)), F.col("start") + F.col("at")).cast("date")
+    return (
+        by_record.select("*", F.posexplode("counts").alias("at", "new_rows"))
+        .where(old_rows != F.col("new_rows"))
+        .select(day.alias("snapshot_date"), *RECORD_COLUMNS, old_rows, "new_rows")
+        .dropna(subset="snapshot_date")
     )
-    return counts.where(F.col("old_rows") != F.col("new_rows"))
 
 
 def recent_reports(history: DataFrame, dates: Sequence[dt.date], days: int) -> DataFrame:
