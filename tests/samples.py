@@ -32,6 +32,18 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
+def jan(day: int) -> dt.date:
+    """A day of January 2021, whose 4th is a Monday."""
+    return dt.date(2021, 1, day)
+
+
 def case(date, district, count=1, **more) -> dict:
     report = {"meldedatumiso": date and str(date), "idlandkreis": district, "anzahlfall": count}
     return dict.fromkeys(STAGING_CASES.names) | report | more
