@@ -40,8 +40,8 @@ def backfill(
 
     The publishers' tables are scanned once for all dates. Dates are then staged and built side by
     side, but committed in order, each together with its outcome. A fact is never replaced by an
-    older snapshot. A date that crashes gets the status 'error', which is not recorded, so that the
-    next backfill tries it again.
+    older snapshot. A date that crashes, in any step, is recorded as 'error'; it stops no other, and
+    the next backfill tries it again.
     """
     if first_date > last_date:
         raise ValueError(f"the range {first_date} to {last_date} is empty")
@@ -61,22 +61,38 @@ def _catch_up(
 ) -> list[tuple]:
     note = f"{lane.name}.backfill"
     outcomes = lane.warehouse.note(note, {})
-    done = {day for day, past in outcomes.items() if past["status"] == "ok" or not retry_failed}
+    done = {
+        day
+        for day, past in outcomes.items()
+        if past["status"] == "ok" or not (retry_failed or past["status"] == "error")
+    }
     pending = [day for day in days if str(day) not in done]
-    landed = lane.land(pending) if pending else {}
-    attempts = [partial(_attempt, lane, day, landed[day]) for day in pending]
+    landed = _land_together(lane, pending)
+    attempts = [partial(_attempt, lane, day, landed.get(day)) for day in pending]
     for run, day in zip(concurrently(lane.spark, attempts, at_once), pending):
-        if run is None:
-            continue
-        outcomes[str(day)] = _outcome(run)
         lease.renew()
-        lane.publish(day, run, {note: outcomes}, serve=day >= (lane.served_date() or day))
+        if run is None:
+            outcomes[str(day)] = {"status": "error"}
+            lane.warehouse.publish({}, {note: outcomes})
+        else:
+            outcomes[str(day)] = _outcome(run)
+            lane.publish(day, run, {note: outcomes}, serve=day >= (lane.served_date() or day))
     return [_report_row(lane, day, outcomes) for day in days]
 
 
-def _attempt(lane: Lane, day: dt.date, landed: Step) -> LaneRun | None:
+def _land_together(lane: Lane, days: list[dt.date]) -> dict[dt.date, Step]:
+    """Land all days in one pass. If that crashes, none is landed, and each will try by itself."""
+    try:
+        return lane.land(days) if days else {}
+    except Exception:
+        log.exception("landing %s for all dates at once crashed", lane.name)
+        return {}
+
+
+def _attempt(lane: Lane, day: dt.date, landed: Step | None) -> LaneRun | None:
     """Take one date as far as its first fault; None if it crashes."""
     try:
+        landed = landed or lane.land([day])[day]
         if landed.faults:
             return LaneRun(lane, landed)
         staged = lane.stage(day, landed)
@@ -93,7 +109,7 @@ def _outcome(run: LaneRun) -> dict:
 
 
 def _report_row(lane: Lane, day: dt.date, outcomes: dict[str, dict]) -> tuple:
-    outcome = outcomes.get(str(day), {"status": "error"})
+    outcome = outcomes[str(day)]
     usable = (dt.date.fromisoformat(d) for d, other in outcomes.items() if other["status"] == "ok")
     served = max((other for other in usable if other <= day), default=None)
     return day, lane.name, outcome["status"], outcome.get("row_count"), outcome.get("total"), served

@@ -20,15 +20,12 @@ from epimart.sources.archives import unpack_archives
 from epimart.sources.case_lines import parse_case_lines
 from epimart.sources.deliveries import Deliveries
 from epimart.sources.links import newest_links
-from epimart.sources.text_files import read_lines, read_lines_after_header
+from epimart.sources.text_files import read_lines
 from epimart.sources.vaccination_lines import parse_vaccination_lines
 from epimart.storage.files import Folder
-from epimart.storage.landing import CASE_FEED, VACCINATION_FEED, Feed, land_lines
+from epimart.storage.landing import CASE_FEED, VACCINATION_FEED, Feed, land_files, land_lines
 from epimart.storage.warehouse import Version, Warehouse
 
-# The number of staged snapshots, counted from the newest, that a history table serves.
-KEPT_SNAPSHOTS = 14
-
 StepRunner = Callable[[str, Callable[[], Step]], Step]
 
 
@@ -88,10 +85,6 @@ class Lane(ABC):
     def land(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
         """Put the publisher's snapshots of all these days into the landing store, in one pass."""
 
-    @abstractmethod
-    def _read(self, path: str) -> DataFrame:
-        """The data lines of a landed snapshot."""
-
     @abstractmethod
     def _parse(self, lines: DataFrame) -> DataFrame:
         """Checked staging rows."""
@@ -101,18 +94,23 @@ class Lane(ABC):
         """Checked fact rows."""
 
     def land_delivered_lines(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
-        """Land snapshots that are delivered as a table of lines."""
-        lines = self.deliveries.lines_of(self.lines_table, days)
-        keys = land_lines(self.landing, {self.feed: lines})
-        return {
+        """Land snapshots that are delivered as line files or as a table of lines."""
+        if (files := self.deliveries.files_of(self.lines_table, days)) is not None:
+            keys, damaged = land_files(self.landing, self.feed, files)
+        else:
+            lines = self.deliveries.lines_of(self.lines_table, days)
+            keys, damaged = land_lines(self.landing, {self.feed: lines}), {}
+        steps = {
             day: Step(row_count=1) if self.feed.key(day) in keys else Step({"no_file": 1})
             for day in days
         }
+        return steps | {day: Step({"damaged_archive": n}) for day, n in damaged.items()}
 
     def stage(self, day: dt.date, landed: Step) -> Step:
         """Parse the landed files, validating every line, into a version of the staging table."""
         if landed.row_count:
-            lines = self._read(self.landing.path(self.feed.key(day)))
+            path = self.landing.path(landed.draft or self.feed.key(day))
+            lines = read_lines(self.spark, path, skip_headers=self.feed.has_header)
         else:
             lines = local_frame(self.spark, [], columns(line_text="string"))
         dated = replace(self.staging, table=f"{self.staging.table}/snapshot_date={day}")
@@ -156,8 +154,8 @@ class Lane(ABC):
     def _with_snapshot(self, history: Version | None, staged: Version) -> Version:
         """The history is the staged folders themselves, one per date, so nothing is copied."""
         by_date = {dirname(folder): folder for folder in staged.after(history).folders}
-        kept = sorted(by_date.values())[-KEPT_SNAPSHOTS:]
-        return Version(kept, {"snapshot_date": "date"} | staged.columns, base=self.staging.table)
+        dated_columns = {"snapshot_date": "date"} | staged.columns
+        return Version(sorted(by_date.values()), dated_columns, base=self.staging.table)
 
 
 class CaseLane(Lane):
@@ -170,9 +168,12 @@ class CaseLane(Lane):
     fact = tables.CASES
 
     def land(self, days: Sequence[dt.date]) -> dict[dt.date, Step]:
-        """Unpack the chosen archives; the table ``case_deliveries`` says what became of each."""
+        """Unpack the chosen archives; the table ``case_deliveries`` says what became of each.
+
+        An incomplete snapshot never replaces a landed one. It is staged from its draft instead.
+        """
         draft = self.landing.draft()
-        outcomes = self.warehouse.replace("case_deliveries", self._unpack(days, draft))
+        outcomes = self._unpack(days, draft)
         weight = F.when(F.isnull("url"), F.col("pages")).otherwise(1)
         counts = {day: {} for day in days}
         for day, status, n in outcomes.groupBy("run_date", "status").agg(F.sum(weight)).collect():
@@ -180,28 +181,30 @@ class CaseLane(Lane):
 
         steps = {day: Step.measured(counts[day] or {"no_file": 1}) for day in days}
         for day, step in steps.items():
-            if step.row_count:
+            if step.faults and self.landing.exists(self.feed.key(day)):
+                steps[day] = replace(step, draft=f"{draft}/{day}")
+            elif step.row_count:
                 self.landing.swap_in(f"{draft}/{day}", self.feed.key(day))
         return steps
 
     def _unpack(self, days: Sequence[dt.date], draft: str) -> DataFrame:
-        """The ``status`` of each day's chosen urls. Computing it unpacks them below ``draft``."""
+        """Unpack each day's chosen urls below ``draft``, and publish the ``status`` of each."""
         for day in days:
             self.landing.create(f"{draft}/{day}")
         chosen = self._choose(days)
-        # A chosen url names its date, so other dates' payloads need not even reach the join.
-        names_a_day = F.col("url").rlike("|".join(map(str, days)))
-        archives = self.deliveries.archive_files(
-            self.landing, lambda held: held.where(names_a_day).join(chosen.drop("pages"), "url")
-        )
         target = F.concat(F.lit(f"{self.landing.uri(draft)}/"), F.col("run_date").cast("string"))
         faults = {
             "page_without_link": F.isnull("url"),
             "missing_archive": F.isnull("status"),
             "damaged_archive": F.col("status") != "ok",
         }
-        unpacked = chosen.join(unpack_archives(archives, target), ["run_date", "url"], "left")
-        return unpacked.withColumn("status", first_label(faults, otherwise="ok"))
+        # A chosen url names its date, so other dates' payloads need not even reach the join.
+        names_a_day = F.col("url").rlike("|".join(map(str, days)))
+        links = chosen.drop("pages")
+        with self.deliveries.archive_files(self.landing, links, names_a_day) as files:
+            unpacked = chosen.join(unpack_archives(files, target), ["run_date", "url"], "left")
+            outcomes = unpacked.withColumn("status", first_label(faults, otherwise="ok"))
+            return self.warehouse.replace("case_deliveries", outcomes)
 
     def _choose(self, days: Sequence[dt.date]) -> DataFrame:
         """The distinct urls picked for each day; the null url counts the pages without a link.
@@ -217,9 +220,6 @@ class CaseLane(Lane):
         )
         return self.warehouse.scan(self.warehouse.write("chosen_archives", urls))
 
-    def _read(self, path: str) -> DataFrame:
-        return read_lines(self.spark, path)
-
     def _parse(self, lines: DataFrame) -> DataFrame:
         return parse_case_lines(lines)
 
@@ -240,9 +240,6 @@ class VaccinationLane(Lane):
         """Store each day's delivered files as they are."""
         return self.land_delivered_lines(days)
 
-    def _read(self, path: str) -> DataFrame:
-        return read_lines_after_header(self.spark, path)
-
     def _parse(self, lines: DataFrame) -> DataFrame:
         return parse_vaccination_lines(lines)
 

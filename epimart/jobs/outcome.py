@@ -46,12 +46,16 @@ class Rules:
 
 @dataclass(frozen=True)
 class Step:
-    """What one step of a load found and wrote. ``faults`` counts offending items by reason."""
+    """What one step of a load found and wrote. ``faults`` counts offending items by reason.
+
+    ``draft`` names landed files that were not given their snapshot's key.
+    """
 
     faults: dict[str, int] = field(default_factory=dict)
     row_count: int = 0
     total: int = 0
     version: Version | None = None
+    draft: str | None = None
 
     @classmethod
     def measured(cls, metrics: Mapping[str, Any], version: Version | None = None) -> "Step":

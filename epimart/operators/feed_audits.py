@@ -1,8 +1,8 @@
 """Audits of the raw deliveries, before anything is staged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.functions.frames import first_label, with_computed
@@ -69,19 +69,25 @@ def key_usage(lines: DataFrame) -> DataFrame:
     )
 
 
-def archive_availability(pages: DataFrame, archives: DataFrame) -> DataFrame:
-    """Every archive url that is linked or held: 'available', 'dead_link' or 'unlinked'."""
+def archive_availability(
+    pages: DataFrame, archives: DataFrame, address: Callable[[Column], Column]
+) -> DataFrame:
+    """Every archive url that is linked or held: 'available', 'dead_link' or 'unlinked'.
+
+    A link finds the archive whose url has the same ``address``.
+    """
     linked = (
         page_links(pages)
         .groupBy(F.col("href").alias("url"))
         .agg(F.count_distinct("page_id").alias("n_pages"))
     )
-    held = archives.select("url", F.octet_length("payload").cast("bigint").alias("stored_bytes"))
+    held = archives.select(F.col("url").alias("held_url"), "stored_bytes")
     status = first_label(
         {"dead_link": F.isnull("stored_bytes"), "unlinked": F.isnull("n_pages")}, "available"
     )
     is_archive = F.isnotnull("stored_bytes") | F.col("url").endswith(".xz")
-    urls = linked.join(held, "url", "full").where(is_archive)
+    urls = linked.join(held, address(F.col("url")) == address(F.col("held_url")), "full")
+    urls = urls.withColumn("url", F.coalesce("url", "held_url")).where(is_archive)
     return urls.select(
         "url", status.alias("status"), or_zero("n_pages").alias("n_pages"), "stored_bytes"
     )

@@ -6,6 +6,9 @@ They share these options:
     Where tables are kept between runs. Without it, a new warehouse in the session's shared folder.
 ``landing_dir``
     Where raw files are kept; by default inside the warehouse.
+``release_copies``
+    Archives that arrive inside a table are saved as files to be unpacked. Remove this run's copies
+    afterwards. Delivered files are never touched.
 ``strict``
     Raise ``JobFailed`` if the run fails. Otherwise the failure is logged and recorded in the
     warehouse, and the usable rows are returned. Stored tables are protected either way.

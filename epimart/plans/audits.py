@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epimart.operators import estimates, fact_audits, feed_audits, staging_audits
 from epimart.plans.inputs import Star, input_table
 from epimart.runtime import spread
+from epimart.sources.deliveries import Deliveries
 from epimart.storage.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ def archive_line_rejects(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Quarantine every archived line that would fail the case lane, under its publisher's url."""
-    rejects = feed_audits.offending_archive_lines(input_table(spark, data_dir, "case_archives"))
+    rejects = feed_audits.offending_archive_lines(Deliveries(spark, data_dir).archives())
     return Warehouse(spark, warehouse_dir).replace("archive_line_rejects", rejects)
 
 
@@ -41,8 +42,9 @@ def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive links against the archives held, to see whether old snapshots are still there."""
-    pages = spread(input_table(spark, data_dir, "index_pages"))
-    return feed_audits.archive_availability(pages, input_table(spark, data_dir, "case_archives"))
+    deliveries = Deliveries(spark, data_dir)
+    pages, archives = spread(deliveries.read("index_pages")), deliveries.archives()
+    return feed_audits.archive_availability(pages, archives, deliveries.archive_address)
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def unpack_case_archives(
     *,
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
+    release_copies: bool = False,
 ) -> DataFrame:
     """Unpack all case archives into line files; record each one's integrity, size and checksum.
 
@@ -55,8 +56,10 @@ def unpack_case_archives(
     ``archive_manifest``, which also says in which file and at which line each url's lines start.
     """
     warehouse, store = stores(spark, warehouse_dir, landing_dir)
-    files, draft = Deliveries(spark, data_dir).archive_files(store), store.create(store.draft())
-    manifest = warehouse.write("archive_manifest", unpack_archives(files, F.lit(store.uri(draft))))
+    draft = store.create(store.draft())
+    with Deliveries(spark, data_dir, release_copies).archive_files(store) as files:
+        unpacked = unpack_archives(files, F.lit(store.uri(draft)))
+        manifest = warehouse.write("archive_manifest", unpacked)
     store.swap_in(draft, "unpacked_archives")
     warehouse.publish({"archive_manifest": manifest})
     return warehouse.scan(manifest).drop("lines_file", "first_line")

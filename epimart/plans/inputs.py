@@ -3,7 +3,9 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from epimart import schemas
 from epimart.operators.facts import cases_fact, vaccinations_fact
 from epimart.operators.panel import Panel
 from epimart.operators.records import case_sums, good, vaccination_sums
@@ -21,30 +23,34 @@ class Star:
     """The dimension and both facts, and by ``read`` the tables that they are built from.
 
     If ``data_dir`` is a warehouse, these are its published tables. If it is a folder of
-    deliveries, they are lazy plans over the good rows of the delivered tables.
+    deliveries, they are lazy plans over the good rows of the delivered tables. Asking a warehouse
+    for one of the three that it lacks is an error, unless ``unpublished_as_empty`` is set.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        warehouse = Warehouse(spark, data_dir)
-        self._is_built = warehouse.exists()
-        self.read = warehouse.read if self._is_built else Deliveries(spark, data_dir).read
+    def __init__(
+        self, spark: SparkSession, data_dir: str, unpublished_as_empty: bool = False
+    ) -> None:
+        self._warehouse = Warehouse(spark, data_dir)
+        self._is_built = self._warehouse.exists()
+        self._unpublished_as_empty = unpublished_as_empty
+        self.read = self._warehouse.read if self._is_built else Deliveries(spark, data_dir).read
 
     def districts(self) -> DataFrame:
         """One row per district, each with a positive population."""
         if self._is_built:
-            return self.read("districts")
+            return self._published("districts", schemas.DISTRICTS)
         return districts_dimension(self.read("district_sheet"))
 
     def cases(self) -> DataFrame:
         """One row per report date and district."""
         if self._is_built:
-            return self.read("cases")
+            return self._published("cases", schemas.CASES)
         return cases_fact(self.read("staging_cases"))
 
     def vaccinations(self) -> DataFrame:
         """One row per vaccination date and district."""
         if self._is_built:
-            return self.read("vaccinations")
+            return self._published("vaccinations", schemas.VACCINATIONS)
         return vaccinations_fact(self.read("staging_vaccinations"))
 
     def panel(self) -> Panel:
@@ -56,6 +62,11 @@ class Star:
         vaccinations = good(vaccination_sums(self.read("staging_vaccinations")))
         return Panel.of(cases, vaccinations, self.districts())
 
+    def _published(self, table: str, schema: StructType) -> DataFrame:
+        if self._unpublished_as_empty:
+            return self._warehouse.read_or_empty(table, schema)
+        return self.read(table)
+
 
 def input_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a warehouse or of a folder of deliveries."""

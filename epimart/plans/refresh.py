@@ -64,7 +64,7 @@ def quality_gates(
     strict: bool = False,
 ) -> DataFrame:
     """Check the dimension and both facts against their minimum sizes and the null rule."""
-    star = Star(spark, data_dir)
+    star = Star(spark, data_dir, unpublished_as_empty=True)
     checks = run_checks(star.districts(), star.cases(), star.vaccinations(), thresholds)
     rows, warehouse = local_frame(spark, checks, CHECKS), Warehouse(spark, warehouse_dir)
     return conclude(warehouse, "quality_gates", rows, check_failures(checks)).deliver(strict)
@@ -77,10 +77,12 @@ def daily_case_load(
     run_date: dt.date = LAST_RUN_DATE,
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
+    release_copies: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Find and unpack the day's newest case archives, stage them and rebuild the cases fact."""
-    lane = CaseLane(Deliveries(spark, data_dir), *stores(spark, warehouse_dir, landing_dir))
+    deliveries = Deliveries(spark, data_dir, release_copies)
+    lane = CaseLane(deliveries, *stores(spark, warehouse_dir, landing_dir))
     return load_fact(lane, "daily_case_load", run_date).deliver(strict)
 
 
@@ -107,10 +109,12 @@ def daily_refresh(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     take_over: bool = False,
+    release_copies: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """The daily job: load both snapshots, rebuild the facts, check all tables, and summarise."""
-    places = (Deliveries(spark, data_dir), *stores(spark, warehouse_dir, landing_dir))
+    deliveries = Deliveries(spark, data_dir, release_copies)
+    places = (deliveries, *stores(spark, warehouse_dir, landing_dir))
     return refresh(*places, run_date, thresholds, take_over=take_over).deliver(strict)
 
 
@@ -154,8 +158,10 @@ def snapshot_backfill(
     warehouse_dir: str | None = None,
     landing_dir: str | None = None,
     take_over: bool = False,
+    release_copies: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Catch up on a range of run dates: load every usable snapshot, record why the others fail."""
-    places = (Deliveries(spark, data_dir), *stores(spark, warehouse_dir, landing_dir))
+    deliveries = Deliveries(spark, data_dir, release_copies)
+    places = (deliveries, *stores(spark, warehouse_dir, landing_dir))
     return backfill(*places, first_date, last_date, retry_failed, take_over).deliver(strict)

@@ -4,17 +4,19 @@ An xz stream cannot be split, so one archive is one task's work. It is streamed
 whatever its size, and the result is plain text that later scans can split.
 """
 
+import math
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from epimart.runtime import cores, n_splits, spread
+from epimart.runtime import cores, spread
 from epimart.schemas import extended
 from epimart.tasks import xz_files
 
 _LINES_PER_RUN = 10_000
+_PACKED_BYTES_PER_TASK = 4 << 20
 
 
 def save_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
@@ -24,6 +26,19 @@ def save_archives(archives: DataFrame, folder_uri: str) -> DataFrame:
     return archives.mapInArrow(task, schema)
 
 
+def deal_by_size(files: DataFrame, n_lanes: int) -> DataFrame:
+    """Give each of more tasks than cores a like share of the large and of the small archives.
+
+    The files are hashed into lanes, and each lane deals its own out in turn, largest first.
+    """
+    n_lanes = max(1, n_lanes)
+    per_lane = 2 * math.ceil(cores(files) / n_lanes)
+    lane = F.pmod(F.hash("url"), F.lit(n_lanes))
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("stored_bytes"), "url"))
+    dealt = files.withColumn("task", lane * per_lane + turn % per_lane)
+    return dealt.repartitionById(n_lanes * per_lane, "task").drop("task", "stored_bytes")
+
+
 def unpack_archives(
     files: DataFrame, target_uri: Column, bundle_below_bytes: int = 32 << 20
 ) -> DataFrame:
@@ -55,14 +70,21 @@ def unpack_archives(
     return ordered.withColumn("target", target_uri).mapInArrow(task, schema)
 
 
-def archive_lines(archives: DataFrame) -> DataFrame:
+def archive_lines(archives: DataFrame, large_from_bytes: int = 1 << 20) -> DataFrame:
     """``url``, ``line_no`` and ``line_text`` of every readable line, without writing any file.
 
-    A damaged archive ends in a row with a null text. The lines are dealt out in runs, so that what
-    follows is not left to the one task that decompresses a large archive.
+    A damaged archive ends in a row with a null text. The lines of a small archive stay in the task
+    that decompresses it. Those of a large one are dealt out in runs, so that parsing them is not
+    left to that one task.
     """
-    payloads = spread(archives.select("url", "payload"))
-    lines = payloads.mapInArrow(xz_files.split_lines, "url string, line_no bigint, line binary")
-    run = F.floor(F.col("line_no") / _LINES_PER_RUN)
-    dealt = lines.repartition(max(cores(archives), n_splits(archives)), "url", run)
-    return dealt.select("url", "line_no", F.col("line").cast("string").alias("line_text"))
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(xz_files.split_lines, "url string, line_no bigint, line binary")
+
+    is_large = F.col("stored_bytes") >= large_from_bytes
+    lines, large = lines_of(spread(archives.where(~is_large))), archives.where(is_large)
+    if large_bytes := large.agg(F.sum("stored_bytes")).first()[0]:
+        n_tasks = max(cores(archives), math.ceil(large_bytes / _PACKED_BYTES_PER_TASK))
+        run = F.floor(F.col("line_no") / _LINES_PER_RUN)
+        lines = lines.union(lines_of(large).repartition(n_tasks, "url", run))
+    return lines.select("url", "line_no", F.col("line").cast("string").alias("line_text"))

@@ -1,15 +1,16 @@
 """The folder into which the publishers' data is delivered."""
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart import schemas
-from epimart.runtime import cores, n_splits
+from epimart.runtime import n_splits
 from epimart.sources import downloads
-from epimart.sources.archives import save_archives
+from epimart.sources.archives import deal_by_size, save_archives
 from epimart.storage.files import Folder
 
 TABLES = {
@@ -24,12 +25,12 @@ TABLES = {
     "case_archives": schemas.CASE_ARCHIVES,
 }
 
+_ARCHIVES = "case_archives"
 _DOWNLOAD_READERS = {
     "district_sheet": downloads.read_sheet_export,
     "case_lines": downloads.read_dated_lines,
     "vaccination_lines": downloads.read_dated_lines,
     "index_pages": downloads.read_saved_pages,
-    "case_archives": downloads.read_mirrored_archives,
 }
 
 
@@ -37,11 +38,13 @@ class Deliveries:
     """A folder in which each table is a Parquet file or directory named ``<table>.parquet``.
 
     A table of raw data may instead be a directory ``<table>`` that holds the downloaded files.
+    With ``release_copies``, the files that :meth:`archive_files` saves are removed after use.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, release_copies: bool = False) -> None:
         self.spark = spark
         self._folder = Folder(spark, location)
+        self._release_copies = release_copies
 
     def path(self, table: str) -> str:
         """Where a table lies as Parquet."""
@@ -53,7 +56,7 @@ class Deliveries:
 
     def read(self, table: str) -> DataFrame:
         """Scan a table under its declared schema, which spares a job to infer it."""
-        if self._is_downloaded(table):
+        if table in _DOWNLOAD_READERS and self._is_downloaded(table):
             rows = _DOWNLOAD_READERS[table](self.spark, self._folder.path(table))
             return rows.select(TABLES[table].names)
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
@@ -73,23 +76,42 @@ class Deliveries:
             return downloads.read_dated_lines(self.spark, self._folder.path(table), days)
         return self.read(table).where(F.col("snapshot_date").isin(*days))
 
+    def files_of(self, table: str, days: Sequence[dt.date]) -> DataFrame | None:
+        """The downloaded files of the given snapshots; None if the lines came as a table."""
+        if not self._is_downloaded(table):
+            return None
+        return downloads.list_dated_files(self.spark, self._folder.path(table), days)
+
+    def archives(self) -> DataFrame:
+        """``url`` and ``stored_bytes`` of the case archives, with a ``path`` or a ``payload``."""
+        if self._is_downloaded(_ARCHIVES):
+            return downloads.list_mirrored_archives(self.spark, self._folder.path(_ARCHIVES))
+        size = F.octet_length("payload").cast("bigint")
+        return self.read(_ARCHIVES).select("url", size.alias("stored_bytes"), "payload")
+
+    def archive_address(self, url: Column) -> Column:
+        """The form in which a link equals the url of its archive."""
+        return downloads.mirror_address(url) if self._is_downloaded(_ARCHIVES) else url
+
+    @contextmanager
     def archive_files(
-        self, store: Folder, choose: Callable[[DataFrame], DataFrame] = lambda held: held
-    ) -> DataFrame:
-        """``url`` and ``path`` of the case archives, or of those that ``choose`` picks by url.
+        self, store: Folder, links: DataFrame | None = None, where: Column | None = None
+    ) -> Iterator[DataFrame]:
+        """``url`` and ``path`` of the case archives, dealt out over the cluster by their size.
 
-        Archives that are delivered inside a table are first saved as files in ``store``. The paths
-        are then dealt out over the cluster, wherever in the table their archives lay.
+        With ``links``, these are its rows whose ``url`` is held; ``where`` spares archives that
+        join. Archives that are delivered inside a table are first saved as files in ``store``.
         """
-        downloaded = self._is_downloaded("case_archives")
-        if downloaded:
-            held = downloads.read_mirrored_archives(self.spark, self._folder.path("case_archives"))
-        else:
-            held = self.read("case_archives")
-        files = choose(held)
-        if not downloaded:
-            files = save_archives(files, store.uri(store.unused("case_archives")))
-        return files.drop("payload").repartition(max(cores(held), n_splits(held)), "url")
+        held = self.archives()
+        files = held if where is None else held.where(where)
+        if links is not None:
+            address = self.archive_address(F.col("url"))
+            files = files.withColumn("address", address).drop("url")
+            files = files.join(links.withColumn("address", address), "address").drop("address")
+        with store.own_folder(_ARCHIVES, self._release_copies) as copies:
+            if "payload" in files.columns:
+                files = save_archives(files, store.uri(copies))
+            yield deal_by_size(files, n_splits(held))
 
     def _is_downloaded(self, table: str) -> bool:
-        return table in _DOWNLOAD_READERS and self._folder.exists(table)
+        return table in (*_DOWNLOAD_READERS, _ARCHIVES) and self._folder.exists(table)

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,7 @@ from epimart.runtime import materialize
 from epimart.schemas import DISTRICT_SHEET
 from epimart.sources.district_sheet import DISTRICT_SHEET_NO
 from epimart.sources.text_files import scan_text
+from epimart.tasks.line_files import open_with_mark
 
 
 def read_sheet_export(spark: SparkSession, path: str) -> DataFrame:
@@ -36,15 +37,26 @@ def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(F.xxhash64(location), location, "value").toDF("page_id", "url", "html")
 
 
-def read_mirrored_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``url``, ``path`` and ``payload`` of archives mirrored as ``case_archives/<host>/<path>``.
+def list_mirrored_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """``url``, ``stored_bytes`` and ``path`` of the archives in ``case_archives/<host>/<path>``.
 
-    A file is only opened if its payload is selected.
+    No file is opened. A mirror does not record the scheme, so the url is given as https.
     """
     location = F.col("_metadata.file_path")
-    url = F.concat(F.lit("https://"), F.substring_index(location, "/case_archives/", -1))
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select(url, location, "content").toDF("url", "path", "payload")
+    url = F.concat(F.lit("https://"), _decoded(F.substring_index(location, "/case_archives/", -1)))
+    files = _listed(spark, folder)
+    return files.select(url, "length", location).toDF("url", "stored_bytes", "path")
+
+
+def mirror_address(url: Column) -> Column:
+    """What a mirror keeps of a url: no scheme, and no percent-encoding."""
+    return _decoded(F.regexp_replace(url, "(?i)^https?://", ""))
+
+
+def list_dated_files(spark: SparkSession, folder: str, days: Sequence[dt.date]) -> DataFrame:
+    """``snapshot_date``, ``file_no`` and ``path`` of the files that are named for ``days``."""
+    files = _listed(spark, folder).where(_named_day().isin(*days))
+    return files.select(*_file_identity(), F.col("_metadata.file_path").alias("path"))
 
 
 def read_dated_lines(
@@ -56,14 +68,13 @@ def read_dated_lines(
     earlier splits turn that into the position in the file. The lines are checkpointed, because a
     second scan could be split differently once the cluster has changed its size.
     """
-    day = iso_date(F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")))
+    split = F.col("_metadata.file_block_start")
     lines = materialize(
         scan_text(spark, folder)
-        .where(day.isNotNull() if days is None else day.isin(*days))
+        .where(_named_day().isNotNull() if days is None else _named_day().isin(*days))
         .select(
-            day.alias("snapshot_date"),
-            F.xxhash64("_metadata.file_path").alias("file_no"),
-            F.col("_metadata.file_block_start").alias("split"),
+            *_file_identity(),
+            split.alias("split"),
             F.monotonically_increasing_id().alias("id"),
             F.col("value").alias("line_text"),
         )
@@ -71,8 +82,37 @@ def read_dated_lines(
     splits = lines.groupBy("file_no", "split").agg(
         F.count("*").alias("n_lines"), F.max("id").alias("last_id")
     )
+    paths = _listed(spark, folder).select(*_file_identity(), "_metadata.file_path")
     last_line_no = running_sum("n_lines", Window.partitionBy("file_no").orderBy("split"))
-    offsets = splits.select("file_no", "split", (last_line_no - F.col("last_id")).alias("offset"))
+    is_marked = F.arrow_udf(open_with_mark, "boolean")
+    offsets = splits.join(paths, "file_no").select(
+        "file_no",
+        "split",
+        (last_line_no - F.col("last_id")).alias("offset"),
+        is_marked(F.when(F.col("split") == 0, F.col("file_path"))).alias("is_marked"),
+    )
+    line_no = F.col("id") + F.col("offset")
+    lost_mark = F.when(F.col("is_marked") & (line_no == 1), "\N{BYTE ORDER MARK}").otherwise("")
     return lines.join(offsets, ["file_no", "split"]).select(
-        "snapshot_date", "file_no", (F.col("id") + F.col("offset")).alias("line_no"), "line_text"
+        "snapshot_date",
+        "file_no",
+        line_no.alias("line_no"),
+        F.concat(lost_mark, "line_text").alias("line_text"),
     )
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+
+
+def _named_day() -> Column:
+    return iso_date(F.regexp_substr("_metadata.file_name", F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")))
+
+
+def _file_identity() -> list[Column]:
+    return [_named_day().alias("snapshot_date"), F.xxhash64("_metadata.file_path").alias("file_no")]
+
+
+def _decoded(text: Column) -> Column:
+    """Without percent-encoding, if that is well formed; a plus sign is not a space here."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -1,9 +1,14 @@
 """Splittable scans of line files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.tasks.headers import drop_header_lines
+from epimart.tasks.line_files import MARKED, restore_marks
+
+_MARKED_FILE = rf"{re.escape(MARKED)}(/[^/]+|\.ndjson)$"
+_HEADER_PART = rf"/first_line=1({re.escape(MARKED)})?/[^/]+$"
 
 
 def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -11,22 +16,26 @@ def scan_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of every line of the files below ``path``."""
-    return scan_text(spark, path).toDF("line_text")
-
-
-def read_lines_after_header(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line_text`` of every line but each file's first, whatever that holds.
+def read_lines(spark: SparkSession, path: str, skip_headers: bool = False) -> DataFrame:
+    """The ``line_text`` of every line of the landed files below ``path``, exactly as delivered.
 
-    Spark's CSV reader cannot do this: it passes over blank lines, which here must fail the load.
-    The later parts of a landed file continue it and have no header of their own.
+    A header is landed as a part of its own, so it is skipped by not opening that. Spark's CSV
+    reader could not do this: it passes over blank lines, which here must fail the load. Only the
+    rare file that starts with a byte order mark passes through Python, to get the mark back.
     """
     file_path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    continues_file = file_path.contains("/first_line=") & ~file_path.contains("/first_line=1/")
-    lines = scan_text(spark, path).select(
-        F.col("value").alias("line_text"),
+    lines = scan_text(spark, path)
+    marked = [name for name in lines.inputFiles() if re.search(_MARKED_FILE, name)]
+    if skip_headers:
+        lines = lines.where(~file_path.rlike(_HEADER_PART))
+        marked = [name for name in marked if not re.search(_HEADER_PART, name)]
+    if not marked:
+        return lines.toDF("line_text")
+
+    stripped = lines.where(file_path.rlike(_MARKED_FILE)).select(
+        F.col("value").cast("binary").alias("line"),
         F.xxhash64(file_path, offset).alias("split_id"),
-        ((offset == 0) & ~continues_file).alias("opens_file"),
+        (offset == 0).alias("opens_file"),
     )
-    return lines.mapInArrow(drop_header_lines, "line_text string")
+    restored = stripped.mapInArrow(restore_marks, "line binary").selectExpr("string(line)")
+    return lines.where(~file_path.rlike(_MARKED_FILE)).union(restored).toDF("line_text")

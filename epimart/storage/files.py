@@ -1,6 +1,8 @@
 """Metadata operations on any file system that the session's Hadoop configuration can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,16 @@ class Folder:
         """An unused name inside ``parent``."""
         return f"{parent}/{uuid.uuid4().hex}"
 
+    @contextmanager
+    def own_folder(self, parent: str, release: bool) -> Iterator[str]:
+        """An unused name inside ``parent``. With ``release``, that folder goes after the block."""
+        name = self.unused(parent)
+        try:
+            yield name
+        finally:
+            if release:
+                self._system.delete(self._hadoop(name), True)
+
     def draft(self) -> str:
         """An unused name under which to prepare a folder for :meth:`swap_in`."""
         return self.unused("drafts")

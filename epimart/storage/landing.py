@@ -2,14 +2,16 @@
 
 A key such as ``vaccination_data/2023-03-07.csv`` is a folder. A source file is stored in it as
 ``file_no=N/first_line=K``: consecutive parts of bounded length, so that many tasks can write one
-very large file.
+very large file. A header is a part of its own, and the name of a part that starts with a byte order
+mark ends in ``.marked``.
 """
 
 import datetime as dt
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from epimart.runtime import cores, local_frame
 from epimart.schemas import columns
 from epimart.sources.text_files import scan_text
 from epimart.storage.files import Folder
+from epimart.tasks.line_files import MARKED, copy_in_parts
 
 log = logging.getLogger(__name__)
 
@@ -33,21 +36,24 @@ class Feed:
     prefix: str
     extension: str
     lines_per_part: int
+    has_header: bool = False
 
     def key(self, day: dt.date) -> str:
         """Where a day's snapshot lies within the landing store."""
         return f"{self.prefix}/{day}.{self.extension}"
 
     def place(self, lines: DataFrame) -> DataFrame:
-        """Add the ``object_key`` of each line and its ``part_no`` within its file."""
+        """Add the ``object_key`` of each line and its ``part_no``, which is null for a header."""
         day = F.col("snapshot_date").cast("string")
         key = F.concat(F.lit(f"{self.prefix}/"), day, F.lit(f".{self.extension}"))
         part_no = F.floor((F.col("line_no") - 1) / self.lines_per_part)
+        if self.has_header:
+            part_no = F.when(F.col("line_no") != 1, part_no)
         return lines.withColumns({"object_key": key, "part_no": part_no})
 
 
 CASE_FEED = Feed("case_data", "ndjson", lines_per_part=60_000)
-VACCINATION_FEED = Feed("vaccination_data", "csv", lines_per_part=1_000_000)
+VACCINATION_FEED = Feed("vaccination_data", "csv", lines_per_part=1_000_000, has_header=True)
 
 
 def land_lines(
@@ -64,7 +70,8 @@ def land_lines(
         return keys
 
     draft = store.draft()
-    _write_parts(lines, store.path(draft))
+    n_parts = sum(rows.count() / feed.lines_per_part for feed, rows in sources.items())
+    _write_parts(lines, store.path(draft), math.ceil(n_parts))
     keys = []
     for name in store.children(draft):
         if name.startswith("object_key="):
@@ -73,6 +80,31 @@ def land_lines(
     return keys
 
 
+def land_files(
+    store: Folder, feed: Feed, files: DataFrame, part_bytes: int = 32 << 20
+) -> tuple[list[str], dict[dt.date, int]]:
+    """Copy downloaded files to their snapshots' keys, each by one task and without a shuffle.
+
+    ``files`` has a ``snapshot_date``, ``file_no`` and ``path`` per file. Returns the keys that were
+    stored, and the number of damaged files of each snapshot that was therefore left as it is.
+    """
+    draft = store.draft()
+    place = F.format_string("/%s/file_no=%s", F.col("snapshot_date").cast("string"), "file_no")
+    copies = files.withColumn("target", F.concat(F.lit(store.uri(draft)), place)).mapInArrow(
+        partial(copy_in_parts, has_header=feed.has_header, part_bytes=part_bytes),
+        "snapshot_date date, n_lines bigint, damaged boolean",
+    )
+    keys, damaged = [], {}
+    by_day = copies.groupBy("snapshot_date").agg(F.sum("n_lines"), F.count_if("damaged"))
+    for day, n_lines, n_damaged in sorted(by_day.collect()):
+        if n_damaged:
+            damaged[day] = n_damaged
+        elif n_lines:
+            keys.append(feed.key(day))
+            store.swap_in(f"{draft}/{day}", keys[-1])
+    return keys, damaged
+
+
 def planned_manifest(sources: Mapping[Feed, DataFrame]) -> DataFrame:
     """Files, lines and bytes that landing the line tables would store under each key."""
     by_file = _with_keys(sources).groupBy("object_key", "snapshot_date", "file_no")
@@ -98,11 +130,13 @@ def stored_manifest(spark: SparkSession, store: Folder, keys: list[str]) -> Data
     )
 
 
-def _write_parts(lines: DataFrame, path: str) -> None:
+def _write_parts(lines: DataFrame, path: str, n_full_parts: int) -> None:
     file = ["object_key", "file_no"]
-    # Several tasks per core, so that hashing seldom gives one task two long parts.
-    parts = lines.repartition(4 * cores(lines), *file, "part_no")
-    first_line = F.first("line_no").over(Window.partitionBy(*file, "part_no").orderBy("line_no"))
+    # More tasks than parts or cores, so that hashing seldom gives one task two long parts.
+    parts = lines.repartition(2 * max(cores(lines), n_full_parts), *file, "part_no")
+    part = Window.partitionBy(*file, "part_no").orderBy("line_no")
+    flag = F.when(F.col("line_text").startswith("\N{BYTE ORDER MARK}"), MARKED).otherwise("")
+    first_line = F.concat(F.first("line_no").over(part).cast("string"), F.first(flag).over(part))
     layout = [*file, "first_line"]
     ordered = parts.withColumn("first_line", first_line).sortWithinPartitions(*layout, "line_no")
     ordered.select(*layout, "line_text").write.partitionBy(*layout).text(path, lineSep="\n")

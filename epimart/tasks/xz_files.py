@@ -2,6 +2,7 @@
 
 import hashlib
 import lzma
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from epimart.tasks.files import Files, partition_name
+from epimart.tasks.line_files import MARKED
 
 CHUNK_BYTES = 1 << 16
 
@@ -35,7 +37,8 @@ def unpack(batches: Batches, schema: pa.Schema, bundle_chunks: int) -> Batches:
     """Decompress the file at each row's ``path`` into its ``target`` folder and describe it.
 
     Content of fewer than ``bundle_chunks`` chunks is held until it has proved intact and then
-    added to the task's bundle. Anything longer is streamed into a file of its own.
+    added to the task's bundle. Anything longer is streamed into a file of its own, and so is
+    content that starts with a byte order mark, which the file's name then records.
     """
     with _Bundles() as files:
         for batch in batches:
@@ -44,19 +47,32 @@ def unpack(batches: Batches, schema: pa.Schema, bundle_chunks: int) -> Batches:
 
 
 def split_lines(batches: Batches) -> Batches:
-    """``url``, ``line_no`` and ``line`` for each ``payload``; a null line marks where it breaks."""
+    """``url``, ``line_no`` and ``line`` of each archive; a null line marks where it breaks.
+
+    An archive is streamed from its ``path`` if the rows have one, and is else their ``payload``.
+    """
+    files = Files()
     for batch in batches:
-        for url, payload in zip(batch["url"], batch["payload"]):
-            n_before = 0
-            for lines in _lines(pa.BufferReader(payload.as_buffer())):
-                yield pa.record_batch(
-                    {
-                        "url": pa.repeat(url, len(lines)),
-                        "line_no": np.arange(len(lines)) + n_before + 1,
-                        "line": pa.array(lines, pa.binary()),
-                    }
-                )
-                n_before += len(lines)
+        if "path" in batch.schema.names:
+            sources = map(files.open, batch["path"].to_pylist())
+        else:
+            sources = (pa.BufferReader(payload.as_buffer()) for payload in batch["payload"])
+        for url, source in zip(batch["url"], sources):
+            with source:
+                yield from _numbered_lines(url, source)
+
+
+def _numbered_lines(url: pa.Scalar, source: pa.NativeFile) -> Batches:
+    n_before = 0
+    for lines in _lines(source):
+        yield pa.record_batch(
+            {
+                "url": pa.repeat(url, len(lines)),
+                "line_no": np.arange(len(lines)) + n_before + 1,
+                "line": pa.array(lines, pa.binary()),
+            }
+        )
+        n_before += len(lines)
 
 
 @dataclass
@@ -109,15 +125,17 @@ def _unpack_one(files: _Bundles, archive: dict, bundle_chunks: int) -> dict:
         with files.open(archive["path"]) as source:
             content = map(summary.add, _decompress(source))
             start = list(islice(content, bundle_chunks))
-            if len(start) < bundle_chunks:
+            is_marked = b"".join(start[: len(BOM_UTF8)]).startswith(BOM_UTF8)
+            if len(start) < bundle_chunks and not is_marked:
                 bundle = files.bundle(archive["target"])
                 bundle.file.writelines([*start, b"\n" * summary.open_line])
                 name, first_line = bundle.name, bundle.n_lines + 1
                 bundle.n_lines += summary.n_lines
             else:
-                name, first_line = f"{_stem(archive['url'])}.ndjson", 1
+                name, first_line = f"{_stem(archive['url'])}{MARKED * is_marked}.ndjson", 1
                 with files.create(archive["target"], name) as file:
                     file.writelines(chain(start, content))
+                    file.write(b"\n" * summary.open_line)
     except lzma.LZMAError:
         return {"status": "damaged"}
     return {

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epimart.plans import audits, ingest
-from epimart.sources.archives import unpack_archives
+from epimart.sources.archives import deal_by_size, unpack_archives
 from epimart.sources.deliveries import Deliveries
 from epimart.storage.files import Folder
 from epimart.storage.warehouse import Warehouse
@@ -78,10 +78,10 @@ def test_archives_are_measured_and_their_lines_written(spark, request, tables, t
 
 def test_large_archives_are_streamed_and_retries_double_nothing(spark, archives_dir, tmp_path):
     store = Folder(spark, str(tmp_path))
-    files = Deliveries(spark, archives_dir).archive_files(store)
     target = F.lit(store.uri(store.create("lines")))
-    manifest = failing_once(unpack_archives(files, target, bundle_below_bytes=200_000))
-    manifest = Warehouse(spark).replace("manifest", manifest)
+    with Deliveries(spark, archives_dir).archive_files(store) as files:
+        manifest = failing_once(unpack_archives(files, target, bundle_below_bytes=200_000))
+        manifest = Warehouse(spark).replace("manifest", manifest)
     assert_traceable(manifest, tmp_path / "lines", archives_dir)
     assert_rows(manifest.where("lines_file NOT LIKE 'part-%'").select("url"), [("long",)])
 
@@ -99,3 +99,19 @@ def test_offending_lines_are_traced_to_their_url(spark, request, tables):
         if (reason := plain.case_offence(line))
     ]
     assert_rows([row[:3] for row in rejects if row.url not in breaks], expected)
+
+
+def test_large_archives_go_to_different_tasks(spark):
+    files = spark.range(200).selectExpr("string(id) AS url", "if(id < 8, 1000, 1) AS stored_bytes")
+    dealt = deal_by_size(files, n_lanes=1).select("url", F.spark_partition_id()).collect()
+    assert len(dealt) == 200 and len({task for url, task in dealt if int(url) < 8}) == 8
+
+
+def test_a_run_releases_only_its_own_copies_and_only_if_asked(spark, archives_dir, tmp_path):
+    def copies_after(release_copies: bool) -> set[Path]:
+        options = {"landing_dir": str(tmp_path), "release_copies": release_copies}
+        assert ingest.unpack_case_archives(spark, archives_dir, **options).count() == len(PAYLOADS)
+        return set(tmp_path.glob("case_archives/**/*.xz"))
+
+    kept = copies_after(release_copies=False)
+    assert len(kept) == len(PAYLOADS) and copies_after(release_copies=True) == kept

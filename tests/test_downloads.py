@@ -1,15 +1,16 @@
 """The jobs also run on raw files as they were downloaded. All files are made up for the tests."""
 
+import gzip
 from pathlib import Path
 
 import pytest
 
 from epimart.cli import main
-from epimart.plans import audits
+from epimart.plans import audits, refresh
 from epimart.sources.deliveries import Deliveries
 from tests import samples
 from tests.compare import assert_rows
-from tests.samples import RUN_DATES, case, dose
+from tests.samples import RUN_DATES, case, dose, write_files
 
 FIRST, TODAY = RUN_DATES[0], RUN_DATES[-1]
 URL = samples.archive_url(1, TODAY)
@@ -25,13 +26,6 @@ Id,Type,Name,NUTS3,Area,All,Male,Female,Density
 '''
 
 
-def write_files(folder: Path, files: dict[str, str | bytes]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-    return str(folder)
-
-
 @pytest.fixture
 def downloads_dir(tmp_path) -> str:
     files = {
@@ -45,13 +39,13 @@ def downloads_dir(tmp_path) -> str:
 
 
 def test_the_command_line_goes_from_downloads_to_sql(spark, downloads_dir, warehouse_dir, capsys):
-    refresh = ["daily_refresh", downloads_dir, "--run-date", str(TODAY)]
-    refresh += ["--warehouse-dir", warehouse_dir]
-    assert main(refresh) == 1
+    command = ["daily_refresh", downloads_dir, "--run-date", str(TODAY)]
+    command += ["--warehouse-dir", warehouse_dir]
+    assert main(command) == 1
     assert main(["status", warehouse_dir]) == 0
     assert "|daily_refresh|failed|districts: 1 rows; at least 401" in capsys.readouterr().out
     limits = "districts_rows=1,cases_rows=1,vaccinations_rows=1"
-    assert main([*refresh, "--thresholds", limits]) == 0
+    assert main([*command, "--thresholds", limits]) == 0
 
     question = """
         SELECT concat_ws('/', name, num_cases, complete_vaccination_count)
@@ -76,3 +70,39 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, tiny_splits):
     lines = Deliveries(spark, write_files(tmp_path, files | {"case_lines/notes.txt": "undated"}))
     expected = [(day, n, text) for day in texts for n, text in enumerate(texts[day], 1)]
     assert_rows(lines.read("case_lines").drop("file_no"), expected)
+
+
+def test_mirrored_archives_are_found_whatever_their_scheme_and_characters(spark, tmp_path):
+    names = {
+        f"http://a.example/{TODAY}.xz": f"a.example/{TODAY}.xz",
+        f"https://b.example/get?file={TODAY}+1.xz": f"b.example/get?file={TODAY}+1.xz",
+        f"https://c.example/F%C3%A4lle%20{TODAY}.xz": f"c.example/Fälle {TODAY}.xz",
+    }
+    files = {f"case_archives/{name}": samples.packed([case(FIRST, "1")]) for name in names.values()}
+    for n, url in enumerate(names):
+        files[f"index_pages/{n}.html"] = samples.page(n, [url])["html"]
+    data_dir = write_files(tmp_path, files)
+    fact = refresh.daily_case_load(spark, data_dir, release_copies=True, strict=True)
+    assert_rows(fact, [(FIRST, 1, 3, 3)])
+    sizes = {url: len(files[f"case_archives/{name}"]) for url, name in names.items()}
+    links = audits.archive_link_audit(spark, data_dir)
+    assert_rows(links, [(url, "available", 1, size) for url, size in sizes.items()])
+    assert audits.archive_line_rejects(spark, data_dir).isEmpty()
+
+
+@pytest.mark.parametrize("suffix, status", [("gz", "damaged_archive"), ("bz2", "error")])
+def test_an_unreadable_file_stops_no_later_date(
+    spark, downloads_dir, warehouse, warehouse_dir, suffix, status
+):
+    first, second = RUN_DATES[1:3]
+    sound = gzip.compress("\n".join(samples.delimited([dose(FIRST, "1", count=4)])).encode())
+    files = {f"{first}.csv.{suffix}": b"damaged on purpose", f"{second}.csv.gz": sound}
+    write_files(Path(downloads_dir, "vaccination_lines"), files)
+    options = {"first_date": first, "last_date": second, "warehouse_dir": warehouse_dir}
+    report = refresh.snapshot_backfill(spark, downloads_dir, **options)
+    assert_rows(
+        report.where("lane = 'vaccinations'").drop("lane"),
+        [(first, status, None, None, None), (second, "ok", 1, 4, second)],
+    )
+    assert warehouse.note("vaccinations.backfill")[str(first)]["status"] == status
+    assert_rows(warehouse.read("vaccinations"), [(FIRST, 1, None, 4, None)])

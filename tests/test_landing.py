@@ -9,9 +9,9 @@ import pytest
 
 from epimart.plans import ingest
 from epimart.sources.deliveries import Deliveries
-from epimart.sources.text_files import read_lines_after_header
+from epimart.sources.text_files import read_lines
 from epimart.storage.files import Folder
-from epimart.storage.landing import VACCINATION_FEED, land_lines
+from epimart.storage.landing import VACCINATION_FEED, land_files, land_lines
 from tests import plain, samples
 from tests.compare import assert_rows
 
@@ -71,9 +71,31 @@ def test_a_long_file_is_cut_into_parts_with_one_header(spark, deliver, tmp_path,
     source = Deliveries(spark, data_dir).read("vaccination_lines")
     feed = replace(VACCINATION_FEED, lines_per_part=100)
     (key,) = land_lines(Folder(spark, str(tmp_path)), {feed: source})
-    assert len(list(tmp_path.glob(f"{key}/*/first_line=*"))) == 3
+    assert len(list(tmp_path.glob(f"{key}/*/first_line=*"))) == 4
     assert stored_file(tmp_path, key).decode().splitlines() == lines
-    assert_rows(read_lines_after_header(spark, str(tmp_path / key)), zip(lines[1:]))
+    assert_rows(read_lines(spark, str(tmp_path / key), skip_headers=True), zip(lines[1:]))
+
+
+def test_a_downloaded_file_is_copied_in_parts(spark, tmp_path):
+    lines = ["", *(f"line {n}\r" * (n % 7) for n in range(250))]
+    name, store = f"vaccination_lines/{FIRST}.csv", tmp_path / "landing"
+    deliveries = Deliveries(spark, samples.write_files(tmp_path, {name: "\n".join(lines)}))
+    files = deliveries.files_of("vaccination_lines", [FIRST, SECOND])
+    (key,), damaged = land_files(Folder(spark, str(store)), VACCINATION_FEED, files, 3000)
+    assert not damaged and len(list(store.glob(f"{key}/*/first_line=*"))) == 4
+    assert stored_file(store, key, files.first().file_no).decode() == "\n".join([*lines, ""])
+    assert_rows(read_lines(spark, str(store / key), skip_headers=True), zip(lines[1:]))
+
+
+def test_more_lines_are_landed_by_more_tasks(spark, deliver, tmp_path):
+    def n_tasks(n_lines: int) -> int:
+        data_dir = deliver(vaccination_lines=samples.text_file(FIRST, ["line"] * n_lines))
+        source = Deliveries(spark, data_dir).read("vaccination_lines")
+        feed = replace(VACCINATION_FEED, lines_per_part=2)
+        (key,) = land_lines(Folder(spark, str(tmp_path)), {feed: source})
+        return len({part.name[:10] for part in tmp_path.glob(f"{key}/*/*/part-*")})
+
+    assert n_tasks(8) <= 5 and n_tasks(60) > 4 * spark.sparkContext.defaultParallelism
 
 
 def test_only_line_one_is_a_header(spark, deliver):

@@ -1,14 +1,20 @@
 """The properties of the physical plans on which behaviour at scale depends."""
 
+import lzma
+import random
 import re
+from unittest import mock
 
 import pytest
 
 from epimart.operators.facts import cases_fact
 from epimart.operators.feed_audits import offending_case_lines
-from epimart.plans import audits, history, reports
+from epimart.plans import audits, history, ingest, reports
+from epimart.sources.archives import archive_lines
 from epimart.sources.case_lines import parse_case_lines
 from epimart.sources.deliveries import Deliveries
+from epimart.storage.warehouse import Warehouse
+from tests.compare import rows_of
 from tests.samples import RUN_DATES
 
 # The JVM leaves longer methods to its interpreter.
@@ -73,3 +79,20 @@ def test_a_line_is_parsed_once_by_code_that_the_jvm_compiles(spark, small_dir, e
     assert plan.count("from_json(") == 1 and "Python" not in plan
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert max(map(int, sizes)) < _LARGEST_COMPILED_METHOD
+
+
+def test_the_vaccination_load_needs_no_python(spark, small_dir, explain):
+    with mock.patch.object(Warehouse, "write", autospec=True, side_effect=Warehouse.write) as write:
+        ingest.load_staging_vaccinations(spark, small_dir)
+    plan = explain(write.call_args.args[2])
+    assert "Scan text" in plan and not re.search("Python|Arrow", plan)
+
+
+def test_only_the_lines_of_large_archives_are_shuffled(spark, deliver):
+    noise = random.Random(1).randbytes(5000).hex().encode()
+    contents = {"small": b"line\n" * 1000, "large": b"line\n" * 29 + noise}
+    rows = [{"url": url, "payload": lzma.compress(content)} for url, content in contents.items()]
+    archives = Deliveries(spark, deliver(case_archives=rows)).archives()
+    lines = archive_lines(archives, large_from_bytes=4000)
+    assert sorted(lines.collect()) == sorted(rows_of(archive_lines(archives)))
+    assert max(shuffled_rows(lines._jdf.queryExecution().executedPlan())) == 30
