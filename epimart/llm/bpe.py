@@ -1,11 +1,12 @@
 """Byte-level BPE as column functions: encoding, decoding, appending and re-encoding after edits.
 
 Ids are held in a binary column as little-endian unsigned 32-bit integers, the form in which
-trainers map them into memory. All four functions run in the scan, without a shuffle. The encoder
+trainers map them into memory. All functions run in the scan, without a shuffle. The encoder
 finds each byte prefix's one valid last token, which takes linear time even for a word of megabytes.
 """
 
 import base64
+from collections.abc import Callable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -14,8 +15,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.llm.frames import as_bytes
-from epimart.llm.tasks.prefix_bpe import decode, encoder, reencode
-from epimart.llm.tasks.word_cache import PerWorker
+from epimart.llm.tasks.arrays import chunks
+from epimart.llm.tasks.prefix_bpe import decode, encoder, reencode, round_trip
+from epimart.llm.tasks.word_cache import CHUNK_BYTES, PerWorker
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,12 +44,17 @@ class BytePairCodec:
     def encode(self, text: Column) -> Column:
         """The packed ids of a text."""
         words = self._encoder
-        return F.arrow_udf(lambda texts: words.get().encode(texts), "binary")(as_bytes(text))
+        return _streamed(lambda texts: words.get().encode(texts), "binary", text)
 
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for."""
         tokens = self._tokens
-        return F.arrow_udf(lambda packed: decode(packed, tokens.value), "binary")(as_bytes(ids))
+        return _streamed(lambda packed: decode(packed, tokens.value), "binary", ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, in one Python pass."""
+        words, tokens, kind = self._encoder, self._tokens, "ids binary, decoded binary"
+        return _streamed(lambda texts: round_trip(texts, words.get(), tokens.value), kind, text)
 
     def reencode(self, ids: Column, edited: Column) -> Column:
         """The same as ``encode(edited)``, but reusing the ``ids`` of an earlier version.
@@ -63,3 +70,12 @@ class BytePairCodec:
     def append(self, ids: Column, more: Column) -> Column:
         """The ids of an encoded text followed by ``more``; tokens may merge across the seam."""
         return self.reencode(ids, F.concat(self.decode(ids), as_bytes(more)))
+
+
+def _streamed(work: Callable[[pa.Array], pa.Array], kind: str, column: Column) -> Column:
+    """``work`` on a column, handing back each chunk's result instead of holding a whole batch's."""
+
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (work(chunk) for batch in batches for chunk in chunks(batch, CHUNK_BYTES))
+
+    return F.arrow_udf(results, kind)(as_bytes(column))

@@ -10,7 +10,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.functions.frames import with_computed
 from epimart.llm.bpe import BytePairCodec, read_ranks
 from epimart.llm.exact_dedup import content_of, mark_exact_duplicates
 from epimart.llm.frames import text_or_empty
@@ -77,12 +76,12 @@ def token_round_trip(
 ) -> DataFrame:
     """Every document's number of byte-pair tokens, and digests of its ids and of their decoding."""
     codec = BytePairCodec(spark, read_ranks(_tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return with_computed(docs, ids=codec.encode(F.col("text"))).select(
+    both = codec.round_trip(F.col("text"))
+    return read_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        (F.octet_length(both["ids"]) / 4).cast("long").alias("n_tokens"),
+        F.sha2(both["ids"], 256).alias("ids_sha256"),
+        F.sha2(both["decoded"], 256).alias("decoded_sha256"),
     )
 
 

@@ -23,7 +23,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _NO_RANK = 1 << 32
 _LAST_LATIN_LEAD_BYTE = 0xCB
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 17
 
 
 class Vocabulary:
@@ -134,6 +134,12 @@ def decode(ids: pa.Array, tokens: pa.Array) -> pa.Array:
     return arrays.by_chunks(of_chunk, ids).cast(pa.binary())
 
 
+def round_trip(texts: pa.Array, words: WordCache, tokens: pa.Array) -> pa.StructArray:
+    """The packed ``ids`` of each text, and the bytes ``decoded`` from them."""
+    ids = words.encode(texts)
+    return pa.StructArray.from_arrays([ids, decode(ids, tokens)], ["ids", "decoded"])
+
+
 def reencode(ids: pa.Array, texts: pa.Array, words: WordCache, tokens: pa.Array) -> pa.Array:
     """The ids of edited ``texts``; outside the words that differ, their earlier ``ids`` are kept."""
     heads, middles, tails = [], [], []

@@ -9,9 +9,8 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from epimart.llm.tasks import arrays
-from epimart.llm.tasks.word_cache import ID, PerWorker, WordCache
+from epimart.llm.tasks.word_cache import CHUNK_BYTES, ID, PerWorker, WordCache
 
-_CHUNK_BYTES = 4 << 20
 _CALL_BYTES = 1 << 15
 
 
@@ -41,7 +40,7 @@ def cut(batches: arrays.Batches, encode: PerWorker, capacity: int, end_id: int)
     """The pieces of each ``text``; all but the first of a document are full."""
     for batch in batches:
         n_done = 0
-        for texts in arrays.chunks(batch["text"], _CHUNK_BYTES):
+        for texts in arrays.chunks(batch["text"], CHUNK_BYTES):
             packed, offsets = arrays.flat_bytes(encode.get()(texts))
             ids = np.insert(packed.view(ID), offsets[1:] // ID.itemsize, end_id)
             n_ids = np.diff(offsets) // ID.itemsize + 1

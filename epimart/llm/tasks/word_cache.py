@@ -12,9 +12,10 @@ from pyspark import SparkContext, cloudpickle
 from epimart.llm.tasks import arrays
 
 ID = np.dtype("<u4")
+# Long enough that most words of a chunk are repeats.
+CHUNK_BYTES = 2 << 20
 
-_CHUNK_BYTES = 4 << 20
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 24 << 20
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
@@ -51,7 +52,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        return arrays.by_chunks(self._encode_chunk, texts, _CHUNK_BYTES).cast(pa.binary())
+        return arrays.by_chunks(self._encode_chunk, texts, CHUNK_BYTES).cast(pa.binary())
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(texts)
@@ -63,12 +64,11 @@ class WordCache:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         wanted = wanted_at >= 0
-        source = np.full(len(words), -1)
-        source[wanted_at[wanted]] = np.flatnonzero(wanted)
-        new = np.flatnonzero(source < 0)
-        source[new] = len(self._words) + np.arange(len(new))
-        fresh = self._encode_words(words.take(new)).cast(pa.large_binary())
-        ids = pa.concat_arrays([self._ids, fresh]).take(source)
+        is_new = np.ones(len(words), bool)
+        is_new[wanted_at[wanted]] = False
+        fresh = self._encode_words(words.filter(is_new)).cast(pa.large_binary())
+        places = np.concatenate([wanted_at[wanted], np.flatnonzero(is_new)])
+        ids = pa.concat_arrays([self._ids.filter(wanted), fresh]).take(np.argsort(places))
 
         self._words = pa.concat_arrays([words, self._words.filter(~wanted)])
         self._ids = pa.concat_arrays([ids, self._ids.filter(~wanted)])
