@@ -20,6 +20,7 @@ from epimart.llm.near_dedup import near_duplicate_groups
 from epimart.llm.packing import cut_pieces, place_pieces
 from epimart.llm.quality import fit_quality_model, score_quality
 from epimart.llm.tasks.superminhash import Similarity
+from epimart.runtime import cores, n_splits
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -28,8 +29,14 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the folder, be it a file or a directory."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    """One table of the folder, be it a file or a directory.
+
+    A small table in a file or two may be a single row group, which only one task could read. It is
+    dealt out to all cores; a table that fills the cluster by itself is never shuffled here.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    is_narrow = n_splits(rows) <= cores(rows) and 2 * len(rows.inputFiles()) <= cores(rows)
+    return rows.repartition(cores(rows)) if is_narrow else rows
 
 
 def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +61,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of those with the same text stays, and how many they are."""
-    marked = mark_exact_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    marked = mark_exact_duplicates(docs.select("doc_id", "text"))
     digest = F.sha2(content_of(text_or_empty()), 256).alias("text_sha256")
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 

@@ -75,11 +75,16 @@ def test_without_examples_no_language_is_known(spark):
     assert identify_language(nothing, blank).isEmpty()
 
 
-def test_held_out_documents_are_identified_without_a_shuffle(spark, medium_dir):
+def test_a_table_that_fills_the_cores_is_scored_without_a_shuffle(spark, tmp_path):
+    frame(spark, TRAINING, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
+    for query in (queries.languages, queries.token_round_trip):
+        assert "Exchange" not in plan_of(query(spark, str(tmp_path)))
+
+
+def test_held_out_documents_are_identified(spark, medium_dir):
     truth = {row["doc_id"]: row["lang"] for row in plain.table(medium_dir, "documents")}
-    result = queries.languages(spark, medium_dir)
-    rows = result.collect()
-    assert len(rows) == len(truth) and "Exchange" not in plan_of(result)
+    rows = queries.languages(spark, medium_dir).collect()
+    assert len(rows) == len(truth)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
