@@ -27,7 +27,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairCodec:
-    """Gives the ids that tiktoken gives for ``ranks`` and the GPT-2 pattern, with no special tokens.
+    """Gives tiktoken's ids for ``ranks`` and the GPT-2 split pattern, without special tokens.
 
     Null texts and null ids count as empty. Bytes that are not valid UTF-8 are encoded as they are,
     so decoding always restores a text exactly. Ids from another vocabulary fail the job.

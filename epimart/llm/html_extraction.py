@@ -55,4 +55,5 @@ def extract_main_text(
         lambda group: strip_boilerplate(group, rule),
         extended(parsed.select("page").schema, text="string", **counts),
     )
-    return stripped.select("page.*", "text", F.length("text").cast("long").alias("n_chars"), *counts)
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return stripped.select("page.*", "text", n_chars, *counts)

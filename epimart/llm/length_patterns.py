@@ -20,8 +20,8 @@ def packing_plan(histogram: np.ndarray) -> Plan:
     """Patterns and their repeat counts that hold exactly ``histogram[n]`` pieces of each length n.
 
     The capacity is the histogram's last index. A pattern counts the pieces of each length in one
-    sequence. Patterns that fill a sequence with up to three pieces are fitted and rounded; what they
-    leave over is packed best-fit, longest first, with any number of pieces to a sequence.
+    sequence. Patterns that fill a sequence with up to three pieces are fitted and rounded; what
+    they leave over is packed best-fit, longest first, with any number of pieces to a sequence.
     """
     patterns = full_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)

@@ -232,7 +232,7 @@ def _mismatches(n_ranks: int) -> Column:
 
 
 def _mixed_groups(members: DataFrame) -> DataFrame:
-    """Each group with several sides: its ``majority`` side, the weight ``inside`` and ``outside``."""
+    """Groups with several sides: the ``majority``, and the weight ``inside`` and ``outside``."""
     return (
         members.groupBy("group", "side")
         .agg(F.sum("weight").alias("weight"))

@@ -1,4 +1,4 @@
-"""One bucket of the digest index: a cuckoo filter (Fan et al., 2014) and the keys stored behind it."""
+"""One bucket of the digest index: a cuckoo filter (Fan et al., 2014) and its stored keys."""
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ class CuckooFilter:
         return not len(prints)
 
     def delete(self, digests: np.ndarray) -> None:
-        """Remove digests that were inserted; others that share a fingerprint keep their own copy."""
+        """Remove digests that were inserted; others with the same fingerprint keep theirs."""
         prints, rows = self._place(digests)
         while len(prints):
             rows = np.where(self._holds(rows, prints), rows, self._other(rows, prints))

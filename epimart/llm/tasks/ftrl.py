@@ -85,7 +85,8 @@ class Ftrl:
         (z, n), weights = state, self.weights(state)
         gradient = (_logistic(weights @ values) - label) * values
         grown = n + gradient**2
-        return np.array([z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights, grown])
+        pull = (np.sqrt(grown) - np.sqrt(n)) / self.alpha
+        return np.array([z + gradient - pull * weights, grown])
 
 
 def learn(

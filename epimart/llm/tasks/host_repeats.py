@@ -21,8 +21,8 @@ class Boilerplate:
     A repeat is a substring of at least ``min_tokens`` tokens that distinct pages share. A block is
     boilerplate if repeats cover ``covered_share`` of it and of all blocks in its slot; so a passage
     that two articles quote stays. A marked article needs more evidence, and at least ``min_pages``:
-    the block must be repeated on ``sitewide_share`` of the pages, or be no heading and lie in a slot
-    that is filled that often.
+    the block must be repeated on ``sitewide_share`` of the pages, or be no heading and lie in a
+    slot that is filled that often.
     """
 
     min_tokens: int = 8
@@ -133,8 +133,8 @@ def _around_headline(places: Place, sizes: np.ndarray) -> np.ndarray | bool:
 
     prose = sizes * (places.heading == 0)
     outward = np.argsort(-shared_depth)
-    depth = shared_depth[outward[(prose[outward].cumsum() >= _ARTICLE_SHARE * prose.sum()).argmax()]]
-    inside = shared_depth >= depth
+    is_enough = prose[outward].cumsum() >= _ARTICLE_SHARE * prose.sum()
+    inside = shared_depth >= shared_depth[outward[is_enough.argmax()]]
     if not prose[~inside].any():
         return inside
     goes_on = (prose > 0) & np.isin(places.slot, places.slot[inside & (prose > 0)])

@@ -80,7 +80,7 @@ class Place(NamedTuple):
 
 @dataclass
 class Page:
-    """A page's blocks in order, and the name and raw attributes of its tags that refer elsewhere."""
+    """A page's blocks in order, and the name and raw attributes of its link and meta tags."""
 
     texts: list[str] = field(default_factory=list)
     places: list[Place] = field(default_factory=list)
@@ -91,8 +91,8 @@ class Page:
 def parse(html: str) -> Page:
     """A page whose blocks have their character references decoded and their white space collapsed.
 
-    Some sites wrap everything in a form, or in a class such as "sidebar-left". An element that holds
-    the headline and most of the text is therefore not taken for furniture.
+    Some sites wrap everything in a form, or in a class such as "sidebar-left". An element that
+    holds the headline and most of the text is therefore not taken for furniture.
     """
     reader = _Reader(wrapper_at=None)
     reader.read(html)
@@ -188,7 +188,8 @@ class _Reader:
             zone = outer.zone
         elif opens_furniture:
             self._furniture_at = at
-        slot, depth = zlib.crc32(label, outer.slot) >> 1, outer.depth + (not self._n_open["article"])
+        slot = zlib.crc32(label, outer.slot) >> 1
+        depth = outer.depth if self._n_open["article"] else outer.depth + 1
         return _Element(name, name, slot, zone, depth, muted, in_link)
 
     def _close(self, name: str) -> None:
@@ -210,8 +211,8 @@ class _Reader:
                 self.furniture_chars[self._furniture_at] += len(text) * (not heading)
                 if heading == 1:
                     self.headlined.add(self._furniture_at)
-            elif zone == PLAIN and self._only_links and heading != 1 and any(map(str.isalnum, text)):
-                zone = FURNITURE
+            elif zone == PLAIN and self._only_links and heading != 1:
+                zone = FURNITURE if any(map(str.isalnum, text)) else PLAIN
             self.page.texts.append(text)
             self.page.places.append(Place(inner.slot, zone, self._shared_depth, heading))
             self._shared_depth = inner.depth

@@ -1,4 +1,4 @@
-"""What a captured HTTP response holds: its status, headers, digests, and its page's text and links."""
+"""What a captured HTTP response holds: status, headers, digests, and a page's text and links."""
 
 import base64
 import hashlib

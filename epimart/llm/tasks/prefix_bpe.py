@@ -141,7 +141,7 @@ def round_trip(texts: pa.Array, words: WordCache, tokens: pa.Array) -> pa.Struct
 
 
 def reencode(ids: pa.Array, texts: pa.Array, words: WordCache, tokens: pa.Array) -> pa.Array:
-    """The ids of edited ``texts``; outside the words that differ, their earlier ``ids`` are kept."""
+    """The ids of edited ``texts``; outside the changed words, the earlier ``ids`` are kept."""
     heads, middles, tails = [], [], []
     for packed, text in zip(ids.to_pylist(), texts.to_pylist()):
         old_ids, new = np.frombuffer(packed, ID), np.frombuffer(text, np.uint8)

@@ -76,7 +76,7 @@ def normal_equations(
     columns, sums = unit_columns(landmarks), None
     for batch in batches:
         kernel, _ = spectrum.products(batch["text"], columns)
-        targets = np.array(batch["lang"].to_pylist(), object)[:, None] == np.array(languages, object)
+        targets = np.eye(len(languages))[list(map(languages.index, batch["lang"].to_pylist()))]
         share = kernel.T @ np.hstack([kernel, targets])
         sums = share if sums is None else sums + share
     if sums is not None:

@@ -19,8 +19,8 @@ class Similarity:
     """When two texts are near copies, and how hard to look for them.
 
     They are if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at
-    least ``percent``. Signatures have ``n_ranks`` positions, a multiple of 64 up to 256. Banding and
-    screening each miss a pair right at the threshold with a chance of at most ``miss_rate``.
+    least ``percent``. Signatures have ``n_ranks`` positions, a multiple of 64 up to 256. Banding
+    and screening each miss a pair right at the threshold with a chance of at most ``miss_rate``.
     """
 
     shingle_words: int = 5
@@ -77,8 +77,8 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, n_ranks: int) -> np.nd
     """The SuperMinHash signature of each set, as one row of fixed-point values.
 
     Every element shuffles the positions by its own hash, and bids ``j`` plus a random fraction for
-    the position that it ranks ``j``-th; the lowest bid wins. All sets take each step together. A set
-    stops once all its positions have a bid, since no later one can be lower.
+    the position that it ranks ``j``-th; the lowest bid wins. All sets take each step together. A
+    set stops once all its positions have a bid, since no later one can be lower.
     """
     sizes = np.diff(offsets)
     signature = np.full((len(sizes), n_ranks), _UNSET)

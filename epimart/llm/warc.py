@@ -125,7 +125,7 @@ def derive_records(records: DataFrame) -> DataFrame:
         "Content-Length": F.octet_length("block").cast("string"),
     }
     derived = sources.select("source_id", "uri", "date", "digest", fan_out(metadata, conversion))
-    return derived.where(F.isnotnull("block")).select(header_list(headers).alias("headers"), "block")
+    return derived.dropna(subset="block").select(header_list(headers).alias("headers"), "block")
 
 
 def write_records(records: DataFrame, location: str, level: int = 1) -> DataFrame:
@@ -133,15 +133,17 @@ def write_records(records: DataFrame, location: str, level: int = 1) -> DataFram
 
     Each task writes metadata records to a ``.warc.wat.gz`` file, conversions to a ``.warc.wet.gz``
     and others to a ``.warc.gz``, at the given gzip ``level``. A record can be read by itself from
-    the index's ``file``, ``offset`` and ``length``. Its Content-Length is set from its block, a null
-    block is empty, and line breaks in a header become spaces. Rows without headers are no records.
+    the index's ``file``, ``offset`` and ``length``. Its Content-Length is set from its block, a
+    null block is empty, and line breaks in a header become spaces. Rows without headers are no
+    records.
     """
     folder = Folder(records.sparkSession, location)
     if folder.exists("."):
         raise FileExistsError(f"{location} exists, and files of an earlier run might stay in it")
 
     def line(field: Column) -> Column:
-        return F.regexp_replace(F.concat(field["name"], F.lit(": "), field["value"]), r"[\r\n]", " ")
+        text = F.concat(field["name"], F.lit(": "), field["value"])
+        return F.regexp_replace(text, r"[\r\n]", " ")
 
     block = as_bytes(F.col("block"))
     given = F.filter("headers", lambda field: F.lower(field["name"]) != "content-length")
@@ -157,7 +159,8 @@ def write_records(records: DataFrame, location: str, level: int = 1) -> DataFram
     )
     task = partial(warc_files.write, folder=folder.uri(folder.create(".")), level=level)
     entry_type = serialized.schema["entry"].dataType.simpleString()
-    index = serialized.mapInArrow(task, f"entry {entry_type}, file string, offset long, length long")
+    schema = f"entry {entry_type}, file string, offset long, length long"
+    index = serialized.mapInArrow(task, schema)
     return materialize(index.select("entry.*", "file", "offset", "length"))
 
 
@@ -175,10 +178,11 @@ def _envelope() -> Column:
         "block_digest": http["block_digest"],
         "payload_digest": http["payload_digest"],
     }
+    page = F.struct("http.title", "http.metas", "http.links")
     parts = {
         "source": F.struct(*named(source)),
         "http": F.when(F.isnotnull(http["status"]), F.struct("http.status", "http.headers")),
-        "html": F.when(F.isnotnull(http["links"]), F.struct("http.title", "http.metas", "http.links")),
+        "html": F.when(F.isnotnull(http["links"]), page),
         "error": http["error"],
     }
     return F.struct(*named(parts))

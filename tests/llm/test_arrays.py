@@ -29,5 +29,6 @@ def test_chunks_cover_all_rows_and_keep_long_texts_whole():
 
 
 def test_a_group_may_span_batches():
-    batches = (pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2, 3]))
-    assert [group["key"].to_pylist() for group in arrays.groups(batches, "key")] == [[1], [2, 2], [3]]
+    rows = pa.record_batch({"key": [1, 2, 2, 3]})
+    groups = arrays.groups([rows[:2], rows[:0], rows[2:]], "key")
+    assert [group["key"].to_pylist() for group in groups] == [[1], [2, 2], [3]]

@@ -19,8 +19,8 @@ def numbered(start: int, stop: int) -> str:
 
 
 def test_peeling_recovers_every_difference_by_retrying_larger():
-    draw = random.Random(1)
-    sides = [[draw.sample(range(-150, 150), draw.randrange(n + 1)) for n in range(300)] for _ in "ab"]
+    draw, digests = random.Random(1), range(-150, 150)
+    sides = [[draw.sample(digests, draw.randrange(n + 1)) for n in range(300)] for _ in "ab"]
     found = reconcile(*(pa.array(side, pa.list_(pa.int64())) for side in sides), 3).to_pylist()
     for row, old, new in zip(found, *sides):
         assert (row["removed"], row["added"]) == (sorted({*old} - {*new}), sorted({*new} - {*old}))

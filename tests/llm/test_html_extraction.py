@@ -50,7 +50,7 @@ def test_repeats_alone_remove_a_template(spark, shard_bytes):
 def test_a_template_is_only_learned_from_distinct_pages_of_the_same_host(spark):
     pages = [(1, "http://a.example/", unmarked("x")), (2, "http://b.example/", unmarked("y"))]
     pages.append((3, "https://user@A.example:80/copy", unmarked("x")))
-    assert {row.n_repeated for row in extract_main_text(frame(spark, pages, PAGES)).collect()} == {0}
+    assert_rows(extract_main_text(frame(spark, pages, PAGES)).select("n_repeated"), [(0,)] * 3)
 
 
 def test_quoted_passages_and_versions_of_one_article_stay(spark):

@@ -65,7 +65,8 @@ def test_stopping_early_does_not_change_a_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_minhashes():
     elements, offsets = arrays.salts(2000 * 40).reshape(2000, 40), 30 * np.arange(2001)
-    one, other = (signatures(part.ravel(), offsets, 64) for part in (elements[:, :30], elements[:, 10:]))
+    overlapping = elements[:, :30], elements[:, 10:]
+    one, other = (signatures(sets.ravel(), offsets, 64) for sets in overlapping)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * (0.5 * 0.5 / 64)

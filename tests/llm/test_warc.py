@@ -16,7 +16,8 @@ from tests.faults import failing_once
 from tests.llm.corpus import frame, prose
 
 RECORDS = "headers array<struct<name: string, value: string>>, block binary"
-PAGE = """<title>Caf&eacute;</title><meta name=author content="A. N."><script>x="<a href=no>"</script>
+PAGE = """<title>Caf&eacute;</title><meta name=author content="A. N.">
+<script>x="<a href=no>"</script>
 <nav><a href="/?a=1&amp;b=2">Menü</a></nav><p>First  line<p>Second <img src='i.png'>"""
 TEXT = "Menü\nFirst line\nSecond"
 
@@ -106,11 +107,11 @@ def test_odd_rows_have_defined_results(spark):
         response("empty", http(b"", plain)),
         *[response(None, http(prose(1, 200_000).encode(), plain))] * 2,
     ]
-    found = [
-        (headers["WARC-Refers-To"][:10], "error" in json.loads(block) if is_json else block.decode())
-        for headers, block in derived(spark, records)
-        for is_json in [headers["WARC-Type"] == "metadata"]
-    ]
+    found = []
+    for headers, block in derived(spark, records):
+        is_text = headers["WARC-Type"] == "conversion"
+        outcome = block.decode() if is_text else "error" in json.loads(block)
+        found.append((headers["WARC-Refers-To"][:10], outcome))
     expected = [("null", True), ("image", False), ("broken", True), ("empty", False), ("empty", "")]
     assert_rows(found, expected + [("<urn:uuid:", False), ("<urn:uuid:", prose(1, 200_000))] * 2)
 
