@@ -7,6 +7,9 @@ checked against the markup, because comments and adverts can be unique too, and
 only one page.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,11 @@ def extract_main_text(
     A host with more than ``shard_bytes`` of html is dealt into random shards of about that size,
     each of which still shows the host's template. Pages without a host form one host.
     """
+
+    # A shard is one batch. Only very many repeats of a whole row can make it longer.
+    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (strip_boilerplate(batch, rule) for batch in batches)
+
     sizes = pages.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.ceil(F.sum(F.octet_length(as_bytes(F.col("html"))) + 256) / shard_bytes).alias("n_shards")
     )
@@ -51,9 +59,7 @@ def extract_main_text(
         "page", "blocks.*", F.xxhash64("host", shard).alias("shard")
     )
     counts = dict.fromkeys(["n_blocks", "n_repeated", "n_marked"], "bigint")
-    stripped = sharded.groupBy("shard").applyInArrow(
-        lambda group: strip_boilerplate(group, rule),
-        extended(parsed.select("page").schema, text="string", **counts),
-    )
+    schema = extended(parsed.select("page").schema, text="string", **counts)
+    stripped = sharded.groupBy("shard").applyInArrow(strip, schema)
     n_chars = F.length("text").cast("long").alias("n_chars")
     return stripped.select("page.*", "text", n_chars, *counts)

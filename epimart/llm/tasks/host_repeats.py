@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from epimart.llm.tasks import arrays
-from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, PLAIN, Place
+from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, Place
 
-# The least share of a page's unique text that the element around its headline must hold.
+# The least share of a page's unique text that an element must hold to be taken for its article.
 _ARTICLE_SHARE = 1 / 3
 
 
@@ -59,21 +59,19 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     return support
 
 
-def strip_boilerplate(pages: pa.Table, rule: Boilerplate) -> pa.Table:
+def strip_boilerplate(pages: pa.RecordBatch, rule: Boilerplate) -> pa.RecordBatch:
     """Reduce the blocks of one host's pages to their unique runs, and those to the article."""
-    fields = pc.list_flatten(pages["places"]).combine_chunks().flatten()
-    places = Place(*(values.to_numpy() for values in fields))
-    n_blocks = pc.list_value_length(pages["places"]).to_numpy()
-    texts = pc.list_flatten(pc.split_pattern(pages["text"].filter(n_blocks > 0), "\n"))
-    texts, by_page = texts.combine_chunks(), arrays.offsets_of(n_blocks)
+    # Here each field of a place is an array, with an entry for every block.
+    places = Place(*(values.to_numpy() for values in pages["places"].flatten().flatten()))
+    n_blocks = pages["places"].value_lengths().to_numpy()
+    texts = pc.split_pattern(pages["text"].filter(n_blocks > 0), "\n").flatten()
+    sizes, by_page = pc.binary_length(texts).to_numpy(), arrays.offsets_of(n_blocks)
 
     repeated = _repeated_blocks(texts, places, n_blocks, rule)
-    has_article = arrays.segment_sums(~repeated & (places.zone == ARTICLE), by_page) > 0
-    kept = ~repeated & (places.zone == np.where(has_article, ARTICLE, PLAIN).repeat(n_blocks))
-    sizes = pc.binary_length(texts).to_numpy() * kept
+    kept = ~repeated & (places.zone != FURNITURE)
     for own in starmap(slice, pairwise(by_page)):
-        kept[own] &= _around_headline(Place(*(values[own] for values in places)), sizes[own])
-    return pa.table(
+        kept[own] = _article(Place(*(values[own] for values in places)), sizes[own] * kept[own])
+    return pa.record_batch(
         {
             "page": pages["page"],
             "text": _joined(texts, kept, by_page),
@@ -117,16 +115,28 @@ def _repeated_blocks(
     return repeated & ~is_content if are_versions else repeated
 
 
-def _around_headline(places: Place, sizes: np.ndarray) -> np.ndarray | bool:
-    """Which blocks of a page lie in the smallest element with its headline and enough of its text.
+def _article(places: Place, sizes: np.ndarray) -> np.ndarray:
+    """Which blocks of one page are its article; ``sizes`` is 0 for those that are gone already.
 
-    ``sizes`` is 0 for blocks that are gone. Unmarked comments and teasers lie outside that element.
-    It grows to take in text that goes on in the same slots. Without a headline, it is the page.
+    The headline is the first of the highest headings, a marked one if there is a choice. A marked
+    article counts if it holds that or a good share of the text; else it is only a teaser.
     """
-    headings = np.flatnonzero((places.heading > 0) & (sizes > 0))
+    kept, is_marked = sizes > 0, (sizes > 0) & (places.zone == ARTICLE)
+    headings = np.flatnonzero(kept & (places.heading > 0))
     if not len(headings):
-        return True
-    headline = headings[places.heading[headings].argmin()]
+        return is_marked if is_marked.any() else kept
+    headline = headings[(2 * places.heading - is_marked)[headings].argmin()]
+    if is_marked[headline] or sizes[is_marked].sum() >= _ARTICLE_SHARE * sizes.sum():
+        kept = is_marked
+        kept[headline] |= places.heading[headline] == 1
+    return kept & _around(headline, places, sizes * kept) if kept[headline] else kept
+
+
+def _around(headline: int, places: Place, sizes: np.ndarray) -> np.ndarray:
+    """Which blocks lie in the smallest element that holds the headline and enough of the text.
+
+    Unmarked comments lie outside it. It grows to take in text that goes on in the same slots.
+    """
     before = np.minimum.accumulate(places.depth[headline:0:-1])[::-1]
     after = np.minimum.accumulate(places.depth[headline + 1 :])
     shared_depth = np.concatenate([before, [places.depth.max()], after])

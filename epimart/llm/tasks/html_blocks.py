@@ -38,7 +38,8 @@ _FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply
     share sharing sidebar signup social sponsor sponsored subscribe topbar""".split()
 )
-_ARTICLE_CLASS = re.compile(r"(?:article|entry|post|story)[-_]*(?:body|content|text)")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_ARTICLE_CLASS = re.compile(f"(?:{'|'.join(_ARTICLE_WORDS)})[-_]*(?:body|content|text)")
 # Such classes describe an element's layout or topic, as in "has-sidebar" and "tag-cookies".
 _DESCRIPTIVE_CLASS = re.compile(r"(?:has|with|no|tag|category)[-_]")
 
@@ -211,13 +212,19 @@ class _Reader:
                 self.furniture_chars[self._furniture_at] += len(text) * (not heading)
                 if heading == 1:
                     self.headlined.add(self._furniture_at)
-            elif zone == PLAIN and self._only_links and heading != 1:
-                zone = FURNITURE if any(map(str.isalnum, text)) else PLAIN
+            elif self._is_menu_entry(text):
+                zone = FURNITURE
             self.page.texts.append(text)
             self.page.places.append(Place(inner.slot, zone, self._shared_depth, heading))
             self._shared_depth = inner.depth
         self._pieces, self._only_links = [], True
 
+    def _is_menu_entry(self, text: str) -> bool:
+        """Whether a block has only links, and is no paragraph, headline or part of an article."""
+        if not self._only_links or self._n_open["article"] or self._open[-1].block in ("p", "h1"):
+            return False
+        return any(map(str.isalnum, text))
+
 
 def _role(name: str, raw: str, outer_zone: int) -> tuple[int, bytes, bool]:
     """The zone of an element's content, its label in a slot, and whether it is hidden."""
@@ -226,14 +233,17 @@ def _role(name: str, raw: str, outer_zone: int) -> tuple[int, bytes, bool]:
         given = attributes(raw)
         names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
         names = " ".join(one for one in names if not _DESCRIPTIVE_CLASS.match(one))
-        words, role = re.findall("[a-z]+", names), given.get("role")
-        label = " ".join([name, *words])
-        style = given.get("style", "").replace(" ", "").lower()
+        # An article is furniture only by a whole class: "comment", but not "comments-open".
+        words = names.split() if is_article else re.split("[-_ ]", names)
+        # Long numbers, as in "post-1234", belong to the page and not to the template.
+        label = name if is_article else re.sub("[0-9]{3,}", "", f"{name} {names}").strip()
+        role, style = given.get("role"), given.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in given or "display:none" in style or "visibility:hidden" in style
         is_article |= given.get("itemprop") == "articleBody" or bool(_ARTICLE_CLASS.search(names))
 
     # Within an article, a header holds the headline.
-    is_site_header = (name == "header" or "header" in words) and outer_zone != ARTICLE
+    is_header = name == "header" or "header" in words
+    is_site_header = is_header and outer_zone != ARTICLE and _ARTICLE_WORDS.isdisjoint(words)
     is_named = name in _FURNITURE_TAGS or role in _FURNITURE_ROLES
     if name == "main" or role == "main":
         zone = ARTICLE

@@ -96,6 +96,9 @@ def test_the_headline_shows_where_an_unmarked_article_ends(spark):
         f"<form><nav>Home</nav><div class=a>{article}</div>{comments}</form>",
         f"<div><section><h2>Title</h2><p>{first}</section><section><p>{second}</div>{comments}",
         f"<div><h1>Title</h1></div><div>{first}<br>{second}</div>",
+        f"<div>{article}</div><div class=c><article><h2>Next</h2>{prose(5, 20)}</article></div>",
+        f"<header class=post-header><h1>Title</h1></header><div class=post-body>{first}<p>{second}",
+        f'<article class="comments-open">{article}</article><ul><li><a>{prose(6, 900)}</a></ul>',
     ]
     rows = frame(spark, [(n, f"http://{n}.example", page) for n, page in enumerate(pages)], PAGES)
     found = extract_main_text(rows).select("page_id", "text")
