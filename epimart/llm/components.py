@@ -12,13 +12,13 @@ from epimart.llm.tasks.union_find import contract
 def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataFrame:
     """For links between ``node`` and ``root``: each node but the smallest of its component.
 
-    That smallest node is returned as its ``root``. Each round deals the links by their larger end
+    That smallest node is returned as its ``root``. Each pass deals the links by their larger end
     into shares of about ``task_links``, reduces each share to stars by union-find, and lets every
     node skip to the root of its root. Paths shrink geometrically, and the links into a popular root
     are never brought together.
     """
     links, n_links = counted(links)
-    # Before the first round, one node may be the larger end of any number of links.
+    # Before the first pass, one node may be the larger end of any number of links.
     dealt_by = F.xxhash64("node", "root")
     while n_links:
         share = F.pmod(dealt_by, F.lit(math.ceil(n_links / task_links)))

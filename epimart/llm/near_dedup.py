@@ -171,7 +171,9 @@ class _Search:
         mixed, seen = materialize_with(_mixed_groups(members), n_crowded=F.count_if(crowded))
         tiles = _tiles(members, mixed.where(~crowded))
         if seen["n_crowded"]:
-            crowds = members.join(mixed.where(crowded), "group").select("node", "side").distinct()
+            in_majority = F.bool_or(F.col("side") == F.col("majority")).alias("in_majority")
+            crowds = members.join(mixed.where(crowded), "group")
+            crowds = crowds.groupBy("node", "side").agg(in_majority)
             rekeyed = materialize(self._by_rare_shingles(crowds).withColumn("weight", weight))
             tiles = tiles.union(_tiles(rekeyed, _mixed_groups(rekeyed)))
 
@@ -188,24 +190,30 @@ class _Search:
     def _by_rare_shingles(self, crowds: DataFrame) -> DataFrame:
         """Group nodes by the start of their sets, ordered rarest first (Xiao et al., 2008).
 
-        The first shingle that two near copies share has their whole overlap at or after it. That
-        is at least ``t`` of the larger set and ``2t / (1 + t)`` of the smaller. Nodes that could
-        only be the larger one all get the same side, so that they are not paired with each other.
+        The first shingle that two near copies share has their whole overlap at or after it. At
+        similarity ``t``, that ``rest`` is at least ``t`` of either set and ``t / (1 + t)`` of both
+        sizes together. Scattered nodes that could only be the larger of a pair all get the same
+        side, so that they are not paired with each other.
         """
         n_words, percent = self.similarity.shingle_words, self.similarity.percent
         listed = F.arrow_udf(lambda column: shingle_lists(column, n_words), "array<long>")
-        sets = self._with_texts(crowds).select("node", "side", listed("text").alias("set"))
-        entries = materialize(sets.withColumn("n", F.size("set").cast("long"))).select(
-            "node", "side", "n", F.explode("set").alias("group")
+        sets = materialize(self._with_texts(crowds).withColumn("set", listed("text")).drop("text"))
+        entries = sets.withColumn("n", F.size("set").cast("long")).select(
+            *crowds.columns, "n", F.explode("set").alias("group")
         )
-        shared = materialize(entries.groupBy("group").count().where(F.col("count") > 1))
-        from_end = Window.partitionBy("node").orderBy(F.desc("count"), "group")
+        holders = entries.groupBy("group").agg(F.count("*"), F.min("n"))
+        shared = materialize(holders.toDF("group", "uses", "least").where(F.col("uses") > 1))
+        from_end = Window.partitionBy("node").orderBy(F.desc("uses"), "group")
         rest, n = F.col("rest").cast("long"), F.col("n")
-        side = F.when(rest * (100 + percent) >= 2 * percent * n, F.col("side")).otherwise(-1)
+
+        def suffices_for(other_size: Column) -> Column:
+            return rest * (100 + percent) >= percent * (n + other_size)
+
+        side = F.when(F.col("in_majority") | suffices_for(n), F.col("side")).otherwise(-1)
         return (
             entries.join(shared, "group")
             .withColumn("rest", F.row_number().over(from_end))
-            .where(100 * rest >= percent * n)
+            .where((100 * rest >= percent * n) & suffices_for(F.col("least")))
             .select("group", "node", side.alias("side"))
         )
 
