@@ -43,9 +43,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn the 0/1 column ``label`` of ``labels`` from the ``text`` of the same ``doc_id``.
 
-    At most ``max_examples`` labelled ids are drawn, by their hash. Null ids and labels are ignored,
-    repeated rows count once, and an id with several labels gets their mean. Without any example,
-    the model gives every text 0.5.
+    At most ``max_examples`` labelled ids are drawn, by their hash. Null ids and labels are ignored.
+    A repeated id is one example, with the mean of its labels and the greatest of its texts. Without
+    any example, the model gives every text 0.5.
     """
     drawn = join_side(
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
@@ -60,8 +60,9 @@ def fit_quality_model(
     examples = materialize(
         docs.select("doc_id", as_bytes(F.col("text")).alias("text"))
         .join(drawn, "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .repartition(n_shards, "doc_id")
-        .distinct()
         .sortWithinPartitions(F.xxhash64("doc_id", "text"))
     ).coalesce(n_shards)
 
