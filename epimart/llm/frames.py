@@ -49,6 +49,7 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
 
     Operators carry their input in that struct, where it cannot clash with their working columns.
     """
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    replaced = set(map(str.lower, added))
+    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in replaced]
     both = rows.select("row", F.struct(*named(added)).alias("added"))
     return both.select(*(both["row"][name].alias(name) for name in names), "added.*")
