@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.functions.frames import with_computed
-from epimart.llm.frames import counted, join_side, text_or_empty, unpacked
+from epimart.functions.frames import let, with_computed
+from epimart.llm.frames import WHITE_SPACE, counted, join_side, text_or_empty, unpacked
 from epimart.llm.tasks import cuckoo
 from epimart.runtime import cores, local_frame, materialize
 from epimart.storage.files import Folder
@@ -26,8 +26,15 @@ _BUCKET = "bucket long, slots binary, digests array<long>, copies array<long>"
 
 
 def content_of(text: Column) -> Column:
-    """``text`` with one space for each run of ASCII white space; single spaces are not touched."""
-    return F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    """``text`` with one space for each run of ASCII white space."""
+    # Plain replacements are several times faster than a pattern, which few texts then still need.
+    for character in WHITE_SPACE.strip(" "):
+        text = F.replace(text, F.lit(character), F.lit(" "))
+
+    def collapsed(spaced: Column) -> Column:
+        return F.when(spaced.contains("  "), F.regexp_replace(spaced, "  +", " ")).otherwise(spaced)
+
+    return let(text, collapsed)
 
 
 def digest_of(content: Column) -> Column:
@@ -96,11 +103,7 @@ class DigestIndex:
         probes, filters = _contents(docs), self.buckets.select("bucket", "slots")
         paired = filters.groupBy("bucket").cogroup(self._by_bucket(probes, 1))
         hits = join_side(paired.applyInArrow(cuckoo.probe, "digest long"), 16)
-        live = (
-            self.contents.join(hits, "digest", "semi")
-            .groupBy("digest", "content")
-            .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        )
+        live = _groups(self.contents.join(hits, "digest", "semi"), F.min("doc_id").alias("keep_id"))
         verified = probes.join(hits, "digest", "semi").join(live, ["digest", "content"])
         return verified.select("doc_id", "keep_id", "group_size")
 
@@ -140,12 +143,7 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     suspects = rows.join(hits, "digest", "semi")
     suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "serial")
-    # As a plain join side, the groups let Spark split the partition of a much-copied text.
-    groups = materialize(
-        suspects.groupBy("digest", "content").agg(
-            F.min(precedence).alias("keeper"), F.count("*").alias("group_size")
-        )
-    )
+    groups = _groups(suspects, F.min(precedence).alias("keeper"))
     verified = unpacked(
         suspects.join(groups, ["digest", "content"]),
         keep_id=F.col("keeper.doc_id"),
@@ -161,6 +159,15 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return marked.where("kept").select("whole.*")
 
 
+def _groups(contents: DataFrame, keeper: Column) -> DataFrame:
+    """The ``keeper`` and ``group_size`` of each content, to be joined back to its rows.
+
+    They are stored first: Spark splits the partition of a much-copied text only in a plain join.
+    """
+    groups = contents.groupBy("digest", "content").agg(keeper, F.count("*").alias("group_size"))
+    return join_side(groups, 96 + F.octet_length("content"))
+
+
 def _contents(docs: DataFrame, *carried: Column) -> DataFrame:
     rows = docs.select("doc_id", "text", *carried)
     rows = with_computed(rows, content=content_of(text_or_empty())).drop("text")
