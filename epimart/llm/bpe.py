@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import as_bytes
+from epimart.llm.frames import as_bytes, bound_batches
 from epimart.llm.tasks.arrays import chunks
 from epimart.llm.tasks.prefix_bpe import decode, encoder, reencode, round_trip
 from epimart.llm.tasks.word_cache import CHUNK_BYTES, PerWorker
@@ -36,6 +36,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
+        bound_batches(spark)
         by_id = {rank: token for token, rank in ranks.items()}
         tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._tokens = spark.sparkContext.broadcast(tokens)

@@ -1,6 +1,6 @@
 """DataFrame idioms that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.functions.frames import named
@@ -8,6 +8,19 @@ from epimart.runtime import materialize_with
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 BROADCAST_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has its own setting.
+
+    Spark's default suits narrow rows. With whole texts, every task would hold several copies of a
+    batch of 64 MB, all outside the heap for which executors are sized.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def text_or_empty() -> Column:

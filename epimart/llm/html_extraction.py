@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import as_bytes, join_side
+from epimart.llm.frames import as_bytes, bound_batches, join_side
 from epimart.llm.tasks.host_repeats import Boilerplate, strip_boilerplate
 from epimart.llm.tasks.html_blocks import blocks
 from epimart.schemas import extended
@@ -39,10 +39,11 @@ def extract_main_text(
     each of which still shows the host's template. Pages without a host form one host.
     """
 
-    # A shard is one batch. Only very many repeats of a whole row can make it longer.
+    # A shard is one batch, unless huge pages or many repeats of a whole row have swollen it.
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (strip_boilerplate(batch, rule) for batch in batches)
 
+    bound_batches(pages.sparkSession)
     sizes = pages.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.ceil(F.sum(F.octet_length(as_bytes(F.col("html"))) + 256) / shard_bytes).alias("n_shards")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epimart.functions.frames import lookup
-from epimart.llm.frames import as_bytes
+from epimart.llm.frames import as_bytes, bound_batches
 from epimart.llm.tasks.string_kernel import Spectrum, normal_equations, predict, unit_columns
 from epimart.runtime import materialize
 
@@ -41,6 +41,7 @@ def fit_language_model(
     once. The landmarks are shared evenly among the languages, each getting at least one. Rows
     without a language or a letter are ignored; if no other is left, the model knows no language.
     """
+    bound_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull())
     sizes = dict(labelled.groupBy("lang").count().collect())
     rates = {lang: texts_per_language / n for lang, n in sizes.items()}
@@ -90,6 +91,7 @@ def _has_letter() -> Column:
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
+    bound_batches(docs.sparkSession)
     spectrum, languages = model.spectrum, model.languages
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     scorer = F.arrow_udf(

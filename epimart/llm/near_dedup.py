@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from epimart.functions.frames import fan_out
 from epimart.llm.components import connected_components
-from epimart.llm.frames import as_bytes, counted, join_side, row_key
+from epimart.llm.frames import as_bytes, bound_batches, counted, join_side, row_key
 from epimart.llm.tasks.superminhash import Similarity, screen, shingle_lists, sketch, verify
 from epimart.runtime import materialize, materialize_with
 
@@ -87,6 +87,7 @@ def drop_near_duplicates(
 
 def _grouped(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """Each row's key ``doc``, its ``n_shingles``, and the key of its group's ``keeper``."""
+    bound_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("doc"), as_bytes(F.col("text")).alias("text"))
     sketched = F.arrow_udf(lambda column: sketch(column, similarity), _SKETCH)
     rows = materialize(texts.select("doc", sketched("text").alias("set")).select("doc", "set.*"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epimart.llm.frames import as_bytes, unpacked
+from epimart.llm.frames import as_bytes, bound_batches, unpacked
 from epimart.llm.length_patterns import Plan, packing_plan
 from epimart.llm.tasks.token_pieces import cut, encoder
 from epimart.llm.tasks.word_cache import PerWorker
@@ -37,6 +37,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     shorter than the capacity. A null or empty text is one piece that holds ``end_id``, and rows
     with null or repeated ids are cut like any other.
     """
+    bound_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     encode = PerWorker(docs.sparkSession.sparkContext, partial(encoder, definition))
     texts = docs.select("doc_id", as_bytes(F.col("text"))).toDF("doc_id", "text")

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import as_bytes, join_side
+from epimart.llm.frames import as_bytes, bound_batches, join_side
 from epimart.llm.tasks.ftrl import Ftrl, WordGrams, learn, probabilities
 from epimart.runtime import materialize
 
@@ -47,6 +47,7 @@ def fit_quality_model(
     A repeated id is one example, with the mean of its labels and the greatest of its texts. Without
     any example, the model gives every text 0.5.
     """
+    bound_batches(docs.sparkSession)
     drawn = join_side(
         labels.select("doc_id", F.col(label).cast("double").alias("label"))
         .dropna()
@@ -99,6 +100,7 @@ def _epoch(examples: DataFrame, grams: WordGrams, ftrl: Ftrl, state: np.ndarray)
 
 
 def _score(docs: DataFrame, model: QualityModel) -> Column:
+    bound_batches(docs.sparkSession)
     grams, weights = model.grams, docs.sparkSession.sparkContext.broadcast(model.weights)
     scorer = F.arrow_udf(lambda texts: probabilities(texts, grams, weights.value), "double")
     return scorer(as_bytes(F.col("text")))

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from epimart.functions.frames import fan_out, let, named, with_computed
-from epimart.llm.frames import as_bytes
+from epimart.llm.frames import as_bytes, bound_batches
 from epimart.llm.tasks import warc_files
 from epimart.llm.tasks.http_responses import describe
 from epimart.runtime import materialize
@@ -85,6 +85,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     says why. One without an id is referred to by an id made from its content. Other records, and
     rows without headers, yield nothing. A repeated response yields the same records again.
     """
+    bound_batches(records.sparkSession)
     kind = StructType.fromDDL(_RESPONSE)
     arrow_kind = to_arrow_type(kind)
     described = F.arrow_udf(lambda blocks: describe(blocks, arrow_kind), kind)
@@ -137,6 +138,7 @@ def write_records(records: DataFrame, location: str, level: int = 1) -> DataFram
     null block is empty, and line breaks in a header become spaces. Rows without headers are no
     records.
     """
+    bound_batches(records.sparkSession)
     folder = Folder(records.sparkSession, location)
     if folder.exists("."):
         raise FileExistsError(f"{location} exists, and files of an earlier run might stay in it")
