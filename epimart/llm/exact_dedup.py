@@ -164,8 +164,8 @@ def _groups(contents: DataFrame, keeper: Column) -> DataFrame:
 
     They are stored first: Spark splits the partition of a much-copied text only in a plain join.
     """
-    groups = contents.groupBy("digest", "content").agg(keeper, F.count("*").alias("group_size"))
-    return join_side(groups, 96 + F.octet_length("content"))
+    size = F.count("*").alias("group_size")
+    return materialize(contents.groupBy("digest", "content").agg(keeper, size))
 
 
 def _contents(docs: DataFrame, *carried: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from epimart.functions.frames import named
 from epimart.runtime import materialize_with
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
