@@ -1,6 +1,7 @@
 """Tokenising documents with the tokenizers library and cutting their ids into pieces."""
 
 import json
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -19,6 +20,8 @@ def encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
 
     The strings of special tokens are ordinary text, so a document cannot forge a separator.
     """
+    # Spark already runs a task on every core, and each further thread would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -55,6 +55,8 @@ class WordCache:
         return arrays.by_chunks(self._encode_chunk, texts, CHUNK_BYTES).cast(pa.binary())
 
     def _encode_chunk(self, texts: pa.Array) -> pa.Array:
+        # Arrow would keep the last chunk's buffers, which add up to several times the cache.
+        pa.default_memory_pool().release_unused()
         data, offsets = arrays.flat_bytes(texts)
         cuts = word_cuts(data, offsets)
         words = arrays.binary_array(data, cuts).dictionary_encode()
