@@ -49,7 +49,6 @@ def fit_language_model(
     sample = materialize(
         labelled.where((draw < lookup(rates, F.col("lang"))) & _has_letter())
         .select("lang", as_bytes(F.col("text")).alias("text"))
-        .repartition("text")
         .distinct()
     )
     chosen = _landmarks(sample, max(1, n_landmarks // max(1, len(sizes))), spectrum)
