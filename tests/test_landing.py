@@ -36,7 +36,7 @@ def manifest_of(data_dir) -> list[tuple]:
 
 def stored_file(folder: Path, key: str, file_no: int = 1) -> bytes:
     parts = (folder / key / f"file_no={file_no}").glob("first_line=*/part-*")
-    ordered = sorted(parts, key=lambda part: int(part.parent.name.partition("=")[2]))
+    ordered = sorted(parts, key=lambda part: int(part.parent.stem.partition("=")[2]))
     return b"".join(part.read_bytes() for part in ordered)
 
 
