@@ -74,15 +74,26 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The documents that have letters and one language with at least ``min_score``.
-
-    A model that knows no language has no grounds to reject a text with letters, and keeps it.
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    min_pair_score: float = 0.75,
+    judged_from_chars: int = 200,
+) -> DataFrame:
+    """The documents that have letters and are written in one or two of the model's languages.
+
+    One language must reach ``min_score``, or two together ``min_pair_score``, so that a text with a
+    long foreign quotation stays. A text of fewer than ``judged_from_chars`` code points gives too
+    little evidence to reject it, and so does a model that knows no language. Texts that are null
+    or have no letter always go.
     """
     worded = docs.where(_has_letter())
     if not model.languages:
         return worded
-    return worded.where(_prediction(docs, model)["score"] >= min_score)
+    found = _prediction(docs, model)
+    is_known = (found["score"] >= min_score) | (found["pair_score"] >= min_pair_score)
+    return worded.where(is_known | (F.length("text") < judged_from_chars))
 
 
 def _has_letter() -> Column:
@@ -95,7 +106,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     scorer = F.arrow_udf(
         lambda texts: predict(texts, spectrum, weights.value, languages),
-        "lang_pred string, score double",
+        "lang_pred string, score double, pair_score double",
     )
     return scorer(as_bytes(F.col("text")))
 

@@ -2,7 +2,8 @@
 
 The kernel of two texts is the number of character n-grams, of all lengths up to a maximum, that
 occur in both, divided by the geometric mean of their own numbers. N-grams are hashed into a fixed
-number of columns, which makes a block of kernel values one product of presence matrices.
+number of columns, which makes a block of kernel values one product of presence matrices. A very
+long text would fill all columns, so its kernel values are the mean of those of its windows.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from epimart.llm.tasks import arrays
 from epimart.llm.tasks.arrays import Batches
 
 UNDETERMINED = "und"
@@ -27,6 +29,7 @@ class Spectrum:
 
     max_length: int = 4
     hash_bits: int = 15
+    window_bytes: int = 8192
 
     def presence(self, texts: list[bytes]) -> np.ndarray:
         """Which n-grams each text holds. The row of a text without a letter is all false."""
@@ -47,12 +50,18 @@ class Spectrum:
             yield self.presence(texts[start : start + _BLOCK_ROWS].to_pylist())
 
     def products(self, texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' unit presence vectors times ``weights``, and their numbers of n-grams."""
+        """The texts' unit presence vectors times ``weights``, and their numbers of n-grams.
+
+        The windows of a text count by their numbers of n-grams.
+        """
+        windows, firsts = _windows(texts, self.window_bytes)
         products, sizes = [], []
-        for present in self.blocks(texts):
+        for present in self.blocks(windows):
             products.append(present.astype(np.float32) @ weights)
             sizes += map(np.count_nonzero, present)
-        return np.concatenate(products) / np.sqrt(np.maximum(sizes, 1))[:, None], np.array(sizes)
+        sums = np.add.reduceat(np.concatenate(products) * np.sqrt(sizes)[:, None], firsts)
+        totals = np.add.reduceat(sizes, firsts)
+        return sums / np.maximum(totals, 1)[:, None], totals
 
     def packed(self, texts: pa.Array) -> pa.Array:
         """Each text's presence vector, eight columns to a byte."""
@@ -86,13 +95,32 @@ def normal_equations(
 def predict(
     texts: pa.Array, spectrum: Spectrum, weights: np.ndarray, languages: list[str]
 ) -> pa.StructArray:
-    """The language with the largest response, and its share of all positive responses."""
+    """The language with the largest response, and its share of all positive responses.
+
+    ``pair_score`` is the share of the two leading languages together.
+    """
     responses, sizes = spectrum.products(texts, weights)
     known = (sizes > 0) & bool(languages)
-    best, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
+    best, scores = np.full(len(texts), len(languages)), np.zeros((2, len(texts)))
     if known.any():
         best[known] = responses[known].argmax(axis=1)
-        positive = np.maximum(responses[known], 0)
-        scores[known] = positive.max(axis=1) / np.maximum(positive.sum(axis=1), 1e-30)
+        positive = np.sort(np.maximum(responses[known], 0), axis=1)
+        leading = np.array([positive[:, -1], positive[:, -2:].sum(axis=1)])
+        scores[:, known] = leading / np.maximum(positive.sum(axis=1), 1e-30)
     names = pa.array([*languages, UNDETERMINED]).take(best)
-    return pa.StructArray.from_arrays([names, scores.round(4)], ["lang_pred", "score"])
+    fields = ["lang_pred", "score", "pair_score"]
+    return pa.StructArray.from_arrays([names, *scores.round(4)], fields)
+
+
+def _windows(texts: pa.Array, window_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut evenly between characters, and the number of each text's first window."""
+    data, offsets = arrays.flat_bytes(texts)
+    sizes = np.diff(offsets)
+    n_windows = np.maximum(-(-sizes // window_bytes), 1)
+    text, firsts = arrays.segment_numbers(n_windows), arrays.offsets_of(n_windows)[:-1]
+    starts = offsets[text] + sizes[text] * (np.arange(len(text)) - firsts[text]) // n_windows[text]
+    inner = starts > offsets[text]
+    # A character has at most three continuation bytes.
+    for _ in range(3):
+        starts[inner] -= data[starts[inner]] >> 6 == 0b10
+    return arrays.binary_array(data, np.append(starts, offsets[-1])), firsts

@@ -67,6 +67,33 @@ def test_a_text_in_which_no_language_prevails_is_rejected(spark, model):
     assert keep_identified(frame(spark, [(1, mixed)]), model).isEmpty()
 
 
+def test_bilingual_and_very_short_texts_are_kept(spark, model):
+    mixed = [prose(50, 40, letters) for letters in ALPHABETS.values()]
+    rows = [(1, " ".join(mixed[1:])), (2, " ".join(text[:20] for text in mixed))]
+    docs = frame(spark, rows)
+    assert identify_language(docs, model).where("score >= 0.7").isEmpty()
+    kept = keep_identified(docs, model, min_score=0.7)
+    assert plan_of(kept).count("<lambda>") == 1
+    assert_rows(kept, rows)
+
+
+def test_a_text_with_more_ngrams_than_columns_is_still_identified(spark):
+    scripts = {"aa": "abcdefghijklmnopqrstuvwx", "bb": "αβγδεζηθικλμνξοπρστυφχψω"}
+    rows = [(n, prose(n, 200, own), lang) for lang, own in scripts.items() for n in range(6)]
+    model = fit_language_model(frame(spark, rows, LABELLED))
+    books = [(0, prose(9, 200_000, own), lang) for lang, own in scripts.items()]
+    assert all(model.spectrum.presence([text.encode()]).mean() > 0.99 for _, text, _ in books)
+    found = identify_language(frame(spark, books, LABELLED), model)
+    assert_rows(found.selectExpr("lang_pred = lang", "score > 0.7"), [(True, True)] * 2)
+
+
+def test_windows_never_split_a_letter():
+    texts = pa.array([f"{'1' * n}語{'1' * (13 - n)}".encode() for n in range(14)] + [b""])
+    spectrum = Spectrum(hash_bits=8, window_bytes=8)
+    assert (spectrum.products(texts, np.ones((256, 1)))[1] > 0).tolist() == [True] * 14 + [False]
+    assert spectrum.products(texts[:0], np.ones((256, 1)))[0].shape == (0, 1)
+
+
 def test_without_examples_no_language_is_known(spark):
     nothing = frame(spark, [], LABELLED)
     blank, docs = fit_language_model(nothing), frame(spark, [(1, "word"), (2, None)])
