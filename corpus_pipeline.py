@@ -22,7 +22,7 @@ from epimart.storage.files import Folder
 
 
 def language_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those in which no language prevails."""
+    """Drop texts that are null or have no letter, and those that no two languages explain."""
     return keep_identified(docs, fit_language_model(read_table(spark, sf_dir, "documents")))
 
 
