@@ -4,18 +4,23 @@ A fingerprint is an invertible Bloom lookup table of a text's paragraph digests.
 however long the text. Subtracting two fingerprints and peeling the rest recovers the digests that
 only one version has, provided that they number up to about two thirds of the cells. All functions
 work row by row, without a shuffle.
+
+With ``sentences``, the digests of a paragraph's sentences enter the table beside its own. A changed
+paragraph then still counts for what is left of it, which matters for texts with few paragraphs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epimart.functions.frames import with_computed
+from epimart.functions.frames import let, with_computed
 from epimart.llm.frames import WHITE_SPACE, unpacked
 from epimart.llm.tasks.iblt import CELL, N_PARTS, reconcile, sketch, subtract
 
 N_CELLS = 24
 
 _DIFFERENCE = "removed array<long>, added array<long>, n_cells long"
+# What ends a sentence, in scripts with and without spaces.
+_SENTENCE_ENDS = [". ", "! ", "? ", "。"]
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -29,13 +34,20 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(bare, ""), lambda line: F.xxhash64(line)))
 
 
-def fingerprint(text: Column, n_cells: int = N_CELLS) -> Column:
+def sentence_digests(text: Column) -> Column:
+    """The distinct ``xxhash64`` values of a text's sentences; none runs on past a line's end."""
+    for end in _SENTENCE_ENDS:
+        text = F.replace(text, F.lit(end), F.lit(f"{end}\n"))
+    return paragraph_digests(text)
+
+
+def fingerprint(text: Column, n_cells: int = N_CELLS, sentences: bool = False) -> Column:
     """A text's fingerprint, of 16 bytes per cell. The same paragraphs give the same fingerprint."""
-    return _sketch(paragraph_digests(text), n_cells)
+    return _sketch(_digests(text, sentences)["all"], n_cells)
 
 
 def fingerprint_difference(old: Column, new: Column, n_cells: int = N_CELLS) -> Column:
-    """The ``removed`` and ``added`` paragraph digests, from two stored fingerprints alone.
+    """The ``removed`` and ``added`` digests, from two stored fingerprints alone.
 
     The struct is null if the versions differ in too many paragraphs, which calls for
     :func:`compare_versions`, or if a fingerprint is null or does not have ``n_cells`` cells.
@@ -48,33 +60,51 @@ def fingerprint_difference(old: Column, new: Column, n_cells: int = N_CELLS) ->
 
 
 def compare_versions(
-    rows: DataFrame, old: str, new: str, into: str = "change", n_cells: int = N_CELLS
+    rows: DataFrame,
+    old: str,
+    new: str,
+    into: str = "change",
+    n_cells: int = N_CELLS,
+    sentences: bool = False,
 ) -> DataFrame:
     """Add a struct ``into`` that compares the texts in the columns ``old`` and ``new``.
 
     It has ``old_fingerprint`` and ``new_fingerprint``, the ``removed`` and ``added`` paragraph
-    digests in ascending order, and ``likeness``: the share of all their paragraphs that both have,
-    or 1 if neither has any. Where the fingerprints are too small to peel, both tables are built
-    again at twice the size until they do; ``n_cells`` is the size that did.
+    digests in ascending order, and ``likeness``: the share of all their digests that both have, or
+    1 if neither has any. Where the fingerprints are too small to peel, both tables are built again
+    at twice the size until they do; ``n_cells`` is the size that did. A null text is empty, texts
+    may have any length, and each row is compared by itself, also a repeated one.
     """
     digests = with_computed(
         rows.select(F.struct("*").alias("row")),
-        old=paragraph_digests(F.col("row")[old]),
-        new=paragraph_digests(F.col("row")[new]),
+        old=_digests(F.col("row")[old], sentences),
+        new=_digests(F.col("row")[new], sentences),
     )
     peeled = F.arrow_udf(lambda one, other: reconcile(one, other, n_cells), _DIFFERENCE)
-    difference = peeled("old", "new")
-    n_shared = F.size("old") - F.size(difference["removed"])
-    n_either = F.size("old") + F.size(difference["added"])
+    difference = peeled("old.all", "new.all")
+    n_shared = F.size("old.all") - F.size(difference["removed"])
+    n_either = F.size("old.all") + F.size(difference["added"])
     change = F.struct(
-        _sketch(F.col("old"), n_cells).alias("old_fingerprint"),
-        _sketch(F.col("new"), n_cells).alias("new_fingerprint"),
-        *(difference[name].alias(name) for name in ("removed", "added", "n_cells")),
+        _sketch(F.col("old.all"), n_cells).alias("old_fingerprint"),
+        _sketch(F.col("new.all"), n_cells).alias("new_fingerprint"),
+        F.array_intersect(difference["removed"], "old.paragraphs").alias("removed"),
+        F.array_intersect(difference["added"], "new.paragraphs").alias("added"),
+        difference["n_cells"].alias("n_cells"),
         F.coalesce(F.try_divide(n_shared, n_either), F.lit(1.0)).alias("likeness"),
     )
     return unpacked(digests, **{into: change})
 
 
+def _digests(text: Column, sentences: bool) -> Column:
+    """The digests of a text's ``paragraphs``, and ``all`` that enter its table."""
+
+    def both(paragraphs: Column) -> Column:
+        entered = F.array_union(paragraphs, sentence_digests(text)) if sentences else paragraphs
+        return F.struct(paragraphs.alias("paragraphs"), entered.alias("all"))
+
+    return let(paragraph_digests(text), both)
+
+
 def _sketch(digests: Column, n_cells: int) -> Column:
     n_cells = _checked(n_cells)
     return F.arrow_udf(lambda rows: sketch(rows, n_cells), "binary")(digests)

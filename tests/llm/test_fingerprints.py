@@ -46,6 +46,21 @@ def test_odd_rows_have_defined_results(spark):
     assert compare_versions(frame(spark, [], VERSIONS), "old", "new").isEmpty()
 
 
+def test_sentences_grade_an_edit_inside_a_paragraph(spark):
+    pairs = {
+        ("One. Two! Three? Four", "One. Two! Three? Five"): (1, 1, 3 / 7),
+        ("一。二。\nSame", "一。三。\nSame"): (1, 1, 2 / 6),
+        ("One. Two.", "Two. One."): (1, 1, 2 / 4),
+        ("Version 1.5", "Version 1.6"): (1, 1, 0.0),
+        (None, " "): (0, 0, 1.0),
+    }
+    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], VERSIONS)
+    compared = compare_versions(rows, "old", "new", sentences=True).select("n", "old", "change.*")
+    is_stored_form = F.col("old_fingerprint") == fingerprint(F.col("old"), sentences=True)
+    found = compared.select("n", F.size("removed"), F.size("added"), "likeness", is_stored_form)
+    assert_rows(found, [(n, *own, True) for n, own in enumerate(pairs.values())])
+
+
 def test_stored_fingerprints_name_the_changed_paragraphs_or_admit_failure(spark):
     pairs = [(1, numbered(0, 5000), numbered(1, 5001)), (2, numbered(0, 99), ""), (3, "a", None)]
     stored = [F.when(F.isnotnull(side), fingerprint(F.col(side))) for side in ("old", "new")]
