@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epimart.llm.frames import counted
+from epimart.llm.frames import counted, join_side
 from epimart.llm.tasks.union_find import contract
 
 
@@ -26,7 +26,8 @@ def connected_components(links: DataFrame, task_links: int = 1_000_000) -> DataF
         links, n_links = counted(shares.applyInArrow(contract, "node long, root long"))
         if _are_stars(links):
             break
-        above = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
+        # Stored first: Spark splits the partition of a popular root only in a plain join.
+        above = join_side(links.groupBy("node").agg(F.min("root")).toDF("root", "above"), 32)
         links = links.join(above, "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
