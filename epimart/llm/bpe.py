@@ -30,7 +30,8 @@ class BytePairCodec:
     """Gives tiktoken's ids for ``ranks`` and the GPT-2 split pattern, without special tokens.
 
     Null texts and null ids count as empty. Bytes that are not valid UTF-8 are encoded as they are,
-    so decoding always restores a text exactly. Ids from another vocabulary fail the job.
+    so decoding always restores a text exactly. Ids from another vocabulary fail the job. Each value
+    is encoded whole and by itself, so other columns, other rows and their number never matter.
     """
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]) -> None:

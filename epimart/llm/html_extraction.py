@@ -36,7 +36,8 @@ def extract_main_text(
     page's ``n_blocks``, ``n_repeated`` went as repeats and ``n_marked`` because of their markup.
 
     A host with more than ``shard_bytes`` of html is dealt into random shards of about that size,
-    each of which still shows the host's template. Pages without a host form one host.
+    each of which still shows the host's template. Pages without a host form one host. Repeated
+    rows each get the same text, other columns are ignored, and an empty table gives no rows.
     """
 
     # A shard is one batch, unless huge pages or many repeats of a whole row have swollen it.

@@ -68,7 +68,9 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, that language's share of the evidence from 0 to 1.
 
     Only ``text`` is read. A text that is null or has no letter is ``und`` with score 0, as is every
-    text under a model that knows no language. Of tied languages, the first by name wins.
+    text under a model that knows no language. Of tied languages, the first by name wins. A long
+    text is scored whole, and repeated rows score alike. Columns with the added names are replaced.
+    An empty table stays empty.
     """
     found = _prediction(docs, model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

@@ -85,7 +85,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
-    """Find the :func:`keep_bitmaps` of ``docs`` and apply them."""
+    """Find the :func:`keep_bitmaps` of ``docs`` and apply them.
+
+    Texts may have any number of lines. Repeated rows count as one document and lose the same lines.
+    Other columns pass through, unless they have an added name. An empty table stays empty.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_chars, min_documents))
 
 

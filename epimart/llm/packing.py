@@ -35,7 +35,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
     ``length`` and ``ids`` (little-endian unsigned 32-bit). Only a document's first piece can be
     shorter than the capacity. A null or empty text is one piece that holds ``end_id``, and rows
-    with null or repeated ids are cut like any other.
+    with null or repeated ids are cut like any other. A text of any length keeps all its ids. Other
+    columns are ignored, and an empty table gives no pieces.
     """
     bound_batches(docs.sparkSession)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")

@@ -76,7 +76,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold``, else 0.
 
-    Only ``text`` is read. A text that is null or has no words is scored by the intercept alone.
+    Only ``text`` is read. A text that is null or has no words is scored by the intercept alone. A
+    long text is scored whole, and repeated rows score alike. Columns with the added names are
+    replaced. An empty table stays empty.
     """
     score = _score(docs, model)
     return docs.withColumns({"score": score, "predicted": (score >= threshold).cast("int")})

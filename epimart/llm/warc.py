@@ -83,7 +83,8 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     A response that is null, is not HTTP or cannot be decoded gets only the metadata record, which
     says why. One without an id is referred to by an id made from its content. Other records, and
-    rows without headers, yield nothing. A repeated response yields the same records again.
+    rows without headers, yield nothing. A repeated response yields the same records again. Long
+    payloads are converted whole, other columns are ignored, and an empty table gives no records.
     """
     bound_batches(records.sparkSession)
     kind = StructType.fromDDL(_RESPONSE)
