@@ -23,6 +23,7 @@ from epimart.storage.files import Folder
 BUCKET_DIGESTS = 250_000
 
 _BUCKET = "bucket long, slots binary, digests array<long>, copies array<long>"
+_MARKS = ["keep_id", "group_size", "kept"]
 
 
 def content_of(text: Column) -> Column:
@@ -59,11 +60,8 @@ class DigestIndex:
     @classmethod
     def of(cls, docs: DataFrame, n_buckets: int | None = None) -> "DigestIndex":
         """Index ``docs``. Give ``n_buckets`` if the index is to grow to many times their number."""
-        spark, contents = docs.sparkSession, _contents(docs)
-        digests, n_docs = counted(contents.select("digest"))
-        n_buckets = n_buckets or max(4 * cores(docs), math.ceil(n_docs / BUCKET_DIGESTS))
-        blank = cls(n_buckets, local_frame(spark, [], StructType.fromDDL(_BUCKET)), contents)
-        return blank._changed(digests, 1)
+        contents = _contents(docs)
+        return _new_index(contents, *counted(contents.select("digest")), n_buckets)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "DigestIndex":
@@ -129,34 +127,71 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row, by its ``doc_id`` and ``text``.
 
     Of the rows with equal texts exactly one is kept, even if its id is repeated: the one with the
-    smallest id, where null counts as largest. Null and empty texts are equal.
+    smallest id, where null counts as largest. Null and empty texts are equal, and long ones are
+    compared whole. Columns with the added names are replaced. An empty table stays empty.
     """
-    hits = join_side(DigestIndex.of(docs).repeated_digests(), 16)
-    rows = _contents(docs, F.struct("*").alias("row"))
-    unique = unpacked(
-        rows.join(hits, "digest", "anti"),
-        keep_id=F.col("doc_id"),
-        group_size=F.lit(1).cast("long"),
-        kept=F.lit(True),
-    )
+    return _flattened(_whole_rows_marked(docs))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows that :func:`mark_exact_duplicates` keeps, with their columns unchanged."""
+    return _whole_rows_marked(docs).where("kept").select("row.*")
+
+
+def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, the ``text_sha256`` of its content, and its marks.
+
+    The marks are those of :func:`mark_exact_duplicates`. As no text is returned, a row whose digest
+    is unique is settled from its stored key alone.
+    """
+    row = F.struct("doc_id", F.sha2("content", 256).alias("text_sha256")).alias("row")
+    contents = _contents(docs)
+    keys, n_docs = counted(contents.select("digest", row))
+    hits = join_side(_new_index(contents, keys, n_docs).repeated_digests(), 16)
+    suspects = _suspects(_digested(docs.select("doc_id", "text")), hits)
+    suspects = suspects.select("digest", "content", "row.doc_id").select("digest", "content", row)
+    return _flattened(_marked(keys.join(hits, "digest", "anti"), suspects))
+
 
-    suspects = rows.join(hits, "digest", "semi")
+def _new_index(
+    contents: DataFrame, digests: DataFrame, n_docs: int, n_buckets: int | None = None
+) -> DigestIndex:
+    n_buckets = n_buckets or max(4 * cores(contents), math.ceil(n_docs / BUCKET_DIGESTS))
+    no_buckets = local_frame(contents.sparkSession, [], StructType.fromDDL(_BUCKET))
+    return DigestIndex(n_buckets, no_buckets, contents)._changed(digests, 1)
+
+
+def _whole_rows_marked(docs: DataFrame) -> DataFrame:
+    hits, rows = join_side(DigestIndex.of(docs).repeated_digests(), 16), _digested(docs)
+    return _marked(rows.join(hits, "digest", "anti"), _suspects(rows, hits))
+
+
+def _digested(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with only its ``digest``, so that a join moves its text once."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return with_computed(rows, digest=digest_of(content_of(text_or_empty()))).drop("text")
+
+
+def _suspects(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """The rows whose digest is repeated, with their ``content``."""
+    content = content_of(F.coalesce("row.text", F.lit("")))
+    return with_computed(rows.join(hits, "digest", "semi"), content=content)
+
+
+def _marked(unique: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each ``row`` with its marks: the unique ones stay, and suspects are grouped by content."""
     suspects = materialize(suspects.withColumn("serial", F.monotonically_increasing_id()))
-    precedence = F.struct(F.isnull("doc_id"), "doc_id", "serial")
+    precedence = F.struct(F.isnull("row.doc_id"), "row.doc_id", "serial")
     groups = _groups(suspects, F.min(precedence).alias("keeper"))
-    verified = unpacked(
-        suspects.join(groups, ["digest", "content"]),
-        keep_id=F.col("keeper.doc_id"),
-        group_size=F.col("group_size"),
-        kept=F.col("serial") == F.col("keeper.serial"),
+    verified = suspects.join(groups, ["digest", "content"]).select(
+        "row", "keeper.doc_id", "group_size", F.col("serial") == F.col("keeper.serial")
     )
-    return unique.union(verified)
+    alone = unique.select("row", "row.doc_id", F.lit(1).cast("long"), F.lit(True))
+    return alone.union(verified).toDF("row", *_MARKS)
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that :func:`mark_exact_duplicates` keeps, with their columns unchanged."""
-    marked = mark_exact_duplicates(docs.select("doc_id", "text", F.struct("*").alias("whole")))
-    return marked.where("kept").select("whole.*")
+def _flattened(marked: DataFrame) -> DataFrame:
+    return unpacked(marked, **{name: F.col(name) for name in _MARKS})
 
 
 def _groups(contents: DataFrame, keeper: Column) -> DataFrame:
@@ -168,7 +203,7 @@ def _groups(contents: DataFrame, keeper: Column) -> DataFrame:
     return materialize(contents.groupBy("digest", "content").agg(keeper, size))
 
 
-def _contents(docs: DataFrame, *carried: Column) -> DataFrame:
-    rows = docs.select("doc_id", "text", *carried)
+def _contents(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", "text")
     rows = with_computed(rows, content=content_of(text_or_empty())).drop("text")
     return rows.withColumn("digest", digest_of(F.col("content")))

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epimart.llm.bpe import BytePairCodec, read_ranks
-from epimart.llm.exact_dedup import content_of, mark_exact_duplicates
-from epimart.llm.frames import text_or_empty
+from epimart.llm.exact_dedup import exact_duplicate_groups
 from epimart.llm.html_extraction import extract_main_text
 from epimart.llm.language_id import fit_language_model, identify_language
 from epimart.llm.line_dedup import drop_repeated_lines
@@ -61,10 +60,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of those with the same text stays, and how many they are."""
-    docs = read_table(spark, data_dir, "documents")
-    marked = mark_exact_duplicates(docs.select("doc_id", "text"))
-    digest = F.sha2(content_of(text_or_empty()), 256).alias("text_sha256")
-    return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
+    groups = exact_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The cuckoo-filter index and exact deduplication."""
 
+import hashlib
+import re
 from collections import Counter
 from unittest import mock
 
@@ -8,7 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epimart.llm.exact_dedup import DigestIndex, drop_exact_duplicates, mark_exact_duplicates
+from epimart.llm.exact_dedup import (
+    DigestIndex,
+    drop_exact_duplicates,
+    exact_duplicate_groups,
+    mark_exact_duplicates,
+)
 from epimart.llm.tasks.cuckoo import Bucket, CuckooFilter
 from tests.compare import assert_rows
 from tests.faults import failing_once
@@ -74,6 +81,16 @@ def test_odd_rows_have_defined_results(spark, broadcast_bytes):
     assert_rows(kept, [(*row, 1, 2, 3, 4) for row, mark in zip(ROWS, MARKS) if mark[-1]])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_groups_carry_a_checksum_in_place_of_the_text(spark, broadcast_bytes):
+    docs = frame(spark, ROWS).selectExpr("*", "1 AS digest", "2 AS content", "3 AS text_sha256")
+    with mock.patch("epimart.llm.frames.BROADCAST_BYTES", broadcast_bytes):
+        groups = exact_duplicate_groups(docs)
+    contents = (re.sub(rb"\s+", b" ", (text or "").encode()) for _, text in ROWS)
+    checksums = (hashlib.sha256(content).hexdigest() for content in contents)
+    assert_rows(groups, [(n, own, *marks) for own, (n, *marks) in zip(checksums, MARKS)])
+
+
 def test_neither_colliding_digests_nor_lost_tasks_merge_different_texts(spark):
     with mock.patch("epimart.llm.exact_dedup.digest_of", lambda content: F.xxhash64(content) % 2):
         assert_rows(mark_exact_duplicates(failing_once(frame(spark, ROWS))).drop("text"), MARKS)
@@ -81,6 +98,7 @@ def test_neither_colliding_digests_nor_lost_tasks_merge_different_texts(spark):
 
 def test_an_empty_table_has_no_duplicates(spark):
     assert mark_exact_duplicates(frame(spark, [])).isEmpty()
+    assert exact_duplicate_groups(frame(spark, [])).isEmpty()
 
 
 def test_a_saved_index_follows_insertions_and_deletions(spark, tmp_path):
