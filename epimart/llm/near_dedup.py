@@ -12,7 +12,7 @@ pair of every bucket would give, but pairs are never listed:
 3. A bucket crowded with unrelated nodes, as a widespread passage makes it, would need too many
    tiles. Its nodes are keyed anew by their rarest shingles, which loses no link.
 
-Only the texts of nodes that are verified or keyed anew are looked up again.
+The corpus is read twice: to sketch it, and to fetch the texts of the nodes that share a band.
 """
 
 from dataclasses import dataclass
@@ -56,7 +56,8 @@ def near_duplicate_groups(
     a shingle is one shingle; one that is null or has no words is linked with nothing. Shingles are
     compared by 64-bit hashes. ``component_id`` is the smallest id that a row reaches through links,
     its own included, and ``kept`` says that it is its own. Null ids count as largest, and rows that
-    share an id are linked only by their texts.
+    share an id are linked only by their texts. Long texts are shingled whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _grouped(docs, similarity, tiling).select(
         "doc.doc_id",
@@ -98,7 +99,9 @@ def _grouped(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFra
         .select(*_SET, "n_shingles", "first.doc", "first.bands", "first.bits")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    components = _Search(texts, nodes, similarity, tiling).components()
+    members = _in_shared_buckets(nodes)
+    search = _Search(_candidate_texts(texts, nodes, members), nodes, similarity, tiling)
+    components = search.components(members)
 
     root = F.coalesce("root", "node").alias("root")
     rooted = nodes.join(components, "node", "left").select(*_SET, root)
@@ -114,22 +117,31 @@ def _first(*fields: str) -> Column:
     return F.min(F.struct(F.isnull("doc.doc_id"), "doc", *fields))
 
 
+def _in_shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with every band ``group`` that it shares, and that bucket's ``hub``."""
+    members = nodes.select("node", F.explode("bands").alias("group"))
+    buckets = members.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
+    hubs = join_side(buckets.where(F.col("n") > 1).drop("n"), 32)
+    return materialize(members.join(hubs, "group"))
+
+
+def _candidate_texts(texts: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node`` among ``members``, once even if its row is repeated."""
+    wanted = join_side(nodes.select("node", "doc").join(members, "node", "semi"))
+    return materialize(texts.join(wanted, "doc").select("node", "text").dropDuplicates(["node"]))
+
+
 @dataclass(frozen=True)
 class _Search:
-    """The search for links between ``nodes``, whose texts are found in ``texts`` by ``doc``."""
+    """The search for links between ``nodes``; ``texts`` holds those of all candidates."""
 
     texts: DataFrame
     nodes: DataFrame
     similarity: Similarity
     tiling: Tiling
 
-    def components(self) -> DataFrame:
+    def components(self, members: DataFrame) -> DataFrame:
         """The ``root`` of every linked ``node`` that is not one itself."""
-        members = self.nodes.select("node", F.explode("bands").alias("group"))
-        buckets = members.groupBy("group").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-        hubs = join_side(buckets.where(F.col("n") > 1).drop("n"), 32)
-        members = materialize(members.join(hubs, "group"))
-
         found = connected_components(self._verified(self._hub_tiles(members)))
         sides = members.join(found, "node", "left").select(
             "group", "node", F.coalesce("root", "node").alias("side")
@@ -223,9 +235,7 @@ class _Search:
         return _by_tile(self._with_texts(tiles)).mapInArrow(work, "node long, root long")
 
     def _with_texts(self, rows: DataFrame) -> DataFrame:
-        """Add the ``text`` of each ``node``, once even if its document's row is repeated."""
-        wanted = join_side(rows.join(self.nodes.select("node", "doc"), "node"), 96)
-        return self.texts.join(wanted, "doc").drop("doc").dropDuplicates(rows.columns)
+        return self.texts.join(join_side(rows), "node")
 
     def _text_weight(self) -> Column:
         """The share of a verification block that a node takes."""

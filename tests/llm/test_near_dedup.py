@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,14 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert_rows(drop_near_duplicates(docs), [(*row, 1, 2, 3) for row in kept])
 
 
+def test_the_same_rows_stay_when_nothing_is_small_enough_to_broadcast(spark):
+    rows = tangled_corpus()
+    with mock.patch("epimart.llm.frames.BROADCAST_BYTES", -1):
+        kept = drop_near_duplicates(frame(spark, rows))
+    groups = all_pairs_groups(rows, Similarity())
+    assert_rows(kept, [row for row, (*_, stays) in zip(rows, groups) if stays])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).isEmpty()
 
