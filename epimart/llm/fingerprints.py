@@ -72,7 +72,7 @@ def compare_versions(
     It has ``old_fingerprint`` and ``new_fingerprint``, the ``removed`` and ``added`` paragraph
     digests in ascending order, and ``likeness``: the share of all their digests that both have, or
     1 if neither has any. Where the fingerprints are too small to peel, both tables are built again
-    at twice the size until they do; ``n_cells`` is the size that did. A null text is empty, texts
+    at doubled sizes until they do; ``n_cells`` is the size that did. A null text is empty, texts
     may have any length, and each row is compared by itself, also a repeated one. A column named
     ``into`` is replaced. An empty table stays empty.
     """

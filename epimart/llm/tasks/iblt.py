@@ -9,7 +9,8 @@ import pyarrow as pa
 
 from epimart.llm.tasks import arrays
 
-CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
+# The widest field comes first: numpy is several times slower on fields that are not aligned.
+CELL = np.dtype([("digests", "<u8"), ("checks", "<u4"), ("count", "<i4")])
 N_PARTS = 3
 
 _SALTS = arrays.salts(N_PARTS)
@@ -31,14 +32,21 @@ def subtract(old: pa.Array, new: pa.Array, n_cells: int) -> pa.StructArray:
 
 
 def reconcile(old: pa.ListArray, new: pa.ListArray, n_cells: int) -> pa.StructArray:
-    """The digests that only one side holds. Rows that do not peel are retried at twice the size."""
-    pending, sizes, findings = np.arange(len(old)), np.zeros(len(old), int), [_NOTHING]
-    while len(pending):
-        solved, found = _peel(*(_tables(side.take(pending), n_cells) for side in (old, new)))
-        found[0] = pending[found[0]]
-        findings.append(found)
-        sizes[pending] = n_cells
-        pending, n_cells = pending[~solved], 2 * n_cells
+    """The digests that only one side holds. Rows that do not peel are retried at doubled sizes.
+
+    The spread of a failed table's counts tells about how many digests differ, and sizes with fewer
+    cells than that are skipped.
+    """
+    sizes, n_expected, findings = np.zeros(len(old), int), np.zeros(len(old)), [_NOTHING]
+    while not sizes.all():
+        if len(due := np.flatnonzero((sizes == 0) & (n_expected <= n_cells))):
+            one, other = (_tables(side.take(due), n_cells) for side in (old, new))
+            solved, found = _peel(one, other)
+            found[0] = due[found[0]]
+            findings.append(found)
+            sizes[due[solved]] = n_cells
+            n_expected[due] = (one["count"] - other["count"]).var(axis=1) * n_cells / N_PARTS
+        n_cells *= 2
     return _differences(np.hstack(findings), sizes)
 
 
