@@ -26,6 +26,8 @@ _SESSION_DEFAULTS = {
     # Records shrink to a few bytes each, so even a small file or shuffle deserves several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A landed snapshot has a tiny folder per file, and a task for each costs more than listing it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Most jobs start with the same stages; these settings let them share the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
