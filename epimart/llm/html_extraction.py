@@ -5,20 +5,25 @@ blocks are then grouped by host. A suffix array over each group finds the long s
 distinct pages repeat; blocks covered by them go, and the unique runs stay. Last, those runs are
 checked against the markup, because comments and adverts can be unique too, and a host may have
 only one page.
-"""
 
-from collections.abc import Iterator
+A large host is dealt into shards, whose counts per window and per slot are summed before any
+threshold applies. Pages are parsed three times instead of being stored: to size the shards, to
+count, and to strip them.
+"""
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from epimart.llm.frames import as_bytes, bound_batches, join_side
-from epimart.llm.tasks.host_repeats import Boilerplate, strip_boilerplate
-from epimart.llm.tasks.html_blocks import blocks
-from epimart.schemas import extended
+from epimart.llm.tasks import host_repeats, shard_counts
+from epimart.llm.tasks.host_repeats import Boilerplate
+from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE
+from epimart.runtime import materialize
 
-_BLOCKS = "text string, places array<struct<slot: int, zone: int, depth: int, heading: int>>"
+_PLACE = "struct<slot: int, zone: int, depth: int, heading: int>"
+_BLOCKS = f"text string, places array<{_PLACE}>, content long"
+_STRIPPED = "text string, n_blocks long, n_repeated long, n_marked long"
 
 
 def host_of(url: Column) -> Column:
@@ -35,33 +40,106 @@ def extract_main_text(
     and white space collapsed. It is empty for null html and for a page without an article. Of the
     page's ``n_blocks``, ``n_repeated`` went as repeats and ``n_marked`` because of their markup.
 
-    A host with more than ``shard_bytes`` of html is dealt into random shards of about that size,
-    each of which still shows the host's template. Pages without a host form one host. Repeated
+    Each page is judged against all pages of its host. ``shard_bytes`` is about how much text one
+    suffix array holds, and does not change the result. Pages without a host form one host. Repeated
     rows each get the same text, other columns are ignored, and an empty table gives no rows.
     """
-
-    # A shard is one batch, unless huge pages or many repeats of a whole row have swollen it.
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (strip_boilerplate(batch, rule) for batch in batches)
-
     bound_batches(pages.sparkSession)
-    sizes = pages.groupBy(host_of(F.col("url")).alias("host")).agg(
-        F.ceil(F.sum(F.octet_length(as_bytes(F.col("html"))) + 256) / shard_bytes).alias("n_shards")
-    )
-    large_hosts = join_side(sizes.where(F.col("n_shards") > 1), 48 + F.octet_length("host"))
-
-    parse = F.arrow_udf(blocks, _BLOCKS)
+    parse = F.arrow_udf(host_repeats.hashed_blocks, _BLOCKS)
     parsed = pages.select(
         F.struct("page_id", "url").alias("page"),
         host_of(F.col("url")).alias("host"),
         parse(as_bytes(F.col("html"))).alias("blocks"),
+    ).withColumn("key", F.xxhash64("blocks"))
+
+    repeats = _repeated_blocks(_slots_by_shard(_sharded(parsed, shard_bytes), rule), rule)
+    repeats = join_side(repeats, 64 + F.octet_length("host") + 8 * F.size("repeats"))
+    strip = F.arrow_udf(host_repeats.strip_boilerplate, _STRIPPED)
+    stripped = parsed.join(repeats, ["host", "key"], "left").select(
+        "page", strip("blocks", "repeats").alias("own")
+    )
+    n_chars = F.length("own.text").cast("long").alias("n_chars")
+    counts = ["own.n_blocks", "own.n_repeated", "own.n_marked"]
+    return stripped.select("page.*", "own.text", n_chars, *counts)
+
+
+def _sharded(parsed: DataFrame, shard_bytes: int) -> DataFrame:
+    """The distinct pages of every shard, each with the ``count`` of its rows.
+
+    Pages of the same content share a shard, so that counts of distinct pages can be summed. Those
+    too many for one shard get a ``family`` of shards to themselves.
+    """
+    pages = parsed.select("page", "host", "key", "blocks.*")
+    n_bytes = F.sum(F.octet_length("text") + 16 * F.size("places") + 256).alias("n_bytes")
+    contents = materialize(pages.groupBy("host", "content").agg(n_bytes))
+    hosts = contents.groupBy("host").agg(
+        F.count("*").alias("n_pages"), F.sum("n_bytes").alias("host_bytes")
     )
-    shard = F.pmod(F.xxhash64("page", "blocks.text"), F.coalesce("n_shards", F.lit(1)))
-    sharded = parsed.join(large_hosts, "host", "left").select(
-        "page", "blocks.*", F.xxhash64("host", shard).alias("shard")
+    row_bytes = 56 + F.octet_length("host")
+    large_hosts = join_side(hosts.where(F.col("host_bytes") > shard_bytes), row_bytes)
+    large_contents = join_side(contents.where(F.col("n_bytes") > shard_bytes), row_bytes)
+
+    n_shards, n_parts = (
+        F.coalesce(F.ceil(F.col(size) / shard_bytes), F.lit(1))
+        for size in ("host_bytes", "n_bytes")
+    )
+    number = F.when(n_parts > 1, F.col("content")).otherwise(F.pmod("content", n_shards))
+    family = F.xxhash64("host", n_parts > 1, number)
+    dealt = (
+        pages.join(large_hosts, "host", "left")
+        .join(large_contents, ["host", "content"], "left")
+        .select(
+            F.xxhash64(family, F.pmod(F.xxhash64("page", "key"), n_parts)).alias("shard"),
+            family.alias("family"),
+            n_shards.alias("n_shards"),
+            F.arrow_udf(host_repeats.compressed_texts, "binary")("text").alias("text"),
+            *["host", "host_bytes", "n_pages", "key", "content", "places"],
+        )
+    )
+    return dealt.repartition("shard").groupBy(dealt.columns).count()
+
+
+def _slots_by_shard(pages: DataFrame, rule: Boilerplate) -> DataFrame:
+    """What each shard has in each slot, going by the whole host's page counts for every window."""
+
+    # New column ids each time keep the passes apart; they still read the same shuffle.
+    def shards() -> GroupedData:
+        return pages.toDF(*pages.columns).groupBy("shard")
+
+    def summed(sent: DataFrame) -> GroupedData:
+        buckets = sent.groupBy("host", "bucket")
+        sums = buckets.applyInArrow(shard_counts.sum_bucket, from_arrow_schema(shard_counts.SUMMED))
+        return sums.groupBy("receiver")
+
+    runs, slots = map(from_arrow_schema, (shard_counts.SENT, host_repeats.SLOTS))
+    prefixes = shards().applyInArrow(lambda own: host_repeats.announce_windows(own, rule), runs)
+    announced = shards().cogroup(summed(prefixes))
+    counts = announced.applyInArrow(lambda a, b: host_repeats.count_windows(a, b, rule), runs)
+    counted = shards().cogroup(summed(counts))
+    measured = counted.applyInArrow(lambda a, b: host_repeats.measure_slots(a, b, rule), slots)
+    return materialize(measured)
+
+
+def _repeated_blocks(by_shard: DataFrame, rule: Boilerplate) -> DataFrame:
+    """The numbers of the blocks that go as ``repeats``, by ``host`` and the ``key`` of a page."""
+    sums = (F.sum(name).alias(name) for name in host_repeats.SLOT_SUMS)
+    in_template = F.col("n_shared") >= rule.covered_share * F.col("n_words")
+    slots = by_shard.groupBy("host", "slot").agg(*sums).withColumn("in_template", in_template)
+    # If even the slot with the most distinct text is repeated, the pages are versions of one
+    # article, and what they share is not boilerplate.
+    rank = F.struct("novelty", F.bitwise_not("slot"))
+    hosts = slots.groupBy("host").agg(F.max_by("in_template", rank).alias("are_versions"))
+    templates = slots.where("in_template").select("host", "slot", "n_blocks", "in_template")
+
+    row_bytes = 56 + F.octet_length("host")
+    is_fixture = (F.col("n_blocks") >= F.col("sitewide")) & (F.col("heading") == 0)
+    is_template = F.isnotnull("in_template") & (is_fixture | (F.col("zone") != ARTICLE))
+    return (
+        by_shard.select("host", "slot", "sitewide", F.inline("covered"))
+        .join(join_side(templates, row_bytes), ["host", "slot"], "left")
+        .join(join_side(hosts.where("are_versions"), row_bytes), "host", "left")
+        .where(is_template | F.col("is_sitewide"))
+        .where(F.isnull("are_versions") | (F.col("zone") == FURNITURE))
+        .groupBy("host", "key")
+        .agg(F.collect_set("number").alias("repeats"))
     )
-    counts = dict.fromkeys(["n_blocks", "n_repeated", "n_marked"], "bigint")
-    schema = extended(parsed.select("page").schema, text="string", **counts)
-    stripped = sharded.groupBy("shard").applyInArrow(strip, schema)
-    n_chars = F.length("text").cast("long").alias("n_chars")
-    return stripped.select("page.*", "text", n_chars, *counts)

@@ -1,4 +1,8 @@
-"""Finding what the pages of one host repeat, on a suffix array of their concatenated tokens."""
+"""Finding what the pages of one host repeat, on suffix arrays of their concatenated tokens.
+
+A suffix array counts the pages that share a window of tokens within one shard. Across shards, a
+window is known by its 64-bit hash.
+"""
 
 from dataclasses import dataclass
 from itertools import pairwise, starmap
@@ -7,11 +11,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from epimart.llm.tasks import arrays
-from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, Place
+from epimart.llm.tasks import arrays, shard_counts
+from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, Place, blocks
+
+_COVERED = pa.struct(
+    dict.fromkeys(["key", "number", "zone", "heading"], pa.int64()) | {"is_sitewide": pa.bool_()}
+)
+SLOT_SUMS = ["n_blocks", "n_words", "n_shared", "novelty"]
+SLOTS = pa.schema(
+    {"host": pa.string(), "slot": pa.int32(), "sitewide": pa.float64()}
+    | dict.fromkeys(SLOT_SUMS, pa.int64())
+    | {"covered": pa.list_(_COVERED)}
+)
 
 # The least share of a page's unique text that an element must hold to be taken for its article.
 _ARTICLE_SHARE = 1 / 3
+# The novelty of a word that one page has alone. Integers sum to the same in any order.
+_NOVEL = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -59,60 +75,160 @@ def pages_sharing(tokens: np.ndarray, pages: np.ndarray, length: int) -> np.ndar
     return support
 
 
-def strip_boilerplate(pages: pa.RecordBatch, rule: Boilerplate) -> pa.RecordBatch:
-    """Reduce the blocks of one host's pages to their unique runs, and those to the article."""
-    # Here each field of a place is an array, with an entry for every block.
-    places = Place(*(values.to_numpy() for values in pages["places"].flatten().flatten()))
-    n_blocks = pages["places"].value_lengths().to_numpy()
-    texts = pc.split_pattern(pages["text"].filter(n_blocks > 0), "\n").flatten()
+def hashed_blocks(pages: pa.Array) -> pa.Array:
+    """Each page's ``text`` and ``places``, and ``content``: a hash of all but its furniture.
+
+    Copies of a page under several addresses are no evidence of a template, and count as one.
+    """
+    text, places = blocks(pages).flatten()
+    texts, fields, n_blocks = _flat_blocks(text, places)
+    own = _joined(texts, fields.zone != FURNITURE, arrays.offsets_of(n_blocks))
+    content = _hashes(own).view(np.int64)
+    return pa.StructArray.from_arrays([text, places, content], ["text", "places", "content"])
+
+
+def compressed_texts(texts: pa.Array) -> pa.Array:
+    """Texts in the form in which shards hold them."""
+    return pa.array([shard_counts.compressed(text.as_py().encode()) for text in texts], pa.binary())
+
+
+def announce_windows(pages: pa.Table, rule: Boilerplate) -> pa.Table:
+    """The first bits of a shard's window hashes, which show that most are in no other shard."""
+    if pages["n_shards"][0].as_py() == 1:
+        return shard_counts.SENT.empty_table()
+    n_bits = _prefix_bits(pages)
+    prefixes = np.sort(_Shard(pages, rule).windows()[1] >> (64 - n_bits))
+    prefixes = prefixes[arrays.run_starts(prefixes)]
+    return shard_counts.send(pages, prefixes, np.ones_like(prefixes), n_bits)
+
+
+def count_windows(pages: pa.Table, announced: pa.Table, rule: Boilerplate) -> pa.Table:
+    """A shard's number of distinct pages for each window that another shard may have too."""
+    if not len(announced):
+        return shard_counts.SENT.empty_table()
+    shard = _Shard(pages, rule)
+    at, hashes = shard.windows()
+    wanted = shard_counts.look_up(announced, hashes >> (64 - _prefix_bits(pages))) > 0
+    hashes, numbers = np.unique(hashes[wanted], return_inverse=True)
+    visits = np.sort(numbers * len(pages) + shard.contents[at[wanted]])
+    counts = np.bincount(visits[arrays.run_starts(visits)] // len(pages))
+    return shard_counts.send(pages, hashes, counts, 64)
+
+
+def measure_slots(pages: pa.Table, summed: pa.Table, rule: Boilerplate) -> pa.Table:
+    """A shard's part of each slot's sums, and the blocks there that the host's repeats cover."""
+    shard = _Shard(pages, rule)
+    places, starts, ends, support = shard.places, shard.starts, shard.ends, shard.support()
+    if len(summed):
+        at, hashes = shard.windows()
+        support[at] = np.maximum(support[at], shard_counts.look_up(summed, hashes))
+    n_pages = pages["n_pages"][0].as_py() or len(pages["content"].unique())
+    sitewide = max(rule.min_pages, rule.sitewide_share * n_pages)
+    needed = rule.covered_share * (ends - starts)
+
+    def per_block(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, np.column_stack([starts, ends]).ravel(), dtype=np.int64)[::2]
+
+    def covered_words(min_pages: float) -> np.ndarray:
+        begins = support >= min_pages
+        inside = begins.copy()
+        for step in range(1, rule.min_tokens):
+            inside[step:] |= begins[:-step]
+        return per_block(inside)
+
+    page, shared = arrays.segment_numbers(shard.n_blocks), covered_words(2)
+    novelty = per_block(np.maximum(_NOVEL // support, 1)) * (places.zone != FURNITURE)
+    order, by_slot = np.argsort(shard.slots), arrays.offsets_of(np.bincount(shard.slots))
+    n_rows = pages["count"].to_numpy()[page]
+    sums = [
+        arrays.segment_sums((values * n_rows)[order], by_slot)
+        for values in (1, ends - starts, shared, novelty)
+    ]
+    fields = [
+        pages["key"].to_numpy()[page],
+        np.arange(len(page)) - arrays.offsets_of(shard.n_blocks)[page],
+        places.zone.astype(np.int64),
+        places.heading.astype(np.int64),
+        covered_words(sitewide) >= needed,
+    ]
+    is_covered = ((shared >= needed) | fields[-1])[order]
+    covered = pa.ListArray.from_arrays(
+        arrays.offsets_of(is_covered)[by_slot].astype(np.int32),
+        pa.StructArray.from_arrays([own[order[is_covered]] for own in fields], fields=_COVERED),
+    )
+    n_slots = len(shard.slot_hashes)
+    host, sitewide = pa.repeat(pages["host"][0], n_slots), np.full(n_slots, float(sitewide))
+    return pa.table([host, shard.slot_hashes, sitewide, *sums, covered], schema=SLOTS)
+
+
+def strip_boilerplate(pages: pa.Array, repeats: pa.Array) -> pa.Array:
+    """Drop the blocks numbered in each page's ``repeats``, and reduce the rest to the article."""
+    texts, places, n_blocks = _flat_blocks(pages.field("text"), pages.field("places"))
     sizes, by_page = pc.binary_length(texts).to_numpy(), arrays.offsets_of(n_blocks)
 
-    repeated = _repeated_blocks(texts, places, n_blocks, rule)
+    repeated = np.zeros(len(texts), bool)
+    firsts = by_page[:-1].repeat(repeats.value_lengths().fill_null(0).to_numpy())
+    repeated[firsts + repeats.flatten().to_numpy()] = True
     kept = ~repeated & (places.zone != FURNITURE)
     for own in starmap(slice, pairwise(by_page)):
         kept[own] = _article(Place(*(values[own] for values in places)), sizes[own] * kept[own])
     return pa.record_batch(
         {
-            "page": pages["page"],
             "text": _joined(texts, kept, by_page),
             "n_blocks": n_blocks.astype(np.int64),
             "n_repeated": arrays.segment_sums(repeated, by_page),
             "n_marked": arrays.segment_sums(~repeated & ~kept, by_page),
         }
-    )
+    ).to_struct_array()
 
 
-def _repeated_blocks(
-    texts: pa.Array, places: Place, n_blocks: np.ndarray, rule: Boilerplate
-) -> np.ndarray:
-    # Copies of a page under several addresses are no evidence of a template, and count as one.
-    is_content = places.zone != FURNITURE
-    distinct = _joined(texts, is_content, arrays.offsets_of(n_blocks)).dictionary_encode()
-    slots = np.unique(places.slot, return_inverse=True)[1]
-    tokens, starts, ends, page_sizes = _token_stream(texts, slots, n_blocks)
-    support = pages_sharing(tokens, distinct.indices.to_numpy().repeat(page_sizes), rule.min_tokens)
-    needed = rule.covered_share * (ends - starts)
+class _Shard:
+    """The blocks of a shard's pages as one stream of tokens."""
 
-    def covered_words(min_pages: float) -> np.ndarray:
-        begun = np.cumsum(support >= min_pages)
-        ended = np.concatenate([np.zeros(rule.min_tokens, int), begun])[: len(begun)]
-        running = arrays.offsets_of(begun > ended)
-        return running[ends] - running[starts]
-
-    shared = covered_words(2)
-    in_template = np.bincount(slots, shared) >= np.bincount(slots, needed)
-    repeated = (shared >= needed) & in_template[slots]
-    sitewide = max(rule.min_pages, rule.sitewide_share * len(distinct.dictionary))
-    is_fixture = (np.bincount(slots)[slots] >= sitewide) & (places.heading == 0)
-    repeated &= is_fixture | (places.zone != ARTICLE)
-    repeated |= covered_words(sitewide) >= needed
-
-    # If even the slot with the most distinct text is repeated, the pages are versions of one
-    # article, and what they share is not boilerplate.
-    novelty = np.concatenate([[0], np.cumsum(1 / support)])
-    weights = np.bincount(slots, (novelty[ends] - novelty[starts]) * is_content)
-    are_versions = len(weights) and in_template[weights.argmax()]
-    return repeated & ~is_content if are_versions else repeated
+    def __init__(self, pages: pa.Table, rule: Boilerplate) -> None:
+        text = pa.array(map(shard_counts.decompressed, pages["text"].to_pylist()), pa.binary())
+        texts, self.places, self.n_blocks = _flat_blocks(
+            text.view(pa.string()), pages["places"].combine_chunks()
+        )
+        self.slot_hashes, self.slots = np.unique(self.places.slot, return_inverse=True)
+        stream = _token_stream(texts, self.slots, self.n_blocks)
+        self._tokens, self.starts, self.ends, self._page_sizes, self._words = stream
+        distinct = np.unique(pages["content"].to_numpy(), return_inverse=True)[1]
+        self.contents = distinct.repeat(self._page_sizes)
+        self._length = rule.min_tokens
+
+    def support(self) -> np.ndarray:
+        """For each position, how many distinct pages of the shard have the window from there."""
+        return pages_sharing(self._tokens, self.contents, self._length)
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """The positions and hashes of all windows that lie within a page."""
+        page_ends = np.zeros(len(self.n_blocks), np.uint64)
+        slots = arrays.mix(self.slot_hashes.astype(np.uint64))
+        tokens = np.concatenate([page_ends, _hashes(self._words), slots])[self._tokens]
+        sums = np.zeros_like(tokens)
+        for step, salt in enumerate(arrays.salts(self._length)[: len(tokens)]):
+            sums[: len(tokens) - step] += tokens[step:] * salt
+        last = (np.cumsum(self._page_sizes) - 1 - self._length).repeat(self._page_sizes)
+        at = np.flatnonzero(np.arange(len(tokens)) <= last)
+        return at, arrays.mix(sums[at])
+
+
+def _prefix_bits(pages: pa.Table) -> int:
+    """Enough bits that only a few in a hundred of the host's windows share theirs by chance."""
+    return min(pages["host_bytes"][0].as_py().bit_length() + 2, 64)
+
+
+def _flat_blocks(text: pa.Array, places: pa.ListArray) -> tuple[pa.Array, Place, np.ndarray]:
+    """All blocks' texts, their places with an array for each field, and the blocks per page."""
+    n_blocks = places.value_lengths().to_numpy()
+    texts = pc.split_pattern(text.filter(n_blocks > 0), "\n").flatten()
+    return texts, Place(*(values.to_numpy() for values in places.flatten().flatten())), n_blocks
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    data, offsets = arrays.flat_bytes(texts)
+    return arrays.hash_spans(data, offsets[:-1], offsets[1:])
 
 
 def _article(places: Place, sizes: np.ndarray) -> np.ndarray:
@@ -151,8 +267,8 @@ def _around(headline: int, places: Place, sizes: np.ndarray) -> np.ndarray:
     return shared_depth >= shared_depth[goes_on].min()
 
 
-def _token_stream(texts: pa.Array, slots: np.ndarray, n_blocks: np.ndarray) -> list[np.ndarray]:
-    """All pages' tokens, where each block's words start and end, and the tokens per page.
+def _token_stream(texts: pa.Array, slots: np.ndarray, n_blocks: np.ndarray) -> list:
+    """All tokens, where each block's words start and end, the tokens per page, and the vocabulary.
 
     A block's words stand between two tokens for its slot, so a repeat is one of markup and text.
     Each page ends in a token of its own, which no repeat can cross. Tokens are densely numbered.
@@ -168,7 +284,7 @@ def _token_stream(texts: pa.Array, slots: np.ndarray, n_blocks: np.ndarray) -> l
     at = np.arange(n_words.sum()) + (starts - arrays.offsets_of(n_words)[:-1]).repeat(n_words)
     tokens[at] = len(n_blocks) + numbered.indices.to_numpy()
     tokens[starts - 1] = tokens[starts + n_words] = len(n_blocks) + len(numbered.dictionary) + slots
-    return [tokens, starts, starts + n_words, page_sizes]
+    return [tokens, starts, starts + n_words, page_sizes, numbered.dictionary]
 
 
 def _joined(texts: pa.Array, chosen: np.ndarray, by_page: np.ndarray) -> pa.Array:

@@ -86,6 +86,28 @@ def test_rotating_adverts_inside_articles_go(spark):
     assert texts_of(spark, pages) == expected
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 3_000, 1])
+def test_adverts_from_a_large_pool_go_at_any_shard_size(spark, shard_bytes):
+    # Each advert ends in a word of its own, so no two blocks are equal.
+    page = "<div class=r><p>{}</div><div class=q>{} offer{}</div>"
+    articles = [prose(n + 100) for n in range(40)]
+    pages = [page.format(own, prose(n % 20, 20), n) for n, own in enumerate(articles)]
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == articles
+
+
+@pytest.mark.parametrize("shard_bytes", [2 << 20, 1])
+def test_heavy_pages_lose_their_notice_at_any_shard_size(spark, shard_bytes):
+    page = "<script>{}</script><article><p>{}</p><p>{}</p></article>"
+    articles = [prose(n + 10) for n in range(6)]
+    pages = [page.format("x" * (1 << 20), own, prose(9, 15)) for own in articles]
+    assert texts_of(spark, pages, shard_bytes=shard_bytes) == articles
+
+
+def test_copies_in_several_shards_count_as_one_page(spark):
+    articles = [prose(10, 20)] * 12 + [prose(n + 11, 200) for n in range(5)]
+    assert texts_of(spark, list(map(unmarked, articles)), shard_bytes=2_000) == articles
+
+
 def test_the_headline_shows_where_an_unmarked_article_ends(spark):
     first, second = prose(1), prose(2)
     article = f"<h1>Title</h1><p>{first}<ul><li>{second}</ul>"
