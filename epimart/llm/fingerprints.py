@@ -9,12 +9,14 @@ With ``sentences``, the digests of a paragraph's sentences enter the table besid
 paragraph then still counts for what is left of it, which matters for texts with few paragraphs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epimart.functions.frames import let, with_computed
 from epimart.llm.frames import WHITE_SPACE, unpacked
-from epimart.llm.tasks.iblt import CELL, N_PARTS, reconcile, sketch, subtract
+from epimart.llm.tasks.iblt import CELL, N_PARTS, reconcile, resemblance, sketch, subtract
 
 N_CELLS = 24
 
@@ -52,11 +54,17 @@ def fingerprint_difference(old: Column, new: Column, n_cells: int = N_CELLS) ->
     The struct is null if the versions differ in too many paragraphs, which calls for
     :func:`compare_versions`, or if a fingerprint is null or does not have ``n_cells`` cells.
     """
-    n_bytes = _checked(n_cells) * CELL.itemsize
-    usable = (F.octet_length(old) == n_bytes) & (F.octet_length(new) == n_bytes)
-    sides = (F.when(usable, side).otherwise(F.lit(bytes(n_bytes))) for side in (old, new))
-    peeled = F.arrow_udf(lambda one, other: subtract(one, other, n_cells), _DIFFERENCE)
-    return F.when(usable, peeled(*sides))
+    return _from_stored(subtract, _DIFFERENCE, old, new, n_cells)
+
+
+def fingerprint_likeness(old: Column, new: Column, n_cells: int = N_CELLS) -> Column:
+    """The ``likeness`` of two versions and whether it ``is_exact``, from their fingerprints alone.
+
+    It equals that of :func:`compare_versions` if the difference peels or a text is empty. Otherwise
+    it is estimated from the cells' counts, with an error that falls with the square root of
+    ``n_cells``. The struct is null if a fingerprint is null or does not have ``n_cells`` cells.
+    """
+    return _from_stored(resemblance, "likeness double, is_exact boolean", old, new, n_cells)
 
 
 def compare_versions(
@@ -106,6 +114,14 @@ def _digests(text: Column, sentences: bool) -> Column:
     return let(paragraph_digests(text), both)
 
 
+def _from_stored(compare: Callable, kind: str, old: Column, new: Column, n_cells: int) -> Column:
+    n_bytes = _checked(n_cells) * CELL.itemsize
+    usable = (F.octet_length(old) == n_bytes) & (F.octet_length(new) == n_bytes)
+    sides = (F.when(usable, side).otherwise(F.lit(bytes(n_bytes))) for side in (old, new))
+    compared = F.arrow_udf(lambda one, other: compare(one, other, n_cells), kind)
+    return F.when(usable, compared(*sides))
+
+
 def _sketch(digests: Column, n_cells: int) -> Column:
     n_cells = _checked(n_cells)
     return F.arrow_udf(lambda rows: sketch(rows, n_cells), "binary")(digests)

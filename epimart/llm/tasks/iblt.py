@@ -31,6 +31,29 @@ def subtract(old: pa.Array, new: pa.Array, n_cells: int) -> pa.StructArray:
     return _differences(found, np.where(solved, n_cells, 0))
 
 
+def resemblance(old: pa.Array, new: pa.Array, n_cells: int) -> pa.StructArray:
+    """The share of their digests that two stored tables have in common, and whether it is exact.
+
+    Shared digests cancel in the difference of the counts. Where that does not peel, its spread
+    against the tables' own spreads tells about what share of their digests is left in it.
+    """
+    tables = [arrays.flat_bytes(side)[0].view(CELL).reshape(-1, n_cells) for side in (old, new)]
+    solved, found = _peel(*tables)
+    one, other = (table["count"].reshape(-1, N_PARTS, n_cells // N_PARTS) for table in tables)
+    n_old, n_new = one[:, 0].sum(axis=1), other[:, 0].sum(axis=1)
+    left, *own = (counts.var(axis=(1, 2)) for counts in (one - other, one, other))
+    share = np.divide(left, sum(own), out=np.ones(len(left)), where=sum(own) > 0)
+    n_both = n_old + n_new
+    # One digest alone always peels.
+    estimate = np.clip(share * n_both, np.maximum(np.abs(n_old - n_new), 2), n_both)
+    n_differing = np.where(solved, np.bincount(found[0], minlength=len(solved)), estimate)
+    likeness = np.divide(
+        n_both - n_differing, n_both + n_differing, out=np.ones(len(solved)), where=n_both > 0
+    )
+    is_exact = solved | (n_old == 0) | (n_new == 0)
+    return pa.StructArray.from_arrays([likeness, is_exact], ["likeness", "is_exact"])
+
+
 def reconcile(old: pa.ListArray, new: pa.ListArray, n_cells: int) -> pa.StructArray:
     """The digests that only one side holds. Rows that do not peel are retried at doubled sizes.
 

@@ -6,7 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from epimart.llm.fingerprints import compare_versions, fingerprint, fingerprint_difference
+from epimart.llm.fingerprints import (
+    compare_versions,
+    fingerprint,
+    fingerprint_difference,
+    fingerprint_likeness,
+)
 from epimart.llm.tasks.iblt import reconcile
 from tests.compare import assert_rows
 from tests.llm.corpus import frame
@@ -69,6 +74,27 @@ def test_stored_fingerprints_name_the_changed_paragraphs_or_admit_failure(spark)
     assert dict(found.collect()) == {1: ([gone], [come], 24), 2: None, 3: None}
 
 
+@pytest.mark.parametrize("n_cells, error", [(24, 0.25), (1536, 0.04)])
+def test_stored_fingerprints_give_a_likeness_even_if_they_do_not_peel(spark, n_cells, error):
+    def shifted(length: int, by: int) -> tuple[str, str]:
+        scale = n_cells // 24
+        return numbered(0, scale * length), numbered(scale * by, scale * (length + by))
+
+    pairs = {
+        ("", ""): (1.0, True),
+        ("a\nb\nc", "a\nB\nc"): (0.5, True),
+        (numbered(0, 99), ""): (0.0, True),
+        shifted(950, by=50): (pytest.approx(0.9, abs=error), False),
+        shifted(300, by=100): (pytest.approx(0.5, abs=error), False),
+        shifted(300, by=300): (pytest.approx(0.0, abs=error), False),
+        ("a", None): None,
+    }
+    rows = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], VERSIONS)
+    stored = [F.when(F.isnotnull(own), fingerprint(F.col(own), n_cells)) for own in ("old", "new")]
+    found = rows.select("n", fingerprint_likeness(*stored, n_cells))
+    assert dict(found.collect()) == dict(enumerate(pairs.values()))
+
+
 def test_a_table_needs_three_equal_parts(spark):
     with pytest.raises(ValueError, match="multiple of 3"):
         fingerprint(F.col("text"), 25)
