html_extraction (op1): strip pages in their shards

Symptom: Extracting main text cost 791 CPU seconds per input GB, 684 of them in Python.
Evidence: Three stages each scanned and parsed all 64,102 pages; the last took 25 s of tasks and needed a per-page broadcast that grows with the input.
Fix: Carry page id and url through the existing shard shuffle and strip the pages there, which drops the third scan, its parse and the join back to the pages.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 476 -> 419 s, shuffle 0.82 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2799 -> 1876 s, shuffle 4.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.49 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 342 -> 169 MB; with hot keys, at 0.6 GB of input CPU 415 -> 348 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -15,13 +15,15 @@ from epimart.llm.tasks import arrays, shard_counts
 from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE, Place, blocks
 
 _COVERED = pa.struct(
-    dict.fromkeys(["key", "number", "zone", "heading"], pa.int64()) | {"is_sitewide": pa.bool_()}
+    dict.fromkeys(["number", "zone", "heading"], pa.int32()) | {"is_sitewide": pa.bool_()}
 )
 SLOT_SUMS = ["n_blocks", "n_words", "n_shared", "novelty"]
+# Join keys that cannot be null get no filters, which would keep readers from sharing a shuffle.
 SLOTS = pa.schema(
-    {"host": pa.string(), "slot": pa.int32(), "sitewide": pa.float64()}
-    | dict.fromkeys(SLOT_SUMS, pa.int64())
-    | {"covered": pa.list_(_COVERED)}
+    [pa.field("host", pa.string(), nullable=False), pa.field("slot", pa.int32(), nullable=False)]
+    + [("shard", pa.int64()), ("sitewide", pa.float64())]
+    + [(name, pa.int64()) for name in SLOT_SUMS]
+    + [("covered", pa.list_(_COVERED))]
 )
 
 # The least share of a page's unique text that an element must hold to be taken for its article.
@@ -139,16 +141,15 @@ def measure_slots(pages: pa.Table, summed: pa.Table, rule: Boilerplate) -> pa.Ta
     page, shared = arrays.segment_numbers(shard.n_blocks), covered_words(2)
     novelty = per_block(np.maximum(_NOVEL // support, 1)) * (places.zone != FURNITURE)
     order, by_slot = np.argsort(shard.slots), arrays.offsets_of(np.bincount(shard.slots))
-    n_rows = pages["count"].to_numpy()[page]
+    n_rows = shard.n_rows[page]
     sums = [
         arrays.segment_sums((values * n_rows)[order], by_slot)
         for values in (1, ends - starts, shared, novelty)
     ]
     fields = [
-        pages["key"].to_numpy()[page],
-        np.arange(len(page)) - arrays.offsets_of(shard.n_blocks)[page],
-        places.zone.astype(np.int64),
-        places.heading.astype(np.int64),
+        np.arange(len(page), dtype=np.int32),
+        places.zone,
+        places.heading,
         covered_words(sitewide) >= needed,
     ]
     is_covered = ((shared >= needed) | fields[-1])[order]
@@ -157,39 +158,41 @@ def measure_slots(pages: pa.Table, summed: pa.Table, rule: Boilerplate) -> pa.Ta
         pa.StructArray.from_arrays([own[order[is_covered]] for own in fields], fields=_COVERED),
     )
     n_slots = len(shard.slot_hashes)
-    host, sitewide = pa.repeat(pages["host"][0], n_slots), np.full(n_slots, float(sitewide))
-    return pa.table([host, shard.slot_hashes, sitewide, *sums, covered], schema=SLOTS)
+    host, number = (pa.repeat(pages[name][0], n_slots) for name in ("host", "shard"))
+    sitewide = np.full(n_slots, float(sitewide))
+    return pa.table([host, shard.slot_hashes, number, sitewide, *sums, covered], schema=SLOTS)
 
 
-def strip_boilerplate(pages: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Drop the blocks numbered in each page's ``repeats``, and reduce the rest to the article."""
-    texts, places, n_blocks = _flat_blocks(pages.field("text"), pages.field("places"))
+def strip_boilerplate(pages: pa.Table, slots: pa.Table) -> pa.Table:
+    """Drop a shard's blocks numbered in its slots' ``repeats``, and reduce the rest to articles."""
+    distinct, page_of_row = _distinct_pages(pages)
+    texts, places, n_blocks = _stored_blocks(distinct)
     sizes, by_page = pc.binary_length(texts).to_numpy(), arrays.offsets_of(n_blocks)
 
     repeated = np.zeros(len(texts), bool)
-    firsts = by_page[:-1].repeat(repeats.value_lengths().fill_null(0).to_numpy())
-    repeated[firsts + repeats.flatten().to_numpy()] = True
+    repeated[pc.list_flatten(slots["repeats"]).to_numpy()] = True
     kept = ~repeated & (places.zone != FURNITURE)
     for own in starmap(slice, pairwise(by_page)):
         kept[own] = _article(Place(*(values[own] for values in places)), sizes[own] * kept[own])
-    return pa.record_batch(
+    articles = pa.table(
         {
             "text": _joined(texts, kept, by_page),
             "n_blocks": n_blocks.astype(np.int64),
             "n_repeated": arrays.segment_sums(repeated, by_page),
             "n_marked": arrays.segment_sums(~repeated & ~kept, by_page),
         }
-    ).to_struct_array()
+    ).take(page_of_row)
+    return articles.append_column("count", pages["count"]).append_column("page", pages["page"])
 
 
 class _Shard:
     """The blocks of a shard's pages as one stream of tokens."""
 
     def __init__(self, pages: pa.Table, rule: Boilerplate) -> None:
-        text = pa.array(map(shard_counts.decompressed, pages["text"].to_pylist()), pa.binary())
-        texts, self.places, self.n_blocks = _flat_blocks(
-            text.view(pa.string()), pages["places"].combine_chunks()
-        )
+        counts = pages["count"].to_numpy()
+        pages, page_of_row = _distinct_pages(pages)
+        self.n_rows = np.bincount(page_of_row, counts).astype(np.int64)
+        texts, self.places, self.n_blocks = _stored_blocks(pages)
         self.slot_hashes, self.slots = np.unique(self.places.slot, return_inverse=True)
         stream = _token_stream(texts, self.slots, self.n_blocks)
         self._tokens, self.starts, self.ends, self._page_sizes, self._words = stream
@@ -219,6 +222,20 @@ def _prefix_bits(pages: pa.Table) -> int:
     return min(pages["host_bytes"][0].as_py().bit_length() + 2, 64)
 
 
+def _distinct_pages(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A shard's row for each ``key``, and which of them stands for each of the ``rows``.
+
+    They come in the order of their keys, so every pass gives a block the same number.
+    """
+    _, firsts, numbers = np.unique(rows["key"].to_numpy(), return_index=True, return_inverse=True)
+    return rows.select(["text", "places", "content"]).take(firsts), numbers
+
+
+def _stored_blocks(pages: pa.Table) -> tuple[pa.Array, Place, np.ndarray]:
+    text = pa.array(map(shard_counts.decompressed, pages["text"].to_pylist()), pa.binary())
+    return _flat_blocks(text.view(pa.string()), pages["places"].combine_chunks())
+
+
 def _flat_blocks(text: pa.Array, places: pa.ListArray) -> tuple[pa.Array, Place, np.ndarray]:
     """All blocks' texts, their places with an array for each field, and the blocks per page."""
     n_blocks = places.value_lengths().to_numpy()

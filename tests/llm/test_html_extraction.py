@@ -14,7 +14,7 @@ from epimart.llm.tasks.host_repeats import pages_sharing, suffix_array
 from epimart.llm.tasks.html_blocks import parse
 from tests import plain
 from tests.compare import assert_rows
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import frame, plan_of, prose
 
 PAGES = "page_id long, url string, html string"
 
@@ -143,6 +143,27 @@ def test_odd_rows_have_defined_results(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1])
+def test_rows_with_null_or_repeated_ids_each_get_their_own_text(spark, shard_bytes):
+    ids = [None, None, "a", "a", "b", "c", "c", "c"]
+    articles = [prose(n) for n in (10, 11, 12, 13, 10, 14, 14, 14)]
+    pages = [(page_id, None, unmarked(own)) for page_id, own in zip(ids, articles)]
+    rows = frame(spark, pages + [(None, None, None)] * 2, PAGES.replace("long", "string"))
+    expected = [(page_id, None, own, len(own), 3, 2, 0) for page_id, own in zip(ids, articles)]
+    expected += [(None, None, "", 0, 0, 0, 0)] * 2
+    assert_rows(extract_main_text(rows, shard_bytes=shard_bytes), expected)
+
+
+def test_counting_and_stripping_share_one_parse_and_one_measurement(spark):
+    pages = [(n, f"https://site.example/{n}", unmarked(prose(n + 10))) for n in range(20)]
+    found = extract_main_text(frame(spark, pages, PAGES), shard_bytes=5_000)
+    found.collect()
+    plan = plan_of(found).partition("== Initial Plan ==")[0]
+    assert plan.count("hashed_blocks(") == plan.count("compressed_texts(") == 1
+    # One each to count windows, to measure slots and to strip.
+    assert plan.count("FlatMapCoGroupsInArrow") == 3
+
+
 def test_generated_pages_yield_their_articles(spark, small_dir):
     def article(page: str) -> str:
         parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.S)[1])
