html_extraction (op1): do less parser work per tag

Symptom: The two stages that parse HTML still took 20 and 22 s of tasks on 0.14 GB.
Evidence: A profile showed the reader classifying and building an element for every start tag, and ending a block 69 times per page for 20 blocks.
Fix: Remember opened elements in a bounded cache for one batch of pages, and skip closing and flushing when nothing is open or pending.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 476 -> 419 s, shuffle 0.82 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2799 -> 1876 s, shuffle 4.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.49 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 342 -> 169 MB; with hot keys, at 0.6 GB of input CPU 415 -> 348 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -3,7 +3,9 @@
 import re
 import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -51,9 +53,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden|itemprop)\b", re.I)
+_ALPHANUMERIC = re.compile(r"[^\W_]")
 
 
-class _Element(NamedTuple):
+@dataclass(eq=False)
+class _Element:
     """An open element, and what is known of the innermost block around its content."""
 
     name: str = ""
@@ -63,6 +67,12 @@ class _Element(NamedTuple):
     depth: int = 0
     muted: bool = False
     in_link: bool = False
+    in_article: bool = False
+
+
+_ROOT = _Element()
+# How many opened elements are remembered while a batch of pages is parsed.
+_REMEMBERED_ELEMENTS = 4096
 
 
 class Place(NamedTuple):
@@ -89,18 +99,21 @@ class Page:
     references: list[tuple[str, str]] = field(default_factory=list)
 
 
-def parse(html: str) -> Page:
+def parse(html: str, opened: Callable[..., _Element] | None = None) -> Page:
     """A page whose blocks have their character references decoded and their white space collapsed.
 
     Some sites wrap everything in a form, or in a class such as "sidebar-left". An element that
     holds the headline and most of the text is therefore not taken for furniture.
+
+    ``opened`` lets many pages share a memoized :func:`_opened`.
     """
-    reader = _Reader(wrapper_at=None)
+    opened = opened or _opened
+    reader = _Reader(opened, wrapper_at=None)
     reader.read(html)
     n_chars = sum(map(len, reader.page.texts))
     for at in reader.headlined:
         if 2 * reader.furniture_chars[at] > n_chars:
-            return _Reader(wrapper_at=at).read(html)
+            return _Reader(opened, wrapper_at=at).read(html)
     return reader.page
 
 
@@ -112,7 +125,9 @@ def attributes(raw: str) -> dict[str, str]:
 
 def blocks(pages: pa.Array) -> pa.Array:
     """For a column of pages: ``text`` with one block per line, and the ``places`` of the blocks."""
-    parsed = (parse(html.as_py().decode("utf-8-sig", errors="replace")) for html in pages)
+    # Lists, tables and templates open the same tags in the same places over and over.
+    opened = lru_cache(_REMEMBERED_ELEMENTS)(_opened)
+    parsed = (parse(html.as_py().decode("utf-8-sig", errors="replace"), opened) for html in pages)
     place = pa.struct(dict.fromkeys(Place._fields, pa.int32()))
     kind = pa.struct({"text": pa.string(), "places": pa.list_(place)})
     return pa.array((("\n".join(page.texts), page.places) for page in parsed), kind)
@@ -124,13 +139,15 @@ class _Reader:
     Outermost pieces of furniture are known by where they start. The one at ``wrapper_at`` is none.
     """
 
-    def __init__(self, wrapper_at: int | None) -> None:
+    def __init__(self, opened: Callable[..., _Element], wrapper_at: int | None) -> None:
         self.page = Page()
         self.furniture_chars = defaultdict(int)
         self.headlined: set[int] = set()
+        self._opened = opened
         self._wrapper_at = wrapper_at
         self._furniture_at = 0
-        self._open = [_Element()]
+        self._inner = _ROOT
+        self._outer: list[_Element] = []
         self._n_open = defaultdict(int)
         self._pieces: list[str] = []
         self._only_links = True
@@ -138,98 +155,118 @@ class _Reader:
 
     def read(self, html: str) -> Page:
         at = 0
-        while tag := _MARKUP.search(html, at):
-            if tag.start() > at:
-                self._text(html[at : tag.start()])
-            (slash, name, raw), at = tag.groups(""), tag.end()
+        while at < len(html):
+            at = self._read_visible(html, at)
+        self._end_block()
+        return self.page
+
+    def _read_visible(self, html: str, at: int) -> int:
+        """Read up to the next element whose content is unseen, and say where the page goes on."""
+        for tag in _MARKUP.finditer(html, at):
+            start, end = tag.span()
+            if start > at and not self._inner.muted:
+                self._text(html[at:start])
+            at = end
+            slash, name, raw = tag.groups("")
             name = name.lower()
             if slash:
                 self._close(name)
             elif name in _END_OF_UNSEEN and not raw.endswith("/"):
-                end = _END_OF_UNSEEN[name].search(html, at)
+                closing = _END_OF_UNSEEN[name].search(html, at)
                 if name == "title" and self.page.title is None:
-                    self.page.title = _collapsed(_decoded(html[at : end.start()]))
-                at = end.end()
+                    self.page.title = _collapsed(_decoded(html[at : closing.start()]))
+                return closing.end()
             elif name:
-                self._start(name, raw, tag.start())
-        self._text(html[at:])
-        self._end_block()
-        return self.page
+                self._start(name, raw, start)
+        if not self._inner.muted:
+            self._text(html[at:])
+        return len(html)
 
     def _text(self, raw: str) -> None:
-        inner = self._open[-1]
-        if not inner.muted:
-            self._pieces.append(_decoded(raw))
-            if self._only_links and not inner.in_link:
-                self._only_links = not any(map(str.isalnum, self._pieces[-1]))
+        text = _decoded(raw) if "&" in raw else raw
+        # White space before a block's first word, such as indentation, is never part of its text.
+        if self._pieces or not text.isspace():
+            self._pieces.append(text)
+            if self._only_links and not self._inner.in_link:
+                self._only_links = not _ALPHANUMERIC.search(text)
 
     def _start(self, name: str, raw: str, at: int) -> None:
-        if name in ("a", "img", "link", "meta"):
-            self.page.references.append((name, raw))
         if name in _BLOCKS:
-            self._close("p")
-            while self._open[-1].block in _CLOSED_BY_NEXT.get(name, ()):
-                self._close(self._open[-1].block)
+            if self._pieces or self._n_open["p"]:
+                self._close("p")
+            while name in _CLOSED_BY_NEXT and self._inner.block in _CLOSED_BY_NEXT[name]:
+                self._close(self._inner.block)
+        elif name in ("a", "img", "link", "meta"):
+            self.page.references.append((name, raw))
+            if name == "a" and self._n_open["a"]:
+                self._close("a")
         elif name in ("br", "hr"):
             self._end_block()
-        elif name == "a":
-            self._close("a")
-        if name not in _EMPTY:
-            self._open.append(self._element(name, raw, at))
-            self._n_open[name] += 1
-
-    def _element(self, name: str, raw: str, at: int) -> _Element:
-        outer = self._open[-1]
-        zone, label, hidden = _role(name, raw, outer.zone)
-        muted, in_link = outer.muted or hidden, outer.in_link or name == "a"
-        opens_furniture = zone == FURNITURE != outer.zone
-        if name not in _BLOCKS:
-            return outer._replace(name=name, muted=muted or opens_furniture, in_link=in_link)
-        if at == self._wrapper_at:
-            zone = outer.zone
-        elif opens_furniture:
+        if name in _EMPTY:
+            return
+        outer = self._inner
+        telling = raw if raw and _TELLING_ATTRIBUTE.search(raw) else ""
+        self._inner = inner = self._opened(outer, name, telling, at == self._wrapper_at)
+        if inner.zone == FURNITURE != outer.zone:
             self._furniture_at = at
-        slot = zlib.crc32(label, outer.slot) >> 1
-        depth = outer.depth if self._n_open["article"] else outer.depth + 1
-        return _Element(name, name, slot, zone, depth, muted, in_link)
+        self._outer.append(outer)
+        self._n_open[name] += 1
 
     def _close(self, name: str) -> None:
-        if name in _BLOCKS:
+        if self._pieces and name in _BLOCKS:
             self._end_block()
         closed = None
-        while self._n_open[name] and closed != name:
-            if (closed := self._open[-1].name) in _BLOCKS:
+        while closed != name and self._n_open[name]:
+            closed = self._inner.name
+            if self._pieces and closed in _BLOCKS:
                 self._end_block()
-            self._open.pop()
+            self._inner = self._outer.pop()
             self._n_open[closed] -= 1
-            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
+        if self._inner.depth < self._shared_depth:
+            self._shared_depth = self._inner.depth
 
     def _end_block(self) -> None:
-        if self._pieces and (text := _collapsed("".join(self._pieces))):
-            inner = self._open[-1]
+        if text := _collapsed("".join(self._pieces)):
+            inner = self._inner
             zone, heading = inner.zone, _HEADINGS.get(inner.block, 0)
             if zone == FURNITURE:
                 self.furniture_chars[self._furniture_at] += len(text) * (not heading)
                 if heading == 1:
                     self.headlined.add(self._furniture_at)
-            elif self._is_menu_entry(text):
+            elif self._only_links and _is_menu_entry(inner, text):
                 zone = FURNITURE
             self.page.texts.append(text)
             self.page.places.append(Place(inner.slot, zone, self._shared_depth, heading))
             self._shared_depth = inner.depth
         self._pieces, self._only_links = [], True
 
-    def _is_menu_entry(self, text: str) -> bool:
-        """Whether a block has only links, and is no paragraph, headline or part of an article."""
-        if not self._only_links or self._n_open["article"] or self._open[-1].block in ("p", "h1"):
-            return False
-        return any(map(str.isalnum, text))
+
+def _opened(outer: _Element, name: str, telling: str, is_wrapper: bool) -> _Element:
+    """The element that a tag opens within ``outer``; its attributes are given if ``telling``."""
+    zone, label, hidden = _role(name, telling, outer.zone)
+    muted, in_link = outer.muted or hidden, outer.in_link or name == "a"
+    if name in _BLOCKS:
+        block, slot = name, zlib.crc32(label, outer.slot) >> 1
+        zone = outer.zone if is_wrapper else zone
+        depth = outer.depth if outer.in_article else outer.depth + 1
+    else:
+        muted |= zone == FURNITURE != outer.zone
+        block, slot, zone, depth = outer.block, outer.slot, outer.zone, outer.depth
+    in_article = outer.in_article or name == "article"
+    return _Element(name, block, slot, zone, depth, muted, in_link, in_article)
+
+
+def _is_menu_entry(inner: _Element, links: str) -> bool:
+    """Whether a block that has only ``links`` is no paragraph, headline or part of an article."""
+    if inner.in_article or inner.block in ("p", "h1"):
+        return False
+    return bool(_ALPHANUMERIC.search(links))
 
 
 def _role(name: str, raw: str, outer_zone: int) -> tuple[int, bytes, bool]:
     """The zone of an element's content, its label in a slot, and whether it is hidden."""
     label, words, role, hidden, is_article = name, (), None, False, name == "article"
-    if raw and name not in ("html", "body") and _TELLING_ATTRIBUTE.search(raw):
+    if raw and name not in ("html", "body"):
         given = attributes(raw)
         names = f"{given.get('class', '')} {given.get('id', '')}".lower().split()
         names = " ".join(one for one in names if not _DESCRIPTIVE_CLASS.match(one))

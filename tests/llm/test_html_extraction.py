@@ -2,14 +2,17 @@
 
 import html
 import re
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from epimart.llm import queries
 from epimart.llm.html_extraction import extract_main_text
+from epimart.llm.tasks import html_blocks
 from epimart.llm.tasks.host_repeats import pages_sharing, suffix_array
 from epimart.llm.tasks.html_blocks import parse
 from tests import plain
@@ -132,6 +135,27 @@ def test_hostile_markup_takes_linear_time(piece):
     assert parse("text&#" + piece * 100_000).texts[0].startswith("text")
 
 
+def test_a_recurring_tag_is_classified_once_per_batch():
+    entries = "".join(f'<li class="entry"><a href="/{n}">{n}</a></li>\n' for n in range(50))
+    with mock.patch.object(html_blocks, "_role", wraps=html_blocks._role) as role:
+        html_blocks.blocks(pa.array([f"<ul>{entries}</ul>".encode()] * 3))
+    assert [call.args[0] for call in role.call_args_list] == ["ul", "li", "a"]
+
+
+def test_a_page_is_parsed_alike_whatever_else_is_in_its_batch():
+    pages = [
+        "<header><p>a</header>",
+        "<article><header><p>a</header></article>",
+        "<form><p>a</form>",
+        "<form><h1>Title</h1><p>a longer text</form>",
+        "<div hidden><p>a</div>",
+        "<div>\n <p> <b>a</b> <b>b</b></div>",
+    ]
+    alone = [html_blocks.blocks(pa.array([page.encode()]))[0].as_py() for page in pages]
+    assert html_blocks.blocks(pa.array(map(str.encode, pages))).to_pylist() == alone
+    assert [page["text"] for page in alone] == ["a", "a", "a", "Title\na longer text", "", "a b"]
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(1, 200_000)
     pages = [(1, None, None), (None, "no host", "plain"), (2, "http://a.example", "<nav>x</nav>")]
