html_extraction (op1): keep parsed text out of the JVM

Symptom: Uncompressed page text crossed between Python and the JVM three times before it reached a shard.
Evidence: The sizing pass fetched every text only to take its length, and the filling pass ran a second Python step only to compress it.
Fix: Return just the content hash and size to the sizing pass, and compress in the same call that parses.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 476 -> 419 s, shuffle 0.82 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2799 -> 1876 s, shuffle 4.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.49 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 342 -> 169 MB; with hot keys, at 0.6 GB of input CPU 415 -> 348 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -23,7 +23,8 @@ from epimart.llm.tasks.html_blocks import ARTICLE, FURNITURE
 from epimart.runtime import materialize
 
 _PLACE = "struct<slot: int, zone: int, depth: int, heading: int>"
-_BLOCKS = f"text string, places array<{_PLACE}>, content long"
+_SIZE = "content long, n_bytes long"
+_BLOCKS = f"text binary, places array<{_PLACE}>, content long"
 _STRIPPED = "text string, n_blocks long, n_repeated long, n_marked long, count long"
 
 
@@ -46,14 +47,12 @@ def extract_main_text(
     rows each get the same text, other columns are ignored, and an empty table gives no rows.
     """
     bound_batches(pages.sparkSession)
-    parse = F.arrow_udf(host_repeats.hashed_blocks, _BLOCKS)
-    parsed = pages.select(
+    hosted = pages.select(
         F.struct("page_id", "url").alias("page"),
         host_of(F.col("url")).alias("host"),
-        parse(as_bytes(F.col("html"))).alias("blocks"),
-    ).withColumn("key", F.xxhash64("blocks"))
-
-    sharded = _sharded(parsed, shard_bytes)
+        as_bytes(F.col("html")).alias("html"),
+    )
+    sharded = _sharded(hosted, shard_bytes)
     repeats = _repeated_blocks(_slots_by_shard(sharded, rule), rule)
     schema = StructType.fromDDL(_STRIPPED).add(sharded.schema["page"])
     judged = _shards(sharded).cogroup(_shards(repeats))
@@ -63,15 +62,15 @@ def extract_main_text(
     return rows.select("page.*", "text", n_chars, "n_blocks", "n_repeated", "n_marked")
 
 
-def _sharded(parsed: DataFrame, shard_bytes: int) -> DataFrame:
+def _sharded(hosted: DataFrame, shard_bytes: int) -> DataFrame:
     """The distinct rows of every shard, each with the ``count`` of its occurrences.
 
     Pages of the same content share a shard, so that counts of distinct pages can be summed. Those
     too many for one shard get a ``family`` of shards to themselves.
     """
-    pages = parsed.select("page", "host", "key", "blocks.*")
-    n_bytes = F.sum(F.octet_length("text") + 16 * F.size("places") + 256).alias("n_bytes")
-    contents = materialize(pages.groupBy("host", "content").agg(n_bytes))
+    size = F.arrow_udf(host_repeats.page_sizes, _SIZE)("html")
+    sizes = hosted.select("host", size.alias("size")).select("host", "size.*")
+    contents = materialize(sizes.groupBy("host", "content").agg(F.sum("n_bytes").alias("n_bytes")))
     hosts = contents.groupBy("host").agg(
         F.count("*").alias("n_pages"), F.sum("n_bytes").alias("host_bytes")
     )
@@ -79,6 +78,8 @@ def _sharded(parsed: DataFrame, shard_bytes: int) -> DataFrame:
     large_hosts = join_side(hosts.where(F.col("host_bytes") > shard_bytes), row_bytes)
     large_contents = join_side(contents.where(F.col("n_bytes") > shard_bytes), row_bytes)
 
+    parsed = hosted.withColumn("blocks", F.arrow_udf(host_repeats.stored_pages, _BLOCKS)("html"))
+    pages = parsed.select("page", "host", F.xxhash64("blocks").alias("key"), "blocks.*")
     n_shards, n_parts = (
         F.coalesce(F.ceil(F.col(size) / shard_bytes), F.lit(1))
         for size in ("host_bytes", "n_bytes")
@@ -92,8 +93,7 @@ def _sharded(parsed: DataFrame, shard_bytes: int) -> DataFrame:
             F.xxhash64(family, F.pmod(F.xxhash64("page", "key"), n_parts)).alias("shard"),
             family.alias("family"),
             n_shards.alias("n_shards"),
-            F.arrow_udf(host_repeats.compressed_texts, "binary")("text").alias("text"),
-            *["page", "host", "host_bytes", "n_pages", "key", "content", "places"],
+            *["page", "host", "host_bytes", "n_pages", "key", "content", "text", "places"],
         )
     )
     identity = ["shard", "key", "page"]

@@ -94,6 +94,21 @@ def compressed_texts(texts: pa.Array) -> pa.Array:
     return pa.array([shard_counts.compressed(text.as_py().encode()) for text in texts], pa.binary())
 
 
+def page_sizes(pages: pa.Array) -> pa.Array:
+    """Each page's ``content`` hash, and about the ``n_bytes`` that it takes in a shard's task."""
+    text, places, content = hashed_blocks(pages).flatten()
+    n_blocks = places.value_lengths().to_numpy().astype(np.int64)
+    n_bytes = pc.binary_length(text).to_numpy() + 16 * n_blocks + 256
+    return pa.StructArray.from_arrays([content, n_bytes], ["content", "n_bytes"])
+
+
+def stored_pages(pages: pa.Array) -> pa.Array:
+    """The :func:`hashed_blocks` of each page, with its text compressed before it leaves Python."""
+    text, places, content = hashed_blocks(pages).flatten()
+    fields = [compressed_texts(text), places, content]
+    return pa.StructArray.from_arrays(fields, ["text", "places", "content"])
+
+
 def announce_windows(pages: pa.Table, rule: Boilerplate) -> pa.Table:
     """The first bits of a shard's window hashes, which show that most are in no other shard."""
     if pages["n_shards"][0].as_py() == 1:

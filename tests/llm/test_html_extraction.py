@@ -183,7 +183,7 @@ def test_counting_and_stripping_share_one_parse_and_one_measurement(spark):
     found = extract_main_text(frame(spark, pages, PAGES), shard_bytes=5_000)
     found.collect()
     plan = plan_of(found).partition("== Initial Plan ==")[0]
-    assert plan.count("hashed_blocks(") == plan.count("compressed_texts(") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("stored_pages(") == 1
     # One each to count windows, to measure slots and to strip.
     assert plan.count("FlatMapCoGroupsInArrow") == 3
 
