html_extraction (op1): serialize window runs in bulk

Symptom: The stage that announces window hashes to other shards took 10 to 11 s of tasks in four runs on 0.14 GB.
Evidence: A profile put almost a quarter of its Python time in tobytes() on a transposed view.
Fix: Make the view contiguous first, which gives the same bytes.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 476 -> 419 s, shuffle 0.82 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2799 -> 1876 s, shuffle 4.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.49 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 342 -> 169 MB; with hot keys, at 0.6 GB of input CPU 415 -> 348 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -77,7 +77,8 @@ def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
     # Gaps between keys and counts are small, so their bytes compress best place by place.
     pairs = np.empty((len(keys), 2), "<u8")
     pairs[:, 0], pairs[:, 1] = np.diff(keys, prepend=np.uint64(0)), counts
-    return compressed(pairs.view(np.uint8).T.tobytes())
+    # Without the copy, tobytes() walks the transposed view byte by byte, several times slower.
+    return compressed(pairs.view(np.uint8).T.copy().tobytes())
 
 
 def _unpacked(run: bytes) -> np.ndarray:
