html_extraction (op1): build suffix arrays in two sorts

Symptom: The stage that finds a host's repeats took 17 s of tasks on 0.14 GB, as much as parsing.
Evidence: A profile put over 40% of its Python time in the three sorts of prefix doubling.
Fix: Sort by three ranks at a time where they fit the key, so windows of eight tokens need two sorts; very large shards still double.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 476 -> 419 s, shuffle 0.82 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 2799 -> 1876 s, shuffle 4.64 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 3.49 GB, longest task 51 -> 40 s, peak JVM execution memory of a task 342 -> 169 MB; with hot keys, at 0.6 GB of input CPU 415 -> 348 s, shuffle 0.29 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.12 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -52,16 +52,21 @@ class Boilerplate:
 def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes sorted by their first ``depth`` tokens, and for each its interval of equals.
 
-    Every longer repeat is a chain of repeats of this length, so prefix doubling stops there.
+    Every longer repeat is a chain of repeats of this length, so prefix doubling stops there. Where
+    a sort key has room for more than two ranks, the prefixes grow faster and need fewer sorts.
     """
-    rank, known = tokens.astype(np.int64), 1
+    rank, known, base = tokens.astype(np.int64), 1, len(tokens) + 1
+    ranks_per_key = max(63 // base.bit_length(), 2)
     while True:
-        step = min(known, depth - known)
-        key = rank * (len(tokens) + 1)
-        key[: max(len(key) - step, 0)] += rank[step:] + 1
+        reach = min(known * ranks_per_key, depth)
+        key = rank.copy()
+        for start in range(known, reach, known):
+            step = min(start, reach - known)
+            key *= base
+            key[: max(len(key) - step, 0)] += rank[step:] + 1
         order = np.argsort(key)
         intervals = np.cumsum(arrays.run_starts(key[order])) - 1
-        if (known := known + step) >= depth:
+        if (known := reach) >= depth:
             return order, intervals
         rank[order] = intervals
 

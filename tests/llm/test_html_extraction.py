@@ -44,6 +44,16 @@ def test_the_suffix_array_finds_what_a_search_finds(tokens, length):
     assert pages_sharing(np.array(tokens), pages, length).tolist() == support
 
 
+def test_two_sorts_order_the_windows_of_a_full_shard():
+    tokens = np.tile(np.arange(200_000), 2)
+    with mock.patch.object(np, "argsort", wraps=np.argsort) as argsort:
+        order, intervals = suffix_array(tokens, 8)
+    assert argsort.call_count == 2
+    assert (np.diff(tokens[order]) >= 0).all()
+    # The last seven suffixes are too short to equal those in the first half.
+    assert intervals[-1] + 1 == 200_007
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 15_000])
 def test_repeats_alone_remove_a_template(spark, shard_bytes):
     articles = [prose(n + 10) for n in range(60)]
